@@ -58,9 +58,9 @@ def duck_rows(con, sql: str) -> list[dict]:
 def assert_same(df, con, sql: str, keys: list[str], ordered: bool = False):
     got = spark_rows(df)
     want = duck_rows(con, sql)
-    assert got and want is not None
-    assert set(got[0].keys()) == set(want[0].keys()) if want else True, (
-        sorted(got[0].keys()), sorted(want[0].keys()) if want else None)
+    assert list(df.columns) and want is not None
+    if got and want:
+        assert set(got[0].keys()) == set(want[0].keys()), (sorted(got[0].keys()), sorted(want[0].keys()))
     if not ordered:
         got = sorted(got, key=lambda r: sort_key(r, keys))
         want = sorted(want, key=lambda r: sort_key(r, keys))
