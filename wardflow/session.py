@@ -43,3 +43,20 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def ensure_checkpoint_dir_for(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has a folder.
+
+    On a cluster the folder must be the shared one named in
+    ``spark.checkpoint.dir``; a job refuses to invent one there.  Only a
+    local-mode session without the setting gets a fresh scratch folder.
+    """
+    current = checkpoint_dir(spark)
+    if current:
+        spark.sparkContext.setCheckpointDir(current)
+        return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    import tempfile
+    return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="wardflow-checkpoint-"))
