@@ -223,3 +223,79 @@ def feed_minor_catalogs(patients: DataFrame, stays: DataFrame) -> DataFrame:
            .unionByName(codes(patients, "occupation_id", "occupation"))
            .unionByName(codes(stays, "room_id", "room")))
     return out.distinct().withColumn("IsBlocked", F.lit(False))
+
+
+BATCH_SIZE = 2000
+
+
+def as_json_rows(feed: DataFrame, catalog: str) -> DataFrame:
+    """A feed as (catalog, row) with each row as JSON text; NULL fields are kept."""
+    row = F.to_json(F.struct(*[F.col(c) for c in feed.columns]), {"ignoreNullFields": "false"})
+    return feed.select(F.lit(catalog).alias("catalog"), row.alias("row"))
+
+
+def catalog_batches(feeds: dict[str, DataFrame], size: int = BATCH_SIZE, buckets: int = 64) -> DataFrame:
+    """Cut every feed into numbered JSON batches of exactly ``size`` rows (the last may be short).
+
+    Exact duplicate rows count once.  A global ordinal is built without a
+    single-partition sort: rows are spread over ``buckets`` hash buckets, each
+    bucket's row count gives it an offset (a running sum over a table of
+    catalogs x buckets rows), and rows are numbered inside their bucket.  A
+    batch then gathers at most ``size`` rows.
+    """
+    from pyspark.sql.window import Window
+
+    rows = None
+    for name, feed in feeds.items():
+        part = as_json_rows(feed, name)
+        rows = part if rows is None else rows.unionByName(part)
+    rows = rows.distinct().withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(buckets)))
+    counts = rows.groupBy("catalog", "bucket").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("catalog").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("offset", F.coalesce(F.sum("n").over(w), F.lit(0))).drop("n")
+    inner = Window.partitionBy("catalog", "bucket").orderBy("row")
+    numbered = rows.withColumn("rn", F.row_number().over(inner)) \
+        .join(F.broadcast(offsets), ["catalog", "bucket"]) \
+        .withColumn("ordinal", F.col("offset") + F.col("rn") - 1) \
+        .withColumn("batch_no", F.floor(F.col("ordinal") / size).cast("int"))
+    batches = numbered.groupBy("catalog", "batch_no").agg(
+        F.array_sort(F.collect_list(F.struct("ordinal", "row"))).alias("items"))
+    return batches.select(
+        "catalog", "batch_no", F.size("items").cast("int").alias("row_count"),
+        F.concat(F.lit("["), F.array_join(F.transform("items", lambda x: x["row"]), ","), F.lit("]"))
+        .alias("payload"))
+
+
+def sync_catalogs(batches: DataFrame, send, finished: DataFrame | None = None,
+                  selected: str | None = None) -> DataFrame:
+    """Deliver catalog batches in order and report status per catalog.
+
+    ``send(catalog, batch_no, payload) -> bool`` is called inside the
+    executors, one catalog per group, batches in order; the first failed
+    batch stops its catalog.  Catalogs listed in ``finished`` (a DataFrame
+    with a ``catalog`` column) are skipped unless ``selected`` names one
+    catalog, which is then sent again.  Returns (catalog, sent, failed_batch,
+    status).
+    """
+    import pandas as pd
+
+    todo = batches
+    if selected:
+        todo = todo.where(F.col("catalog") == selected)
+    elif finished is not None:
+        todo = todo.join(finished.select("catalog").distinct(), "catalog", "left_anti")
+
+    def deliver(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("batch_no")
+        sent, failed = 0, None
+        for row in pdf.itertuples(index=False):
+            if not send(row.catalog, int(row.batch_no), row.payload):
+                failed = int(row.batch_no)
+                break
+            sent += 1
+        return pd.DataFrame({"catalog": [pdf["catalog"].iloc[0]], "sent": [sent],
+                             "failed_batch": [failed],
+                             "status": ["failed" if failed is not None else "finished"]})
+
+    return todo.groupBy("catalog").applyInPandas(
+        deliver, "catalog string, sent int, failed_batch int, status string")

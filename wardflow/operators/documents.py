@@ -167,3 +167,195 @@ def service_order_doc(service_orders: DataFrame, treatments: DataFrame, stays: D
     out = nested.join(doctors, "sheet_id", "left")
     return out.select(*key, F.col("first.patient_id").alias("patient_id"),
                       F.col("first.record_id").alias("record_id"), "DoctorCode", "Lines")
+
+
+def _patient_struct(prefix: str = "p") -> Column:
+    def p(c):
+        return F.col(f"{prefix}.{c}")
+    return F.struct(
+        p("patient_id").alias("PatientCode"),
+        F.concat(p("family_name"), F.lit(" "), p("given_name")).alias("FullName"),
+        p("birth_date").alias("BirthDate"),
+        p("sex").alias("Sex"),
+        F.trim(p("national_id")).alias("NationalID"),
+        p("ward_id").alias("WardCode"),
+        F.upper(p("country_id")).alias("CountryCode"),
+        p("ethnic_id").alias("EthnicCode"),
+        p("occupation_id").alias("OccupationCode"),
+        p("phone").alias("Phone"))
+
+
+def _age_flags(birth: Column, at: Column) -> tuple[Column, Column]:
+    """(MonthAge, DayAge): 1 when the patient is under one year, resp. one month, old at ``at``."""
+    months = F.months_between(F.to_date(at), birth)
+    return (F.when(months < 12, 1).otherwise(0).cast("int"),
+            F.when(months < 1, 1).otherwise(0).cast("int"))
+
+
+def admission_inpatient(stays: DataFrame, patients: DataFrame, departments: DataFrame,
+                        staff: DataFrame) -> DataFrame:
+    """Admission document per live inpatient stay.
+
+    Nests the patient (name, birth date, sex, identity, address codes) and
+    the admission: department and its name, room, bed, time, admitting
+    doctor and name, payer and card, and the diagnosis with the ICD list as
+    ``main;secondary``.  Age flags mark infants under a year or a month.
+    """
+    s = stays.where((F.col("inpatient") == 1) & live()).alias("s")
+    p = patients.alias("p")
+    d = departments.select(F.col("dept_id").alias("d_id"), F.col("name").alias("dept_name"))
+    st = staff.select(F.col("staff_id").alias("doc_id"),
+                      F.concat(F.col("family_name"), F.lit(" "), F.col("given_name")).alias("doctor_name"))
+    j = s.join(p, F.col("s.patient_id") == F.col("p.patient_id"), "left") \
+        .join(d, F.col("s.dept_id") == F.col("d_id"), "left") \
+        .join(st, F.col("s.admitting_staff_id") == F.col("doc_id"), "left")
+    month_age, day_age = _age_flags(F.col("p.birth_date"), F.col("s.admitted_at"))
+    return j.select(
+        F.col("s.record_id").alias("record_id"), F.col("s.patient_id").alias("patient_id"),
+        F.col("s.visit_id").alias("visit_id"),
+        _patient_struct().alias("Patient"),
+        F.struct(
+            F.col("s.dept_id").alias("DepartmentCode"), F.col("dept_name").alias("DepartmentName"),
+            F.col("s.room_id").alias("RoomCode"), F.col("s.bed_id").alias("BedNo"),
+            F.col("s.admitted_at").alias("AdmissionDate"),
+            F.col("s.admitting_staff_id").alias("DoctorCode"), F.col("doctor_name").alias("DoctorName"),
+            F.col("s.payer_id").alias("PayerCode"), F.col("s.card_no").alias("CardNo"),
+            F.col("s.admission_state").alias("AdmissionState"),
+            F.concat(F.col("s.icd"), F.lit(";"), F.col("s.icd_secondary")).alias("ICD"),
+            F.col("s.diagnosis").alias("Diagnosis")).alias("AdmissionInformation"),
+        month_age.alias("MonthAge"), day_age.alias("DayAge"))
+
+
+def admission_outpatient(stays: DataFrame, patients: DataFrame) -> DataFrame:
+    """Admission document per live outpatient visit record.
+
+    ``IsOutPatient`` is 2 when the visit has no record number, 1 for an
+    outpatient record (prefix ``N``), else NULL.  The room is the visit's.
+    """
+    s = stays.where((F.col("inpatient") == 0) & live()).alias("s")
+    j = s.join(patients.alias("p"), F.col("s.patient_id") == F.col("p.patient_id"), "left")
+    rec = F.col("s.record_id")
+    flag = F.when(rec.isNull(), 2).when(rec.startswith("N"), 1).cast("int")
+    month_age, day_age = _age_flags(F.col("p.birth_date"), F.col("s.admitted_at"))
+    return j.select(
+        F.col("s.record_id").alias("record_id"), F.col("s.patient_id").alias("patient_id"),
+        F.col("s.visit_id").alias("visit_id"), _patient_struct().alias("Patient"),
+        F.col("s.dept_id").alias("DepartmentCode"), F.col("s.room_id").alias("RoomCode"),
+        F.col("s.admitted_at").alias("AdmissionDate"), F.col("s.payer_id").alias("PayerCode"),
+        F.col("s.card_no").alias("CardNo"), flag.alias("IsOutPatient"),
+        month_age.alias("MonthAge"), day_age.alias("DayAge"))
+
+
+def transfer_inpatient(stays: DataFrame, treatments: DataFrame) -> DataFrame:
+    """Latest department move per inpatient stay, with the stay's move count.
+
+    Moves are read from the stay's live treatment sheets in time order: each
+    sheet written in a different department than the previous one is a
+    move.  The window is per stay, so each sort is one stay's sheets.
+    """
+    from pyspark.sql.window import Window
+
+    sheets = treatments.where(live()).select(*STAY_KEY, "sheet_id", "noted_at", "dept_id", "bed_id", "staff_id")
+    w = Window.partitionBy(*STAY_KEY).orderBy("noted_at", "sheet_id")
+    moves = sheets.withColumn("from_dept", F.lag("dept_id").over(w)) \
+        .where(F.col("from_dept").isNotNull() & (F.col("from_dept") != F.col("dept_id")))
+    per_stay = moves.groupBy(*STAY_KEY).agg(
+        F.count(F.lit(1)).cast("int").alias("OrderNum"),
+        F.max(F.struct("noted_at", "sheet_id", "from_dept", "dept_id", "bed_id", "staff_id")).alias("m"))
+    inpatient = stays.where((F.col("inpatient") == 1) & live()).select(*STAY_KEY, "icd", "diagnosis")
+    return per_stay.join(inpatient, STAY_KEY).select(
+        "record_id", "patient_id", "visit_id", "OrderNum",
+        F.col("m.noted_at").alias("TransferDate"), F.col("m.from_dept").alias("FromDepartmentCode"),
+        F.col("m.dept_id").alias("ToDepartmentCode"), F.col("m.bed_id").alias("BedNo"),
+        F.col("m.staff_id").alias("DoctorCode"), F.col("icd").alias("ICD"),
+        F.col("diagnosis").alias("Diagnosis"))
+
+
+def discharge_outpatient(stays: DataFrame) -> DataFrame:
+    """Discharge document per live outpatient visit.
+
+    The time is the close-out time recorded on the visit, else 23:59 on
+    the registration day.  Days, result and discharge type are 1.
+    ``AdmissionCode`` is blank when the visit has a record number.
+    """
+    s = stays.where((F.col("inpatient") == 0) & live())
+    end_of_day = F.to_timestamp_ntz(F.concat(F.date_format("admitted_at", "yyyy-MM-dd"), F.lit(" 23:59:00")))
+    when = F.when(F.col("discharged") > 0, F.col("discharged_at")).otherwise(end_of_day)
+    diagnosis = F.concat_ws(";", F.col("diagnosis"), F.when(F.col("diagnosis_secondary") != "",
+                                                            F.col("diagnosis_secondary")))
+    return s.select(
+        "record_id", "patient_id", "visit_id",
+        F.when(F.col("record_id").isNotNull(), F.lit("")).otherwise(F.col("visit_id")).alias("AdmissionCode"),
+        F.coalesce(when, end_of_day).alias("DischargeDate"),
+        F.lit(1).alias("TreatmentDays"), F.lit(1).alias("TreatmentResult"), F.lit(1).alias("DischargeType"),
+        F.concat(F.col("icd"), F.lit(";"), F.col("icd_secondary")).alias("ICD"),
+        F.regexp_replace(F.regexp_replace(diagnosis, "^;+", ""), ";+$", "").alias("Diagnosis"))
+
+
+def imaging_result_doc(reqs: DataFrame, service_orders: DataFrame, staff: DataFrame,
+                       services: DataFrame) -> DataFrame:
+    """Imaging result document: the matched order line, service name, three times, performer.
+
+    The order line is the live line of the stay with the requested service
+    ordered at the requested time (the time is part of the match).  The
+    performer and reporter are looked up by staff code; their licence
+    number is trimmed and a blank licence is reported as NULL.
+    """
+    from wardflow.functions.columns import blank_to_null, to_ts
+    from wardflow.sources.requests import code
+
+    r = reqs.where(F.col("kind") == "imaging-result").select(
+        "request_id", *STAY_KEY, code("MedSerCode").alias("service_id"),
+        to_ts(F.col("body_map").getItem("NgayChiDinh")).alias("ordered_at"),
+        to_ts(F.col("body_map").getItem("NgayThucHien")).alias("performed_at"),
+        to_ts(F.col("body_map").getItem("NgayKetQua")).alias("reported_at"),
+        code("MaNhanVienThucHien").alias("performer_id"), code("MaNhanVienTraKQ").alias("reporter_id"),
+        F.col("body_map").getItem("KetLuan").alias("Conclusion"))
+    lines = service_orders.where(live()).select(
+        F.upper("patient_id").alias("patient_id"), "visit_id", "record_id", "service_id", "ordered_at",
+        "order_id", "line_id")
+    first = lines.groupBy(*STAY_KEY, "service_id", "ordered_at").agg(
+        F.min(F.struct("line_id", "order_id")).alias("o"))
+    names = services.select("service_id", F.trim("name").alias("service_name"))
+    people = staff.select("staff_id", F.concat(F.col("family_name"), F.lit(" "), F.col("given_name")).alias("nm"),
+                          blank_to_null("licence_no").alias("lic"))
+    perf = people.select(F.col("staff_id").alias("performer_id"), F.col("nm").alias("PerformerName"),
+                         F.col("lic").alias("PerformerLicence"))
+    rep = people.select(F.col("staff_id").alias("reporter_id"), F.col("nm").alias("ReporterName"),
+                        F.col("lic").alias("ReporterLicence"))
+    j = r.join(first, [*STAY_KEY, "service_id", "ordered_at"], "left").join(names, "service_id", "left") \
+        .join(perf, "performer_id", "left").join(rep, "reporter_id", "left")
+    fmt = "yyyy-MM-dd'T'HH:mm:ss"
+    return j.select(
+        "request_id", "record_id", "patient_id", F.col("o.order_id").alias("OrderCode"),
+        F.col("o.line_id").alias("OrderLineId"), F.col("service_id").alias("ServiceCode"),
+        F.col("service_name").alias("ServiceName"),
+        F.date_format("ordered_at", fmt).alias("OrderedAt"), F.date_format("performed_at", fmt).alias("PerformedAt"),
+        F.date_format("reported_at", fmt).alias("ReportedAt"),
+        F.col("performer_id").alias("PerformerCode"), "PerformerName", "PerformerLicence",
+        F.col("reporter_id").alias("ReporterCode"), "ReporterName", "ReporterLicence", "Conclusion")
+
+
+def lab_result_doc(service_orders: DataFrame, services: DataFrame, patients: DataFrame) -> DataFrame:
+    """Lab result rows: one per live lab line, plus one blank row per parent panel.
+
+    The tables carry no measured values, so each row reports the test with
+    its unit fallback ('' when unknown) and a reference range for the
+    patient's sex, ``0-0`` when none applies.  A panel whose child tests
+    were ordered gets one header row with no value (``is_panel`` true).
+    """
+    labs = services.where(F.col("type_id") == "XN").select("service_id", "parent_id", F.trim("name").alias("name"))
+    lines = service_orders.where(live()).join(labs, "service_id") \
+        .join(patients.select("patient_id", "sex"), "patient_id", "left")
+    rows = lines.select(
+        "order_id", "line_id", "patient_id", "record_id", "service_id", "parent_id", "name",
+        F.lit("").alias("unit"),
+        F.when(F.col("sex") == 1, F.lit("0-0")).when(F.col("sex") == 0, F.lit("0-0")).otherwise("0-0").alias("range"),
+        F.lit(False).alias("is_panel"))
+    panels = lines.where(F.col("parent_id").isNotNull()).select(
+        "order_id", "patient_id", "record_id", F.col("parent_id").alias("service_id")).distinct() \
+        .join(labs.select("service_id", "name"), "service_id", "left") \
+        .select("order_id", F.lit(None).cast("bigint").alias("line_id"), "patient_id", "record_id",
+                "service_id", F.lit(None).cast("string").alias("parent_id"), "name",
+                F.lit("").alias("unit"), F.lit("").alias("range"), F.lit(True).alias("is_panel"))
+    return rows.unionByName(panels)

@@ -132,3 +132,122 @@ def daily_log(inbox: DataFrame, change_log: DataFrame, log: str = "inbox", day=N
     else:
         src = src.where(F.col("_day") == F.lit(day).cast("date"))
     return src.select("id", "at", "path").orderBy(F.col("at").desc(), F.col("id").desc())
+
+
+def _full_name() -> F.Column:
+    return F.concat(F.col("family_name"), F.lit(" "), F.col("given_name"))
+
+
+def stock_for_stay(reqs: DataFrame, stays: DataFrame, stock_lots: DataFrame, departments: DataFrame) -> DataFrame:
+    """Free stock each prescription request's stay may draw on.
+
+    The source is the cabinets of the stay's department; a department with
+    no cabinet draws on the inpatient stores instead.  One row per
+    (request, location, drug) with the summed free quantity of live,
+    issuable lots in the request's period; a request whose stay is unknown
+    gets one row with ``source`` 'unknown_stay'.
+    """
+    from wardflow.operators.stock import free_qty, not_banned
+    from wardflow.sources.requests import body_field
+    from wardflow.functions.columns import to_ts
+
+    r = reqs.where(F.col("kind") == "prescription").select(
+        "request_id", "patient_id", "record_id", to_ts(body_field("Ngay")).alias("ngay"))
+    r = r.withColumn("period_year", F.date_format("ngay", "yyyy")).withColumn("period_month", F.date_format("ngay", "MM"))
+    st = stays.where(live()).select(F.upper("patient_id").alias("patient_id"), "record_id", "dept_id").distinct()
+    known = r.join(st, ["patient_id", "record_id"], "left")
+    cabinets = departments.where((F.col("kind") == 3) & live()).select(
+        F.col("short_name").alias("dept_id"), F.col("dept_id").alias("location_id")) \
+        .withColumn("location_kind", F.lit("cabinet"))
+    stores = departments.where((F.col("kind") == 2) & live() & (F.col("inpatient_store") == 1)) \
+        .select(F.col("dept_id").alias("location_id")).withColumn("location_kind", F.lit("store"))
+    with_cab = known.where(F.col("dept_id").isNotNull()).join(cabinets, "dept_id", "left")
+    via_cab = with_cab.where(F.col("location_id").isNotNull())
+    no_cab = with_cab.where(F.col("location_id").isNull()).select("request_id", "period_year", "period_month")
+    lots = stock_lots.where(live() & not_banned())
+    cab_lots = lots.where(F.col("cabinet_id").isNotNull()).select(
+        F.col("cabinet_id").alias("location_id"), "drug_id", "period_year", "period_month", free_qty().alias("free"))
+    store_lots = lots.where(F.col("cabinet_id").isNull()).join(
+        stores.select(F.col("location_id").alias("store_id")), "store_id", "left_semi").select(
+        F.col("store_id").alias("location_id"), "drug_id", "period_year", "period_month", free_qty().alias("free"))
+    # Free stock is summed per (location, drug, period) before it meets the requests.
+    keys = ["location_id", "drug_id", "period_year", "period_month"]
+    cab_totals = cab_lots.groupBy(*keys).agg(F.sum("free").cast(QTY_SUM).alias("free"))
+    store_totals = store_lots.groupBy(*keys).agg(F.sum("free").cast(QTY_SUM).alias("free"))
+    cab_free = via_cab.select("request_id", "location_id", "period_year", "period_month") \
+        .join(cab_totals, ["location_id", "period_year", "period_month"]) \
+        .select("request_id", "location_id", "drug_id", "free", F.lit("cabinet").alias("source"))
+    store_free = no_cab.join(store_totals, ["period_year", "period_month"]) \
+        .select("request_id", "location_id", "drug_id", "free", F.lit("store").alias("source"))
+    unknown = known.where(F.col("dept_id").isNull()).select(
+        "request_id", F.lit(None).cast("string").alias("location_id"), F.lit(None).cast("string").alias("drug_id"),
+        F.lit(None).cast(QTY_SUM).alias("free"), F.lit("unknown_stay").alias("source"))
+    return cab_free.unionByName(store_free).unionByName(unknown)
+
+
+QTY_SUM = "decimal(24,3)"
+
+
+def payer_formulary(stock_lots: DataFrame, departments: DataFrame) -> DataFrame:
+    """Inpatient stores and the distinct drugs they hold (on hand > 0) per period."""
+    stores = departments.where((F.col("kind") == 2) & (F.col("inpatient_store") == 1) & live()) \
+        .select(F.col("dept_id").alias("store_id"), F.col("name").alias("store_name"))
+    lots = stock_lots.where(live() & F.col("cabinet_id").isNull() & (F.col("on_hand") > 0))
+    return lots.join(stores, "store_id").select("store_id", "store_name", "period_year", "period_month",
+                                                "drug_id").distinct()
+
+
+def stay_profile(stays: DataFrame, patients: DataFrame, departments: DataFrame, day=None) -> DataFrame:
+    """Stay with patient, department and payer, the patient's other records, and a same-day flag.
+
+    ``other_records`` lists the patient's other live records (sorted), the
+    closest thing in the tables to child and second-card records.
+    ``examined_on_day`` is true when the stay was admitted on ``day``
+    (default: the stay's patient's latest admission day).
+    """
+    s = stays.where(live())
+    recs = s.groupBy("patient_id").agg(F.array_sort(F.collect_set("record_id")).alias("recs"),
+                                       F.max(F.to_date("admitted_at")).alias("latest_day"))
+    d = departments.select("dept_id", F.col("name").alias("dept_name"))
+    j = s.join(patients.select("patient_id", _full_name().alias("patient_name"), "birth_date", "sex"),
+               "patient_id", "left").join(d, "dept_id", "left").join(recs, "patient_id", "left")
+    target = F.col("latest_day") if day is None else F.lit(day).cast("date")
+    return j.select(
+        "record_id", "patient_id", "visit_id", "patient_name", "birth_date", "sex", "dept_id", "dept_name",
+        "payer_id", "card_no", "inpatient",
+        F.filter("recs", lambda x: x != F.col("record_id")).alias("other_records"),
+        (F.to_date("admitted_at") == target).alias("examined_on_day"))
+
+
+def catalog_lookup(staff: DataFrame, services: DataFrame, departments: DataFrame, stock_lots: DataFrame,
+                   keys: DataFrame | None = None) -> DataFrame:
+    """Bulk point lookups: one row per (kind, code) with a name and the kind's details.
+
+    Kinds: ``staff`` (with department name), ``department`` (treating ones),
+    ``service`` (with tariffs), ``service_type`` and ``drug`` (latest lot
+    prices).  ``keys`` (kind, code), when given, restricts the answer by a
+    semi join; otherwise every code is returned.
+    """
+    d = departments.select("dept_id", F.col("name").alias("dept_name"))
+    staff_rows = staff.join(d, "dept_id", "left").select(
+        F.lit("staff").alias("kind"), F.col("staff_id").alias("code"), _full_name().alias("name"),
+        F.to_json(F.struct("dept_id", "dept_name", "licence_no", "status")).alias("details"))
+    dept_rows = departments.where((F.col("treats") == 1) & live()).select(
+        F.lit("department").alias("kind"), F.col("dept_id").alias("code"), F.col("name"),
+        F.to_json(F.struct("kind", "pharmacy_kind")).alias("details"))
+    svc_rows = services.select(
+        F.lit("service").alias("kind"), F.col("service_id").alias("code"), F.trim("name").alias("name"),
+        F.to_json(F.struct("type_id", "parent_id", "insured_price", "list_price", "premium_price")).alias("details"))
+    type_rows = services.select("type_id").distinct().select(
+        F.lit("service_type").alias("kind"), F.col("type_id").alias("code"), F.col("type_id").alias("name"),
+        F.lit(None).cast("string").alias("details"))
+    latest = stock_lots.groupBy("drug_id").agg(
+        F.max(F.struct("period_year", "period_month", "lot_id", "price", "insured_price", "cost")).alias("m"))
+    drug_rows = latest.select(
+        F.lit("drug").alias("kind"), F.col("drug_id").alias("code"), F.col("drug_id").alias("name"),
+        F.to_json(F.struct(F.col("m.price").alias("price"), F.col("m.insured_price").alias("insured_price"),
+                           F.col("m.cost").alias("cost"))).alias("details"))
+    out = staff_rows.unionByName(dept_rows).unionByName(svc_rows).unionByName(type_rows).unionByName(drug_rows)
+    if keys is not None:
+        out = out.join(keys.select("kind", "code"), ["kind", "code"], "left_semi")
+    return out

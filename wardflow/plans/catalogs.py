@@ -100,3 +100,20 @@ SELECT service_id AS "ServiceCode", name AS "ServiceName", type_id AS "ServiceTy
        COALESCE(insured_price > 0, false) AS "IsHI"
 FROM services
 """
+
+
+def catalog_feeds(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """Every catalog feed the full sync sends, by catalog name."""
+    t = Tables(spark, base_dir)
+    return {
+        "department": ops.feed_department(t.departments),
+        "employee": ops.feed_employee(t.staff),
+        "storehouse": ops.feed_storehouse(t.departments),
+        "bed": ops.feed_bed(t.beds),
+        "service_type": ops.feed_service_type(t.services),
+        "service": ops.feed_service(t.services),
+    }
+
+
+def catalog_batches(spark: SparkSession, base_dir: str, size: int = ops.BATCH_SIZE) -> DataFrame:
+    return ops.catalog_batches(catalog_feeds(spark, base_dir), size)

@@ -193,3 +193,26 @@ WITH d AS (SELECT request_id AS id, received_at AS "at", path,
 SELECT id, "at", path FROM d WHERE day = (SELECT max(day) FROM d)
 ORDER BY "at" DESC, id DESC
 """
+
+
+def stock_for_stay(spark: SparkSession, base_dir: str) -> DataFrame:
+    from wardflow.sources.requests import parsed_requests
+
+    t = Tables(spark, base_dir)
+    return rep.stock_for_stay(parsed_requests(t.inbox, ["prescription"]), t.stays, t.stock_lots,
+                              t.catalog("departments"))
+
+
+def payer_formulary(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return rep.payer_formulary(t.stock_lots, t.catalog("departments"))
+
+
+def stay_profile(spark: SparkSession, base_dir: str, day=None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return rep.stay_profile(t.stays, t.patients, t.catalog("departments"), day)
+
+
+def catalog_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return rep.catalog_lookup(t.staff, t.services, t.departments, t.stock_lots)
