@@ -67,18 +67,26 @@ def check_staff(reqs: DataFrame, staff: DataFrame) -> DataFrame:
     return clinical_bad.unionByName(pres_bad)
 
 
-def check_references(reqs: DataFrame, services: DataFrame, stock_lots: DataFrame) -> DataFrame:
-    """Unknown service codes in orders and unknown drug codes in prescriptions."""
+def unknown_service_codes(reqs: DataFrame, services: DataFrame) -> DataFrame:
+    """(request_id, kind, code) for each requested service code with no usable service."""
     svc = service_lines(reqs.where(F.col("kind") == "service-order")) \
         .select("request_id", "kind", F.col("service_id").alias("code")).where(F.col("code").isNotNull())
     usable = services.where(F.col("usable") == 1).select(F.col("service_id").alias("code")).distinct()
-    svc_bad = svc.join(usable, "code", "left_anti")
+    return svc.join(usable, "code", "left_anti")
+
+
+def unknown_drug_codes(reqs: DataFrame, stock_lots: DataFrame) -> DataFrame:
+    """(request_id, kind, code) for each prescribed drug code that no stock lot carries."""
     drugs = prescription_lines(reqs.where(F.col("kind") == "prescription")) \
         .select("request_id", "kind", F.col("drug_id").alias("code")).where(F.col("code").isNotNull())
     known = stock_lots.select(F.col("drug_id").alias("code")).distinct()
-    drug_bad = drugs.join(known, "code", "left_anti")
-    return svc_bad.unionByName(drug_bad).groupBy("request_id", "kind").agg(
-        F.array_sort(F.collect_set("code")).alias("codes"))
+    return drugs.join(known, "code", "left_anti")
+
+
+def check_references(reqs: DataFrame, services: DataFrame, stock_lots: DataFrame) -> DataFrame:
+    """Unknown service codes in orders and unknown drug codes in prescriptions."""
+    unknown = unknown_service_codes(reqs, services).unionByName(unknown_drug_codes(reqs, stock_lots))
+    return unknown.groupBy("request_id", "kind").agg(F.array_sort(F.collect_set("code")).alias("codes"))
 
 
 def check_required(reqs: DataFrame) -> DataFrame:
