@@ -84,3 +84,116 @@ def clean_report_text(reqs: DataFrame) -> DataFrame:
     """Report text of each imaging result with escaped line breaks turned into real ones."""
     r = reqs.where(F.col("kind") == "imaging-result")
     return r.select("request_id", *[clean_text(F.col("body_map").getItem(f)).alias(f) for f in REPORT_FIELDS])
+
+
+def imaging_requests(reqs: DataFrame) -> DataFrame:
+    from wardflow.functions.columns import to_bool
+    from wardflow.sources.requests import code
+
+    return reqs.where(F.col("kind") == "imaging-result").select(
+        "request_id", "seq", "patient_id", "visit_id", "record_id", "sheet_id",
+        code("MedSerCode").alias("service_id"),
+        to_ts(F.col("body_map").getItem("NgayChiDinh")).alias("ordered_at"),
+        to_ts(F.col("body_map").getItem("NgayThucHien")).alias("performed_at"),
+        to_ts(F.col("body_map").getItem("NgayKetQua")).alias("reported_at"),
+        F.coalesce(to_bool(F.col("body_map").getItem("IsHuyKetQua")), F.lit(False)).alias("retract"))
+
+
+def match_results(reqs: DataFrame, service_orders: DataFrame, stays: DataFrame, min_perform_minutes: int = 0,
+                  min_report_minutes: int = 0) -> DataFrame:
+    """The live order line each imaging result belongs to, with turnaround and bill-time checks.
+
+    Candidates are the stay's live lines of the service on the result's
+    sheet, ordered from the month before the order time onward, not yet
+    performed (already performed, for a retraction).  The earliest wins.
+    Both turnaround gaps must exceed their minimum; an outpatient result
+    must come before the visit's close-out.  ``status`` is 'matched' or the
+    reason: 'no_order', 'turnaround', 'after_close'.
+    """
+    from wardflow.functions.columns import live
+
+    r = imaging_requests(reqs)
+    r = r.drop("seq").join(reqs.select("request_id", "seq"), "request_id")
+    lines = service_orders.where(live()).select(
+        F.upper("patient_id").alias("patient_id"), "visit_id", "record_id", "sheet_id", "service_id",
+        "line_id", "order_id", F.col("ordered_at").alias("line_ordered_at"), "execution_state",
+        F.concat("period_year", "period_month").alias("period"))
+    j = r.join(lines, ["patient_id", "visit_id", "record_id", "sheet_id", "service_id"], "left")
+    since = F.date_format(F.add_months(F.col("ordered_at"), -1), "yyyyMM")
+    state_ok = F.when(F.col("retract"), F.col("execution_state") == 1).otherwise(
+        F.coalesce(F.col("execution_state"), F.lit(0)) == 0)
+    j = j.where(F.col("line_id").isNull() | ((F.col("period") >= since) & state_ok))
+    best = j.groupBy("request_id").agg(F.min(F.when(F.col("line_id").isNotNull(), F.struct(
+        "line_ordered_at", "line_id", "order_id"))).alias("m"))
+    r = r.join(best, "request_id", "left")
+    close = stays.where(F.col("inpatient") == 0).select(
+        F.upper("patient_id").alias("patient_id"), "visit_id", "record_id",
+        F.when(F.col("discharged") > 0, F.col("discharged_at")).alias("closed_at")).dropDuplicates(
+        ["patient_id", "visit_id", "record_id"])
+    r = r.join(close, ["patient_id", "visit_id", "record_id"], "left")
+    perf = F.timestamp_diff("MINUTE", F.col("ordered_at"), F.col("performed_at"))
+    rep = F.timestamp_diff("MINUTE", F.col("performed_at"), F.col("reported_at"))
+    status = (F.when(F.col("m").isNull(), "no_order")
+              .when(~F.coalesce((perf > min_perform_minutes) & (rep > min_report_minutes), F.lit(False)), "turnaround")
+              .when(F.coalesce(F.col("reported_at") >= F.col("closed_at"), F.lit(False)), "after_close")
+              .otherwise("matched"))
+    return r.select("request_id", "seq", "retract", "service_id", F.col("m.line_id").alias("line_id"),
+                    F.col("m.order_id").alias("order_id"), F.col("m.line_ordered_at").alias("line_ordered_at"),
+                    status.alias("status"))
+
+
+def post_imaging_results(reqs: DataFrame, staff: DataFrame, stays: DataFrame, service_orders: DataFrame) -> DataFrame:
+    """Verdict per imaging result and the change it makes.
+
+    Checks, in order: performer and reporter licensed and active, active
+    stay (when a record is named), then the order match.  A matched result
+    is recorded, its order line marked performed and its images replaced;
+    a retraction deletes the result and resets the line to not performed.
+    """
+    from wardflow.operators import rules
+
+    r = reqs.where(F.col("kind") == "imaging-result")
+    staff_bad = rules.check_staff(r, staff).select("request_id").distinct().withColumn("_staff", F.lit(True))
+    stay_bad = rules.check_active_stay(r, stays).select("request_id").withColumn("_stay", F.lit(True))
+    m = match_results(r, service_orders, stays)
+    images = extract_images(r).groupBy("request_id").agg(F.count(F.lit(1)).alias("images"))
+    j = m.join(staff_bad, "request_id", "left").join(stay_bad, "request_id", "left").join(images, "request_id", "left")
+    reason = (F.when(F.col("_staff"), "staff").when(F.col("_stay"), "stay")
+              .when(F.col("status") != "matched", F.col("status")))
+    ok = reason.isNull()
+    action = F.when(~ok, F.lit(None)).when(F.col("retract"), "retract").otherwise("record")
+    return j.select("request_id", F.when(ok, "success").otherwise("error").alias("status"), reason.alias("reason"),
+                    action.alias("action"), "line_id", "order_id",
+                    F.when(ok & ~F.col("retract"), 1).when(ok, 0).alias("new_execution_state"),
+                    F.when(ok & ~F.col("retract"), F.coalesce("images", F.lit(0))).otherwise(0).alias("images"))
+
+
+# Service name prefixes of the imaging kinds that use film: X-ray, spine X-ray, MRI, CT.
+FILM_KINDS = ("XQ", "XQKTS", "MRI", "CCT")
+
+
+def consume_film(matches: DataFrame, services: DataFrame, default_films: DataFrame, film_lots: DataFrame) -> DataFrame:
+    """Film issued for performed film-using results, from the first single lot that covers it.
+
+    ``default_films`` (service_id, film_id, qty) names each service's film;
+    ``film_lots`` (lot_id, film_id, period, remaining).  A result takes its
+    whole quantity from the first lot (by lot id) of its film and month that
+    has enough left on its own; the voucher number is the month ``YYYYMM``
+    plus a 4-digit running number within the month.
+    """
+    from pyspark.sql.window import Window
+
+    kinds = F.lit(False)
+    for k in FILM_KINDS:
+        kinds = kinds | F.upper(F.trim("name")).startswith(k)
+    film_svc = services.where(kinds).select("service_id")
+    m = matches.where((F.col("status") == "matched") & ~F.col("retract")) \
+        .join(film_svc, "service_id", "left_semi").join(default_films, "service_id") \
+        .withColumn("period", F.date_format("line_ordered_at", "yyyyMM"))
+    cand = m.join(film_lots, ["film_id", "period"]).where(F.col("remaining") >= F.col("qty"))
+    first = cand.groupBy("request_id").agg(F.min(F.struct("lot_id", "film_id", "qty", "period")).alias("f"))
+    w = Window.partitionBy("f.period").orderBy("request_id")
+    return first.select("request_id", F.col("f.lot_id").alias("lot_id"), F.col("f.film_id").alias("film_id"),
+                        F.col("f.qty").alias("qty"),
+                        F.concat(F.col("f.period"), F.lpad(F.row_number().over(w).cast("string"), 4, "0"))
+                        .alias("voucher_id"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wardflow.functions.columns import QTY, live
+from wardflow.functions.intervals import overlap
 from wardflow.operators.stock import free_qty, not_banned, with_location
 from wardflow.sources.request_parts import prescription_lines
 from wardflow.sources.requests import code
@@ -129,40 +130,14 @@ def settle_requests(spark: SparkSession, demand: DataFrame, supply: DataFrame,
 def fill_lots(lines: DataFrame, lots: DataFrame) -> DataFrame:
     """Split accepted demand over lots in lot order: one row per (line, lot) that overlap.
 
-    Each pool's lines are laid end to end in arrival order as demand
-    intervals, and its lots in lot order as supply intervals.  The union of
-    both interval starts cuts the pool into segments that each lie in exactly
-    one line and one lot (found by carrying the last start forward), so the
-    result has at most lines + lots rows per pool - no pairwise join.
+    Lines are taken in arrival order (seq, request, line), lots in lot order;
+    see ``functions.intervals.overlap`` for how this avoids a pairwise join.
     """
-    line_order = [F.col("seq"), F.col("request_id"), F.col("line_no")]
-    lines = lines.withColumn("d1", _running(F.col("qty"), POOL, line_order, True)) \
-        .withColumn("d0", (F.col("d1") - F.col("qty")).cast(SUM_QTY))
-    lots = lots.withColumn("s1", _running(F.col("free"), POOL, lot_order(), True)) \
-        .withColumn("s0", (F.col("s1") - F.col("free")).cast(SUM_QTY))
-    pool_demand = lines.groupBy(*POOL).agg(F.max("d1").alias("demand"))
-    line_ev = lines.select(*POOL, F.col("d0").alias("pos"), F.lit(1).alias("ev"),
-                           F.struct("request_id", "line_no").alias("line"),
-                           F.lit(None).cast("bigint").alias("lot_id"))
-    lot_ev = lots.join(pool_demand, POOL, "left_semi").select(
-        *POOL, F.col("s0").alias("pos"), F.lit(0).alias("ev"),
-        F.lit(None).cast("struct<request_id:bigint,line_no:int>").alias("line"), "lot_id")
-    ev = line_ev.unionByName(lot_ev).join(pool_demand, POOL)
-    w = Window.partitionBy(*POOL).orderBy("pos", "ev", "lot_id", "line")
-    carried = Window.partitionBy(*POOL).orderBy("pos", "ev", "lot_id", "line") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seg = ev.select(
-        *POOL, "pos", "demand",
-        F.last("line", ignorenulls=True).over(carried).alias("line"),
-        F.last("lot_id", ignorenulls=True).over(carried).alias("lot_id"),
-        F.lead("pos").over(w).alias("next_pos"))
-    end = F.least(F.coalesce(F.col("next_pos"), F.col("demand")), F.col("demand"))
-    seg = seg.withColumn("length", (end - F.col("pos")).cast(SUM_QTY)) \
-        .where((F.col("length") > 0) & F.col("lot_id").isNotNull() & F.col("line").isNotNull())
-    taken = seg.groupBy(F.col("line.request_id").alias("request_id"), F.col("line.line_no").alias("line_no"),
-                        "lot_id").agg(F.sum("length").cast(QTY).alias("taken"))
+    taken = overlap(lines, lots, POOL, [F.col("seq"), F.col("request_id"), F.col("line_no")], lot_order(),
+                    "qty", "free", ["request_id", "line_no"], ["lot_id"])
     return taken.join(lots.select("lot_id", "price", "insured_price", "cost"), "lot_id") \
-        .select("request_id", "line_no", "lot_id", "taken", "price", "insured_price", "cost")
+        .select("request_id", "line_no", "lot_id", F.col("amount").cast(QTY).alias("taken"), "price",
+                "insured_price", "cost")
 
 
 def allocate_lots(spark: SparkSession, reqs: DataFrame, stock_lots: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -198,3 +173,179 @@ def lots_after_allocation(stock_lots: DataFrame, allocations: DataFrame) -> Data
     return j.withColumn("reserved", F.when(F.col("_take").isNotNull(),
                                            (F.coalesce(F.col("reserved"), F.lit(0)) + F.col("_take")).cast(QTY))
                         .otherwise(F.col("reserved"))).select(*stock_lots.columns)
+
+
+# ---------------------------------------------------------------------------
+# Returns, reductions, sheet voids and keyed deletes
+# ---------------------------------------------------------------------------
+
+def return_requests(reqs: DataFrame) -> DataFrame:
+    """Return-drug requests: voucher, drug, optional cabinet and quantity."""
+    from wardflow.functions.columns import to_qty
+    from wardflow.sources.requests import body_field
+
+    return reqs.where(F.col("kind") == "return-drug").select(
+        "request_id", "seq", "patient_id", "record_id", code("PresCode").alias("voucher_id"),
+        code("PresDtlCode").alias("drug_id"), code("Matutruc").alias("cabinet_id"),
+        to_qty(body_field("CancelDispenseQty")).alias("qty"))
+
+
+def _issue_lines(voucher_lines: DataFrame) -> DataFrame:
+    return voucher_lines.where(live() & (F.col("movement") == "xbb"))
+
+
+def _capped_in_order(df: DataFrame, cap: str, key: list[str]) -> DataFrame:
+    """Quantity each request gets when requests draw on ``cap`` in arrival order.
+
+    With running requested totals R, request i gets min(R_i, cap) - min(R_{i-1}, cap).
+    """
+    w = Window.partitionBy(*key).orderBy("seq", "request_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    run = F.sum("qty").over(w).cast(SUM_QTY)
+    df = df.withColumn("_run", run).withColumn("_prev", (F.col("_run") - F.col("qty")).cast(SUM_QTY))
+    got = F.least(F.col("_run"), F.col(cap)) - F.least(F.col("_prev"), F.col(cap))
+    return df.withColumn("granted", F.greatest(got, F.lit(0)).cast(QTY)).drop("_run", "_prev")
+
+
+def return_voucher_id(request_id: Column) -> Column:
+    """A deterministic return-voucher number from the request id (a retried task gets the same one)."""
+    return F.concat(F.lit("TR"), F.lpad(F.abs(F.xxhash64(request_id)).cast("string"), 19, "0"))
+
+
+def return_drugs(reqs: DataFrame, voucher_lines: DataFrame) -> DataFrame:
+    """Return lines for cabinet returns and returns of dispensed store issues.
+
+    Each voucher and drug may get back at most what was issued minus what
+    earlier returns took, granted in arrival order.  A granted quantity is
+    spread over the issue's lines in line order, so every return line names
+    the lot it goes back to.  Cabinet returns are 'ttt', surgery-voucher
+    returns 'tto', other store returns 'nkt'; amounts are at cost, rounded
+    to whole units.  Undispensed store vouchers are reduced instead
+    (``reduce_prescriptions``).
+    """
+    r = return_requests(reqs)
+    issues = _issue_lines(voucher_lines)
+    head = issues.groupBy("voucher_id").agg(F.max(F.col("dispensed") == 1).alias("dispensed"),
+                                            F.max(F.col("tag") == "TMO").alias("surgery"))
+    r = r.join(head, "voucher_id", "left")
+    is_return = F.col("cabinet_id").isNotNull() | F.coalesce(F.col("dispensed"), F.lit(False))
+    r = r.where(is_return)
+    issued = issues.groupBy("voucher_id", "drug_id").agg(F.sum("quantity").alias("issued"))
+    returned = voucher_lines.where(live() & F.col("movement").isin("nkt", "tto", "ttt")) \
+        .groupBy(F.col("source_voucher_id").alias("voucher_id"), "drug_id").agg(F.sum("quantity").alias("returned"))
+    cap = issued.join(returned, ["voucher_id", "drug_id"], "left") \
+        .select("voucher_id", "drug_id", (F.col("issued") - F.coalesce("returned", F.lit(0))).cast(SUM_QTY).alias("cap"))
+    r = r.join(cap, ["voucher_id", "drug_id"], "left")
+    bad = F.col("qty").isNull() | (F.col("qty") <= 0)
+    ok = r.where(~bad & F.col("cap").isNotNull())
+    ok = _capped_in_order(ok, "cap", ["voucher_id", "drug_id"])
+    parts = overlap(ok.where(F.col("granted") > 0), issues.select("voucher_id", "drug_id", "line_id", "line_no", "quantity"),
+                    ["voucher_id", "drug_id"], [F.col("seq"), F.col("request_id")],
+                    [F.col("line_no"), F.col("line_id")], "granted", "quantity", ["request_id"], ["line_id"])
+    src = issues.select("line_id", "line_no", "lot_no", "expiry", "store_id", F.col("cabinet_id").alias("src_cabinet"),
+                        "cost", "insured_price", "period_year", "period_month")
+    lines = parts.join(src, "line_id").join(ok.select("request_id", "cabinet_id", "surgery"), "request_id")
+    movement = F.when(F.col("cabinet_id").isNotNull(), "ttt").when(F.col("surgery"), "tto").otherwise("nkt")
+    out_lines = lines.select(
+        "request_id", return_voucher_id(F.col("request_id")).alias("return_voucher_id"),
+        F.col("voucher_id").alias("source_voucher_id"), F.col("line_id").alias("source_line_id"), "drug_id",
+        "lot_no", "expiry", movement.alias("movement"), F.col("amount").cast(QTY).alias("quantity"),
+        F.round(F.col("amount") * F.col("cost"), 0).cast("decimal(18,4)").alias("amount"),
+        F.round(F.col("amount") * F.col("insured_price"), 0).cast("decimal(18,4)").alias("insured_amount"))
+    reason = (F.when(bad, "quantity").when(F.col("cap").isNull(), "no_issue"))
+    verdicts = r.select("request_id", "seq", reason.alias("reason")).join(
+        ok.select("request_id", "granted"), "request_id", "left")
+    verdicts = verdicts.select(
+        "request_id", F.when(F.col("reason").isNull() & (F.col("granted") > 0), "success").otherwise("error")
+        .alias("status"), F.coalesce("reason", F.when(F.col("granted") <= 0, "nothing_left")).alias("reason"),
+        "granted")
+    return verdicts.join(out_lines, "request_id", "left")
+
+
+def reduce_prescriptions(reqs: DataFrame, voucher_lines: DataFrame) -> DataFrame:
+    """Reductions of undispensed store vouchers by returned quantities.
+
+    A paid voucher is refused.  Otherwise each request's quantity (granted
+    in arrival order, at most what is left) is taken off the drug's lines in
+    line order: a line taken in full is deleted, a partly taken line keeps
+    the rest and is repriced at cost.  ``header_action`` is 'delete' when
+    the voucher is left with no line, else 'reduce'.
+    """
+    r = return_requests(reqs).where(F.col("cabinet_id").isNull())
+    lines = voucher_lines.where(live() & (F.col("movement") == "xbb") & F.col("cabinet_id").isNull())
+    head = lines.groupBy("voucher_id").agg(F.max(F.col("dispensed") == 1).alias("dispensed"),
+                                           F.max(F.col("paid") == 1).alias("paid"),
+                                           F.sum("quantity").cast(SUM_QTY).alias("voucher_qty"))
+    r = r.join(head, "voucher_id").where(~F.col("dispensed"))
+    drug_total = lines.groupBy("voucher_id", "drug_id").agg(F.sum("quantity").cast(SUM_QTY).alias("cap"))
+    r = r.join(drug_total, ["voucher_id", "drug_id"], "left")
+    bad = F.col("qty").isNull() | (F.col("qty") <= 0) | F.col("cap").isNull()
+    ok = _capped_in_order(r.where(~bad & ~F.col("paid")), "cap", ["voucher_id", "drug_id"])
+    parts = overlap(ok.where(F.col("granted") > 0), lines.select("voucher_id", "drug_id", "line_id", "line_no", "quantity"),
+                    ["voucher_id", "drug_id"], [F.col("seq"), F.col("request_id")],
+                    [F.col("line_no"), F.col("line_id")], "granted", "quantity", ["request_id"], ["line_id"])
+    per_line = parts.groupBy("line_id").agg(F.sum("amount").cast(SUM_QTY).alias("taken"))
+    after = lines.join(per_line, "line_id", "left").withColumn(
+        "new_quantity", (F.col("quantity") - F.coalesce("taken", F.lit(0))).cast(QTY))
+    left = after.groupBy("voucher_id").agg(F.sum("new_quantity").alias("left_qty"))
+    changed = after.where(F.col("taken").isNotNull()).join(left, "voucher_id").select(
+        "voucher_id", "line_id", "drug_id", F.col("quantity").alias("old_quantity"), "new_quantity",
+        F.when(F.col("new_quantity") <= 0, "delete").otherwise("reduce").alias("action"),
+        F.round(F.col("new_quantity") * F.col("cost"), 0).cast("decimal(18,4)").alias("new_amount"),
+        F.when(F.col("left_qty") <= 0, "delete").otherwise("reduce").alias("header_action"))
+    status = F.when(bad, "error").when(F.col("paid"), "refused").when(F.col("granted") > 0, "success") \
+        .otherwise("error")
+    verdicts = r.join(ok.select("request_id", "granted"), "request_id", "left") \
+        .select("request_id", "voucher_id", "drug_id", status.alias("status"), "granted")
+    touched = parts.select("request_id", "line_id").join(changed, "line_id")
+    return verdicts.join(touched.drop("voucher_id", "drug_id"), "request_id", "left")
+
+
+def void_treatment_sheets(reqs: DataFrame, treatments: DataFrame, voucher_lines: DataFrame,
+                          service_orders: DataFrame) -> DataFrame:
+    """Verdict per void-sheet request and what a success removes.
+
+    Refused ('locked') when any live voucher line of the sheet is dispensed
+    or paid, or any live service line is performed or paid.  A success
+    releases the reserved stock of its store issues, soft-deletes the
+    sheet's voucher lines and order lines, clears the stay's pointer and
+    deletes the sheet; a later request for the same sheet finds none.
+    """
+    r = reqs.where(F.col("kind") == "void-sheet").select("request_id", "seq", "sheet_id", "patient_id", "record_id")
+    sheets = treatments.select("sheet_id", F.upper(F.trim("patient_id")).alias("patient_id"), "record_id") \
+        .distinct().withColumn("_sheet", F.lit(True))
+    v = voucher_lines.where(live() & F.col("sheet_id").isNotNull()).groupBy("sheet_id").agg(
+        F.max((F.col("dispensed") == 1) | (F.col("paid") == 1)).alias("v_locked"),
+        F.countDistinct("voucher_id").alias("vouchers"), F.count(F.lit(1)).alias("voucher_lines"))
+    o = service_orders.where(live() & F.col("sheet_id").isNotNull()).groupBy("sheet_id").agg(
+        F.max((F.col("execution_state") == 1) | (F.col("paid") == 1)).alias("o_locked"),
+        F.count(F.lit(1)).alias("order_lines"))
+    j = r.join(sheets, ["sheet_id", "patient_id", "record_id"], "left").join(v, "sheet_id", "left") \
+        .join(o, "sheet_id", "left")
+    reason = (F.when(F.col("_sheet").isNull(), "sheet")
+              .when(F.coalesce("v_locked", F.lit(False)) | F.coalesce("o_locked", F.lit(False)), "locked"))
+    j = j.withColumn("reason", reason)
+    first = j.where(F.col("reason").isNull()).groupBy("sheet_id").agg(F.min("seq").alias("_first"))
+    j = j.join(first, "sheet_id", "left").withColumn(
+        "reason", F.when(F.col("reason").isNull() & (F.col("seq") != F.col("_first")), "sheet").otherwise(F.col("reason")))
+    ok = F.col("reason").isNull()
+    return j.select("request_id", "sheet_id", F.when(ok, "success").otherwise("error").alias("status"), "reason",
+                    *[F.when(ok, F.coalesce(F.col(c), F.lit(0))).otherwise(0).cast("int").alias(c)
+                      for c in ("vouchers", "voucher_lines", "order_lines")])
+
+
+def delete_by_keys(voucher_keys: DataFrame, order_keys: DataFrame, voucher_lines: DataFrame,
+                   service_orders: DataFrame, hard: bool = False) -> DataFrame:
+    """Unguarded deletes by key: every line of the given vouchers, and of the given (order, service) pairs.
+
+    Returns one row per affected line: table, line id, whether it was live
+    before, and the action ('soft' sets ``deleted`` 1; 'hard' removes order
+    lines).  No check of payment or dispensing is made.
+    """
+    vl = voucher_lines.join(voucher_keys.select("voucher_id").distinct(), "voucher_id", "left_semi").select(
+        F.lit("voucher_lines").alias("table_name"), "line_id", F.col("voucher_id").alias("key"),
+        live().alias("was_live"), F.lit("soft").alias("action"))
+    ol = service_orders.join(order_keys.select("order_id", "service_id").distinct(), ["order_id", "service_id"],
+                             "left_semi").select(
+        F.lit("service_orders").alias("table_name"), "line_id", F.concat_ws("/", "order_id", "service_id").alias("key"),
+        live().alias("was_live"), F.lit("hard" if hard else "soft").alias("action"))
+    return vl.unionByName(ol)

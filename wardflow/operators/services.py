@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from wardflow.functions.columns import MONEY, QTY, live
 from wardflow.sources.request_parts import service_lines
@@ -178,3 +179,100 @@ def cancel_services(reqs: DataFrame, stays: DataFrame, service_orders: DataFrame
     cancelled = F.when(F.col("status") == "success",
                        F.col("own_n") + F.coalesce(F.col("kids_n"), F.lit(0))).otherwise(0)
     return out.select("request_id", "order_id", "service_id", "status", cancelled.cast("int").alias("cancelled"))
+
+
+def check_repeat_interval(reqs: DataFrame, service_orders: DataFrame, services: DataFrame, patients: DataFrame,
+                          stays: DataFrame) -> DataFrame:
+    """Insured services requested sooner than the service's minimum gap for the same person.
+
+    Only insured stays (payer '01' or '02') and services insurance pays for
+    (positive insurance price) with a minimum gap are checked.  The person
+    is the stay's insurance card; without one, every patient id sharing the
+    patient's national id; without that, the patient.  Stored orders are
+    searched in the stay's period and ``min(ceil(max_gap / 28), 6)`` earlier
+    months; the latest one may be later than the request.  One row per
+    failing request, reporting the lowest failing service code.
+
+    Person keys and months are turned into equality keys (an order carries
+    every key it can be found by; a request looks in each of its months), so
+    the search is an equi-join on (person, service, period) after the stored
+    orders are reduced to their latest date per key.
+    """
+    keys = ["patient_id", "visit_id", "record_id"]
+    r = service_lines(reqs.where(F.col("kind") == "service-order")).where(F.col("service_id").isNotNull())
+    st = stays.select(F.upper("patient_id").alias("patient_id"), "visit_id", "record_id", "payer_id",
+                      F.trim("card_no").alias("card"), "period_year", "period_month").dropDuplicates(keys)
+    r = r.join(st, keys).where(F.col("payer_id").isin("01", "02"))
+    gaps = services.where((F.col("min_gap_days") > 0) & (F.col("insured_price") > 0)) \
+        .select("service_id", "min_gap_days")
+    r = r.join(gaps, "service_id")
+    nid = patients.select(F.upper(F.trim("patient_id")).alias("patient_id"),
+                          F.when(F.trim("national_id") != "", F.trim("national_id")).alias("nid"))
+    r = r.join(nid, "patient_id", "left")
+    person = F.when(nonempty_col("card"), F.struct(F.lit("card").alias("t"), F.col("card").alias("v"))) \
+        .when(F.col("nid").isNotNull(), F.struct(F.lit("nid").alias("t"), F.col("nid").alias("v"))) \
+        .otherwise(F.struct(F.lit("pid").alias("t"), F.col("patient_id").alias("v")))
+    r = r.withColumn("person", person)
+    max_gap = F.max("min_gap_days").over(Window.partitionBy("request_id"))
+    r = r.withColumn("months", F.least(F.ceil(max_gap / 28), F.lit(6)).cast("int"))
+    idx = F.col("period_year").try_cast("int") * 12 + F.col("period_month").try_cast("int") - 1
+    r = r.withColumn("idx0", idx).select("*", F.explode(F.sequence(F.col("idx0") - F.col("months"), F.col("idx0")))
+                                          .alias("idx"))
+    # Stored orders: the latest order date per (person key, service, month).
+    o = service_orders.where(live()).select(F.upper("patient_id").alias("patient_id"), "visit_id", "record_id",
+                                            "service_id", F.to_date("ordered_at").alias("day"),
+                                            (F.col("period_year").try_cast("int") * 12
+                                             + F.col("period_month").try_cast("int") - 1).alias("idx"))
+    o = o.join(gaps.select("service_id"), "service_id", "left_semi")
+    o = o.join(st.select(*keys, "card"), keys, "left").join(nid, "patient_id", "left")
+    pkeys = F.filter(F.array(
+        F.when(nonempty_col("card"), F.struct(F.lit("card").alias("t"), F.col("card").alias("v"))),
+        F.when(F.col("nid").isNotNull(), F.struct(F.lit("nid").alias("t"), F.col("nid").alias("v"))),
+        F.struct(F.lit("pid").alias("t"), F.col("patient_id").alias("v"))), lambda x: x.isNotNull())
+    latest = o.select("service_id", "idx", "day", F.explode(pkeys).alias("person")) \
+        .groupBy("person", "service_id", "idx").agg(F.max("day").alias("last_day"))
+    hit = r.join(latest, ["person", "service_id", "idx"]) \
+        .groupBy("request_id", "service_id", "from_date", "min_gap_days").agg(F.max("last_day").alias("last_day"))
+    bad = hit.where(F.datediff(F.to_date("from_date"), F.col("last_day")) < F.col("min_gap_days"))
+    return bad.groupBy("request_id").agg(F.min(F.struct("service_id", "last_day", "min_gap_days", "from_date"))
+                                         .alias("v")) \
+        .select("request_id", F.col("v.service_id").alias("service_id"), F.col("v.last_day").alias("last_day"),
+                F.col("v.min_gap_days").alias("min_gap_days"), F.to_date("v.from_date").alias("requested_day"))
+
+
+def nonempty_col(name: str):
+    return F.col(name).isNotNull() & (F.col(name) != "")
+
+
+def can_cancel_service(reqs: DataFrame, stays: DataFrame, service_orders: DataFrame,
+                       voucher_lines: DataFrame) -> DataFrame:
+    """First reason, in a fixed order, why an ordered service may not be cancelled (NULL: none).
+
+    In order: 'discharged', 'no_order' (no live line of that service in the
+    order), 'paid', 'performed', 'sampled', 'in_progress', then 'supplies'
+    when supplies issued on the line's sheet (tag 'TVT') net of dispensed
+    surgery and cabinet returns are above 0.
+    """
+    r = reqs.where(F.col("kind") == "cancel-service").select(
+        "request_id", "patient_id", "record_id", code("ParaClinReqCode").alias("order_id"),
+        code("PCReqDltVoucherNo").alias("service_id"))
+    st = stays.groupBy(F.upper("patient_id").alias("patient_id"), "record_id").agg(
+        F.max(F.coalesce(F.col("discharged") > 0, F.lit(False))).alias("is_discharged"))
+    lines = service_orders.where(live()).groupBy("order_id", "service_id").agg(
+        F.max(F.col("paid") == 1).alias("paid"), F.max(F.col("execution_state") == 1).alias("performed"),
+        F.max(F.col("execution_state") == 2).alias("sampled"), F.max(F.col("execution_state") == 3).alias("in_progress"),
+        F.collect_set("sheet_id").alias("sheets"))
+    supplies = voucher_lines.where(live() & (F.col("tag") == "TVT") & F.col("sheet_id").isNotNull()).groupBy("sheet_id") \
+        .agg(F.sum(F.when(F.col("movement") == "xbb", F.col("quantity"))
+                   .when(F.col("movement").isin("tto", "ttt") & (F.col("dispensed") == 1), -F.col("quantity"))
+                   .otherwise(0)).alias("net"))
+    j = r.join(st, ["patient_id", "record_id"], "left").join(lines, ["order_id", "service_id"], "left")
+    sheet_net = j.select("request_id", F.explode_outer("sheets").alias("sheet_id")).join(supplies, "sheet_id") \
+        .groupBy("request_id").agg(F.sum("net").alias("net"))
+    j = j.join(sheet_net, "request_id", "left")
+    w = (F.when(F.coalesce("is_discharged", F.lit(False)), "discharged")
+         .when(F.col("sheets").isNull(), "no_order"))
+    for flag in ("paid", "performed", "sampled", "in_progress"):
+        w = w.when(F.coalesce(F.col(flag), F.lit(False)), flag)
+    w = w.when(F.coalesce(F.col("net") > 0, F.lit(False)), "supplies")
+    return j.select("request_id", "order_id", "service_id", w.alias("warning"))

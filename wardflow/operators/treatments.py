@@ -98,3 +98,49 @@ def treatments_after_signing(reqs: DataFrame, treatments: DataFrame) -> DataFram
     j = treatments.join(last.withColumn("_signed", F.lit(True)), "sheet_id", "left")
     return j.withColumn("sign_status", F.when(F.col("_signed"), F.col("_sign"))
                         .otherwise(F.col("sign_status"))).select(*treatments.columns)
+
+
+def assign_beds(reqs: DataFrame, beds: DataFrame, stays: DataFrame) -> DataFrame:
+    """Beds after treatment requests are applied in arrival order, department by department.
+
+    For each inpatient request naming a bed: the patient's other beds in the
+    department are freed, then the named bed is claimed if nobody holds it.
+    Each department's beds and requests are one group (a department's
+    beds bound its size) handed to pandas in ``seq`` order, since every step
+    depends on the previous one.
+    """
+    import pandas as pd
+
+    r = reqs.where(F.col("kind") == "treatment").select(
+        "request_id", "seq", "patient_id", "visit_id", "record_id", code("BedNo").alias("bed_id"),
+        code("DepartmentCode").alias("dept_id"))
+    inpatient = stays.where((F.col("inpatient") == 1) & live()).select(
+        F.upper("patient_id").alias("patient_id"), "visit_id", "record_id").distinct()
+    r = r.where(F.col("bed_id").isNotNull() & F.col("dept_id").isNotNull()) \
+        .join(inpatient, STAY_KEY, "left_semi")
+    b = beds.where(F.col("blocked") == 0).select("dept_id", "bed_id", F.upper("patient_id").alias("patient_id"),
+                                                 "record_id").dropDuplicates(["dept_id", "bed_id"])
+    rows = b.select("dept_id", "bed_id", "patient_id", "record_id", F.lit(None).cast("bigint").alias("seq"),
+                    F.lit(None).cast("bigint").alias("request_id")) \
+        .unionByName(r.select("dept_id", "bed_id", "patient_id", "record_id", "seq", "request_id"))
+
+    def apply(pdf: pd.DataFrame) -> pd.DataFrame:
+        bed_rows = pdf[pdf["seq"].isna()]
+        holder = {b: (p, rec) for b, p, rec in zip(bed_rows["bed_id"], bed_rows["patient_id"], bed_rows["record_id"])}
+        claimed_by = {}
+        reqs_ = pdf[pdf["seq"].notna()].sort_values(["seq", "request_id"])
+        for _, q in reqs_.iterrows():
+            for bed, (p, _rec) in list(holder.items()):
+                if p == q["patient_id"] and bed != q["bed_id"]:
+                    holder[bed] = (None, None)
+            if q["bed_id"] in holder and holder[q["bed_id"]][0] in (None, q["patient_id"]):
+                holder[q["bed_id"]] = (q["patient_id"], q["record_id"])
+                claimed_by[q["bed_id"]] = int(q["request_id"])
+        dept = pdf["dept_id"].iloc[0]
+        return pd.DataFrame({"dept_id": [dept] * len(holder), "bed_id": list(holder),
+                             "patient_id": [v[0] for v in holder.values()],
+                             "record_id": [v[1] for v in holder.values()],
+                             "request_id": [claimed_by.get(bd) for bd in holder]})
+
+    return rows.groupBy("dept_id").applyInPandas(
+        apply, "dept_id string, bed_id string, patient_id string, record_id string, request_id bigint")

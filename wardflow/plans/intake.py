@@ -41,3 +41,14 @@ SELECT request_id,
 FROM inbox
 WHERE string_split(path, '/')[-1] = 'imaging-result' AND COALESCE(try(json_type(body)) = 'OBJECT', false)
 """
+
+
+def match_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return imaging.match_results(rq.parsed_requests(t.inbox, ["imaging-result"]), t.service_orders, t.stays)
+
+
+def post_imaging_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return imaging.post_imaging_results(rq.parsed_requests(t.inbox, ["imaging-result"]), t.catalog("staff"),
+                                        t.stays, t.service_orders)

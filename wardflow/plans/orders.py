@@ -65,3 +65,47 @@ def allocate_lots(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     allocations, _ = pharmacy.allocate_lots(spark, _reqs(t, "prescription"), t.stock_lots)
     return allocations
+
+
+def return_drugs(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return pharmacy.return_drugs(_reqs(t, "return-drug"), t.voucher_lines)
+
+
+def reduce_prescriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return pharmacy.reduce_prescriptions(_reqs(t, "return-drug"), t.voucher_lines)
+
+
+def void_treatment_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return pharmacy.void_treatment_sheets(_reqs(t, "void-sheet"), t.treatments, t.voucher_lines, t.service_orders)
+
+
+def delete_by_keys(spark: SparkSession, base_dir: str, hard: bool = False) -> DataFrame:
+    """Deletes keyed by the void-prescription and cancel-service requests received."""
+    from pyspark.sql import functions as F
+    from wardflow.sources.requests import code
+
+    t = Tables(spark, base_dir)
+    vkeys = _reqs(t, "void-prescription").select(code("PresCode").alias("voucher_id"))
+    okeys = _reqs(t, "cancel-service").select(code("ParaClinReqCode").alias("order_id"),
+                                              code("PCReqDltVoucherNo").alias("service_id"))
+    return pharmacy.delete_by_keys(vkeys.where(F.col("voucher_id").isNotNull()), okeys, t.voucher_lines,
+                                   t.service_orders, hard)
+
+
+def check_repeat_interval(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return services.check_repeat_interval(_reqs(t, "service-order"), t.service_orders, t.catalog("services"),
+                                          t.patients, t.stays)
+
+
+def can_cancel_service(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return services.can_cancel_service(_reqs(t, "cancel-service"), t.stays, t.service_orders, t.voucher_lines)
+
+
+def assign_beds(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return treatments.assign_beds(_reqs(t, "treatment"), t.beds, t.stays)

@@ -53,3 +53,50 @@ def reject_log(spark: SparkSession, base_dir: str) -> DataFrame:
     pv, _ = ops.prescription_verdicts(spark, reqs, t.stays, t.catalog("staff"), t.treatments, t.stock_lots,
                                       t.voucher_lines)
     return ops.reject_log(pv, t.inbox)
+
+
+def replay_inbox(spark: SparkSession, base_dir: str, max_retry: int = 5) -> DataFrame:
+    """Re-apply unprocessed requests within the retry limit, each through its kind's handler.
+
+    The handler is chosen by the last path segment.  Verdicts come back in
+    arrival order as (request_id, seq, kind, status, rule); a body that does
+    not parse is an error with rule 'parse'.
+    """
+    from wardflow.operators import pharmacy, services, treatments
+    from wardflow.sources.requests import parse_requests
+
+    ensure_checkpoint_dir_for(spark)
+    t = Tables(spark, base_dir)
+    pending = t.inbox.where((F.col("processed") == F.lit(False)) & (F.col("retry_count") <= max_retry))
+    all_reqs = parse_requests(pending)
+    reqs = all_reqs.where(F.col("parse_ok"))
+    cols = ["request_id", "status", "rule"]
+    parts = [
+        ops.treatment_verdicts(reqs, t.stays, t.catalog("staff"), t.catalog("beds"), t.treatments).select(*cols),
+        ops.prescription_verdicts(spark, reqs, t.stays, t.catalog("staff"), t.treatments, t.stock_lots,
+                                  t.voucher_lines)[0].select(*cols),
+        ops.service_order_verdicts(reqs, t.stays, t.catalog("services"), t.treatments, t.service_orders)
+        .select(*cols),
+        pharmacy.void_prescriptions(reqs, t.stays, t.voucher_lines).select("request_id", "status",
+                                                                          F.col("reason").alias("rule")),
+        services.cancel_services(reqs, t.stays, t.service_orders, t.catalog("services"))
+        .select("request_id", "status", F.lit(None).cast("string").alias("rule")),
+        pharmacy.void_treatment_sheets(reqs, t.treatments, t.voucher_lines, t.service_orders)
+        .select("request_id", "status", F.col("reason").alias("rule")),
+        treatments.sign_treatment_sheets(reqs, t.treatments)
+        .select("request_id", "status", F.lit(None).cast("string").alias("rule")),
+        pharmacy.return_drugs(reqs, t.voucher_lines).select("request_id", "status", F.col("reason").alias("rule"))
+        .distinct(),
+        pharmacy.reduce_prescriptions(reqs, t.voucher_lines).select("request_id", "status",
+                                                                    F.lit(None).cast("string").alias("rule"))
+        .distinct(),
+        all_reqs.where(~F.col("parse_ok")).select("request_id", F.lit("error").alias("status"),
+                                                  F.lit("parse").alias("rule")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    handled = all_reqs.select("request_id", "seq", "kind").join(out, "request_id", "left")
+    return handled.select("request_id", "seq", "kind", F.coalesce("status", F.lit("error")).alias("status"),
+                          F.when(F.col("status").isNull(), F.lit("no_handler")).otherwise(F.col("rule"))
+                          .alias("rule")).orderBy("seq", "request_id")
