@@ -105,6 +105,10 @@ def settle_requests(spark: SparkSession, demand: DataFrame, supply: DataFrame,
         .withColumn("status", F.coalesce(F.col("status"), F.lit("undecided")))
     totals = supply.groupBy(*POOL).agg(F.sum("free").cast(SUM_QTY).alias("supply"))
     dem = demand.join(totals, POOL, "left").withColumn("supply", F.coalesce("supply", F.lit(0).cast(SUM_QTY)))
+    # Demand and supply are fixed across rounds: settle them once in the checkpoint folder so
+    # every round reads this small table instead of re-parsing the requests.
+    dem = dem.checkpoint(eager=True)
+    status = status.checkpoint(eager=True)
     order = [F.col("seq"), F.col("request_id")]
     for _ in range(max_rounds):
         state = dem.join(status, ["request_id", "seq"])
@@ -148,7 +152,10 @@ def allocate_lots(spark: SparkSession, reqs: DataFrame, stock_lots: DataFrame) -
     and one verdict per request ('accepted', or 'rejected' with reason
     'shortage' or 'quantity' when a quantity does not parse).
     """
-    lines = prescription_lines(reqs.where(F.col("kind") == "prescription"))
+    lines = prescription_lines(reqs.where(F.col("kind") == "prescription")).select(
+        "request_id", "seq", "line_no", *POOL, "quantity")
+    # The parsed lines feed the rounds, the fill and the verdicts: parse the bodies once.
+    lines = lines.checkpoint(eager=True)
     bad_qty = lines.where(F.col("quantity").isNull()).select("request_id").distinct()
     positive = lines.where(F.col("quantity") > 0).withColumnRenamed("quantity", "qty")
     demand = positive.groupBy("request_id", "seq", *POOL).agg(F.sum("qty").cast(SUM_QTY).alias("qty"))

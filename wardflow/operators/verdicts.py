@@ -64,8 +64,10 @@ def prescription_verdicts(spark, reqs, stays, staff, treatments_df, stock_lots,
                           period: str = "01/2026", overlap_mode: int = 1):
     """Verdicts of prescription requests, including the all-or-nothing allocation.
 
-    Returns ``(verdicts, allocations)``; allocation runs only over requests
-    that passed every other check.
+    Returns ``(verdicts, allocations)``.  The checks ranked before stock are
+    settled first (and checkpointed, since both the allocation and the final
+    verdicts read them); allocation runs over the requests that pass them;
+    the prescriber overlap, ranked after stock, rejects only in modes above 1.
     """
     r = reqs.where(F.col("kind") == "prescription")
     v = [
@@ -78,15 +80,23 @@ def prescription_verdicts(spark, reqs, stays, staff, treatments_df, stock_lots,
         _ranked(rules.check_dates(r, stays, period).select("request_id", "rule"), PRESCRIPTION_RULES),
         _ranked(rules.check_single_source(r), PRESCRIPTION_RULES),
     ]
-    if overlap_mode > 1:
-        v.append(_ranked(rules.check_prescriber_overlap(r, voucher_lines, mode=overlap_mode)
-                         .select("request_id", F.lit("overlap").alias("rule")).distinct(), PRESCRIPTION_RULES))
-    before_stock = first_violation(r, v)
+    before_stock = first_violation(r, v).checkpoint(eager=True)
     passed = r.join(before_stock.where(F.col("status") == "success").select("request_id"), "request_id", "left_semi")
     allocations, alloc_verdicts = pharmacy.allocate_lots(spark, passed, stock_lots)
-    shortage = alloc_verdicts.where(F.col("status") == "rejected").select(
-        "request_id", F.lit("stock").alias("rule"))
-    verdicts = first_violation(r, v + [_ranked(shortage, PRESCRIPTION_RULES)])
+    later = [_ranked(alloc_verdicts.where(F.col("status") == "rejected").select(
+        "request_id", F.lit("stock").alias("rule")), PRESCRIPTION_RULES)]
+    if overlap_mode > 1:
+        later.append(_ranked(rules.check_prescriber_overlap(r, voucher_lines, mode=overlap_mode)
+                             .select("request_id", F.lit("overlap").alias("rule")).distinct(), PRESCRIPTION_RULES))
+    late = later[0]
+    for x in later[1:]:
+        late = late.unionByName(x)
+    worst = late.groupBy("request_id").agg(F.min(F.struct("rank", "rule", "status")).alias("v"))
+    j = before_stock.join(worst, "request_id", "left")
+    ok = F.col("status") == "success"
+    verdicts = j.select("request_id", "seq", "kind",
+                        F.when(ok & F.col("v").isNotNull(), F.col("v.status")).otherwise(F.col("status")).alias("status"),
+                        F.when(ok & F.col("v").isNotNull(), F.col("v.rule")).otherwise(F.col("rule")).alias("rule"))
     return verdicts, allocations
 
 

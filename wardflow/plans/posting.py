@@ -17,10 +17,15 @@ def post_treatment_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
                                      t.catalog("beds"), t.treatments)
 
 
-def post_prescriptions(spark: SparkSession, base_dir: str, period: str = "01/2026") -> DataFrame:
+def _settled_requests(spark: SparkSession, t: Tables, kinds: list[str]) -> DataFrame:
+    """Parsed requests of ``kinds``, checkpointed: jobs that run many rules parse each body once."""
     ensure_checkpoint_dir_for(spark)
+    return parsed_requests(t.inbox, kinds).checkpoint(eager=True)
+
+
+def post_prescriptions(spark: SparkSession, base_dir: str, period: str = "01/2026") -> DataFrame:
     t = Tables(spark, base_dir)
-    return ops.post_prescriptions(spark, parsed_requests(t.inbox, ["prescription"]), t.stays, t.catalog("staff"),
+    return ops.post_prescriptions(spark, _settled_requests(spark, t, ["prescription"]), t.stays, t.catalog("staff"),
                                   t.treatments, t.stock_lots, t.voucher_lines, period)
 
 
@@ -34,7 +39,7 @@ def all_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Verdicts of treatment, prescription and service-order requests."""
     ensure_checkpoint_dir_for(spark)
     t = Tables(spark, base_dir)
-    reqs = parsed_requests(t.inbox, ["treatment", "prescription", "service-order"])
+    reqs = _settled_requests(spark, t, ["treatment", "prescription", "service-order"])
     tv = ops.treatment_verdicts(reqs, t.stays, t.catalog("staff"), t.catalog("beds"), t.treatments)
     pv, _ = ops.prescription_verdicts(spark, reqs, t.stays, t.catalog("staff"), t.treatments, t.stock_lots,
                                       t.voucher_lines)
@@ -49,7 +54,7 @@ def inbox_log(spark: SparkSession, base_dir: str) -> DataFrame:
 def reject_log(spark: SparkSession, base_dir: str) -> DataFrame:
     ensure_checkpoint_dir_for(spark)
     t = Tables(spark, base_dir)
-    reqs = parsed_requests(t.inbox, ["prescription"])
+    reqs = _settled_requests(spark, t, ["prescription"])
     pv, _ = ops.prescription_verdicts(spark, reqs, t.stays, t.catalog("staff"), t.treatments, t.stock_lots,
                                       t.voucher_lines)
     return ops.reject_log(pv, t.inbox)
@@ -68,7 +73,7 @@ def replay_inbox(spark: SparkSession, base_dir: str, max_retry: int = 5) -> Data
     ensure_checkpoint_dir_for(spark)
     t = Tables(spark, base_dir)
     pending = t.inbox.where((F.col("processed") == F.lit(False)) & (F.col("retry_count") <= max_retry))
-    all_reqs = parse_requests(pending)
+    all_reqs = parse_requests(pending).checkpoint(eager=True)
     reqs = all_reqs.where(F.col("parse_ok"))
     cols = ["request_id", "status", "rule"]
     parts = [
