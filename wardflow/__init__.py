@@ -16,3 +16,11 @@ Layout:
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
+
+# Ship this package's code with every Python function Spark runs in its
+# workers (applyInPandas, mapInPandas), so executors need no installed copy.
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
