@@ -169,14 +169,16 @@ def check_prescriber_overlap(reqs: DataFrame, voucher_lines: DataFrame, minutes:
                              mode: int = 1) -> DataFrame:
     """Each prescription's other live issues by the same doctor within ``minutes``.
 
-    Vouchers are bucketed by ``minutes``-wide time slots; a request looks in
-    its own slot and both neighbours (an equi-join on doctor and slot), then
-    the exact bound is applied.  ``gap`` is the rounded distance in minutes.
+    Issue lines are bucketed into ``minutes``-wide time slots; a request looks
+    in its own slot and both neighbours (an equi-join on doctor and slot, so
+    both sides hash-partition on the doctor and slot), then the exact bound
+    is applied per line.  A voucher is reported once per request; ``gap`` is
+    the rounded distance in minutes from its earliest matching line.
     """
     width = max(int(minutes), 1) * 60
-    issues = voucher_lines.where(live() & (F.col("movement") == "xbb")) \
-        .groupBy("voucher_id", "staff_id").agg(F.min("issued_at").alias("issued_at"))
-    issues = issues.withColumn("slot", F.floor(_epoch_seconds("issued_at") / width))
+    issues = voucher_lines.where(live() & (F.col("movement") == "xbb")).select(
+        "voucher_id", "staff_id", "issued_at",
+        F.floor(_epoch_seconds("issued_at") / width).alias("slot"))
     r = reqs.where(F.col("kind") == "prescription").select(
         "request_id", code("TreatmentDoctorCode").alias("staff_id"),
         code("PresCode").alias("own_voucher"), to_ts(body_field("Ngay")).alias("ngay"))
@@ -187,9 +189,12 @@ def check_prescriber_overlap(reqs: DataFrame, voucher_lines: DataFrame, minutes:
     exact = F.abs(F.timestamp_diff("MICROSECOND", F.col("ngay"), F.col("issued_at")))
     pairs = pairs.where((exact <= F.lit(int(minutes) * 60_000_000))
                         & ~F.coalesce(F.col("voucher_id") == F.col("own_voucher"), F.lit(False)))
-    gap = F.round(exact / F.lit(60_000_000.0)).cast("int")
+    hits = pairs.groupBy("request_id", "voucher_id").agg(
+        F.min("issued_at").alias("issued_at"), F.first("ngay").alias("ngay"))
+    gap = F.round(F.abs(F.timestamp_diff("MICROSECOND", F.col("ngay"), F.col("issued_at")))
+                  / F.lit(60_000_000.0)).cast("int")
     status = F.lit("warning" if mode == 1 else "error")
-    return pairs.select("request_id", "voucher_id", gap.alias("gap"), status.alias("status"))
+    return hits.select("request_id", "voucher_id", gap.alias("gap"), status.alias("status"))
 
 
 def _epoch_seconds(c: str):
