@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.operators import pharmacy, services, treatments
+from wardflow.plans.rules import PARSED_REQUESTS_CTE
 from wardflow.session import ensure_checkpoint_dir_for
 from wardflow.sources import requests as rq
 from wardflow.sources.tables import Tables
@@ -109,3 +110,115 @@ def can_cancel_service(spark: SparkSession, base_dir: str) -> DataFrame:
 def assign_beds(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return treatments.assign_beds(_reqs(t, "treatment"), t.beds, t.stays)
+
+
+# Reference SQL (DuckDB) for the request checks and folds above.
+
+# The six diagnosis columns of every treatment request (entries in array order).
+FOLDED_DIAGNOSES_CTE = """
+, tr AS (SELECT * FROM ok WHERE kind = 'treatment')
+, de AS (
+  SELECT tr.request_id, x.pos,
+    COALESCE(TRY_CAST(json_extract_string(x.v, '$.DiagnosisType') AS INTEGER) = 2, false) AS trad,
+    COALESCE(lower(trim(json_extract_string(x.v, '$.IsMain'))) IN ('true', '1'), false) AS main,
+    json_extract_string(x.v, '$.DiagnosisICDCode') AS code,
+    COALESCE(json_extract_string(x.v, '$.DiagnosisDesc'),
+             trim(json_extract_string(x.v, '$.DiagnosisICDName'))) AS name
+  FROM tr, LATERAL (SELECT unnest(json_extract(tr.body, '$.Diagnosis[*]')) AS v,
+                           generate_subscripts(json_extract(tr.body, '$.Diagnosis[*]'), 1) AS pos) x
+), dagg AS (
+  SELECT request_id,
+    (list({'c': code, 'n': name} ORDER BY pos DESC) FILTER (WHERE NOT trad AND main))[1] AS m,
+    (list({'c': code, 'n': name} ORDER BY pos DESC) FILTER (WHERE trad))[1] AS t,
+    string_agg(code, ';' ORDER BY pos) FILTER (WHERE NOT trad AND NOT main) AS icd_secondary,
+    string_agg(name, ';' ORDER BY pos) FILTER (WHERE NOT trad AND NOT main) AS diagnosis_secondary
+  FROM de GROUP BY request_id
+), folded AS (
+  SELECT tr.request_id, tr.seq, tr.patient_id, tr.visit_id, tr.record_id, tr.body,
+         dagg.m.c AS icd, dagg.m.n AS diagnosis, dagg.icd_secondary, dagg.diagnosis_secondary,
+         dagg.t.c AS icd_traditional, dagg.t.n AS diagnosis_traditional
+  FROM tr LEFT JOIN dagg USING (request_id)
+)
+"""
+
+FOLD_DIAGNOSES_SQL = PARSED_REQUESTS_CTE + FOLDED_DIAGNOSES_CTE + """
+SELECT request_id, icd, diagnosis, icd_secondary, diagnosis_secondary, icd_traditional,
+       diagnosis_traditional
+FROM folded
+"""
+
+ROLL_UP_STAY_SQL = PARSED_REQUESTS_CTE + FOLDED_DIAGNOSES_CTE + """
+, known AS (
+  SELECT f.* FROM folded f WHERE EXISTS (
+    SELECT 1 FROM stays s WHERE COALESCE(s.deleted, 0) = 0 AND upper(s.patient_id) = f.patient_id
+      AND s.visit_id = f.visit_id AND s.record_id = f.record_id)
+)
+SELECT record_id, arg_max(request_id, seq) AS request_id,
+  (arg_max({'v': NULLIF(trim(json_extract_string(body, '$.TreatmentDoctorCode')), '')}, seq)).v
+    AS staff_id,
+  (arg_max({'v': NULLIF(trim(json_extract_string(body, '$.BedNo')), '')}, seq)).v AS bed_id,
+  (arg_max({'v': icd}, seq)).v AS icd
+FROM known GROUP BY record_id
+"""
+
+SIGN_TREATMENT_SHEETS_SQL = PARSED_REQUESTS_CTE + """
+, r AS (
+  SELECT request_id, sheet_id, body, EXISTS (
+    SELECT 1 FROM treatments t WHERE t.sheet_id = ok.sheet_id
+      AND upper(trim(t.patient_id)) = ok.patient_id AND t.record_id = ok.record_id) AS hit
+  FROM ok WHERE kind = 'sign-sheet'
+)
+SELECT request_id, sheet_id, CASE WHEN hit THEN 'success' ELSE 'error' END AS status,
+  CASE WHEN hit THEN TRY_CAST(json_extract_string(body, '$.SignStatus') AS INTEGER) END AS sign_status
+FROM r
+"""
+
+# Service-order entries, one row per ParaClinRequests element.
+ORDER_ENTRIES_CTE = """
+, so AS (
+  SELECT o.request_id, o.patient_id, o.visit_id, o.record_id, x.pos,
+    NULLIF(trim(json_extract_string(o.body, '$.ParaClinReqCode')), '') AS order_id,
+    NULLIF(trim(json_extract_string(x.v, '$.MedSerCode')), '') AS service_id,
+    json_extract_string(x.v, '$.ParaClinQty') AS qty_text,
+    lower(trim(json_extract_string(x.v, '$.IsHI'))) AS hi_text,
+    CASE WHEN regexp_matches(trim(json_extract_string(x.v, '$.FromDate')),
+                             '^\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}(:\\d{2}(\\.\\d{1,6})?)?(Z|[+-]\\d\\d:?\\d\\d)?$')
+         THEN TRY_CAST(regexp_replace(replace(trim(json_extract_string(x.v, '$.FromDate')), 'T', ' '),
+                                      '(Z|[+-]\\d\\d:?\\d\\d)$', '') AS TIMESTAMP) END AS from_date
+  FROM ok o, LATERAL (SELECT unnest(json_extract(o.body, '$.ParaClinRequests[*]')) AS v,
+                             generate_subscripts(json_extract(o.body, '$.ParaClinRequests[*]'), 1) AS pos) x
+  WHERE o.kind = 'service-order'
+)
+"""
+
+CHECK_LOCKED_LINES_SQL = PARSED_REQUESTS_CTE + ORDER_ENTRIES_CTE + """
+, r AS (
+  SELECT request_id, NULLIF(trim(json_extract_string(body, '$.ParaClinReqCode')), '') AS order_id
+  FROM ok WHERE kind = 'service-order'
+), sent AS (
+  SELECT request_id, service_id,
+    arg_min({'q': COALESCE(TRY_CAST(qty_text AS DECIMAL(14, 3)), 1),
+             'h': CASE WHEN hi_text IN ('true', '1') THEN true WHEN hi_text IN ('false', '0') THEN false END},
+            pos) AS e
+  FROM so WHERE service_id IS NOT NULL GROUP BY request_id, service_id
+), judged AS (
+  SELECT r.request_id, l.service_id,
+    CASE WHEN sent.e IS NULL THEN 'dropped'
+         WHEN sent.e.q IS DISTINCT FROM l.quantity OR COALESCE(sent.e.h, false) <> (l.covered = 1)
+           THEN 'changed' END AS rule
+  FROM r JOIN service_orders l ON l.order_id = r.order_id
+  LEFT JOIN sent ON sent.request_id = r.request_id AND sent.service_id = l.service_id
+  WHERE COALESCE(l.deleted, 0) = 0 AND (l.paid = 1 OR l.execution_state = 1)
+)
+SELECT request_id, service_id, min(rule) AS rule FROM judged WHERE rule IS NOT NULL
+GROUP BY request_id, service_id
+"""
+
+CHECK_PENDING_DUPLICATE_SQL = PARSED_REQUESTS_CTE + ORDER_ENTRIES_CTE + """
+SELECT DISTINCT so.request_id, so.service_id
+FROM so JOIN services v ON v.service_id = so.service_id AND v.needs_result = 1
+JOIN service_orders l ON upper(l.patient_id) = so.patient_id AND l.visit_id = so.visit_id
+  AND l.record_id = so.record_id AND l.service_id = so.service_id
+WHERE COALESCE(l.deleted, 0) = 0 AND l.execution_state = 0 AND l.ordered_at <> so.from_date
+  AND l.period_year || l.period_month >= strftime(so.from_date, '%Y%m')
+"""
