@@ -12,6 +12,9 @@ CASES = [
     (orders.sign_treatment_sheets, orders.SIGN_TREATMENT_SHEETS_SQL, ["request_id"]),
     (orders.check_locked_lines, orders.CHECK_LOCKED_LINES_SQL, ["request_id", "service_id"]),
     (orders.check_pending_duplicate, orders.CHECK_PENDING_DUPLICATE_SQL, ["request_id", "service_id"]),
+    (orders.price_service_lines, orders.PRICE_SERVICE_LINES_SQL, ["request_id", "service_id", "unit_price"]),
+    (orders.expand_service_lines, orders.EXPAND_SERVICE_LINES_SQL,
+     ["request_id", "service_id", "from_date", "quantity"]),
 ]
 
 

@@ -222,3 +222,57 @@ JOIN service_orders l ON upper(l.patient_id) = so.patient_id AND l.visit_id = so
 WHERE COALESCE(l.deleted, 0) = 0 AND l.execution_state = 0 AND l.ordered_at <> so.from_date
   AND l.period_year || l.period_month >= strftime(so.from_date, '%Y%m')
 """
+
+# Tariff of each requested line under the default switches (laygiadan 0, laygiadv 0).
+PRICE_SERVICE_LINES_SQL = PARSED_REQUESTS_CTE + ORDER_ENTRIES_CTE + """
+, payer AS (
+  SELECT upper(patient_id) AS patient_id, visit_id, record_id, any_value(payer_id) AS payer_id
+  FROM stays GROUP BY ALL
+), j AS (
+  SELECT so.request_id, so.service_id, COALESCE(p.payer_id IN ('01', '02'), false) AS insured,
+         COALESCE(so.hi_text IN ('false', '0'), false) AS uncovered,
+         COALESCE(lower(trim(json_extract_string(e.v, '$.IsService'))) IN ('true', '1'), false) AS premium,
+         v.list_price, v.insured_price, v.premium_price
+  FROM so
+  JOIN ok o ON o.request_id = so.request_id,
+  LATERAL (SELECT (json_extract(o.body, '$.ParaClinRequests[*]'))[so.pos] AS v) e
+  LEFT JOIN payer p ON p.patient_id = so.patient_id AND p.visit_id = so.visit_id AND p.record_id = so.record_id
+  LEFT JOIN services v ON v.service_id = so.service_id
+)
+SELECT request_id, service_id,
+  CAST(CASE WHEN insured THEN CASE WHEN uncovered THEN list_price WHEN premium THEN premium_price
+                                   ELSE insured_price END
+            ELSE list_price END AS DECIMAL(18, 4)) AS unit_price,
+  CAST(CASE WHEN insured THEN greatest(CASE WHEN premium THEN premium_price ELSE list_price END
+                                        - insured_price, 0)
+            ELSE 0 END AS DECIMAL(18, 4)) AS surcharge
+FROM j
+"""
+
+# Merged lines and added child services, with midnight times moved to 08:00:00.
+EXPAND_SERVICE_LINES_SQL = PARSED_REQUESTS_CTE + ORDER_ENTRIES_CTE + """
+, e AS (
+  SELECT so.*, CASE WHEN hi_text IN ('true', '1') THEN true WHEN hi_text IN ('false', '0') THEN false END
+           AS is_hi,
+         (SELECT CASE WHEN t IN ('true', '1') THEN true WHEN t IN ('false', '0') THEN false END
+          FROM (SELECT lower(trim(json_extract_string(
+                  (json_extract(o.body, '$.ParaClinRequests[*]'))[so.pos], '$.IsService'))) AS t)) AS is_service
+  FROM so JOIN ok o ON o.request_id = so.request_id
+  WHERE so.service_id IS NOT NULL
+), merged AS (
+  SELECT request_id, any_value(patient_id) AS patient_id, service_id,
+    CASE WHEN from_date = date_trunc('day', from_date)
+         THEN CAST(CAST(from_date AS DATE) AS TIMESTAMP) + INTERVAL 8 HOUR ELSE from_date END AS from_date,
+    CAST(sum(COALESCE(TRY_CAST(qty_text AS DECIMAL(14, 3)), 1)) AS DECIMAL(14, 3)) AS quantity
+  FROM e GROUP BY request_id, service_id, e.from_date, is_hi, is_service
+), kids AS (
+  SELECT m.request_id, c.service_id, m.from_date, m.quantity
+  FROM merged m JOIN services c ON c.parent_id = m.service_id AND c.usable = 1
+  LEFT JOIN patients p ON p.patient_id = m.patient_id
+  WHERE (c.sex IS NULL OR c.sex = p.sex)
+    AND NOT EXISTS (SELECT 1 FROM e WHERE e.request_id = m.request_id AND e.service_id = c.service_id)
+)
+SELECT request_id, service_id, from_date, quantity, false AS is_child FROM merged
+UNION ALL
+SELECT request_id, service_id, from_date, quantity, true FROM kids
+"""
