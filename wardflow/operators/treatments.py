@@ -101,46 +101,58 @@ def treatments_after_signing(reqs: DataFrame, treatments: DataFrame) -> DataFram
 
 
 def assign_beds(reqs: DataFrame, beds: DataFrame, stays: DataFrame) -> DataFrame:
-    """Beds after treatment requests are applied in arrival order, department by department.
+    """Beds after treatment requests are applied in arrival order.
 
     For each inpatient request naming a bed: the patient's other beds in the
-    department are freed, then the named bed is claimed if nobody holds it.
-    Each department's beds and requests are one group (a department's
-    beds bound its size) handed to pandas in ``seq`` order, since every step
-    depends on the previous one.
+    department are freed, then the named bed is claimed if nobody else holds
+    it.  One row per usable bed: its final holder and the request that last
+    claimed it (NULL when no request did).
+
+    A bed's history depends only on the requests of the patients who ever
+    hold it: its first holder and everyone who asks for it.  So each request
+    is sent to every bed its patient could hold in that department (a keyed
+    join on department and patient), and each bed folds its own events in
+    ``seq`` order in its own group.  Groups are single beds, not departments,
+    and each fold is one pass over the bed's events.
     """
     import pandas as pd
 
     r = reqs.where(F.col("kind") == "treatment").select(
-        "request_id", "seq", "patient_id", "visit_id", "record_id", code("BedNo").alias("bed_id"),
+        "request_id", "seq", "patient_id", "visit_id", "record_id", code("BedNo").alias("named_bed"),
         code("DepartmentCode").alias("dept_id"))
     inpatient = stays.where((F.col("inpatient") == 1) & live()).select(
         F.upper("patient_id").alias("patient_id"), "visit_id", "record_id").distinct()
-    r = r.where(F.col("bed_id").isNotNull() & F.col("dept_id").isNotNull()) \
+    r = r.where(F.col("named_bed").isNotNull() & F.col("dept_id").isNotNull()) \
         .join(inpatient, STAY_KEY, "left_semi")
     b = beds.where(F.col("blocked") == 0).select("dept_id", "bed_id", F.upper("patient_id").alias("patient_id"),
                                                  "record_id").dropDuplicates(["dept_id", "bed_id"])
-    rows = b.select("dept_id", "bed_id", "patient_id", "record_id", F.lit(None).cast("bigint").alias("seq"),
-                    F.lit(None).cast("bigint").alias("request_id")) \
-        .unionByName(r.select("dept_id", "bed_id", "patient_id", "record_id", "seq", "request_id"))
-
-    def apply(pdf: pd.DataFrame) -> pd.DataFrame:
-        bed_rows = pdf[pdf["seq"].isna()]
-        holder = {b: (p, rec) for b, p, rec in zip(bed_rows["bed_id"], bed_rows["patient_id"], bed_rows["record_id"])}
-        claimed_by = {}
-        reqs_ = pdf[pdf["seq"].notna()].sort_values(["seq", "request_id"])
-        for _, q in reqs_.iterrows():
-            for bed, (p, _rec) in list(holder.items()):
-                if p == q["patient_id"] and bed != q["bed_id"]:
-                    holder[bed] = (None, None)
-            if q["bed_id"] in holder and holder[q["bed_id"]][0] in (None, q["patient_id"]):
-                holder[q["bed_id"]] = (q["patient_id"], q["record_id"])
-                claimed_by[q["bed_id"]] = int(q["request_id"])
-        dept = pdf["dept_id"].iloc[0]
-        return pd.DataFrame({"dept_id": [dept] * len(holder), "bed_id": list(holder),
-                             "patient_id": [v[0] for v in holder.values()],
-                             "record_id": [v[1] for v in holder.values()],
-                             "request_id": [claimed_by.get(bd) for bd in holder]})
-
-    return rows.groupBy("dept_id").applyInPandas(
-        apply, "dept_id string, bed_id string, patient_id string, record_id string, request_id bigint")
+    # Who could ever hold each usable bed: its first holder and every patient naming it.
+    could_hold = r.select("dept_id", F.col("named_bed").alias("bed_id"), "patient_id") \
+        .unionByName(b.where(F.col("patient_id").isNotNull()).select("dept_id", "bed_id", "patient_id")) \
+        .distinct().join(b.select("dept_id", "bed_id"), ["dept_id", "bed_id"], "left_semi")
+    events = r.join(could_hold, ["dept_id", "patient_id"]).select(
+        "dept_id", "bed_id", "patient_id", "record_id", "seq", "request_id",
+        (F.col("named_bed") == F.col("bed_id")).alias("claim"))
+    start = b.select("dept_id", "bed_id", "patient_id", "record_id", F.lit(None).cast("bigint").alias("seq"),
+                     F.lit(None).cast("bigint").alias("request_id"), F.lit(None).cast("boolean").alias("claim"))
+    rows = start.unionByName(events)
+
+    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
+        first = pdf[pdf["seq"].isna()].iloc[0]
+        holder = None if pd.isna(first["patient_id"]) else (first["patient_id"], first["record_id"])
+        claimed_by = None
+        ev = pdf[pdf["seq"].notna()].sort_values(["seq", "request_id"])
+        for patient, record, request_id, claim in zip(ev["patient_id"], ev["record_id"], ev["request_id"],
+                                                      ev["claim"]):
+            if claim:
+                if holder is None or holder[0] == patient:
+                    holder, claimed_by = (patient, record), int(request_id)
+            elif holder is not None and holder[0] == patient:
+                holder = None
+        return pd.DataFrame({"dept_id": [first["dept_id"]], "bed_id": [first["bed_id"]],
+                             "patient_id": [holder[0] if holder else None],
+                             "record_id": [holder[1] if holder else None],
+                             "request_id": pd.array([claimed_by], dtype="Int64")})
+
+    return rows.groupBy("dept_id", "bed_id").applyInPandas(
+        fold, "dept_id string, bed_id string, patient_id string, record_id string, request_id bigint")

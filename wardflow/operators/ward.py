@@ -37,16 +37,22 @@ def parse_ward_entries(entries: DataFrame, table: str) -> DataFrame:
     """
     schema = SCHEMAS[table]
     e = entries.where(F.col("table_name") == table)
-    cols, bad = [], []
+    texts = []
     for field in schema.fields:
         raw = F.col("fields").getItem(field.name)
         text = F.when(~F.lower(raw).isin("", "null"), raw)
         if field.name in DEFAULTS:
             text = F.coalesce(text, F.lit(DEFAULTS[field.name]))
-        value = _typed(text, field.dataType)
-        cols.append(value.alias(field.name))
-        bad.append(F.when(text.isNotNull() & value.isNull(), F.lit(field.name)))
-    return e.select(*cols, F.filter(F.array(*bad), lambda x: x.isNotNull()).alias("bad_fields"))
+        texts.append(text.alias("_text_" + field.name))
+    # Text first, typed values second, the parse check last: each value is
+    # parsed once, and every projection stays small enough for code generation.
+    e = e.select(*texts)
+    e = e.select(*[F.col("_text_" + f.name) for f in schema.fields],
+                 *[_typed(F.col("_text_" + f.name), f.dataType).alias(f.name) for f in schema.fields])
+    bad = [F.when(F.col("_text_" + f.name).isNotNull() & F.col(f.name).isNull(), F.lit(f.name))
+           for f in schema.fields]
+    return e.select(*[f.name for f in schema.fields],
+                    F.filter(F.array(*bad), lambda x: x.isNotNull()).alias("bad_fields"))
 
 
 def append_ward_entries(entries: DataFrame) -> DataFrame:
