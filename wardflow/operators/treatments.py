@@ -112,8 +112,9 @@ def assign_beds(reqs: DataFrame, beds: DataFrame, stays: DataFrame) -> DataFrame
     hold it: its first holder and everyone who asks for it.  So each request
     is sent to every bed its patient could hold in that department (a keyed
     join on department and patient), and each bed folds its own events in
-    ``seq`` order in its own group.  Groups are single beds, not departments,
-    and each fold is one pass over the bed's events.
+    ``seq`` order.  Rows are partitioned by bed and sorted within partitions,
+    and one streaming pass folds each bed in turn: no group is held in memory
+    and a busy bed is just a longer run of rows.
     """
     import pandas as pd
 
@@ -136,23 +137,52 @@ def assign_beds(reqs: DataFrame, beds: DataFrame, stays: DataFrame) -> DataFrame
     start = b.select("dept_id", "bed_id", "patient_id", "record_id", F.lit(None).cast("bigint").alias("seq"),
                      F.lit(None).cast("bigint").alias("request_id"), F.lit(None).cast("boolean").alias("claim"))
     rows = start.unionByName(events)
+    # Each bed's starting row, then its events in arrival order, streamed per partition.
+    ordered = rows.repartition("dept_id", "bed_id").sortWithinPartitions(
+        "dept_id", "bed_id", F.col("seq").asc_nulls_first(), "request_id")
+
+    def fold(batches):
+        key, holder, claimed_by = None, None, None
+        done = {"dept_id": [], "bed_id": [], "patient_id": [], "record_id": [], "request_id": []}
+
+        def emit():
+            done["dept_id"].append(key[0])
+            done["bed_id"].append(key[1])
+            done["patient_id"].append(holder[0] if holder else None)
+            done["record_id"].append(holder[1] if holder else None)
+            done["request_id"].append(claimed_by)
+
+        for pdf in batches:
+            for dept, bed, patient, record, seq, request_id, claim in zip(
+                    pdf["dept_id"], pdf["bed_id"], pdf["patient_id"], pdf["record_id"], pdf["seq"],
+                    pdf["request_id"], pdf["claim"]):
+                if (dept, bed) != key:
+                    if key is not None:
+                        emit()
+                    key, claimed_by = (dept, bed), None
+                    holder = None if patient is None or pd.isna(patient) else (patient, record)
+                    continue
+                if claim:
+                    if holder is None or holder[0] == patient:
+                        holder, claimed_by = (patient, record), int(request_id)
+                elif holder is not None and holder[0] == patient:
+                    holder = None
+            if len(done["dept_id"]) >= 10_000:
+                yield _beds_frame(done)
+                done = {k: [] for k in done}
+        if key is not None:
+            emit()
+        yield _beds_frame(done)
+
+    return ordered.mapInPandas(fold, BEDS_SCHEMA)
+
+
+BEDS_SCHEMA = "dept_id string, bed_id string, patient_id string, record_id string, request_id bigint"
+
+
+def _beds_frame(done: dict):
+    import pandas as pd
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf[pdf["seq"].isna()].iloc[0]
-        holder = None if pd.isna(first["patient_id"]) else (first["patient_id"], first["record_id"])
-        claimed_by = None
-        ev = pdf[pdf["seq"].notna()].sort_values(["seq", "request_id"])
-        for patient, record, request_id, claim in zip(ev["patient_id"], ev["record_id"], ev["request_id"],
-                                                      ev["claim"]):
-            if claim:
-                if holder is None or holder[0] == patient:
-                    holder, claimed_by = (patient, record), int(request_id)
-            elif holder is not None and holder[0] == patient:
-                holder = None
-        return pd.DataFrame({"dept_id": [first["dept_id"]], "bed_id": [first["bed_id"]],
-                             "patient_id": [holder[0] if holder else None],
-                             "record_id": [holder[1] if holder else None],
-                             "request_id": pd.array([claimed_by], dtype="Int64")})
-
-    return rows.groupBy("dept_id", "bed_id").applyInPandas(
-        fold, "dept_id string, bed_id string, patient_id string, record_id string, request_id bigint")
+    return pd.DataFrame({"dept_id": done["dept_id"], "bed_id": done["bed_id"], "patient_id": done["patient_id"],
+                         "record_id": done["record_id"],
+                         "request_id": pd.array(done["request_id"], dtype="Int64")})
