@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from wardflow.functions.columns import live
 from wardflow.operators import catalogs, changes, documents
+from wardflow.session import ensure_checkpoint_dir_for
 
 NO_NULLS = {"ignoreNullFields": "false"}
 
@@ -42,42 +43,48 @@ def routed(change_log: DataFrame) -> DataFrame:
     return df.withColumn("keyed", keyed)
 
 
-def inline_payloads(change_log: DataFrame, services: DataFrame) -> DataFrame:
-    """Message bodies built at change time for orders, room moves and department changes.
+def _with_inline_bodies(df: DataFrame, services: DataFrame) -> DataFrame:
+    """Adds ``kind`` and ``body`` (NULL for events without an inline body) to routed events.
 
-    Deleting a room move sends the reverse move.  Bodies are JSON text with
+    Orders carry their service's name (a lookup in the services catalog);
+    deleting a room move sends the reverse move.  Bodies are JSON text with
     NULL fields written out.
     """
-    df = routed(change_log)
     k = F.col("keyed")
     svc = services.select(F.col("service_id").alias("_svc"), F.trim("name").alias("_svc_name"))
-    orders = df.where(F.col("table_name") == "service_orders").join(svc, k.getItem("macls") == F.col("_svc"), "left")
+    is_order = F.col("table_name") == "service_orders"
+    df = df.join(svc, is_order & (k.getItem("macls") == F.col("_svc")), "left")
     order_body = F.to_json(F.struct(
         k.getItem("mabn").alias("PatientCode"), k.getItem("makb").alias("AdmissionCode"),
         k.getItem("maba").alias("MedicalRecordNo"), k.getItem("idchidinh").alias("ParaClinReqCode"),
         k.getItem("mabs").alias("EmployeeCode"), k.getItem("madv").alias("DepartmentCode"),
         F.array(F.struct(k.getItem("macls").alias("MedSerCode"), F.col("_svc_name").alias("MedSerName")))
         .alias("ParaClinRequests")), NO_NULLS)
-    orders = orders.select("change_id", "table_name", F.lit("service_order").alias("kind"), order_body.alias("body"))
     deleted = F.col("operation") == "DELETE"
-    moves = df.where(F.col("table_name") == "transfers")
     move_body = F.to_json(F.struct(
         k.getItem("mabn").alias("PatientCode"), k.getItem("maba").alias("MedicalRecordNo"),
         F.when(deleted, k.getItem("madvn")).otherwise(k.getItem("madvc")).alias("FromDepartmentCode"),
         F.when(deleted, k.getItem("madvc")).otherwise(k.getItem("madvn")).alias("ToDepartmentCode"),
         k.getItem("ngaychuyen").alias("TransferDate")), NO_NULLS)
-    moves = moves.select("change_id", "table_name",
-                         F.when(deleted, "room_move_reversal").otherwise("room_move").alias("kind"),
-                         move_body.alias("body"))
-    depts = df.where((F.col("table_name") == "stays") & (F.col("route") == "transfer_inpatient"))
     dept_body = F.to_json(F.struct(
         k.getItem("mabn").alias("PatientCode"), k.getItem("makb").alias("AdmissionCode"),
         k.getItem("maba").alias("MedicalRecordNo"),
         F.col("before").getItem("madv").alias("FromDepartmentCode"),
         F.col("after").getItem("madv").alias("ToDepartmentCode"),
         F.date_format("changed_at", "yyyy-MM-dd'T'HH:mm:ss").alias("TransferDate")), NO_NULLS)
-    depts = depts.select("change_id", "table_name", F.lit("department_change").alias("kind"), dept_body.alias("body"))
-    return orders.unionByName(moves).unionByName(depts)
+    is_move = F.col("table_name") == "transfers"
+    is_dept = (F.col("table_name") == "stays") & (F.col("route") == "transfer_inpatient")
+    kind = (F.when(is_order, "service_order")
+            .when(is_move, F.when(deleted, "room_move_reversal").otherwise("room_move"))
+            .when(is_dept, "department_change"))
+    body = F.when(is_order, order_body).when(is_move, move_body).when(is_dept, dept_body)
+    return df.withColumn("kind", kind).withColumn("body", body).drop("_svc", "_svc_name")
+
+
+def inline_payloads(change_log: DataFrame, services: DataFrame) -> DataFrame:
+    """Message bodies built at change time for orders, room moves and department changes."""
+    df = _with_inline_bodies(routed(change_log), services)
+    return df.where(F.col("kind").isNotNull()).select("change_id", "table_name", "kind", "body")
 
 
 def _doc_json(df: DataFrame, key: str) -> DataFrame:
@@ -95,17 +102,19 @@ def hydrate_events(change_log: DataFrame, stays: DataFrame, treatments: DataFram
     proportion to the events, not to the tables.  Events whose document no
     longer exists get a NULL body.
     """
-    ev = routed(change_log).where(~F.col("route").isin("drop", "fan_out"))
+    ev = _with_inline_bodies(routed(change_log).where(~F.col("route").isin("drop", "fan_out")), services)
     k = F.col("keyed")
     ev = ev.select("change_id", "table_name", "route", "method",
                    k.getItem("maba").alias("record_id"), k.getItem("iddienbien").try_cast("bigint").alias("sheet_id"),
                    k.getItem("idchidinh").alias("order_id"), k.getItem("sohd").alias("voucher_id"),
-                   k.getItem("manv").alias("staff_id"))
-    inline = inline_payloads(change_log, services).select("change_id", F.col("body").alias("inline_body"))
-    ev = ev.join(inline, "change_id", "left")
-
-    recs = ev.select("record_id").where(F.col("record_id").isNotNull()).distinct()
-    st = stays.join(recs, "record_id", "left_semi")
+                   k.getItem("manv").alias("staff_id"), F.col("body").alias("inline_body"))
+    # The events feed a dozen key lookups below: parse the change images once.
+    ensure_checkpoint_dir_for(change_log.sparkSession)
+    ev = ev.checkpoint(eager=True)
+
+    recs = ev.where(F.col("record_id").isNotNull() & F.col("inline_body").isNull()) \
+        .select("record_id").distinct()
+    st = stays.join(recs, "record_id", "left_semi").checkpoint(eager=True)
     docs = {
         "admission_inpatient": (_doc_json(documents.admission_inpatient(st, patients, departments, staff),
                                           "record_id"), "record_id"),
