@@ -35,15 +35,26 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+# Size proofs already made in this process, by the exact set of files read.
+_PROVEN: dict[tuple, bool] = {}
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, files: tuple | None = None) -> DataFrame:
     """Hint a broadcast join only when ``df`` is proven to hold at most ``max_rows``.
 
     The check reads at most ``max_rows + 1`` rows.  Beyond the bound no hint
-    is given and Spark falls back to a shuffled (sort-merge) join.
+    is given and Spark falls back to a shuffled (sort-merge) join.  When
+    ``files`` names the exact files ``df`` reads, the outcome is remembered
+    for them: a rewritten table has new file names and is checked again.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (files, max_rows) if files else None
+    if key is not None and key in _PROVEN:
+        fits = _PROVEN[key]
+    else:
+        fits = df.limit(max_rows + 1).count() <= max_rows
+        if key is not None:
+            _PROVEN[key] = fits
+    return F.broadcast(df) if fits else df
 
 
 class Tables:
@@ -61,7 +72,9 @@ class Tables:
 
     def catalog(self, name: str) -> DataFrame:
         if name not in self._catalogs:
-            self._catalogs[name] = bounded_broadcast(getattr(self, name))
+            df = getattr(self, name)
+            files = (self.spark.sparkContext.applicationId, *sorted(df.inputFiles()))
+            self._catalogs[name] = bounded_broadcast(df, files=files)
         return self._catalogs[name]
 
     def __getattr__(self, name: str) -> DataFrame:
