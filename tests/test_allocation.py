@@ -5,6 +5,7 @@ import json
 import random
 from decimal import Decimal, InvalidOperation
 
+import pytest
 from pyspark.sql import functions as F
 
 from wardflow.operators.pharmacy import allocate_lots, pool_supply
@@ -47,8 +48,8 @@ def lot_sort_key(priority, expiry, lot_id):
     return (priority is None, priority or "", exp + (1,), lot_id)
 
 
-def spark_result(spark, inbox, stock_lots):
-    alloc, _ = allocate_lots(spark, parsed_requests(inbox, ["prescription"]), stock_lots)
+def spark_result(spark, inbox, stock_lots, **kw):
+    alloc, _ = allocate_lots(spark, parsed_requests(inbox, ["prescription"]), stock_lots, **kw)
     return {(r.request_id, r.line_no, r.lot_id): r.taken for r in alloc.collect()}
 
 
@@ -72,7 +73,9 @@ def make_request(rid, seq, lines):
             "query": None, "body": json.dumps(body), "processed": False, "retry_count": 0}
 
 
-def test_contended_pools_match_serial_allocation(spark):
+@pytest.mark.parametrize("chunk_width", [1 << 16, 5000, 1])
+def test_contended_pools_match_serial_allocation(spark, chunk_width):
+    """Narrow chunk widths make every running sum cross many slices."""
     rng = random.Random(7)
     drugs, stores, cabinets = ["D1", "D2", "D3"], ["KHO01", "KHO02"], ["TT01"]
     lots, lot_id = [], 0
@@ -96,7 +99,7 @@ def test_contended_pools_match_serial_allocation(spark):
         reqs.append(make_request(i, rng.sample(range(1000), 1)[0] * 100 + i, lines))
     inbox = spark.createDataFrame(reqs, SCHEMAS["inbox"])
     stock = spark.createDataFrame(lots, SCHEMAS["stock_lots"])
-    got = spark_result(spark, inbox, stock)
+    got = spark_result(spark, inbox, stock, chunk_width=chunk_width)
 
     usable = [(r["lot_id"], (r["drug_id"], r["cabinet_id"] or r["store_id"], r["cabinet_id"] is not None),
                lot_sort_key(r["priority"], r["expiry"], r["lot_id"]),

@@ -23,16 +23,52 @@ def running_total(qty: Column, group: list[str], order: list[Column]) -> Column:
     return F.sum(qty).over(w).cast(SUM)
 
 
+# Width, in arrival numbers, of the slices a running sum is cut into (see ``running_sums``).
+CHUNK_WIDTH = 1 << 16
+
+
+def running_sums(df: DataFrame, values: dict[str, Column], group: list[str], order: list[Column],
+                 chunk: Column, include_current: bool = True) -> DataFrame:
+    """Adds running sums of ``values`` per ``group`` in ``order``, without one task per group.
+
+    ``chunk`` must never decrease along ``order`` within a group (e.g. the
+    arrival number divided by a fixed width).  Sums are taken per (group,
+    chunk) first, the chunk totals are summed in chunk order (one row per
+    chunk), and each row adds its chunk's offset to the sum within its
+    chunk.  Every window therefore spans one chunk or one group's chunk
+    totals, so a group holding a third of all rows is still spread over
+    many tasks.  A NULL value counts as 0.
+    """
+    df = df.withColumn("_chunk", chunk)
+    per_chunk = df.groupBy(*group, "_chunk").agg(
+        *[F.coalesce(F.sum(v), F.lit(0)).cast(SUM).alias(f"_ct_{name}") for name, v in values.items()])
+    before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_chunk.select(*group, "_chunk", *[
+        F.coalesce(F.sum(f"_ct_{name}").over(before), F.lit(0)).cast(SUM).alias(f"_off_{name}")
+        for name in values])
+    within = Window.partitionBy(*group, "_chunk").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow if include_current else -1)
+    df = df.join(offsets, [*group, "_chunk"])
+    for name, v in values.items():
+        df = df.withColumn(name, (F.col(f"_off_{name}") + F.coalesce(F.sum(v).over(within), F.lit(0))).cast(SUM))
+    return df.drop("_chunk", *[f"_off_{name}" for name in values])
+
+
 def overlap(demand: DataFrame, supply: DataFrame, group: list[str], demand_order: list[Column],
             supply_order: list[Column], demand_qty: str, supply_qty: str, demand_id: list[str],
-            supply_id: list[str], cap_by_supply: bool = False) -> DataFrame:
+            supply_id: list[str], cap_by_supply: bool = False, demand_chunk: Column | None = None) -> DataFrame:
     """(group, demand ids, supply ids, amount) for every overlapping demand and supply item.
 
     Demand is assumed to fit in supply; with ``cap_by_supply`` the part of
-    the demand beyond the total supply is dropped instead.
+    the demand beyond the total supply is dropped instead.  ``demand_chunk``
+    (non-decreasing along ``demand_order``) lets the demand positions be
+    summed in slices (``running_sums``) rather than one window per group.
     """
-    d = demand.withColumn("_d1", running_total(F.col(demand_qty), group, demand_order)) \
-        .withColumn("_d0", (F.col("_d1") - F.col(demand_qty)).cast(SUM))
+    if demand_chunk is not None:
+        d = running_sums(demand, {"_d1": F.col(demand_qty)}, group, demand_order, demand_chunk)
+    else:
+        d = demand.withColumn("_d1", running_total(F.col(demand_qty), group, demand_order))
+    d = d.withColumn("_d0", (F.col("_d1") - F.col(demand_qty)).cast(SUM))
     s = supply.withColumn("_s1", running_total(F.col(supply_qty), group, supply_order)) \
         .withColumn("_s0", (F.col("_s1") - F.col(supply_qty)).cast(SUM))
     totals = d.groupBy(*group).agg(F.max("_d1").alias("_end"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wardflow.functions.columns import QTY, live
-from wardflow.functions.intervals import overlap
+from wardflow.functions.intervals import CHUNK_WIDTH, overlap, running_sums
 from wardflow.operators.stock import free_qty, not_banned, with_location
 from wardflow.sources.request_parts import prescription_lines
 from wardflow.sources.requests import code
@@ -81,14 +81,9 @@ def pool_supply(stock_lots: DataFrame) -> DataFrame:
     return lots.where(F.col("free") > 0)
 
 
-def _running(total: Column, partition: list[str], order: list[Column], include_current: bool) -> Column:
-    w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow if include_current else -1)
-    return F.coalesce(F.sum(total).over(w), F.lit(0)).cast(SUM_QTY)
-
-
 def settle_requests(spark: SparkSession, demand: DataFrame, supply: DataFrame,
-                    rejected_up_front: DataFrame, max_rounds: int = 1000) -> DataFrame:
+                    rejected_up_front: DataFrame, max_rounds: int = 1000,
+                    chunk_width: int = CHUNK_WIDTH) -> DataFrame:
     """Accept or reject each request as a serial all-or-nothing pass in ``seq`` order would.
 
     ``demand`` has one row per (request, pool) with the positive quantity
@@ -97,7 +92,9 @@ def settle_requests(spark: SparkSession, demand: DataFrame, supply: DataFrame,
     overflows counting only earlier accepted ones.  The earliest undecided
     request is always settled, so rounds end; with enough stock one round
     decides everything.  Between rounds the state is checkpointed to the
-    cluster's checkpoint folder so lineage stays short.
+    cluster's checkpoint folder so lineage stays short.  Running sums per pool
+    are taken in slices of ``chunk_width`` arrival numbers, so a pool holding
+    most of the demand is still summed by many tasks.
     """
     status = demand.select("request_id", "seq").distinct().join(
         rejected_up_front.select("request_id").withColumn("status", F.lit("rejected")),
@@ -114,8 +111,8 @@ def settle_requests(spark: SparkSession, demand: DataFrame, supply: DataFrame,
         state = dem.join(status, ["request_id", "seq"])
         counted = F.when(F.col("status") != "rejected", F.col("qty"))
         accepted = F.when(F.col("status") == "accepted", F.col("qty"))
-        state = state.withColumn("opt_before", _running(counted, POOL, order, False)) \
-            .withColumn("strict_before", _running(accepted, POOL, order, False))
+        state = running_sums(state, {"opt_before": counted, "strict_before": accepted}, POOL, order,
+                             F.floor(F.col("seq") / chunk_width), include_current=False)
         per_req = state.groupBy("request_id").agg(
             F.min((F.col("opt_before") + F.col("qty")) <= F.col("supply")).alias("fits_all"),
             F.max((F.col("strict_before") + F.col("qty")) > F.col("supply")).alias("overflows"))
@@ -131,20 +128,22 @@ def settle_requests(spark: SparkSession, demand: DataFrame, supply: DataFrame,
     return status
 
 
-def fill_lots(lines: DataFrame, lots: DataFrame) -> DataFrame:
+def fill_lots(lines: DataFrame, lots: DataFrame, chunk_width: int = CHUNK_WIDTH) -> DataFrame:
     """Split accepted demand over lots in lot order: one row per (line, lot) that overlap.
 
     Lines are taken in arrival order (seq, request, line), lots in lot order;
     see ``functions.intervals.overlap`` for how this avoids a pairwise join.
     """
     taken = overlap(lines, lots, POOL, [F.col("seq"), F.col("request_id"), F.col("line_no")], lot_order(),
-                    "qty", "free", ["request_id", "line_no"], ["lot_id"])
+                    "qty", "free", ["request_id", "line_no"], ["lot_id"],
+                    demand_chunk=F.floor(F.col("seq") / chunk_width))
     return taken.join(lots.select("lot_id", "price", "insured_price", "cost"), "lot_id") \
         .select("request_id", "line_no", "lot_id", F.col("amount").cast(QTY).alias("taken"), "price",
                 "insured_price", "cost")
 
 
-def allocate_lots(spark: SparkSession, reqs: DataFrame, stock_lots: DataFrame) -> tuple[DataFrame, DataFrame]:
+def allocate_lots(spark: SparkSession, reqs: DataFrame, stock_lots: DataFrame,
+                  chunk_width: int = CHUNK_WIDTH) -> tuple[DataFrame, DataFrame]:
     """Allocate prescription lines to lots, all or nothing per request, in arrival order.
 
     Returns ``(allocations, verdicts)``: one allocation row per (accepted
@@ -160,9 +159,9 @@ def allocate_lots(spark: SparkSession, reqs: DataFrame, stock_lots: DataFrame) -
     positive = lines.where(F.col("quantity") > 0).withColumnRenamed("quantity", "qty")
     demand = positive.groupBy("request_id", "seq", *POOL).agg(F.sum("qty").cast(SUM_QTY).alias("qty"))
     supply = pool_supply(stock_lots)
-    status = settle_requests(spark, demand, supply, bad_qty)
+    status = settle_requests(spark, demand, supply, bad_qty, chunk_width=chunk_width)
     accepted = status.where(F.col("status") == "accepted").select("request_id")
-    fill = fill_lots(positive.join(accepted, "request_id", "left_semi"), supply)
+    fill = fill_lots(positive.join(accepted, "request_id", "left_semi"), supply, chunk_width)
     all_reqs = reqs.where(F.col("kind") == "prescription").select("request_id")
     verdicts = all_reqs.join(status, "request_id", "left").join(
         bad_qty.withColumn("_bad", F.lit(True)), "request_id", "left").select(
