@@ -65,10 +65,10 @@ def overlap(demand: DataFrame, supply: DataFrame, group: list[str], demand_order
     summed in slices (``running_sums``) rather than one window per group.
     """
     if demand_chunk is not None:
-        d = running_sums(demand, {"_d1": F.col(demand_qty)}, group, demand_order, demand_chunk)
-    else:
-        d = demand.withColumn("_d1", running_total(F.col(demand_qty), group, demand_order))
-    d = d.withColumn("_d0", (F.col("_d1") - F.col(demand_qty)).cast(SUM))
+        return _overlap_in_slices(demand, supply, group, demand_order, supply_order, demand_qty, supply_qty,
+                                  demand_id, supply_id, demand_chunk)
+    d = demand.withColumn("_d1", running_total(F.col(demand_qty), group, demand_order)) \
+        .withColumn("_d0", (F.col("_d1") - F.col(demand_qty)).cast(SUM))
     s = supply.withColumn("_s1", running_total(F.col(supply_qty), group, supply_order)) \
         .withColumn("_s0", (F.col("_s1") - F.col(supply_qty)).cast(SUM))
     totals = d.groupBy(*group).agg(F.max("_d1").alias("_end"))
@@ -93,3 +93,46 @@ def overlap(demand: DataFrame, supply: DataFrame, group: list[str], demand_order
     out = seg.groupBy(*group, "_dem", "_sup").agg(F.sum("_len").cast(SUM).alias("amount"))
     return out.select(*group, *[F.col(f"_dem.{c}").alias(c) for c in demand_id],
                       *[F.col(f"_sup.{c}").alias(c) for c in supply_id], "amount")
+
+
+def _overlap_in_slices(demand: DataFrame, supply: DataFrame, group: list[str], demand_order: list[Column],
+                       supply_order: list[Column], demand_qty: str, supply_qty: str, demand_id: list[str],
+                       supply_id: list[str], demand_chunk: Column) -> DataFrame:
+    """``overlap`` with the demand cut into slices, so no window spans a whole group.
+
+    Each slice of demand covers a contiguous stretch of positions.  The
+    supply items crossing a slice are found by running ``overlap`` itself on
+    one row per slice (slices are few next to demand items), and the
+    segment pass then runs per (group, slice) on that slice's demand and the
+    supply items crossing it, their starts clipped to the slice's start.
+    """
+    d = running_sums(demand, {"_d1": F.col(demand_qty)}, group, demand_order, demand_chunk) \
+        .withColumn("_d0", (F.col("_d1") - F.col(demand_qty)).cast(SUM)) \
+        .withColumn("_slice", demand_chunk)
+    d = d.where(F.col(demand_qty) > 0)
+    slices = d.groupBy(*group, "_slice").agg(F.min("_d0").alias("_lo"), F.max("_d1").alias("_hi"),
+                                              F.sum(demand_qty).cast(SUM).alias("_len"))
+    s = supply.withColumn("_s1", running_total(F.col(supply_qty), group, supply_order)) \
+        .withColumn("_s0", (F.col("_s1") - F.col(supply_qty)).cast(SUM))
+    crossing = overlap(slices, s, group, [F.col("_slice")], supply_order, "_len", supply_qty, ["_slice"],
+                       supply_id).select(*group, "_slice", *supply_id)
+    sup = s.join(crossing, [*group, *supply_id]).join(slices, [*group, "_slice"]) \
+        .select(*group, "_slice", F.greatest("_s0", "_lo").alias("_pos"), F.lit(0).alias("_ev"),
+                F.struct(*supply_id).alias("_sup"))
+    dem = d.select(*group, "_slice", F.col("_d0").alias("_pos"), F.lit(1).alias("_ev"),
+                   F.struct(*demand_id).alias("_dem"))
+    ev = dem.unionByName(sup, allowMissingColumns=True).join(slices.select(*group, "_slice", "_hi"),
+                                                            [*group, "_slice"])
+    order = [F.col("_pos"), F.col("_ev"), F.col("_sup"), F.col("_dem")]
+    w = Window.partitionBy(*group, "_slice").orderBy(*order)
+    carried = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seg = ev.select(*group, "_pos", "_hi",
+                    F.last("_dem", ignorenulls=True).over(carried).alias("_dem"),
+                    F.last("_sup", ignorenulls=True).over(carried).alias("_sup"),
+                    F.lead("_pos").over(w).alias("_next"))
+    stop = F.least(F.coalesce(F.col("_next"), F.col("_hi")), F.col("_hi"))
+    seg = seg.withColumn("_len", (stop - F.col("_pos")).cast(SUM)) \
+        .where((F.col("_len") > 0) & F.col("_dem").isNotNull() & F.col("_sup").isNotNull())
+    out = seg.groupBy(*group, "_dem", "_sup").agg(F.sum("_len").cast(SUM).alias("amount"))
+    return out.select(*group, *[F.col(f"_dem.{c}").alias(c) for c in demand_id],
+                      *[F.col(f"_sup.{c}").alias(c) for c in supply_id], "amount")
