@@ -4,7 +4,7 @@ import pytest
 
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
-from wardflow.plans import reports
+from wardflow.plans import reports, rules
 
 CASES = [
     (reports.scan_table, reports.SCAN_TABLE_SQL, ["lot_id"]),
@@ -21,6 +21,8 @@ CASES = [
     (reports.service_cost, reports.SERVICE_COST_SQL, ["level", "patient_id", "order_id", "ordered_at"]),
     (reports.orderable_services, reports.ORDERABLE_SERVICES_SQL, ["service_id", "kind"]),
     (reports.daily_log, reports.DAILY_LOG_SQL, ["id"]),
+    (reports.service_history, reports.SERVICE_HISTORY_SQL, ["order_id", "placed_at", "record_id", "staff_id"]),
+    (reports.signature_trail, rules.SIGNATURE_TRAIL_SQL, ["request_id"]),
 ]
 
 
@@ -29,3 +31,14 @@ CASES = [
 def test_matches_reference_sql(spark, folder, job, sql, keys):
     base = os.path.join(data_root(), folder)
     assert_same(job(spark, base), duck(base), sql, keys)
+
+
+def test_service_history_and_signature_trail_are_newest_first(spark):
+    base = os.path.join(data_root(), "sf0.01")
+    placed = [r.placed_at for r in reports.service_history(spark, base).select("placed_at").collect()]
+    known = [p for p in placed if p is not None]
+    assert known == sorted(known, reverse=True) and placed[:len(known)] == known
+    trail = reports.signature_trail(spark, base).collect()
+    assert [r.received_at for r in trail] == sorted((r.received_at for r in trail), reverse=True)
+    one = trail[0].patient_id
+    assert {r.patient_id for r in reports.signature_trail(spark, base, one.lower()).collect()} == {one}

@@ -251,3 +251,43 @@ def catalog_lookup(staff: DataFrame, services: DataFrame, departments: DataFrame
     if keys is not None:
         out = out.join(keys.select("kind", "code"), ["kind", "code"], "left_semi")
     return out
+
+
+def service_history(service_orders: DataFrame, staff: DataFrame, services: DataFrame) -> DataFrame:
+    """Each placement of live order lines, newest first, with the ordering clerk and the lines placed.
+
+    A placement is one order at one second (``ordered_at`` cut to the
+    second).  Its lines carry the service name and tariffs, in line order.
+    The lines of one placement are few, so they are gathered with a grouped
+    ``collect_list``; the final order is a distributed range sort.
+    """
+    clerk = staff.select("staff_id", F.concat_ws(" ", "family_name", "given_name").alias("staff_name"))
+    names = services.select("service_id", F.trim("name").alias("service_name"), "insured_price", "list_price",
+                            "premium_price")
+    lines = service_orders.where(live()).select(
+        "patient_id", "visit_id", "record_id", "order_id", "staff_id", "line_id", "service_id", "quantity",
+        "unit_price", "amount", F.date_trunc("second", "ordered_at").alias("placed_at"))
+    lines = lines.join(names, "service_id", "left")
+    placed = lines.groupBy("patient_id", "visit_id", "record_id", "order_id", "placed_at", "staff_id").agg(
+        F.array_sort(F.collect_list(F.struct(
+            "line_id", "service_id", "service_name", "quantity", "unit_price", "amount", "insured_price",
+            "list_price", "premium_price"))).alias("lines"))
+    return placed.join(clerk, "staff_id", "left").select(
+        "patient_id", "visit_id", "record_id", "order_id", "placed_at", "staff_id", "staff_name", "lines") \
+        .orderBy(F.col("placed_at").desc_nulls_last(), F.col("order_id").desc(), F.col("record_id"))
+
+
+def signature_trail(signs: DataFrame, patient_id: str | None = None) -> DataFrame:
+    """The signing log: one row per sign-sheet request, newest first, unknown times last.
+
+    ``signed_at`` is the request's arrival time as ``dd/MM/yyyy HH:mm:ss``
+    (UTC).  A ``patient_id`` keeps one patient's rows (case-insensitive).
+    """
+    s = signs
+    if patient_id not in (None, ""):
+        s = s.where(F.col("patient_id") == patient_id.strip().upper())
+    return s.select("request_id", "patient_id", "record_id", "sheet_id",
+                    F.col("body_map").getItem("SignStatus").try_cast("int").alias("sign_status"),
+                    F.date_format(utc_wall_clock("received_at"), "dd/MM/yyyy HH:mm:ss").alias("signed_at"),
+                    "received_at") \
+        .orderBy(F.col("received_at").desc_nulls_last(), F.col("request_id").desc())

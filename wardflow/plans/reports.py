@@ -216,3 +216,33 @@ def stay_profile(spark: SparkSession, base_dir: str, day=None) -> DataFrame:
 def catalog_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return rep.catalog_lookup(t.staff, t.services, t.departments, t.stock_lots)
+
+
+def service_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return rep.service_history(t.service_orders, t.catalog("staff"), t.catalog("services"))
+
+
+def signature_trail(spark: SparkSession, base_dir: str, patient_id: str | None = None) -> DataFrame:
+    from wardflow.sources.requests import parsed_requests
+
+    return rep.signature_trail(parsed_requests(Tables(spark, base_dir).inbox, ["sign-sheet"]), patient_id)
+
+
+SERVICE_HISTORY_SQL = """
+WITH l AS (
+  SELECT o.*, date_trunc('second', o.ordered_at) AS placed_at, trim(v.name) AS service_name,
+         v.insured_price, v.list_price, v.premium_price
+  FROM service_orders o LEFT JOIN services v USING (service_id)
+  WHERE COALESCE(o.deleted, 0) = 0
+)
+SELECT l.patient_id, l.visit_id, l.record_id, l.order_id, l.placed_at, l.staff_id,
+       CASE WHEN any_value(s.staff_id) IS NOT NULL
+            THEN concat_ws(' ', any_value(s.family_name), any_value(s.given_name)) END AS staff_name,
+       list({'line_id': l.line_id, 'service_id': l.service_id, 'service_name': l.service_name,
+             'quantity': l.quantity, 'unit_price': l.unit_price, 'amount': l.amount,
+             'insured_price': l.insured_price, 'list_price': l.list_price, 'premium_price': l.premium_price}
+            ORDER BY l.line_id) AS lines
+FROM l LEFT JOIN staff s USING (staff_id)
+GROUP BY l.patient_id, l.visit_id, l.record_id, l.order_id, l.placed_at, l.staff_id
+"""
