@@ -90,7 +90,7 @@ def service_cost(service_orders: DataFrame) -> DataFrame:
     Both grains come from one grouping-sets aggregation (one shuffle).
     """
     lines = service_orders.where(live()).select(
-        "patient_id", "order_id", F.date_trunc("second", "ordered_at").alias("ordered_at"), "amount")
+        "patient_id", "order_id", F.date_trunc("second", "ordered_at").cast("timestamp_ntz").alias("ordered_at"), "amount")
     g = lines.groupingSets([["patient_id"], ["patient_id", "order_id", "ordered_at"]],
                            "patient_id", "order_id", "ordered_at") \
         .agg(F.sum("amount").alias("amount"), F.grouping_id().alias("gid"))
@@ -266,7 +266,7 @@ def service_history(service_orders: DataFrame, staff: DataFrame, services: DataF
                             "premium_price")
     lines = service_orders.where(live()).select(
         "patient_id", "visit_id", "record_id", "order_id", "staff_id", "line_id", "service_id", "quantity",
-        "unit_price", "amount", F.date_trunc("second", "ordered_at").alias("placed_at"))
+        "unit_price", "amount", F.date_trunc("second", "ordered_at").cast("timestamp_ntz").alias("placed_at"))
     lines = lines.join(names, "service_id", "left")
     placed = lines.groupBy("patient_id", "visit_id", "record_id", "order_id", "placed_at", "staff_id").agg(
         F.array_sort(F.collect_list(F.struct(
