@@ -128,3 +128,16 @@ def test_extract_images_matches_plain_decoding(spark, medium_dir):
         assert (got[k][0] is None) == (want[k][0] is None), k
         if want[k][0] is not None:
             assert bytes(got[k][0]) == want[k][0], k
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, tmp_path, medium_dir):
+    """A base folder whose change_log.parquet is a folder of part files, next to other tables."""
+    base = tmp_path / "base"
+    for name, chunk in split_table(os.path.join(medium_dir, "change_log.parquet"), str(base / "change_log.parquet"), 3):
+        pq.write_table(chunk, name)
+    pq.write_table(pq.read_table(os.path.join(medium_dir, "inbox.parquet")), str(base / "inbox.parquet"))
+    folder = str(tmp_path / "job")
+    jobs.run_change_capture(spark, str(base), folder)
+    got = spark.read.parquet(os.path.join(folder, "outbox")).drop("batch_id")
+    want = capture_and_route(Tables(spark, medium_dir).change_log)
+    assert rows_by(got.select(*want.columns), "change_id") == rows_by(want, "change_id")
