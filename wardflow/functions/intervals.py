@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from wardflow.session import ensure_checkpoint_dir_for
+
 SUM = "decimal(24,3)"
 
 
@@ -105,11 +107,15 @@ def _overlap_in_slices(demand: DataFrame, supply: DataFrame, group: list[str], d
     one row per slice (slices are few next to demand items), and the
     segment pass then runs per (group, slice) on that slice's demand and the
     supply items crossing it, their starts clipped to the slice's start.
+    The positioned demand is checkpointed to the session's checkpoint folder,
+    since the slice table and the segment pass both read it.
     """
     d = running_sums(demand, {"_d1": F.col(demand_qty)}, group, demand_order, demand_chunk) \
         .withColumn("_d0", (F.col("_d1") - F.col(demand_qty)).cast(SUM)) \
         .withColumn("_slice", demand_chunk)
     d = d.where(F.col(demand_qty) > 0)
+    ensure_checkpoint_dir_for(demand.sparkSession)
+    d = d.checkpoint(eager=True)
     slices = d.groupBy(*group, "_slice").agg(F.min("_d0").alias("_lo"), F.max("_d1").alias("_hi"),
                                               F.sum(demand_qty).cast(SUM).alias("_len"))
     s = supply.withColumn("_s1", running_total(F.col(supply_qty), group, supply_order)) \
