@@ -143,13 +143,14 @@ def fill_lots(lines: DataFrame, lots: DataFrame, chunk_width: int = CHUNK_WIDTH)
 
 
 def allocate_lots(spark: SparkSession, reqs: DataFrame, stock_lots: DataFrame,
-                  chunk_width: int = CHUNK_WIDTH) -> tuple[DataFrame, DataFrame]:
+                  chunk_width: int = CHUNK_WIDTH, fill: bool = True) -> tuple[DataFrame | None, DataFrame]:
     """Allocate prescription lines to lots, all or nothing per request, in arrival order.
 
     Returns ``(allocations, verdicts)``: one allocation row per (accepted
     request, line, lot used) with the quantity taken and the lot's prices,
     and one verdict per request ('accepted', or 'rejected' with reason
-    'shortage' or 'quantity' when a quantity does not parse).
+    'shortage' or 'quantity' when a quantity does not parse).  With ``fill``
+    False only the verdicts are computed and ``allocations`` is None.
     """
     lines = prescription_lines(reqs.where(F.col("kind") == "prescription")).select(
         "request_id", "seq", "line_no", *POOL, "quantity")
@@ -161,7 +162,7 @@ def allocate_lots(spark: SparkSession, reqs: DataFrame, stock_lots: DataFrame,
     supply = pool_supply(stock_lots)
     status = settle_requests(spark, demand, supply, bad_qty, chunk_width=chunk_width)
     accepted = status.where(F.col("status") == "accepted").select("request_id")
-    fill = fill_lots(positive.join(accepted, "request_id", "left_semi"), supply, chunk_width)
+    taken = fill_lots(positive.join(accepted, "request_id", "left_semi"), supply, chunk_width) if fill else None
     all_reqs = reqs.where(F.col("kind") == "prescription").select("request_id")
     verdicts = all_reqs.join(status, "request_id", "left").join(
         bad_qty.withColumn("_bad", F.lit(True)), "request_id", "left").select(
@@ -169,7 +170,7 @@ def allocate_lots(spark: SparkSession, reqs: DataFrame, stock_lots: DataFrame,
         F.when(F.coalesce(F.col("status"), F.lit("accepted")) == "accepted", "accepted")
         .otherwise("rejected").alias("status"),
         F.when(F.col("_bad"), "quantity").when(F.col("status") == "rejected", "shortage").alias("reason"))
-    return fill, verdicts
+    return taken, verdicts
 
 
 def lots_after_allocation(stock_lots: DataFrame, allocations: DataFrame) -> DataFrame:

@@ -61,10 +61,11 @@ def treatment_verdicts(reqs, stays, staff, beds, treatments_df, limit: int = 5)
 
 
 def prescription_verdicts(spark, reqs, stays, staff, treatments_df, stock_lots, voucher_lines,
-                          period: str = "01/2026", overlap_mode: int = 1):
+                          period: str = "01/2026", overlap_mode: int = 1, fill: bool = True):
     """Verdicts of prescription requests, including the all-or-nothing allocation.
 
-    Returns ``(verdicts, allocations)``.  The checks ranked before stock are
+    Returns ``(verdicts, allocations)``; with ``fill`` False the lots are
+    not filled and ``allocations`` is None (for callers needing verdicts only).  The checks ranked before stock are
     settled first (and checkpointed, since both the allocation and the final
     verdicts read them); allocation runs over the requests that pass them;
     the prescriber overlap, ranked after stock, rejects only in modes above 1.
@@ -82,7 +83,7 @@ def prescription_verdicts(spark, reqs, stays, staff, treatments_df, stock_lots,
     ]
     before_stock = first_violation(r, v).checkpoint(eager=True)
     passed = r.join(before_stock.where(F.col("status") == "success").select("request_id"), "request_id", "left_semi")
-    allocations, alloc_verdicts = pharmacy.allocate_lots(spark, passed, stock_lots)
+    allocations, alloc_verdicts = pharmacy.allocate_lots(spark, passed, stock_lots, fill=fill)
     later = [_ranked(alloc_verdicts.where(F.col("status") == "rejected").select(
         "request_id", F.lit("stock").alias("rule")), PRESCRIPTION_RULES)]
     if overlap_mode > 1:

@@ -42,7 +42,7 @@ def all_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     reqs = _settled_requests(spark, t, ["treatment", "prescription", "service-order"])
     tv = ops.treatment_verdicts(reqs, t.stays, t.catalog("staff"), t.catalog("beds"), t.treatments)
     pv, _ = ops.prescription_verdicts(spark, reqs, t.stays, t.catalog("staff"), t.treatments, t.stock_lots,
-                                      t.voucher_lines)
+                                      t.voucher_lines, fill=False)
     sv = ops.service_order_verdicts(reqs, t.stays, t.catalog("services"), t.treatments, t.service_orders)
     return tv.unionByName(pv).unionByName(sv)
 
@@ -56,7 +56,7 @@ def reject_log(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     reqs = _settled_requests(spark, t, ["prescription"])
     pv, _ = ops.prescription_verdicts(spark, reqs, t.stays, t.catalog("staff"), t.treatments, t.stock_lots,
-                                      t.voucher_lines)
+                                      t.voucher_lines, fill=False)
     return ops.reject_log(pv, t.inbox)
 
 
@@ -79,7 +79,7 @@ def replay_inbox(spark: SparkSession, base_dir: str, max_retry: int = 5) -> Data
     parts = [
         ops.treatment_verdicts(reqs, t.stays, t.catalog("staff"), t.catalog("beds"), t.treatments).select(*cols),
         ops.prescription_verdicts(spark, reqs, t.stays, t.catalog("staff"), t.treatments, t.stock_lots,
-                                  t.voucher_lines)[0].select(*cols),
+                                  t.voucher_lines, fill=False)[0].select(*cols),
         ops.service_order_verdicts(reqs, t.stays, t.catalog("services"), t.treatments, t.service_orders)
         .select(*cols),
         pharmacy.void_prescriptions(reqs, t.stays, t.voucher_lines).select("request_id", "status",
