@@ -60,22 +60,26 @@ def _row_xml(cols) -> F.Column:
 
 
 def export_workbooks(audit: DataFrame, signatures: DataFrame) -> DataFrame:
-    """One XML spreadsheet per patient with a 'Log' sheet and a 'Signs' sheet.
-
-    ``signatures`` has (patient_id, at, sheet_id, sign_status).  Rows are
-    sorted by time inside each sheet.  Text is XML-escaped.
+    """XML spreadsheets of each patient's sync log and signatures, one workbook per patient and day.
+
+    ``signatures`` has (patient_id, at, sheet_id, sign_status).  A workbook
+    is assembled in one task, so it is cut by day of activity: its size is
+    bounded by a day's events of one patient, even for a patient holding a
+    large share of all changes, and no row is left out.  Each workbook has
+    a 'Log' sheet and a 'Signs' sheet, rows sorted by time; text is
+    XML-escaped.  ``file_name`` is ``<patient>_<yyyyMMdd>.xml``.
     """
     log_cols = ["at", "direction", "subject", "record_id", "result"]
     logs = audit.where(F.col("patient_id").isNotNull()).select(
-        F.upper("patient_id").alias("patient_id"),
+        F.upper("patient_id").alias("patient_id"), F.to_date("at").alias("day"),
         F.struct(F.col("at"), F.col("id"), _row_xml([F.col(c) for c in log_cols]).alias("xml")).alias("r")) \
-        .groupBy("patient_id").agg(F.array_sort(F.collect_list("r")).alias("logs"))
+        .groupBy("patient_id", "day").agg(F.array_sort(F.collect_list("r")).alias("logs"))
     sign_cols = ["at", "sheet_id", "sign_status"]
-    signs = signatures.select(
-        F.upper("patient_id").alias("patient_id"),
+    signs = signatures.where(F.col("patient_id").isNotNull()).select(
+        F.upper("patient_id").alias("patient_id"), F.to_date("at").alias("day"),
         F.struct(F.col("at"), F.col("sheet_id"), _row_xml([F.col(c) for c in sign_cols]).alias("xml")).alias("r")) \
-        .groupBy("patient_id").agg(F.array_sort(F.collect_list("r")).alias("signs"))
-    j = logs.join(signs, "patient_id", "full_outer")
+        .groupBy("patient_id", "day").agg(F.array_sort(F.collect_list("r")).alias("signs"))
+    j = logs.join(signs, ["patient_id", "day"], "full_outer")
 
     def sheet(name, arr, header):
         rows = F.coalesce(F.array_join(F.transform(arr, lambda x: x["xml"]), ""), F.lit(""))
@@ -86,6 +90,8 @@ def export_workbooks(audit: DataFrame, signatures: DataFrame) -> DataFrame:
         F.lit('<?xml version="1.0"?><Workbook xmlns="urn:schemas-microsoft-com:office:spreadsheet" '
               'xmlns:ss="urn:schemas-microsoft-com:office:spreadsheet">'),
         sheet("Log", F.col("logs"), log_cols), sheet("Signs", F.col("signs"), sign_cols), F.lit("</Workbook>"))
-    return j.select("patient_id", F.concat(F.col("patient_id"), F.lit(".xml")).alias("file_name"),
+    name = F.concat(F.col("patient_id"), F.lit("_"), F.coalesce(F.date_format("day", "yyyyMMdd"), F.lit("undated")),
+                    F.lit(".xml"))
+    return j.select("patient_id", "day", name.alias("file_name"),
                     F.coalesce(F.size("logs"), F.lit(0)).alias("log_rows"),
                     F.coalesce(F.size("signs"), F.lit(0)).alias("sign_rows"), xml.alias("xml"))
