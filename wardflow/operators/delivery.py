@@ -169,8 +169,8 @@ def sequence_messages(messages: DataFrame, change_log: DataFrame, receipts: Data
     'direct'); the rest wait in the patient's serial queue.  An outpatient
     order or its deletion is followed by a 'save' call.  When a receipt says
     the patient was not found, an admission is sent and the message resent
-    once with the same method.  ``deliver_in_order`` turns the key into a
-    partitioning by patient, sorted within each partition.
+    once with the same method.  ``deliver_in_order`` partitions and sorts the
+    steps so that each patient's serial queue is sent in order.
     """
     meta = change_log.select("change_id", "created_at",
                              F.coalesce(F.get_json_object("after_row", "$.mabn"),
@@ -194,9 +194,18 @@ def sequence_messages(messages: DataFrame, change_log: DataFrame, receipts: Data
 
 
 def deliver_in_order(steps: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Co-locate each patient's steps and sort them by (time, change, step) within partitions."""
-    parts = steps.repartition(partitions, "patient_id") if partitions else steps.repartition("patient_id")
-    return parts.sortWithinPartitions("patient_id", "created_at", "change_id", "step_no")
+    """Co-locate what must stay in order and sort it by (time, change, step) within partitions.
+
+    Messages of the serial queue keep their patient's order, so they are
+    partitioned by patient; direct messages need only their own steps in
+    order, so they are partitioned by change and spread evenly, even for a
+    patient with a large share of all changes.
+    """
+    key = F.when(F.col("queue") == "serial", F.concat(F.lit("p:"), F.col("patient_id"))) \
+        .otherwise(F.concat(F.lit("c:"), F.col("change_id").cast("string")))
+    keyed = steps.withColumn("_route_key", key)
+    parts = keyed.repartition(partitions, "_route_key") if partitions else keyed.repartition("_route_key")
+    return parts.sortWithinPartitions("_route_key", "created_at", "change_id", "step_no").drop("_route_key")
 
 
 RECEIPT_SCHEMA = T.StructType([
