@@ -214,14 +214,48 @@ def merge_service_orders(reqs, stays, services_df, treatments_df, service_orders
     return verdicts.join(changes, "request_id", "left")
 
 
+def _echo_with_mapping_ids(bodies):
+    """Request bodies with ``MappingID`` set on each ``ParaClinRequests`` entry.
+
+    ``MappingID`` is the entry's ``PCReqDltVoucherNo``, or '' when that is
+    missing, null, empty, 0 or false.  Every other value keeps its JSON type.
+    Runs on Arrow batches (a pandas UDF); a body that does not parse is
+    returned unchanged.
+    """
+    import json
+
+    def echo(text):
+        if text is None:
+            return None
+        try:
+            body = json.loads(text)
+        except ValueError:
+            return text
+        if isinstance(body, dict) and isinstance(body.get("ParaClinRequests"), list):
+            body["ParaClinRequests"] = [
+                {**e, "MappingID": e.get("PCReqDltVoucherNo") or ""} if isinstance(e, dict) else e
+                for e in body["ParaClinRequests"]]
+        return json.dumps(body, ensure_ascii=False)
+
+    return bodies.map(echo)
+
+
 def inbox_log(verdicts: DataFrame, inbox: DataFrame) -> DataFrame:
-    """Each request with ``processed`` from its verdict and the response code ('000' or '999')."""
+    """Each request with ``processed`` from its verdict and the response it gets.
+
+    The response code is '000' on success and '999' otherwise.  A successful
+    treatment request is answered with its own body, each ordered service
+    carrying a ``MappingID`` (``response_body``); other requests get none.
+    """
+    echo = F.pandas_udf(_echo_with_mapping_ids, "string")
     j = inbox.join(verdicts.select("request_id", "status", "rule"), "request_id", "left")
     status = F.coalesce(F.col("status"), F.when(F.from_json("body", "map<string,string>").isNull(), "error"),
                         F.lit("success"))
+    treatment_ok = F.col("path").endswith("/treatment") & (status == "success")
     return j.select("request_id", "seq", "received_at", "path", (status == "success").alias("processed"),
                     F.when(status == "success", "000").otherwise("999").alias("response_code"),
-                    status.alias("status"), "rule")
+                    status.alias("status"), "rule",
+                    F.when(treatment_ok, echo(F.col("body"))).alias("response_body"))
 
 
 def reject_log(verdicts: DataFrame, inbox: DataFrame) -> DataFrame:
