@@ -50,3 +50,26 @@ def test_last_matching_request_sets_the_signature(spark, seed):
     assert got == want_verdicts
     after = {r.sheet_id: r.sign_status for r in treatments_after_signing(parsed, stored).collect()}
     assert after == status
+
+
+def test_sheet_patches_last_one_wins(spark):
+    """Made-up patches: two for one sheet (the later one sets NULLs), one for a sheet that is not stored."""
+    from decimal import Decimal
+
+    from wardflow.operators.treatments import patch_sheet_vitals
+
+    sheets = [blank("treatments", sheet_id=s, patient_id="BN1", visit_id="V1", record_id="BA1", dept_id="K1",
+                    noted_at=dt.datetime(2026, 1, 2), weight=Decimal("50.000"), pulse=Decimal("80.000"),
+                    note="n", period_year="2026", period_month="01") for s in (1, 2)]
+    schema = "sheet_id long, seq long, blood_pressure string, breath_rate decimal(14,3), " \
+             "temperature decimal(14,3), weight decimal(14,3), pulse decimal(14,3), height decimal(14,3), note string"
+    patches = spark.createDataFrame([
+        (1, 5, "120/80", None, None, Decimal("51"), Decimal("70"), None, "later"),
+        (1, 2, "110/70", None, None, Decimal("52"), None, None, "earlier"),
+        (9, 1, "100/60", None, None, None, None, None, "nowhere")], schema)
+    got = {r.sheet_id: r for r in patch_sheet_vitals(spark.createDataFrame(sheets, SCHEMAS["treatments"]),
+                                                     patches).collect()}
+    assert set(got) == {1, 2}
+    assert (got[1].patched, got[1].blood_pressure, got[1].weight, got[1].pulse, got[1].note) == \
+        (True, "120/80", Decimal("51.000"), Decimal("70.000"), "later")
+    assert (got[2].patched, got[2].weight, got[2].note) == (False, Decimal("50.000"), "n")

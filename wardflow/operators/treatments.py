@@ -186,3 +186,25 @@ def _beds_frame(done: dict):
     return pd.DataFrame({"dept_id": done["dept_id"], "bed_id": done["bed_id"], "patient_id": done["patient_id"],
                          "record_id": done["record_id"],
                          "request_id": pd.array(done["request_id"], dtype="Int64")})
+
+
+# Sheet columns the ward application may overwrite by sheet id.
+PATCHED_COLUMNS = ["blood_pressure", "breath_rate", "temperature", "weight", "pulse", "height", "note"]
+
+
+def patch_sheet_vitals(treatments_df: DataFrame, patches: DataFrame) -> DataFrame:
+    """Treatments snapshot with vitals and the clinical note overwritten by sheet id.
+
+    ``patches`` has ``sheet_id``, ``seq`` (arrival order) and the patched
+    columns.  Each patch sets every patched column, NULL included; when
+    several patches name one sheet, the last one by ``seq`` wins (a grouped
+    ``max_by``, no ordered pass).  ``patched`` tells which sheets changed;
+    patches naming no stored sheet change nothing.
+    """
+    last = patches.groupBy("sheet_id").agg(
+        F.max_by(F.struct(*[F.col(c).alias(c) for c in PATCHED_COLUMNS]), F.col("seq")).alias("_p"))
+    j = treatments_df.join(last, "sheet_id", "left")
+    hit = F.col("_p").isNotNull()
+    cols = [F.when(hit, F.col("_p")[c].cast(treatments_df.schema[c].dataType)).otherwise(F.col(c)).alias(c)
+            if c in PATCHED_COLUMNS else F.col(c) for c in treatments_df.columns]
+    return j.select(*cols, hit.alias("patched"))
