@@ -49,11 +49,11 @@ def test_pieces_job(spark, docs):
     assert pieces.encode_pieces(docs.limit(0), MODEL).collect() == []
 
 
-@pytest.mark.parametrize("n", [0, 1, 59, 60, 61, 4095, 4096, 4097, 9000])
-def test_packed_words_round_trip(n):
-    r = random.Random(n)
-    ids = np.array([r.getrandbits(r.choice([0, 1, 2, 8, 16, 40, 60, 63, 64])) for _ in range(n)], np.uint64)
-    assert (token_files.unpack_ids(token_files.pack_ids(ids)) == ids).all()
+def test_packed_words_round_trip():
+    r = random.Random(6)
+    documents = [np.array([r.getrandbits(r.choice([0, 1, 2, 8, 16, 40, 60, 63, 64])) for _ in range(n)], np.uint64) for n in (0, 1, 59, 60, 61, 0, 4095, 4096, 4097, 9000)]
+    for some in ([], documents, *([ids] for ids in documents), [np.zeros(500, np.uint32)]):
+        assert [ids.tolist() for ids in token_files.unpack_ids(token_files.pack_ids(some))] == [ids.tolist() for ids in some]
 
 
 def test_token_files(spark, docs, tmp_path):

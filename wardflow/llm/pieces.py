@@ -33,7 +33,7 @@ class PieceCodec:
     Meant for models without text normalisation that put a space before a text.
     """
 
-    def __init__(self, path: str, most_runs: int = 600_000):
+    def __init__(self, path: str, most_runs: int = 1_000_000):
         model = SentencePieceProcessor(model_file=path)
         names = [model.id_to_piece(i) for i in range(len(model))]
         other = [model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i) for i in range(len(model))]

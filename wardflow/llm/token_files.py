@@ -17,6 +17,7 @@ them, so a lost executor leaves no half file, and any store Spark writes to will
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,65 +33,89 @@ BLOCK = 4096
 FILES = "place long, shard int, doc_id long, n_ids long, ids binary"
 
 
-def pack_block(ids: np.ndarray) -> np.ndarray:
-    """The words of up to 4,096 ids below 2**60: from each place on, as many as fit."""
-    n = len(ids)
-    padded = np.concatenate([ids, np.zeros(COUNTS[-1], np.uint64)])
-    selector = np.zeros(n, np.int64)
+def pack_blocks(blocks: list[np.ndarray]) -> list[np.ndarray]:
+    """The words of blocks of ids below 2**60: from each place on, as many ids as fit."""
+    gap = COUNTS[-1]  # zeros after each block, so that its last word is filled up
+    begin = np.cumsum([0, *(len(block) + gap for block in blocks)]).tolist()
+    ids = np.zeros(begin[-1] + gap, np.uint64)
+    for at, block in zip(begin, blocks):
+        ids[at : at + len(block)] = block
+    n, largest = begin[-1], int(ids.max())
+    selector = np.zeros(n, np.int8)
+    narrow = ids.astype(np.uint32) if largest < 1 << 32 else ids
     for s, count in enumerate(COUNTS[1:], 1):
-        wide = np.concatenate([[0], np.cumsum(padded >> np.uint64(60 // count) != 0)])
+        if largest >> 60 // count == 0:
+            selector[:] = s
+            continue
+        wide = np.zeros(len(ids) + 1, np.int32)
+        np.cumsum(narrow >= narrow.dtype.type(1 << 60 // count), out=wide[1:])
         fits = wide[count : count + n] == wide[:n]
         if not fits.any():
             break
         selector[fits] = s
     following = (np.arange(n) + np.take(COUNTS, selector)).tolist()
-    starts, at = [], 0
-    while at < n:
-        starts.append(at)
-        at = following[at]
+    starts, sizes = [], [0]
+    for at, block in zip(begin, blocks):
+        end = at + len(block)
+        while at < end:
+            starts.append(at)
+            at = following[at]
+        sizes.append(len(starts))
     starts = np.array(starts, np.int64)
-    words = selector[starts].astype(np.uint64) << np.uint64(60)
-    for s in np.unique(selector[starts]):
-        chosen, count = np.flatnonzero(selector[starts] == s), COUNTS[s]
-        values = padded[starts[chosen, None] + np.arange(count)]
-        words[chosen] |= np.bitwise_or.reduce(values << (np.arange(count) * (60 // count)).astype(np.uint64), axis=1)
-    return words
-
-
-def pack_ids(ids: np.ndarray) -> bytes:
-    """The record of one document's ids (unsigned 64-bit integers)."""
-    ids = np.asarray(ids, np.uint64)
-    escaped = np.flatnonzero(ids >> np.uint64(60))
-    plain = ids.copy()
-    plain[escaped] = 0
-    blocks = [pack_block(plain[start : start + BLOCK]) for start in range(0, len(ids), BLOCK)]
-    first = np.cumsum([0, *map(len, blocks)])[:-1]
-    return b"".join([np.array([len(ids), len(escaped), *first], "<u4").tobytes(), *(words.astype("<u8").tobytes() for words in blocks), escaped.astype("<u8").tobytes(), ids[escaped].astype("<u8").tobytes()])
-
-
-def unpack_ids(record: bytes) -> np.ndarray:
-    """The ids of a record, all blocks and all words of a width at once."""
-    n, escapes = (int(x) for x in np.frombuffer(record, "<u4", 2))
-    n_blocks = -(-n // BLOCK)
-    first = np.frombuffer(record, "<u4", n_blocks, 8).astype(np.int64)
-    words = np.frombuffer(record[8 + 4 * n_blocks : len(record) - 16 * escapes], "<u8")
-    selector = (words >> np.uint64(60)).astype(np.int64)
+    chosen = selector[starts]
+    words = chosen.astype(np.uint64) << np.uint64(60)
+    for s in np.unique(chosen):
+        which, count = np.flatnonzero(chosen == s), COUNTS[s]
+        for i in range(count):
+            words[which] |= ids[starts[which] + i] << np.uint64(i * (60 // count))
+    return [words[a:b] for a, b in zip(sizes, sizes[1:])]
+
+
+def pack_ids(documents: list[np.ndarray]) -> list[bytes]:
+    """The records of documents' ids (unsigned integers of up to 64 bits)."""
+    escapes = [np.flatnonzero(ids >> np.uint64(60)) if ids.itemsize == 8 else np.zeros(0, np.int64) for ids in documents]
+    plain = [np.where(ids >> np.uint64(60), np.uint64(0), ids) if len(escaped) else ids for ids, escaped in zip(documents, escapes)]
+    blocks = [[ids[start : start + BLOCK] for start in range(0, len(ids), BLOCK)] for ids in plain]
+    words = iter(pack_blocks([block for own in blocks for block in own]))
+    records = []
+    for ids, escaped, own in zip(documents, escapes, blocks):
+        packed = [next(words) for _ in own]
+        first = np.cumsum([0, *map(len, packed)])[:-1]
+        records.append(b"".join([np.array([len(ids), len(escaped), *first], "<u4").tobytes(), *(x.tobytes() for x in packed), escaped.astype("<u8").tobytes(), ids[escaped].astype("<u8").tobytes()]))
+    return records
+
+
+def unpack_ids(records: list[bytes]) -> list[np.ndarray]:
+    """The ids of each record; all words of a width are decoded at once."""
+    words, first, starts, ends, bounds, n_words = [], [], [], [], [0], 0
+    for record in records:
+        n, escapes = struct.unpack_from("<II", record)
+        n_blocks = -(-n // BLOCK)
+        first += [n_words + x for x in struct.unpack_from(f"<{n_blocks}I", record, 8)]
+        starts += [bounds[-1] + i * BLOCK for i in range(n_blocks)]
+        ends += [bounds[-1] + min(n, (i + 1) * BLOCK) for i in range(n_blocks)]
+        words.append(record[8 + 4 * n_blocks : len(record) - 16 * escapes])
+        n_words += len(words[-1]) // 8
+        bounds.append(bounds[-1] + n)
+    words = np.frombuffer(b"".join(words), "<u8")
+    selector = (words >> np.uint64(60)).astype(np.int8)
     counts = np.take(COUNTS, selector)
     before = np.cumsum(counts) - counts
-    block = np.searchsorted(first, np.arange(len(words)), side="right") - 1
-    starts = before - before[first[block]] + block * BLOCK
-    ends = np.minimum((block + 1) * BLOCK, n)
-    ids = np.zeros(n, np.uint64)
+    first, starts, ends = (np.array(x, np.int64) for x in (first, starts, ends))
+    sizes = np.diff(np.append(first, len(words)))
+    places, ends = before + np.repeat(starts - before[first], sizes), np.repeat(ends, sizes)
+    ids = np.zeros(bounds[-1] + COUNTS[-1], np.uint64)
     for s in np.unique(selector):
-        chosen, count = np.flatnonzero(selector == s), COUNTS[s]
-        values = words[chosen, None] >> (np.arange(count) * (60 // count)).astype(np.uint64) & np.uint64(2 ** (60 // count) - 1)
-        places = starts[chosen, None] + np.arange(count)
-        within = places < ends[chosen, None]
-        ids[places[within]] = values[within]
-    if escapes:
-        places, values = np.frombuffer(record[-16 * escapes :], "<u8").reshape(2, -1)
-        ids[places.astype(np.int64)] = values
-    return ids
+        which, count = np.flatnonzero(selector == s), COUNTS[s]
+        values, at, end = words[which], places[which], ends[which]
+        for i in range(count):  # what fills up a block's last word goes behind all ids
+            ids[np.where(at + i < end, at + i, bounds[-1])] = values >> np.uint64(i * (60 // count)) & np.uint64((1 << 60 // count) - 1)
+    out = [ids[a:b] for a, b in zip(bounds, bounds[1:])]
+    for record, own in zip(records, out):
+        if escapes := struct.unpack_from("<I", record, 4)[0]:
+            at, values = np.frombuffer(record[-16 * escapes :], "<u8").reshape(2, -1)
+            own[at.astype(np.int64)] = values
+    return out
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> None:
@@ -106,7 +131,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int)
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
                 ids = [np.frombuffer(ids + end, "<u4") for ids in encoder.encode(part["text"].to_pylist())]
-                sizes, records = list(map(len, ids)), list(map(pack_ids, ids))
+                sizes, records = list(map(len, ids)), pack_ids(ids)
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sizes, pa.int64()), pa.array(records, pa.binary())], ["doc_id", "n_ids", "ids"])
 
     ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
@@ -122,7 +147,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
-                ids = [unpack_ids(record).astype("<u4").tobytes() for record in part["ids"].to_pylist()]
+                ids = [x.astype("<u4").tobytes() for x in unpack_ids(part["ids"].to_pylist())]
                 yield pa.RecordBatch.from_arrays([part["place"], part["shard"], part["doc_id"], pa.array(ids, pa.binary())], part.schema.names)
 
     files = spark.read.schema(FILES).parquet(path).select("place", "shard", "doc_id", "ids")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from itertools import chain
+from itertools import chain, filterfalse
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -24,7 +24,7 @@ PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:|$%&*#]*)")
 class WordIds:
     """Encodes texts with the vocabulary file at ``path``."""
 
-    def __init__(self, path: str, most_words: int = 600_000):
+    def __init__(self, path: str, most_words: int = 1_200_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.most_words = most_words  # in memory; beyond it the memo starts afresh
         self.known: dict[str, bytes] = {"": b""}
@@ -53,7 +53,7 @@ class WordIds:
         if len(self.known) > self.most_words:
             self.known = {"": b""}
         words = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        self.learn(set(chain.from_iterable(words)).difference(self.known))
+        self.learn(set(filterfalse(self.known.__contains__, chain.from_iterable(words))))
         return [b"".join(map(self.known.__getitem__, line)) for line in words]
 
 
