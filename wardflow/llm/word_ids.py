@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from itertools import chain, filterfalse
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -52,9 +51,17 @@ class WordIds:
         """Each text's ids as little-endian unsigned 32-bit integers; a null text has none."""
         if len(self.known) > self.most_words:
             self.known = {"": b""}
-        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        self.learn(set(filterfalse(self.known.__contains__, chain.from_iterable(words))))
-        return [b"".join(map(self.known.__getitem__, line)) for line in words]
+        lines, new = [], set()
+        for text in texts:
+            words = (text or "").replace("\n", " ").split(" ")
+            ids = list(map(self.known.get, words))
+            if None in ids:
+                new.update(word for word, found in zip(words, ids) if found is None)
+                lines.append((words, ids))
+            else:
+                lines.append((None, b"".join(ids)))
+        self.learn(new)
+        return [ids if words is None else b"".join([self.known[word] if found is None else found for word, found in zip(words, ids)]) for words, ids in lines]
 
 
 def word_ids(path: str) -> WordIds:
