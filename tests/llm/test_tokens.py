@@ -14,7 +14,7 @@ from wardflow.llm.word_ids import WordIds
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-PARTS = [*"ab the ing  \n\t,.é漢字😀'0123<>|▁—_=*/#", "it's", "İ", "ΑΣ ", "e\u0301", " \u0301", "\x1c", "\xa0", "½", "!?", "      ", "import ", "</s>", "<0x0A>", "<|endoftext|>", "Straße,"]
+PARTS = [*"ab the ing  \n\t,.é漢字😀'0123<>|▁—_=*/#", "it's", "İ", "ΑΣ ", "e\u0301", " \u0301", "\x1c", "\xa0", "½", "!?", "      ", "import ", "</s>", "<0x0A>", "<|endoftext|>", "Straße,", "ÉÀÖ", "ÿþð!", "×÷"]
 #: Made-up texts with odd characters and spacing.
 TEXTS = ["".join(random.Random(i).choices(PARTS, k=i % 50)) for i in range(1500)]
 

@@ -1,7 +1,7 @@
 """Ids of whole texts through the tokenizers library, word by word.
 
-The vocabularies meant here drop white space and never join characters across
-it, so a text's ids are the ids of its words in a row.  Words repeat, and the
+The byte-level vocabularies meant here ignore case, drop white space and never join
+characters across it, so a text's ids are the ids of its words in a row.  Words repeat, and the
 library is slow, so each Python worker remembers the ids of the words it has
 met.  The result equals encoding the text in one piece.
 """
@@ -13,6 +13,7 @@ from collections.abc import Iterable
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from wardflow.llm.common import worker_object
 
@@ -27,18 +28,17 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.most_words = most_words  # in memory; beyond it the memo starts afresh
         self.known: dict[str, bytes] = {"": b""}
+        # The characters that stand for the bytes of a letter in the vocabulary.
+        spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {i: spelled(chr(i))[0][0] for i in range(0xDF, 0x100)}
 
     def learn(self, words: Iterable[str]) -> None:
-        """Encode new words: letters many at a time, each one pre-token, all others on their own."""
+        """Encode new words; letters need no normalising and are one pre-token, so they go straight to the model."""
         new = {word: PLAIN_WORD.fullmatch(word) for word in words}
-        parts = {match[1].lower() for match in new.values() if match}
-        plain = [part for part in parts if part not in self.known]
-        for start in range(0, len(plain), 200):
-            some = plain[start : start + 200]
-            line = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            ids, places = np.array(line.ids, "<u4"), np.searchsorted(line.word_ids, np.arange(len(some) + 1))
-            for word, a, b in zip(some, places.tolist(), places[1:].tolist()):
-                self.known[word] = ids[a:b].tobytes()
+        tokenize = self.tokenizer.model.tokenize
+        for part in {match[1].lower() for match in new.values() if match}:
+            if part not in self.known:
+                self.known[part] = np.array([token.id for token in tokenize(part.translate(self.letters))], "<u4").tobytes()
         odd = {match[2] for match in new.values() if match} | {word for word, match in new.items() if not match}
         odd = [word for word in odd if word not in self.known]
         for word, line in zip(odd, self.tokenizer.encode_batch(odd, add_special_tokens=False)):
