@@ -43,6 +43,9 @@ class PieceCodec:
         self.bytes = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self.longest = max(map(len, self.ids))
         self.joined = {name[i : i + 2] for name in self.ids for i in range(len(name) - 1)}
+        self.ending = {}  # the longest piece that ends with two characters
+        for name in sorted(self.ids, key=len):
+            self.ending[name[-2:]] = len(name)
         self.word_starts = all(pair[1] != SPACE or pair[0] == SPACE for pair in self.joined)
         self.raw = [b"" if other[i] else name.replace(SPACE, " ").encode() for i, name in enumerate(names)]
         for byte, i in enumerate(self.bytes):
@@ -74,7 +77,7 @@ class PieceCodec:
         root = ("", None, 0)
         window = [root]  # paths to the last places, as many as the longest piece has characters
         for end in range(1, len(run) + 1):
-            for size in range(min(len(window), self.longest), 0, -1):
+            for size in range(min(len(window), self.ending.get(run[max(0, end - 2) : end], 1)), 0, -1):
                 piece = run[end - size : end]
                 if piece in self.ids and self.stand(window[-size][0], piece):
                     window.append((piece, window[-size], end))
