@@ -197,11 +197,11 @@ def deliver_in_order(steps: DataFrame, partitions: int | None = None) -> DataFra
     """Co-locate what must stay in order and sort it by (time, change, step) within partitions.
 
     Messages of the serial queue keep their patient's order, so they are
-    partitioned by patient; direct messages need only their own steps in
+    partitioned by patient; direct messages, and those of no patient, need only their own steps in
     order, so they are partitioned by change and spread evenly, even for a
     patient with a large share of all changes.
     """
-    key = F.when(F.col("queue") == "serial", F.concat(F.lit("p:"), F.col("patient_id"))) \
+    key = F.when((F.col("queue") == "serial") & F.col("patient_id").isNotNull(), F.concat(F.lit("p:"), F.col("patient_id"))) \
         .otherwise(F.concat(F.lit("c:"), F.col("change_id").cast("string")))
     keyed = steps.withColumn("_route_key", key)
     parts = keyed.repartition(partitions, "_route_key") if partitions else keyed.repartition("_route_key")
@@ -253,15 +253,18 @@ def deliver(steps: DataFrame, send=dry_run_transport) -> DataFrame:
 
 
 def delivery_state(change_log: DataFrame, receipts: DataFrame, as_of: Column | None = None) -> DataFrame:
-    """Change log rows after folding in receipts: success marks processed, each failure adds one retry."""
-    per = receipts.groupBy("change_id").agg(F.max("ok").alias("any_ok"),
-                                            F.count_if(~F.col("ok")).alias("failures"))
+    """Change log rows after folding in receipts.
+
+    A change is judged once, over all its steps: it is processed when every
+    one succeeded, and gets one more retry otherwise.
+    """
+    per = receipts.groupBy("change_id").agg(F.min("ok").alias("all_ok"))
     when = as_of if as_of is not None else F.current_timestamp()
     j = change_log.join(per, "change_id", "left")
     return j.select(
         "change_id", "table_name", "operation", "created_at",
-        F.when(F.col("any_ok"), F.lit(True)).otherwise(F.col("processed")).alias("processed"),
-        F.when(F.col("any_ok") & ~F.coalesce(F.col("processed"), F.lit(False)), when)
+        F.when(F.col("all_ok"), F.lit(True)).otherwise(F.col("processed")).alias("processed"),
+        F.when(F.col("all_ok") & ~F.coalesce(F.col("processed"), F.lit(False)), when)
         .otherwise(F.col("processed_at")).alias("processed_at"),
-        (F.coalesce(F.col("retry_count"), F.lit(0)) + F.coalesce(F.col("failures"), F.lit(0))).cast("int")
+        (F.coalesce(F.col("retry_count"), F.lit(0)) + F.when(~F.col("all_ok"), 1).otherwise(0)).cast("int")
         .alias("retry_count"))

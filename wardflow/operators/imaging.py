@@ -192,8 +192,8 @@ def consume_film(matches: DataFrame, services: DataFrame, default_films: DataFra
         .withColumn("period", F.date_format("line_ordered_at", "yyyyMM"))
     cand = m.join(film_lots, ["film_id", "period"]).where(F.col("remaining") >= F.col("qty"))
     first = cand.groupBy("request_id").agg(F.min(F.struct("lot_id", "film_id", "qty", "period")).alias("f"))
-    w = Window.partitionBy("f.period").orderBy("request_id")
+    number = F.row_number().over(Window.partitionBy("f.period").orderBy("request_id")).cast("string")
     return first.select("request_id", F.col("f.lot_id").alias("lot_id"), F.col("f.film_id").alias("film_id"),
                         F.col("f.qty").alias("qty"),
-                        F.concat(F.col("f.period"), F.lpad(F.row_number().over(w).cast("string"), 4, "0"))
+                        F.concat(F.col("f.period"), F.lpad(number, F.greatest(F.length(number), F.lit(4)), F.lit("0")))
                         .alias("voucher_id"))

@@ -82,7 +82,7 @@ def pool_supply(stock_lots: DataFrame) -> DataFrame:
 
 
 def settle_requests(spark: SparkSession, demand: DataFrame, supply: DataFrame,
-                    rejected_up_front: DataFrame, max_rounds: int = 1000,
+                    rejected_up_front: DataFrame,
                     chunk_width: int = CHUNK_WIDTH) -> DataFrame:
     """Accept or reject each request as a serial all-or-nothing pass in ``seq`` order would.
 
@@ -107,7 +107,8 @@ def settle_requests(spark: SparkSession, demand: DataFrame, supply: DataFrame,
     dem = dem.checkpoint(eager=True)
     status = status.checkpoint(eager=True)
     order = [F.col("seq"), F.col("request_id")]
-    for _ in range(max_rounds):
+    undecided = status.where(F.col("status") == "undecided").count()
+    while undecided:
         state = dem.join(status, ["request_id", "seq"])
         counted = F.when(F.col("status") != "rejected", F.col("qty"))
         accepted = F.when(F.col("status") == "accepted", F.col("qty"))
@@ -123,8 +124,9 @@ def settle_requests(spark: SparkSession, demand: DataFrame, supply: DataFrame,
             .when(F.col("overflows"), "rejected")
             .otherwise("undecided")).select("request_id", "seq", "status")
         status = new_status.checkpoint(eager=True)
-        if status.where(F.col("status") == "undecided").limit(1).count() == 0:
-            break
+        before, undecided = undecided, status.where(F.col("status") == "undecided").count()
+        if undecided == before:
+            raise RuntimeError(f"a round of lot allocation settled none of {undecided} requests")
     return status
 
 

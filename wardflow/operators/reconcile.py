@@ -33,18 +33,19 @@ def remote_census(change_log: DataFrame) -> DataFrame:
 
     For each record, the last successfully delivered stay event decides:
     an admission (or transfer) leaves it on the remote census, a discharge
-    takes it off.
+    or a delivered deletion takes it off.
     """
     r = changes.route_events(change_log.where((F.col("table_name") == "stays") & F.col("processed")))
-    keyed = change_log.select("change_id", "created_at",
+    keyed = change_log.select("change_id", "created_at", F.col("operation").alias("logged_as"),
                               F.coalesce(F.get_json_object("after_row", "$.maba"),
                                          F.get_json_object("before_row", "$.maba")).alias("record_id"),
                               F.coalesce(F.get_json_object("after_row", "$.madv"),
                                          F.get_json_object("before_row", "$.madv")).alias("remote_dept"))
     ev = r.where(F.col("route") != "drop").join(keyed.where(F.col("record_id").isNotNull()), "change_id")
-    last = ev.groupBy("record_id").agg(F.max_by(F.struct("route", "remote_dept"), F.struct("created_at", "change_id"))
+    last = ev.groupBy("record_id").agg(F.max_by(F.struct("route", "remote_dept", "logged_as"), F.struct("created_at", "change_id"))
                                        .alias("last"))
-    return last.where(F.col("last.route").isin("admission_inpatient", "transfer_inpatient")) \
+    on = F.col("last.route").isin("admission_inpatient", "transfer_inpatient") & (F.col("last.logged_as") != "DELETE")
+    return last.where(on) \
         .select("record_id", F.col("last.remote_dept").alias("remote_dept"))
 
 
@@ -60,7 +61,8 @@ def reconcile_census(stays: DataFrame, change_log: DataFrame, as_of: str, look_b
     local = stays.where(F.col("inpatient") == 1).select(
         "record_id", "patient_id", "dept_id", "admitted_at",
         (live() & (F.coalesce(F.col("discharged"), F.lit(0)) == 0)).alias("active"))
-    remote = remote_census(change_log).withColumn("on_remote", F.lit(True))
+    visits = stays.where(F.col("inpatient") == 0).select("record_id")
+    remote = remote_census(change_log).join(visits, "record_id", "left_anti").withColumn("on_remote", F.lit(True))
     j = local.join(remote, "record_id", "full_outer")
     recent = F.col("admitted_at").between(end - F.make_dt_interval(F.lit(look_back)), end)
     repair = (F.when(F.col("on_remote") & ~F.coalesce(F.col("active"), F.lit(False)), "discharge")

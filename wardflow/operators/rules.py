@@ -144,18 +144,23 @@ def check_diagnosis_limit(reqs: DataFrame, treatments: DataFrame, limit: int = 5
     return counted.where(F.col("total") > limit + 1)
 
 
-def check_dates(reqs: DataFrame, stays: DataFrame, period: str = "01/2026") -> DataFrame:
-    """Prescriptions dated outside the working period ``MM/YYYY``; orders dated before admission."""
-    month, year = period.split("/")
-    first = F.make_date(F.lit(int(year)), F.lit(int(month)), F.lit(1))
+def check_dates(reqs: DataFrame, stays: DataFrame, period: str | None = None) -> DataFrame:
+    """Prescriptions dated outside the working period ``MM/YYYY``; orders dated before admission.
+
+    Without a ``period`` each request's is the month it was received in.
+    """
+    if period is None:
+        first = F.to_date(F.trunc("received_at", "month"))
+    else:
+        month, year = period.split("/")
+        first = F.make_date(F.lit(int(year)), F.lit(int(month)), F.lit(1))
     last = F.last_day(first)
     pres = reqs.where(F.col("kind") == "prescription")
     vd = F.col("body_map").getItem("VoucherDate")
     day = F.when(~has_key("VoucherDate"), F.lit(None).cast("date")) \
         .when(vd == "", to_date_text(body_field("Ngay"))) \
         .otherwise(to_date_text(vd))
-    pres_bad = pres.select("request_id", day.alias("d")) \
-        .where(~F.coalesce(F.col("d").between(first, last), F.lit(False))) \
+    pres_bad = pres.where(~F.coalesce(day.between(first, last), F.lit(False))) \
         .select("request_id", F.lit("period").alias("rule"))
     keys = ["patient_id", "visit_id", "record_id"]
     orders = service_lines(reqs.where(F.col("kind") == "service-order"))

@@ -69,7 +69,7 @@ def price_service_lines(reqs: DataFrame, stays: DataFrame, services: DataFrame,
     other_price = F.when(F.lit(laygiadv == 1) & premium, F.col("premium_price")).otherwise(F.col("list_price"))
     base = F.when(premium, F.col("premium_price")).otherwise(F.col("list_price"))
     gap = base - F.col("insured_price")
-    surcharge = F.when(insured, F.greatest(gap, F.lit(0))).otherwise(F.lit(0))
+    surcharge = F.when(insured, F.when(gap < 0, F.lit(0)).otherwise(gap)).otherwise(F.lit(0))  # NULL prices give NULL
     return j.select("request_id", "service_id",
                     F.when(insured, insured_price).otherwise(other_price).cast(MONEY).alias("unit_price"),
                     surcharge.cast(MONEY).alias("surcharge"))
@@ -256,9 +256,11 @@ def can_cancel_service(reqs: DataFrame, stays: DataFrame, service_orders: DataFr
     r = reqs.where(F.col("kind") == "cancel-service").select(
         "request_id", "patient_id", "record_id", code("ParaClinReqCode").alias("order_id"),
         code("PCReqDltVoucherNo").alias("service_id"))
+    # Order ids repeat across stays, so a line is found by its patient and record too.
+    key = ["patient_id", "record_id", "order_id", "service_id"]
     st = stays.groupBy(F.upper("patient_id").alias("patient_id"), "record_id").agg(
         F.max(F.coalesce(F.col("discharged") > 0, F.lit(False))).alias("is_discharged"))
-    lines = service_orders.where(live()).groupBy("order_id", "service_id").agg(
+    lines = service_orders.where(live()).withColumn("patient_id", F.upper("patient_id")).groupBy(*key).agg(
         F.max(F.col("paid") == 1).alias("paid"), F.max(F.col("execution_state") == 1).alias("performed"),
         F.max(F.col("execution_state") == 2).alias("sampled"), F.max(F.col("execution_state") == 3).alias("in_progress"),
         F.collect_set("sheet_id").alias("sheets"))
@@ -266,7 +268,7 @@ def can_cancel_service(reqs: DataFrame, stays: DataFrame, service_orders: DataFr
         .agg(F.sum(F.when(F.col("movement") == "xbb", F.col("quantity"))
                    .when(F.col("movement").isin("tto", "ttt") & (F.col("dispensed") == 1), -F.col("quantity"))
                    .otherwise(0)).alias("net"))
-    j = r.join(st, ["patient_id", "record_id"], "left").join(lines, ["order_id", "service_id"], "left")
+    j = r.join(st, ["patient_id", "record_id"], "left").join(lines, key, "left")
     sheet_net = j.select("request_id", F.explode_outer("sheets").alias("sheet_id")).join(supplies, "sheet_id") \
         .groupBy("request_id").agg(F.sum("net").alias("net"))
     j = j.join(sheet_net, "request_id", "left")

@@ -126,7 +126,10 @@ def assign_beds(reqs: DataFrame, beds: DataFrame, stays: DataFrame) -> DataFrame
     r = r.where(F.col("named_bed").isNotNull() & F.col("dept_id").isNotNull()) \
         .join(inpatient, STAY_KEY, "left_semi")
     b = beds.where(F.col("blocked") == 0).select("dept_id", "bed_id", F.upper("patient_id").alias("patient_id"),
-                                                 "record_id").dropDuplicates(["dept_id", "bed_id"])
+                                                 "record_id")
+    # A bed's rows may disagree on its holder: the smallest one counts, and none only if all are free.
+    b = b.groupBy("dept_id", "bed_id").agg(F.min(F.when(F.col("patient_id").isNotNull(), F.struct(
+        "patient_id", "record_id"))).alias("holder")).select("dept_id", "bed_id", "holder.*")
     # Who could ever hold each usable bed: its first holder and every patient naming it.
     could_hold = r.select("dept_id", F.col("named_bed").alias("bed_id"), "patient_id") \
         .unionByName(b.where(F.col("patient_id").isNotNull()).select("dept_id", "bed_id", "patient_id")) \

@@ -61,7 +61,7 @@ def treatment_verdicts(reqs, stays, staff, beds, treatments_df, limit: int = 5)
 
 
 def prescription_verdicts(spark, reqs, stays, staff, treatments_df, stock_lots, voucher_lines,
-                          period: str = "01/2026", overlap_mode: int = 1, fill: bool = True):
+                          period: str | None = None, overlap_mode: int = 1, fill: bool = True):
     """Verdicts of prescription requests, including the all-or-nothing allocation.
 
     Returns ``(verdicts, allocations)``; with ``fill`` False the lots are
@@ -158,7 +158,7 @@ def post_treatment_sheets(reqs, stays, staff, beds, treatments_df) -> DataFrame:
 
 
 def post_prescriptions(spark, reqs, stays, staff, treatments_df, stock_lots, voucher_lines,
-                       period: str = "01/2026") -> DataFrame:
+                       period: str | None = None) -> DataFrame:
     """Verdict per prescription request and, when accepted, its new voucher lines.
 
     Accepted requests replace any earlier version of the same voucher; each
@@ -192,7 +192,7 @@ def post_prescriptions(spark, reqs, stays, staff, treatments_df, stock_lots, vou
 def merge_service_orders(reqs, stays, services_df, treatments_df, service_orders) -> DataFrame:
     """Verdict per service-order request and the line changes that make the order match it.
 
-    For an accepted request, each stored live line of its order whose
+    For an accepted request, each stored live line of its stay and order whose
     service is not requested is soft-deleted ('delete'), each requested
     service already stored is updated ('update') and the rest are inserted
     ('insert') with ``from_emr`` 1.
@@ -201,12 +201,13 @@ def merge_service_orders(reqs, stays, services_df, treatments_df, service_orders
     ok = verdicts.where(F.col("status") == "success").select("request_id")
     r = reqs.where(F.col("kind") == "service-order").join(ok, "request_id", "left_semi")
     wanted = service_lines(r).where(F.col("service_id").isNotNull()) \
-        .groupBy("request_id", "order_id", "service_id").agg(
+        .groupBy("request_id", *services.STAY_KEY, "order_id", "service_id").agg(
             F.sum(F.coalesce(F.col("quantity"), F.lit(1).cast(QTY))).cast(QTY).alias("quantity"),
             F.min("from_date").alias("ordered_at"), F.max("is_hi").alias("is_hi"))
-    stored = service_orders.where(live()).select("order_id", "service_id", "line_id")
-    orders = wanted.select("request_id", "order_id").distinct()
-    stored_of = stored.join(orders, "order_id")
+    stored = service_orders.where(live()).select(F.upper("patient_id").alias("patient_id"), "visit_id", "record_id",
+                                                 "order_id", "service_id", "line_id")
+    orders = wanted.select("request_id", *services.STAY_KEY, "order_id").distinct()
+    stored_of = stored.join(orders, [*services.STAY_KEY, "order_id"]).drop(*services.STAY_KEY)
     changes = wanted.join(stored_of, ["request_id", "order_id", "service_id"], "full_outer") \
         .select("request_id", "order_id", "service_id", "line_id", "quantity", "ordered_at", "is_hi",
                 F.when(F.col("quantity").isNull(), "delete")
@@ -243,19 +244,20 @@ def _echo_with_mapping_ids(bodies):
 def inbox_log(verdicts: DataFrame, inbox: DataFrame) -> DataFrame:
     """Each request with ``processed`` from its verdict and the response it gets.
 
-    The response code is '000' on success and '999' otherwise.  A successful
+    A request without a verdict is an error.  The response code is '000' on
+    success and '999' otherwise.  A successful
     treatment request is answered with its own body, each ordered service
     carrying a ``MappingID`` (``response_body``); other requests get none.
     """
     echo = F.pandas_udf(_echo_with_mapping_ids, "string")
     j = inbox.join(verdicts.select("request_id", "status", "rule"), "request_id", "left")
     status = F.coalesce(F.col("status"), F.when(F.from_json("body", "map<string,string>").isNull(), "error"),
-                        F.lit("success"))
+                        F.lit("error"))
     treatment_ok = F.col("path").endswith("/treatment") & (status == "success")
     return j.select("request_id", "seq", "received_at", "path", (status == "success").alias("processed"),
                     F.when(status == "success", "000").otherwise("999").alias("response_code"),
                     status.alias("status"), "rule",
-                    F.when(treatment_ok, echo(F.col("body"))).alias("response_body"))
+                    F.when(treatment_ok, echo(F.when(treatment_ok, F.col("body")))).alias("response_body"))
 
 
 def reject_log(verdicts: DataFrame, inbox: DataFrame) -> DataFrame:

@@ -243,8 +243,10 @@ SELECT request_id, service_id,
   CAST(CASE WHEN insured THEN CASE WHEN uncovered THEN list_price WHEN premium THEN premium_price
                                    ELSE insured_price END
             ELSE list_price END AS DECIMAL(18, 4)) AS unit_price,
-  CAST(CASE WHEN insured THEN greatest(CASE WHEN premium THEN premium_price ELSE list_price END
-                                        - insured_price, 0)
+  CAST(CASE WHEN insured THEN CASE WHEN CASE WHEN premium THEN premium_price ELSE list_price END
+                                        < insured_price THEN 0
+                                   ELSE CASE WHEN premium THEN premium_price ELSE list_price END
+                                        - insured_price END
             ELSE 0 END AS DECIMAL(18, 4)) AS surcharge
 FROM j
 """

@@ -33,9 +33,10 @@ def sequence_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def deliver_messages(spark: SparkSession, base_dir: str, send=delivery.dry_run_transport) -> DataFrame:
-    """Deliver every hydrated message in per-patient order (dry run unless a transport is given)."""
+    """Deliver the messages of all changes not yet processed, in per-patient order (dry run unless a transport is given)."""
     t = Tables(spark, base_dir)
-    steps = delivery.deliver_in_order(delivery.sequence_messages(_hydrated(t, t.change_log), t.change_log))
+    log = t.change_log.where(~F.coalesce("processed", F.lit(False)))
+    steps = delivery.deliver_in_order(delivery.sequence_messages(_hydrated(t, log), log))
     return delivery.deliver(steps, send)
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.operators import imaging, pharmacy, services, treatments
 from wardflow.operators import verdicts as ops
 from wardflow.session import ensure_checkpoint_dir_for
-from wardflow.sources.requests import parsed_requests
+from wardflow.sources.requests import KINDS, parse_requests, parsed_requests
 from wardflow.sources.tables import Tables
 
 
@@ -23,7 +24,7 @@ def _settled_requests(spark: SparkSession, t: Tables, kinds: list[str]) -> DataF
     return parsed_requests(t.inbox, kinds).checkpoint(eager=True)
 
 
-def post_prescriptions(spark: SparkSession, base_dir: str, period: str = "01/2026") -> DataFrame:
+def post_prescriptions(spark: SparkSession, base_dir: str, period: str | None = None) -> DataFrame:
     t = Tables(spark, base_dir)
     return ops.post_prescriptions(spark, _settled_requests(spark, t, ["prescription"]), t.stays, t.catalog("staff"),
                                   t.treatments, t.stock_lots, t.voucher_lines, period)
@@ -35,45 +36,16 @@ def merge_service_orders(spark: SparkSession, base_dir: str) -> DataFrame:
                                     t.treatments, t.service_orders)
 
 
-def all_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Verdicts of treatment, prescription and service-order requests."""
-    ensure_checkpoint_dir_for(spark)
-    t = Tables(spark, base_dir)
-    reqs = _settled_requests(spark, t, ["treatment", "prescription", "service-order"])
-    tv = ops.treatment_verdicts(reqs, t.stays, t.catalog("staff"), t.catalog("beds"), t.treatments)
-    pv, _ = ops.prescription_verdicts(spark, reqs, t.stays, t.catalog("staff"), t.treatments, t.stock_lots,
-                                      t.voucher_lines, fill=False)
-    sv = ops.service_order_verdicts(reqs, t.stays, t.catalog("services"), t.treatments, t.service_orders)
-    return tv.unionByName(pv).unionByName(sv)
-
+def all_verdicts(spark: SparkSession, t: Tables, inbox: DataFrame) -> DataFrame:
+    """One verdict ``(request_id, seq, kind, status, rule)`` per request, each from its kind's handler.
 
-def inbox_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.inbox_log(all_verdicts(spark, base_dir), Tables(spark, base_dir).inbox)
-
-
-def reject_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    ensure_checkpoint_dir_for(spark)
-    t = Tables(spark, base_dir)
-    reqs = _settled_requests(spark, t, ["prescription"])
-    pv, _ = ops.prescription_verdicts(spark, reqs, t.stays, t.catalog("staff"), t.treatments, t.stock_lots,
-                                      t.voucher_lines, fill=False)
-    return ops.reject_log(pv, t.inbox)
-
-
-def replay_inbox(spark: SparkSession, base_dir: str, max_retry: int = 5) -> DataFrame:
-    """Re-apply unprocessed requests within the retry limit, each through its kind's handler.
-
-    The handler is chosen by the last path segment.  Verdicts come back in
-    arrival order as (request_id, seq, kind, status, rule); a body that does
-    not parse is an error with rule 'parse'.
+    The handler is chosen by the last path segment.  A body that does not parse
+    is an error with rule 'parse'; a request whose voucher, sheet or order its
+    handler does not find is one with rule 'not_found', and a request of no known
+    kind one with rule 'no_handler'.  Of several verdicts the worst counts.
     """
-    from wardflow.operators import pharmacy, services, treatments
-    from wardflow.sources.requests import parse_requests
-
     ensure_checkpoint_dir_for(spark)
-    t = Tables(spark, base_dir)
-    pending = t.inbox.where((F.col("processed") == F.lit(False)) & (F.col("retry_count") <= max_retry))
-    all_reqs = parse_requests(pending).checkpoint(eager=True)
+    all_reqs = parse_requests(inbox).checkpoint(eager=True)
     reqs = all_reqs.where(F.col("parse_ok"))
     cols = ["request_id", "status", "rule"]
     parts = [
@@ -95,13 +67,38 @@ def replay_inbox(spark: SparkSession, base_dir: str, max_retry: int = 5) -> Data
         pharmacy.reduce_prescriptions(reqs, t.voucher_lines).select("request_id", "status",
                                                                     F.lit(None).cast("string").alias("rule"))
         .distinct(),
+        imaging.post_imaging_results(reqs, t.catalog("staff"), t.stays, t.service_orders)
+        .select("request_id", "status", F.col("reason").alias("rule")),
         all_reqs.where(~F.col("parse_ok")).select("request_id", F.lit("error").alias("status"),
                                                   F.lit("parse").alias("rule")),
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    handled = all_reqs.select("request_id", "seq", "kind").join(out, "request_id", "left")
-    return handled.select("request_id", "seq", "kind", F.coalesce("status", F.lit("error")).alias("status"),
-                          F.when(F.col("status").isNull(), F.lit("no_handler")).otherwise(F.col("rule"))
-                          .alias("rule")).orderBy("seq", "request_id")
+    rank = F.when(F.col("status") == "error", 0).when(F.col("status") == "success", 2).otherwise(1)
+    worst = out.groupBy("request_id").agg(F.min(F.struct(rank.alias("rank"), "rule", "status")).alias("worst"))
+    none = F.when(F.col("kind").isin(*KINDS), "not_found").otherwise("no_handler")
+    return all_reqs.select("request_id", "seq", "kind").join(worst, "request_id", "left").select(
+        "request_id", "seq", "kind", F.coalesce("worst.status", F.lit("error")).alias("status"),
+        F.when(F.col("worst").isNull(), none).otherwise(F.col("worst.rule")).alias("rule"))
+
+
+def inbox_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return ops.inbox_log(all_verdicts(spark, t, t.inbox), t.inbox)
+
+
+def reject_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    ensure_checkpoint_dir_for(spark)
+    t = Tables(spark, base_dir)
+    reqs = _settled_requests(spark, t, ["prescription"])
+    pv, _ = ops.prescription_verdicts(spark, reqs, t.stays, t.catalog("staff"), t.treatments, t.stock_lots,
+                                      t.voucher_lines, fill=False)
+    return ops.reject_log(pv, t.inbox)
+
+
+def replay_inbox(spark: SparkSession, base_dir: str, max_retry: int = 5) -> DataFrame:
+    """Judge again the unprocessed requests within the retry limit, in arrival order."""
+    t = Tables(spark, base_dir)
+    pending = t.inbox.where((F.col("processed") == F.lit(False)) & (F.col("retry_count") <= max_retry))
+    return all_verdicts(spark, t, pending).orderBy("seq", "request_id")
