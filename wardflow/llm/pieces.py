@@ -43,9 +43,12 @@ class PieceCodec:
         self.bytes = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self.longest = max(map(len, self.ids))
         self.joined = {name[i : i + 2] for name in self.ids for i in range(len(name) - 1)}
-        self.ending = {}  # the longest piece that ends with two characters
-        for name in sorted(self.ids, key=len):
-            self.ending[name[-2:]] = len(name)
+        lengths: dict[str, set[int]] = {}
+        for name in self.ids:
+            if len(name) > 2:
+                lengths.setdefault(name[-3:], set()).add(len(name))
+        # By the last three characters of a place: the lengths of the pieces that may end there, longest first.
+        self.ending = {end: (*sorted(sizes, reverse=True), 2, 1) for end, sizes in lengths.items()}
         self.word_starts = all(pair[1] != SPACE or pair[0] == SPACE for pair in self.joined)
         self.raw = [b"" if other[i] else name.replace(SPACE, " ").encode() for i, name in enumerate(names)]
         for byte, i in enumerate(self.bytes):
@@ -75,17 +78,21 @@ class PieceCodec:
         """The pieces of a run of known characters, committed while it is read."""
         # A path is (piece, path before it, place where the piece ends).
         root = ("", None, 0)
-        window = [root]  # paths to the last places, as many as the longest piece has characters
+        window = [root]  # paths to the last places, at least as many as the longest piece has characters
+        ids, beside, ending = self.ids, self.beside, self.ending
         for end in range(1, len(run) + 1):
-            for size in range(min(len(window), self.ending.get(run[max(0, end - 2) : end], 1)), 0, -1):
+            for size in ending.get(run[end - 3 : end], (2, 1)) if end > 2 else (2, 1)[2 - end :]:
                 piece = run[end - size : end]
-                if piece in self.ids and self.stand(window[-size][0], piece):
-                    window.append((piece, window[-size], end))
-                    break
+                if size <= end and piece in ids:
+                    path = window[-size]
+                    stands = beside.get((path[0], piece))
+                    if stands or stands is None and self.stand(path[0], piece):
+                        window.append((piece, path, end))
+                        break
             else:
                 raise ValueError(f"the model has no pieces for {run[:end]!r}")
-            del window[: -self.longest]
             if end % 64 == 0 or end == len(run):
+                del window[: -self.longest]
                 alive = {id(path): path for path in (window if end < len(run) else window[-1:])}
                 while len(alive) > 1:  # take the furthest path back until all have met
                     last = max(alive.values(), key=lambda path: path[2])
