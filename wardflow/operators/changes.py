@@ -216,3 +216,58 @@ def retry_candidates(change_log: DataFrame, as_of=None, max_retry: int = 5, limi
     w = Window.orderBy("created_at", "change_id")
     return top.select("change_id", "table_name", "created_at", "retry_count",
                       F.row_number().over(w).cast("int").alias("rank"))
+
+
+def lost_changes(change_log: DataFrame, as_of=None, max_retry: int = 5) -> DataFrame:
+    """Per UTC day and table: changes captured, delivered, still waiting and lost, and the slowest delivery.
+
+    Waiting changes are those a retry sweep at ``as_of`` (default: the latest
+    ``created_at``) would still consider; an undelivered change that it would
+    not is lost.  Changes created after ``as_of`` are left out.
+    """
+    end = change_log.select(F.max("created_at")).scalar() if as_of is None else F.lit(as_of).cast("timestamp")
+    log = change_log.withColumn("end", end).where(F.col("created_at") <= F.col("end"))
+    delivered = F.coalesce("processed", F.lit(False))
+    waiting = F.coalesce(~F.col("processed") & (F.col("retry_count") <= max_retry)
+                         & (F.col("created_at") >= F.col("end") - F.expr("INTERVAL 1 DAY")), F.lit(False))
+    took = F.unix_micros("processed_at") - F.unix_micros("created_at")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86400).cast("int"))
+    return log.groupBy(day.alias("day"), "table_name").agg(
+        F.count(F.lit(1)).alias("captured"), F.count_if(delivered).alias("delivered"),
+        F.count_if(waiting).alias("waiting"), F.count_if(~delivered & ~waiting).alias("lost"),
+        F.floor(F.max(F.when(delivered, took)) / 1_000_000).cast("long").alias("slowest_seconds"))
+
+
+# Image fields that identify a row of each watched table.
+ROW_KEYS = {
+    "stays": ["mabn", "makb"], "visits": ["mabn", "makb"], "treatments": ["iddienbien"],
+    "service_orders": ["idchidinh", "macls"], "vouchers": ["sohd"], "patients": ["mabn"], "staff": ["manv"],
+    "transfers": ["mabn", "makb", "ngaychuyen"],
+}
+
+
+def keyed_changes(change_log: DataFrame) -> DataFrame:
+    """Changes of watched tables with their ``image`` text and ``row_key`` (NULL: no usable image or key)."""
+    df = change_log.where(F.col("table_name").isin(*ROW_KEYS)).withColumn(
+        "image", F.when(F.col("operation") == "DELETE", F.col("before_row")).otherwise(F.col("after_row")))
+    fields = F.from_json("image", IMAGE)
+    key = F.lit(None).cast("string")
+    for table, names in ROW_KEYS.items():
+        values = [F.try_element_at(fields, F.lit(name)) for name in names]
+        # concat is NULL when any field is.
+        joined = F.concat(values[0], *[part for v in values[1:] for part in (F.lit("|"), v)])
+        key = F.when(F.col("table_name") == table, joined).otherwise(key)
+    return df.withColumn("row_key", key)
+
+
+def rebuild_tables(keyed: DataFrame) -> DataFrame:
+    """The latest image of every row in ``keyed_changes``, whatever order the changes arrived in.
+
+    The latest ``changed_at`` wins, then the highest ``change_id``.  Rows whose
+    last change is a deletion stay, marked ``deleted``.
+    """
+    latest = F.max(F.struct("changed_at", "change_id", (F.col("operation") == "DELETE").alias("deleted"), "image"))
+    rows = keyed.where(F.col("row_key").isNotNull()).groupBy("table_name", "row_key").agg(
+        latest.alias("last"), F.count(F.lit(1)).alias("changes"))
+    return rows.select("table_name", "row_key", "last.change_id", "last.changed_at", "last.deleted", "changes",
+                       "last.image")
