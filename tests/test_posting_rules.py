@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from wardflow.operators import delivery, reconcile, rules, services, verdicts
+from wardflow.operators import delivery, reconcile, reports, rules, services, verdicts
 from wardflow.sources.requests import parse_requests
 from wardflow.sources.schemas import SCHEMAS
 
@@ -76,3 +76,36 @@ def test_outpatients_get_no_discharge_repair(spark, monkeypatch):
     stays = table(spark, "stays", stay("P1"), stay("P2", discharged=1), stay("P3", record_id="N3", inpatient=0), stay("P4"))
     got = reconcile.reconcile_census(stays, None, "2026-04-01 00:00:00").collect()
     assert {row.record_id: row.repair for row in got} == {"BAP2": "discharge", "BAP4": "admission"}
+
+
+def test_an_accepted_prescription_gives_a_voucher_line_per_lot(spark, monkeypatch):
+    body = lambda voucher: {"PatientCode": "P1", "PresCode": voucher, "TreatmentDoctorCode": "NV1", "Ngay": "2026-03-10T09:00:00",
+                            "Prescriptions": [{"InventoryCode": "T1", "StoreHouse": "KHO1", "DispenseQty": 5}]}
+    reqs = requests(spark, "prescription", body("HD1"), body("HD2"))
+    lots = table(spark, "stock_lots", *(dict(lot_id=i, drug_id="T1", lot_no=f"L{i}", store_id="KHO1") for i in (1, 2)))
+    stored = table(spark, "voucher_lines", dict(line_id=1, voucher_id="HD1", deleted=0, dispensed=0, paid=0), dict(line_id=2, voucher_id="HD2", deleted=0, paid=1))
+    assert [row.request_id for row in verdicts.locked_vouchers(reqs, stored).collect()] == [2]
+
+    judged = spark.createDataFrame([(1, 1, "prescription", "success", None), (2, 2, "prescription", "error", "locked")],
+                                   "request_id long, seq long, kind string, status string, rule string")
+    taken = spark.createDataFrame([(1, 1, lot, Decimal(n), Decimal(2), Decimal(1), Decimal(1)) for lot, n in ((1, 3), (2, 2))],
+                                  "request_id long, line_no int, lot_id long, taken decimal(14,3), price decimal(18,4), insured_price decimal(18,4), cost decimal(18,4)")
+    monkeypatch.setattr(verdicts, "prescription_verdicts", lambda *_: (judged, taken))
+    got = verdicts.post_prescriptions(spark, reqs, None, None, None, lots, stored).collect()
+    assert sorted((row.request_id, row.voucher_id, row.replaces_earlier, row.lot_no or "", row.quantity, row.amount, row.staff_id) for row in got) == [
+        (1, "HD1", True, "L1", 3, 6, "NV1"), (1, "HD1", True, "L2", 2, 4, "NV1"), (2, "HD2", False, "", None, None, None)]
+
+
+def test_stock_for_a_stay_names_only_the_drugs_asked_for(spark):
+    reqs = requests(spark, "prescription", {"PatientCode": "P1", "MedicalRecordNo": "BAP1", "Ngay": "2026-03-10T09:00:00", "Prescriptions": [{"InventoryCode": "T1", "StoreHouse": "KHO1", "DispenseQty": 5}]})
+    lots = table(spark, "stock_lots", *(dict(lot_id=i, drug_id=drug, store_id="KHO1", on_hand=Decimal(7), reserved=Decimal(2), pending_return=Decimal(0), period_year="2026", period_month="03", deleted=0) for i, drug in enumerate(("T1", "T1", "T2"))))
+    places = table(spark, "departments", dict(dept_id="KHO1", kind=2, inpatient_store=1, deleted=0))
+    got = reports.stock_for_stay(reqs, table(spark, "stays", stay("P1", dept_id="D1")), lots, places).collect()
+    assert [(row.location_id, row.drug_id, row.free) for row in got] == [("KHO1", "T1", 10)]
+
+
+def test_requests_on_two_stays_with_one_order_id_cancel_their_own_lines(spark):
+    bodies = [{"PatientCode": patient, "MedicalRecordNo": f"BA{patient}", "ParaClinReqCode": "O1", "PCReqDltVoucherNo": "S1"} for patient in ("P1", "P2", "P1")]
+    orders = table(spark, "service_orders", order_line(1, "P1", "S1"), order_line(2, "P2", "S1"), order_line(3, "P1", "S2"), order_line(4, "P2", "S2"))
+    got = services.cancel_services(requests(spark, "cancel-service", *bodies), table(spark, "stays", *map(stay, ("P1", "P2"))), orders, table(spark, "services", dict(service_id="S1"), dict(service_id="S2", parent_id="S1")))
+    assert {row.request_id: (row.status, row.cancelled) for row in got.collect()} == {1: ("success", 3), 2: ("success", 1), 3: ("error", 0)}

@@ -14,7 +14,7 @@ from decimal import Decimal
 
 import pytest
 
-from wardflow.operators.pharmacy import return_drugs
+from wardflow.operators.pharmacy import reduce_prescriptions, return_drugs
 from wardflow.sources.requests import parsed_requests
 from wardflow.sources.schemas import SCHEMAS
 
@@ -79,7 +79,7 @@ def serial_returns(lines, reqs):
         voucher, drug, cabinet = b["PresCode"], b["PresDtlCode"], b["Matutruc"].strip() or None
         mine = [ln for ln in issues if ln["voucher_id"] == voucher]
         dispensed = any(ln["dispensed"] == 1 for ln in mine)
-        if not (cabinet or dispensed):
+        if mine and not (cabinet or dispensed):
             continue                                   # reduced, not returned
         try:
             qty = Decimal(str(b["CancelDispenseQty"]).strip())
@@ -119,3 +119,16 @@ def test_return_drugs_match_serial_replay(spark, seed):
     assert verdicts == want_verdicts
     assert out_lines == want_lines
     assert want_lines, "the built rows should produce return lines"
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_every_request_is_returned_or_reduced(spark, seed):
+    lines, reqs = build_case(seed)
+    for line in lines[::3]:
+        line["dispensed"] = line["paid"] = None
+    requests = parsed_requests(spark.createDataFrame(reqs, SCHEMAS["inbox"]))
+    stored = spark.createDataFrame(lines, SCHEMAS["voucher_lines"])
+    returned = {r.request_id for r in return_drugs(requests, stored).collect()}
+    reduced = {r.request_id for r in reduce_prescriptions(requests, stored).collect()}
+    assert returned | reduced == {r["request_id"] for r in reqs}
+    assert not returned & reduced

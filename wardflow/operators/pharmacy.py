@@ -229,15 +229,19 @@ def return_drugs(reqs: DataFrame, voucher_lines: DataFrame) -> DataFrame:
     the lot it goes back to.  Cabinet returns are 'ttt', surgery-voucher
     returns 'tto', other store returns 'nkt'; amounts are at cost, rounded
     to whole units.  Undispensed store vouchers are reduced instead
-    (``reduce_prescriptions``).
+    (``reduce_prescriptions``); a request for a voucher that isn't stored is an
+    error here ('no_issue').
     """
     r = return_requests(reqs)
     issues = _issue_lines(voucher_lines)
-    head = issues.groupBy("voucher_id").agg(F.max(F.col("dispensed") == 1).alias("dispensed"),
-                                            F.max(F.col("tag") == "TMO").alias("surgery"))
+    in_store = F.col("cabinet_id").isNull()
+    head = issues.groupBy("voucher_id").agg(
+        F.max(in_store & ~F.col("dispensed").eqNullSafe(1)).alias("reducible"),
+        F.max(in_store & F.col("dispensed").eqNullSafe(1)).alias("dispensed"),
+        F.max(F.col("tag") == "TMO").alias("surgery"))
     r = r.join(head, "voucher_id", "left")
-    is_return = F.col("cabinet_id").isNotNull() | F.coalesce(F.col("dispensed"), F.lit(False))
-    r = r.where(is_return)
+    reduced = F.coalesce(in_store & F.col("reducible") & ~F.col("dispensed"), F.lit(False))
+    r = r.where(~reduced)
     issued = issues.groupBy("voucher_id", "drug_id").agg(F.sum("quantity").alias("issued"))
     returned = voucher_lines.where(live() & F.col("movement").isin("nkt", "tto", "ttt")) \
         .groupBy(F.col("source_voucher_id").alias("voucher_id"), "drug_id").agg(F.sum("quantity").alias("returned"))
@@ -253,7 +257,7 @@ def return_drugs(reqs: DataFrame, voucher_lines: DataFrame) -> DataFrame:
     src = issues.select("line_id", "line_no", "lot_no", "expiry", "store_id", F.col("cabinet_id").alias("src_cabinet"),
                         "cost", "insured_price", "period_year", "period_month")
     lines = parts.join(src, "line_id").join(ok.select("request_id", "cabinet_id", "surgery"), "request_id")
-    movement = F.when(F.col("cabinet_id").isNotNull(), "ttt").when(F.col("surgery"), "tto").otherwise("nkt")
+    movement = F.when(F.coalesce("cabinet_id", "src_cabinet").isNotNull(), "ttt").when(F.col("surgery"), "tto").otherwise("nkt")
     out_lines = lines.select(
         "request_id", return_voucher_id(F.col("request_id")).alias("return_voucher_id"),
         F.col("voucher_id").alias("source_voucher_id"), F.col("line_id").alias("source_line_id"), "drug_id",
@@ -281,8 +285,8 @@ def reduce_prescriptions(reqs: DataFrame, voucher_lines: DataFrame) -> DataFrame
     """
     r = return_requests(reqs).where(F.col("cabinet_id").isNull())
     lines = voucher_lines.where(live() & (F.col("movement") == "xbb") & F.col("cabinet_id").isNull())
-    head = lines.groupBy("voucher_id").agg(F.max(F.col("dispensed") == 1).alias("dispensed"),
-                                           F.max(F.col("paid") == 1).alias("paid"),
+    head = lines.groupBy("voucher_id").agg(F.max(F.col("dispensed").eqNullSafe(1)).alias("dispensed"),
+                                           F.max(F.col("paid").eqNullSafe(1)).alias("paid"),
                                            F.sum("quantity").cast(SUM_QTY).alias("voucher_qty"))
     r = r.join(head, "voucher_id").where(~F.col("dispensed"))
     drug_total = lines.groupBy("voucher_id", "drug_id").agg(F.sum("quantity").cast(SUM_QTY).alias("cap"))

@@ -143,11 +143,12 @@ def stock_for_stay(reqs: DataFrame, stays: DataFrame, stock_lots: DataFrame, dep
 
     The source is the cabinets of the stay's department; a department with
     no cabinet draws on the inpatient stores instead.  One row per
-    (request, location, drug) with the summed free quantity of live,
+    (request, location, drug it names) with the summed free quantity of live,
     issuable lots in the request's period; a request whose stay is unknown
     gets one row with ``source`` 'unknown_stay'.
     """
     from wardflow.operators.stock import free_qty, not_banned
+    from wardflow.sources.request_parts import prescription_lines
     from wardflow.sources.requests import body_field
     from wardflow.functions.columns import to_ts
 
@@ -156,14 +157,16 @@ def stock_for_stay(reqs: DataFrame, stays: DataFrame, stock_lots: DataFrame, dep
     r = r.withColumn("period_year", F.date_format("ngay", "yyyy")).withColumn("period_month", F.date_format("ngay", "MM"))
     st = stays.where(live()).select(F.upper("patient_id").alias("patient_id"), "record_id", "dept_id").distinct()
     known = r.join(st, ["patient_id", "record_id"], "left")
+    asked = prescription_lines(reqs.where(F.col("kind") == "prescription")).select("request_id", "drug_id").distinct()
     cabinets = departments.where((F.col("kind") == 3) & live()).select(
         F.col("short_name").alias("dept_id"), F.col("dept_id").alias("location_id")) \
         .withColumn("location_kind", F.lit("cabinet"))
     stores = departments.where((F.col("kind") == 2) & live() & (F.col("inpatient_store") == 1)) \
         .select(F.col("dept_id").alias("location_id")).withColumn("location_kind", F.lit("store"))
     with_cab = known.where(F.col("dept_id").isNotNull()).join(cabinets, "dept_id", "left")
-    via_cab = with_cab.where(F.col("location_id").isNotNull())
-    no_cab = with_cab.where(F.col("location_id").isNull()).select("request_id", "period_year", "period_month")
+    via_cab = with_cab.where(F.col("location_id").isNotNull()).join(asked, "request_id")
+    no_cab = with_cab.where(F.col("location_id").isNull()).join(asked, "request_id") \
+        .select("request_id", "drug_id", "period_year", "period_month")
     lots = stock_lots.where(live() & not_banned())
     cab_lots = lots.where(F.col("cabinet_id").isNotNull()).select(
         F.col("cabinet_id").alias("location_id"), "drug_id", "period_year", "period_month", free_qty().alias("free"))
@@ -174,10 +177,9 @@ def stock_for_stay(reqs: DataFrame, stays: DataFrame, stock_lots: DataFrame, dep
     keys = ["location_id", "drug_id", "period_year", "period_month"]
     cab_totals = cab_lots.groupBy(*keys).agg(F.sum("free").cast(QTY_SUM).alias("free"))
     store_totals = store_lots.groupBy(*keys).agg(F.sum("free").cast(QTY_SUM).alias("free"))
-    cab_free = via_cab.select("request_id", "location_id", "period_year", "period_month") \
-        .join(cab_totals, ["location_id", "period_year", "period_month"]) \
+    cab_free = via_cab.select("request_id", *keys).join(cab_totals, keys) \
         .select("request_id", "location_id", "drug_id", "free", F.lit("cabinet").alias("source"))
-    store_free = no_cab.join(store_totals, ["period_year", "period_month"]) \
+    store_free = no_cab.join(store_totals, ["drug_id", "period_year", "period_month"]) \
         .select("request_id", "location_id", "drug_id", "free", F.lit("store").alias("source"))
     unknown = known.where(F.col("dept_id").isNull()).select(
         "request_id", F.lit(None).cast("string").alias("location_id"), F.lit(None).cast("string").alias("drug_id"),

@@ -121,8 +121,8 @@ def cancel_services(reqs: DataFrame, stays: DataFrame, service_orders: DataFrame
 
     Arrival order matters only through deletions, and locked lines are never
     deleted, so the sequential result follows from two keyed aggregations:
-    per (order, service), the first candidate request succeeds and later ones
-    find nothing left; a child service's requests after its parent's success
+    per stay, order and service, the first candidate request succeeds and later
+    ones find nothing left; a child service's requests after its parent's success
     find nothing left either.  Services are one level deep.
     """
     r = reqs.where(F.col("kind") == "cancel-service").select(
@@ -138,7 +138,7 @@ def cancel_services(reqs: DataFrame, stays: DataFrame, service_orders: DataFrame
     own = lines.groupBy("order_id", "service_id", "patient_id", "record_id").agg(
         F.count(F.lit(1)).alias("own_n"), F.max("locked").alias("own_locked"))
     child_lines = lines.join(parent_of.where(F.col("parent_id").isNotNull()), "service_id") \
-        .groupBy("order_id", "parent_id", F.col("service_id").alias("child_id")).agg(
+        .groupBy("order_id", "parent_id", F.col("service_id").alias("child_id"), "patient_id", "record_id").agg(
             F.count(F.lit(1)).alias("child_n"), F.max("locked").alias("child_locked"))
     child_tot = child_lines.groupBy("order_id", F.col("parent_id").alias("service_id")).agg(
         F.max("child_locked").alias("any_child_locked"))
@@ -159,21 +159,23 @@ def cancel_services(reqs: DataFrame, stays: DataFrame, service_orders: DataFrame
     j = j.join(parent_first, ["order_id", "parent_id"], "left")
     alive = F.col("parent_seq").isNull() | (F.col("seq") < F.col("parent_seq"))
     j = j.withColumn("base", F.when((F.col("base") != "error") & ~alive, "error").otherwise(F.col("base")))
-    firsts = j.where(F.col("base") == "candidate").groupBy("order_id", "service_id") \
-        .agg(F.min("seq").alias("win_seq"))
-    j = j.join(firsts, ["order_id", "service_id"], "left")
+    own_key = ["order_id", "service_id", "patient_id", "record_id"]
+    firsts = j.where(F.col("base") == "candidate").groupBy(*own_key).agg(F.min("seq").alias("win_seq"))
+    j = j.join(firsts, own_key, "left")
     status = F.when(F.col("base") != "candidate", F.col("base")) \
         .when(F.col("seq") == F.col("win_seq"), "success").otherwise("error")
     j = j.withColumn("status", status)
     # Children of a successful request already deleted by an earlier child success do not count.
     succ = j.where(F.col("status") == "success")
-    child_wins = succ.select("order_id", F.col("service_id").alias("child_id"),
+    # The order's first success for a parent service takes the child lines of all its stays.
+    child_wins = succ.select("order_id", F.col("service_id").alias("child_id"), "patient_id", "record_id",
                              F.col("seq").alias("child_seq"))
-    kids = child_lines.join(child_wins, ["order_id", "child_id"], "left")
+    kids = child_lines.join(child_wins, ["order_id", "child_id", "patient_id", "record_id"], "left") \
+        .join(parent_first, ["order_id", "parent_id"])
     counted = succ.select("request_id", "order_id", "service_id", "seq").join(
-        kids.select("order_id", F.col("parent_id").alias("service_id"), "child_n", "child_seq"),
-        ["order_id", "service_id"], "left") \
-        .where(F.col("child_n").isNotNull() & (F.col("child_seq").isNull() | (F.col("child_seq") > F.col("seq")))) \
+        kids.select("order_id", F.col("parent_id").alias("service_id"), F.col("parent_seq").alias("seq"), "child_n",
+                    "child_seq"), ["order_id", "service_id", "seq"]) \
+        .where(F.col("child_seq").isNull() | (F.col("child_seq") > F.col("seq"))) \
         .groupBy("request_id").agg(F.sum("child_n").alias("kids_n"))
     out = j.join(counted, "request_id", "left")
     cancelled = F.when(F.col("status") == "success",

@@ -18,7 +18,7 @@ from wardflow.sources.requests import body_field, code
 # Order in which each kind's checks run; the first failing one is reported.
 TREATMENT_RULES = ["vitals", "bed", "taken", "note", "stay", "staff", "diagnosis_limit"]
 PRESCRIPTION_RULES = ["stay", "sheet", "references", "staff", "period", "both", "stores", "cabinets",
-                      "stock", "overlap"]
+                      "locked", "stock", "overlap"]
 SERVICE_ORDER_RULES = ["stay", "references", "sheet", "before_admission", "pending_duplicate", "dropped",
                        "changed"]
 
@@ -46,6 +46,13 @@ def missing_sheet(reqs: DataFrame, treatments_df: DataFrame) -> DataFrame:
     return reqs.join(sheets, "sheet_id", "left_anti").select("request_id", F.lit("sheet").alias("rule"))
 
 
+def locked_vouchers(reqs: DataFrame, voucher_lines: DataFrame) -> DataFrame:
+    """Prescription requests that would replace a voucher already dispensed or paid."""
+    locked = voucher_lines.where(live() & ((F.col("dispensed") == 1) | (F.col("paid") == 1))).select("voucher_id").distinct()
+    return reqs.select("request_id", code("PresCode").alias("voucher_id")).join(locked, "voucher_id", "left_semi") \
+        .select("request_id", F.lit("locked").alias("rule"))
+
+
 def treatment_verdicts(reqs, stays, staff, beds, treatments_df, limit: int = 5) -> DataFrame:
     r = reqs.where(F.col("kind") == "treatment")
     v = [
@@ -80,6 +87,7 @@ def prescription_verdicts(spark, reqs, stays, staff, treatments_df, stock_lots,
                 PRESCRIPTION_RULES),
         _ranked(rules.check_dates(r, stays, period).select("request_id", "rule"), PRESCRIPTION_RULES),
         _ranked(rules.check_single_source(r), PRESCRIPTION_RULES),
+        _ranked(locked_vouchers(r, voucher_lines), PRESCRIPTION_RULES),
     ]
     before_stock = first_violation(r, v).checkpoint(eager=True)
     passed = r.join(before_stock.where(F.col("status") == "success").select("request_id"), "request_id", "left_semi")
@@ -161,9 +169,11 @@ def post_prescriptions(spark, reqs, stays, staff, treatments_df, stock_lots, vou
                        period: str | None = None) -> DataFrame:
     """Verdict per prescription request and, when accepted, its new voucher lines.
 
-    Accepted requests replace any earlier version of the same voucher; each
-    allocated (line, lot) becomes one voucher line priced at the lot's sale
-    price, with the header fields of the request.
+    Each allocated (line, lot) becomes one voucher line priced at the lot's sale
+    price, with the header fields of the request; other requests have one row
+    without a line.  ``replaces_earlier`` tells that live lines are stored under
+    the voucher's number, which the new ones replace; a voucher already
+    dispensed or paid is refused ('locked').
     """
     verdicts, allocations = prescription_verdicts(spark, reqs, stays, staff, treatments_df, stock_lots,
                                                   voucher_lines, period)
@@ -178,15 +188,13 @@ def post_prescriptions(spark, reqs, stays, staff, treatments_df, stock_lots, vou
                 (F.col("taken") * F.col("price")).cast("decimal(18,4)").alias("amount"),
                 "morning", "midday", "afternoon", "evening", F.col("doctor_id").alias("staff_id"),
                 F.col("ngay").alias("issued_at"), F.lit("xbb").alias("movement"), F.lit(1).alias("from_emr"))
-    per_req = new_lines.groupBy("request_id").agg(F.count(F.lit(1)).cast("int").alias("lines_written"),
-                                                  F.sum("amount").cast("decimal(28,4)").alias("amount"))
-    replaced = voucher_lines.where(live()).select(F.col("voucher_id").alias("_v")).distinct()
+    stored = voucher_lines.where(live()).select("voucher_id").distinct().withColumn("_stored", F.lit(True))
     vid = reqs.where(F.col("kind") == "prescription").select("request_id", code("PresCode").alias("voucher_id"))
-    out = verdicts.join(vid, "request_id", "left").join(per_req, "request_id", "left") \
-        .join(replaced, F.col("voucher_id") == F.col("_v"), "left")
-    return out.select("request_id", "seq", "voucher_id", "status", "rule",
-                      F.coalesce("lines_written", F.lit(0)).alias("lines_written"), "amount",
-                      (F.col("_v").isNotNull() & (F.col("status") == "success")).alias("replaces_earlier"))
+    out = verdicts.join(vid, "request_id", "left").join(stored, "voucher_id", "left") \
+        .join(new_lines.drop("voucher_id"), "request_id", "left")
+    replaces = F.col("_stored").isNotNull() & (F.col("status") == "success")
+    return out.select("request_id", "seq", "voucher_id", "status", "rule", replaces.alias("replaces_earlier"),
+                      *[c for c in new_lines.columns if c not in ("request_id", "voucher_id")])
 
 
 def merge_service_orders(reqs, stays, services_df, treatments_df, service_orders) -> DataFrame:
