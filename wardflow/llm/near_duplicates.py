@@ -11,6 +11,11 @@ Neighbours whose sketches agree well enough are confirmed on the full sets,
 nearest ones first.  Farther ones are only looked at where the links found so far
 leave two documents in different groups, which keeps the work in proportion to
 the rows even when a third of them are copies of one text.
+
+In a crowded region more classes share an order's first value than are compared
+there.  Those classes are sorted again by other values, and also meet the classes
+with the most links around them: copies that were each edited elsewhere resemble
+their original more than one another.  This goes on until it adds no link.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.common import in_portions, joined_bytes, shingle_hashes, word_hashes
@@ -32,6 +37,10 @@ ORDERS, DEPTH = 10, 8
 FACTORS = np.random.default_rng(5).integers(1, 2**32, (ORDERS * DEPTH, 1), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 #: Sketches of linked sets agree in 60 of 80 values on average, and in fewer than 44 about once in 40,000 times.
 LEAST_EQUAL = 44
+#: Linked sets share the first value of fewer than two orders about once in 30,000 times.
+LEAST_CROWDED = 2
+#: Hubs that a class meets in each of its regions, from different groups.
+HUBS = 8
 SKETCHED = "doc_id long, n_shingles long, class binary, marks binary"
 
 
@@ -77,11 +86,24 @@ def sketch(docs: DataFrame, n: int) -> DataFrame:
     return docs.mapInArrow(work, SKETCHED)
 
 
-def forest_neighbours(classes: DataFrame, similarity: int, reach: int) -> DataFrame:
-    """``(a, b, gap)``: classes at most ``reach`` places apart in an order, of fitting sizes and sketches."""
-    low = F.concat(*(F.substring("marks", 4 * i + 4, 1) for i in range(ORDERS * DEPTH)))  # the last byte of each value
-    rows = classes.select("class", F.col("n_shingles").alias("n"), low.alias("sketch"), F.explode(F.array(*(
-        F.struct(F.lit(i).alias("tree"), F.substring("marks", 4 * DEPTH * i + 1, 4 * DEPTH).alias("key")) for i in range(ORDERS)))).alias("at")).select("at.*", "class", "n", "sketch")
+def low_bytes() -> Column:
+    """The last byte of each MinHash value."""
+    return F.concat(*(F.substring("marks", 4 * i + 4, 1) for i in range(ORDERS * DEPTH)))
+
+
+def order_key(tree: int, turn: int, depth: int = DEPTH) -> Column:
+    """The first ``depth`` values that an order sorts by; eight turns begin with each of the 80 values once."""
+    return F.concat(*(F.substring("marks", 4 * ((DEPTH * tree + turn + i * (1 + DEPTH * turn)) % (ORDERS * DEPTH)) + 1, 4) for i in range(depth)))
+
+
+def forest_neighbours(classes: DataFrame, similarity: int, reach: int, turn: int = 0) -> DataFrame:
+    """``(a, b, gap, trees)``: classes at most ``reach`` places apart in an order, of fitting sizes and sketches.
+
+    A class that shares its first value with classes farther away has a row with
+    itself, where the bits of ``trees`` name the orders in which it does.
+    """
+    rows = classes.select("class", F.col("n_shingles").alias("n"), low_bytes().alias("sketch"), F.explode(F.array(*(
+        F.struct(F.lit(i).alias("tree"), order_key(i, turn).alias("key")) for i in range(ORDERS)))).alias("at")).select("at.*", "class", "n", "sketch")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -99,12 +121,44 @@ def forest_neighbours(classes: DataFrame, similarity: int, reach: int) -> DataFr
                 i, j = i[fits], j[fits]
                 fits = (sketches[i] == sketches[j]).sum(1) >= LEAST_EQUAL
                 i, j = i[fits], j[fits]
-                yield pa.RecordBatch.from_arrays([names.take(pa.array(i)), names.take(pa.array(j)), pa.array(np.full(len(i), gap, np.int32))], ["a", "b", "gap"])
-            held = batch.slice(max(0, len(batch) - reach))
+                yield pa.RecordBatch.from_arrays([names.take(pa.array(i)), names.take(pa.array(j)), pa.array(np.full(len(i), gap, np.int32)), pa.array(np.zeros(len(i), np.int32))], ["a", "b", "gap", "trees"])
+            i = np.arange(max(0, old - reach - 1), max(0, len(batch) - reach - 1))
+            i = i[(first[i] == first[i + reach + 1]) & (tree[i] == tree[i + reach + 1])]
+            i = np.union1d(i, i + reach + 1)
+            crowded = names.take(pa.array(i))
+            yield pa.RecordBatch.from_arrays([crowded, crowded, pa.array(np.zeros(len(i), np.int32)), pa.array(np.left_shift(1, tree[i]).astype(np.int32))], ["a", "b", "gap", "trees"])
+            held = batch.slice(max(0, len(batch) - reach - 1))
 
     ordered = rows.repartitionByRange("tree", "key", "class").sortWithinPartitions("tree", "key", "class")
-    found = ordered.mapInArrow(compare, "a binary, b binary, gap int")
-    return found.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.min("gap").alias("gap"))
+    found = ordered.mapInArrow(compare, "a binary, b binary, gap int, trees int")
+    return found.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.min("gap").alias("gap"), F.bit_or("trees").alias("trees"))
+
+
+def crowded_classes(found: DataFrame) -> DataFrame:
+    """The classes that may have links to classes out of reach."""
+    return found.where((F.col("a") == F.col("b")) & (F.bit_count("trees") >= LEAST_CROWDED)).select(F.col("a").alias("class"))
+
+
+def hub_neighbours(members: DataFrame, links: DataFrame, similarity: int, turn: int) -> DataFrame:
+    """``(a, b)``: classes and the best linked ones of other groups in their regions, of fitting sizes and sketches.
+
+    ``members`` are (class, n_shingles, marks, root).  A region shares the first one
+    to four values of an order, so that both wide and narrow ones have their hubs.
+    """
+    degrees = links.select(F.explode(F.array("a", "b")).alias("class")).groupBy("class").agg(F.count("*").alias("degree"))
+    regions = F.explode(F.array(*(F.struct(F.lit(i).alias("tree"), order_key(i, turn, 1 + i % 4).alias("region")) for i in range(ORDERS)))).alias("at")
+    rows = members.select("class", F.col("n_shingles").alias("n"), "root", low_bytes().alias("sketch"), regions).select("at.*", "class", "n", "root", "sketch")
+    best = F.max_by(F.struct("class", "n", "root", "sketch"), F.struct("degree", "class"))
+    hubs = rows.join(degrees, "class").groupBy("tree", "region", F.pmod(F.xxhash64("root", F.lit(turn)), F.lit(HUBS)).alias("slot")).agg(best.alias("hub"))
+    fits = (F.col("root") != F.col("hub.root")) & (F.least("n", "hub.n") * 100 >= similarity * F.greatest("n", "hub.n"))
+    met = rows.join(hubs, ["tree", "region"]).where(fits).select(F.col("class").alias("a"), F.col("hub.class").alias("b"), F.col("sketch").alias("x"), F.col("hub.sketch").alias("y"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[side].to_pylist()), np.uint8).reshape(-1, ORDERS * DEPTH) for side in "xy")
+            yield batch.select(["a", "b"]).filter(pa.array((x == y).sum(1) >= LEAST_EQUAL))
+
+    return met.mapInArrow(compare, "a binary, b binary").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -154,7 +208,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: int = 75, reach: in
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows = sketch(docs, n).checkpoint()
     classes = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("marks").alias("marks"))
-    pairs = forest_neighbours(classes, similarity, reach).checkpoint()
+    found = forest_neighbours(classes, similarity, reach).checkpoint()
+    pairs = found.where("a <> b")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,15 +217,34 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: int = 75, reach: in
                 sets = list(text_sets(batch["text"].slice(start, 500).to_pylist(), n))
                 yield pa.RecordBatch.from_arrays([pa.array(map(class_of, sets), pa.binary()), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))], ["class", "shingles"])
 
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "class")
-    texts = docs.join(classes.select("class", "doc_id").join(wanted, "class").select("doc_id").distinct(), "doc_id")
-    sets = texts.select("text").mapInArrow(sets_of, "class binary, shingles array<long>").join(wanted, "class", "left_semi").dropDuplicates(["class"]).checkpoint()
-
-    first = components(confirmed(pairs.where(F.col("gap") <= near), sets, similarity)).checkpoint()
-    root = lambda side: first.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
-    apart = pairs.where(F.col("gap") > near).join(root("a"), "a", "left").join(root("b"), "b", "left").where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b"))
-    more = confirmed(apart, sets, similarity)
-    groups = components(first.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+    def full_sets(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "class")
+        texts = docs.join(classes.select("class", "doc_id").join(wanted, "class").select("doc_id").distinct(), "doc_id")
+        return texts.select("text").mapInArrow(sets_of, "class binary, shingles array<long>").join(wanted, "class", "left_semi").dropDuplicates(["class"]).checkpoint()
+
+    def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+        root = lambda side: groups.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
+        return pairs.join(root("a"), "a", "left").join(root("b"), "b", "left").where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b")
+
+    def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+        return components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links))
+
+    sets = full_sets(pairs)
+    links = confirmed(pairs.where(F.col("gap") <= near), sets, similarity).checkpoint()
+    first = components(links).checkpoint()
+    groups = joined(first, confirmed(apart(pairs.where(F.col("gap") > near), first), sets, similarity))
+
+    crowded, turn = crowded_classes(found), 1
+    while not crowded.isEmpty():
+        members = classes.join(crowded, "class").join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class")).drop("doc_id").checkpoint()
+        found = forest_neighbours(members, similarity, reach, turn).checkpoint()
+        met = found.where("a <> b").select("a", "b").union(hub_neighbours(members, links, similarity, turn)).distinct()
+        met = apart(met, groups).checkpoint()
+        new = confirmed(met, full_sets(met), similarity).checkpoint()
+        if new.isEmpty():
+            break
+        groups, links = joined(groups, new), links.union(new)
+        crowded, turn = crowded_classes(found), turn + 1
 
     named = classes.select("class", "doc_id").join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
