@@ -41,7 +41,7 @@ LEAST_EQUAL = 44
 LEAST_CROWDED = 2
 #: Hubs that a class meets in each of its regions, from different groups.
 HUBS = 8
-SKETCHED = "doc_id long, n_shingles long, class binary, marks binary"
+SKETCHED = "doc_id long, key long, n_shingles long, class binary, marks binary"
 
 
 def text_sets(texts: list[str | None], n: int) -> Iterator[np.ndarray]:
@@ -72,7 +72,7 @@ def min_hashes(shingles: np.ndarray) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, n: int) -> DataFrame:
-    """``(doc_id, n_shingles, class, marks)`` of every row; ``marks`` are the MinHash values, big-endian."""
+    """``(doc_id, key, n_shingles, class, marks)`` of every row; ``marks`` are the MinHash values, big-endian."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,7 +81,7 @@ def sketch(docs: DataFrame, n: int) -> DataFrame:
                 sizes.append(len(shingles))
                 classes.append(class_of(shingles))
                 marks.append(min_hashes(shingles).astype(">u4").tobytes() if len(shingles) else None)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()), pa.array(marks, pa.binary())], ["doc_id", "n_shingles", "class", "marks"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["key"], pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()), pa.array(marks, pa.binary())], ["doc_id", "key", "n_shingles", "class", "marks"])
 
     return docs.mapInArrow(work, SKETCHED)
 
@@ -201,13 +201,16 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: int = 75, reach: in
     their sets overlap by ``similarity`` percent of their union or more; links are
     confirmed on the full sets.  ``component_id`` is the smallest doc_id reachable
     by links, and ``kept`` tells whether it is the row's own.  Rows that repeat a
-    doc_id are judged by their own texts; an empty table gives no rows.  ``class``
+    doc_id are judged by their own texts; an empty table gives no rows.  Rows without
+    a doc_id link like others; a group of only such rows has a null ``component_id``.  ``class``
     names the row's set and ``group`` its component; both are null for an empty set.
     """
     ensure_checkpoint_dir_for(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    # Texts are fetched again by this key; other texts with the same one are told apart by their class.
+    docs = docs.withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))
     rows = sketch(docs, n).checkpoint()
-    classes = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("marks").alias("marks"))
+    classes = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"), F.first("marks").alias("marks"))
     found = forest_neighbours(classes, similarity, reach).checkpoint()
     pairs = found.where("a <> b")
 
@@ -219,7 +222,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: int = 75, reach: in
 
     def full_sets(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "class")
-        texts = docs.join(classes.select("class", "doc_id").join(wanted, "class").select("doc_id").distinct(), "doc_id")
+        texts = docs.join(classes.select("class", "key").join(wanted, "class").select("key").distinct(), "key")
         return texts.select("text").mapInArrow(sets_of, "class binary, shingles array<long>").join(wanted, "class", "left_semi").dropDuplicates(["class"]).checkpoint()
 
     def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -236,7 +239,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: int = 75, reach: in
 
     crowded, turn = crowded_classes(found), 1
     while not crowded.isEmpty():
-        members = classes.join(crowded, "class").join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class")).drop("doc_id").checkpoint()
+        members = classes.join(crowded, "class").join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class")).drop("doc_id", "key").checkpoint()
         found = forest_neighbours(members, similarity, reach, turn).checkpoint()
         met = found.where("a <> b").select("a", "b").union(hub_neighbours(members, links, similarity, turn)).distinct()
         met = apart(met, groups).checkpoint()
