@@ -37,10 +37,29 @@ def test_an_order_id_on_two_stays_changes_only_its_own_lines(spark, monkeypatch)
     orders = table(spark, "service_orders", order_line(1, "P1", "S1"), order_line(2, "P1", "S2"), order_line(3, "P2", "S1"), order_line(4, "P2", "S3"))
     accepted = reqs.select("request_id", "seq", "kind", F.lit("success").alias("status"), F.lit(None).cast("string").alias("rule"))
     monkeypatch.setattr(verdicts, "service_order_verdicts", lambda *_: accepted)
-    got = verdicts.merge_service_orders(reqs, None, None, None, orders).collect()
+    known = table(spark, "services", dict(service_id="S1"))
+    got = verdicts.merge_service_orders(reqs, table(spark, "stays", stay("P1")), known, None, orders, table(spark, "patients", dict(patient_id="P1"))).collect()
     assert sorted((row.line_id, row.action) for row in got) == [(1, "update"), (2, "delete")]
 
 
+def test_an_order_sent_twice_keeps_its_child_services(spark):
+    line = {"MedSerCode": "S1", "ParaClinQty": 2, "FromDate": "2026-03-10T09:00:00", "IsHI": True}
+    body = {"PatientCode": "P1", "AdmissionCode": "V1", "MedicalRecordNo": "BAP1", "TPCode": "7", "ParaClinReqCode": "O1", "ParaClinRequests": [line]}
+    price = dict(usable=1, approved=1, needs_result=0, insured_price=Decimal(30), list_price=Decimal(50))
+    known = table(spark, "services", *(dict(service_id=s, parent_id=p, min_gap_days=gap) | price for s, p, gap in (("S1", None, None), ("S2", "S1", None), ("S3", None, 30))))
+    sheets, people = table(spark, "treatments", dict(sheet_id=7)), table(spark, "patients", dict(patient_id="P1"))
+    merge = lambda body, orders: verdicts.merge_service_orders(requests(spark, "service-order", body), table(spark, "stays", stay("P1", period_year="2026", period_month="03")), known, sheets, orders, people).collect()
+    shown = lambda rows: sorted((row.status, row.service_id, row.action, row.line_id, row.quantity, row.unit_price, row.surcharge, row.amount) for row in rows)
+
+    assert shown(merge(body, table(spark, "service_orders"))) == [("success", s, "insert", None, 2, 30, 20, 60) for s in ("S1", "S2")]
+    more = dict(ordered_at=DAY, quantity=Decimal(2), covered=1, period_year="2026", period_month="03")
+    stored = table(spark, "service_orders", order_line(1, "P1", "S1", **more), order_line(2, "P1", "S2", **more | {"paid": 1}), order_line(3, "P1", "S3", **more))
+    assert shown(merge(body, stored))[0][:4] == ("success", "S1", "update", 1)
+    assert sorted((row.line_id, row.action) for row in merge(body, stored)) == [(1, "update"), (2, "update"), (3, "delete")]
+    soon = body | {"ParaClinReqCode": "O2", "ParaClinRequests": [line | {"MedSerCode": "S3", "FromDate": "2026-03-20T09:00:00"}]}
+    assert [(row.status, row.rule) for row in merge(soon, stored)] == [("error", "repeat_interval")]
+
+
 def test_another_patients_paid_line_gives_no_warning(spark):
     bodies = [{"PatientCode": patient, "MedicalRecordNo": f"BA{patient}", "ParaClinReqCode": "O1", "PCReqDltVoucherNo": "S1"} for patient in ("P1", "P2", "P3")]
     orders = table(spark, "service_orders", order_line(1, "P1", "S1"), order_line(2, "P2", "S1", paid=1))

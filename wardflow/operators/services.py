@@ -21,16 +21,27 @@ def expand_service_lines(reqs: DataFrame, services: DataFrame, patients: DataFra
     their quantities summed (a missing quantity counts 1).  A time of exactly
     midnight takes ``as_of_time``.  A child already requested is not added.
     """
+    return wanted_lines(reqs, services, patients, as_of_time) \
+        .select("request_id", "service_id", "from_date", "quantity", "is_child")
+
+
+def wanted_lines(reqs: DataFrame, services: DataFrame, patients: DataFrame,
+                 as_of_time: str = "08:00:00") -> DataFrame:
+    """The lines of ``expand_service_lines`` with their stay, order and flags.
+
+    A child is covered when its parent is said to be, and never premium.
+    """
+    head = ["request_id", *STAY_KEY, "order_id"]
     lines = service_lines(reqs.where(F.col("kind") == "service-order")).where(F.col("service_id").isNotNull())
     qty = F.coalesce(F.col("quantity"), F.lit(1).cast(QTY))
-    merged = lines.groupBy("request_id", "patient_id", "service_id", "from_date", "is_hi", "is_service") \
+    merged = lines.groupBy(*head, "service_id", "from_date", "is_hi", "is_service") \
         .agg(F.sum(qty).cast(QTY).alias("quantity"))
     midnight = F.date_format("from_date", "HH:mm:ss.SSSSSS") == "00:00:00.000000"
     when = F.when(midnight, F.to_timestamp_ntz(F.concat(F.date_format("from_date", "yyyy-MM-dd"),
                                                         F.lit(" " + as_of_time)))).otherwise(F.col("from_date"))
     merged = merged.withColumn("from_date", when)
-    parents = merged.select("request_id", "patient_id", F.col("service_id").alias("parent_id"),
-                            "from_date", "quantity")
+    parents = merged.select(*head, F.col("service_id").alias("parent_id"), "from_date", "quantity",
+                            F.coalesce("is_hi", F.lit(False)).alias("is_hi"), F.lit(False).alias("is_service"))
     sex = patients.select("patient_id", F.col("sex").alias("patient_sex"))
     kids = services.where((F.col("usable") == 1) & F.col("parent_id").isNotNull()) \
         .select("service_id", "parent_id", F.col("sex").alias("child_sex"))
@@ -38,9 +49,9 @@ def expand_service_lines(reqs: DataFrame, services: DataFrame, patients: DataFra
         .where(F.col("child_sex").isNull() | (F.col("child_sex") == F.col("patient_sex")))
     requested = lines.select("request_id", "service_id").distinct()
     children = children.join(requested, ["request_id", "service_id"], "left_anti")
-    out = merged.select("request_id", "service_id", "from_date", "quantity", F.lit(False).alias("is_child"))
-    return out.unionByName(children.select("request_id", "service_id", "from_date", "quantity",
-                                           F.lit(True).alias("is_child")))
+    columns = [*head, "service_id", "from_date", "quantity", "is_hi", "is_service"]
+    return merged.select(*columns, F.lit(False).alias("is_child")) \
+        .unionByName(children.select(*columns, F.lit(True).alias("is_child")))
 
 
 def price_service_lines(reqs: DataFrame, stays: DataFrame, services: DataFrame,
@@ -55,6 +66,11 @@ def price_service_lines(reqs: DataFrame, stays: DataFrame, services: DataFrame,
     list price, and no surcharge.
     """
     lines = service_lines(reqs.where(F.col("kind") == "service-order"))
+    return priced(lines, stays, services, laygiadan, laygiadv).select("request_id", "service_id", "unit_price", "surcharge")
+
+
+def priced(lines: DataFrame, stays: DataFrame, services: DataFrame, laygiadan: int = 0, laygiadv: int = 0) -> DataFrame:
+    """``lines`` with the unit price and surcharge that ``price_service_lines`` describes."""
     payer = stays.select(F.upper("patient_id").alias("patient_id"), "visit_id", "record_id", "payer_id") \
         .dropDuplicates(STAY_KEY)
     prices = services.select("service_id", "list_price", "insured_price", "premium_price")
@@ -70,17 +86,22 @@ def price_service_lines(reqs: DataFrame, stays: DataFrame, services: DataFrame,
     base = F.when(premium, F.col("premium_price")).otherwise(F.col("list_price"))
     gap = base - F.col("insured_price")
     surcharge = F.when(insured, F.when(gap < 0, F.lit(0)).otherwise(gap)).otherwise(F.lit(0))  # NULL prices give NULL
-    return j.select("request_id", "service_id",
+    return j.select(*(j[name] for name in lines.columns),
                     F.when(insured, insured_price).otherwise(other_price).cast(MONEY).alias("unit_price"),
                     surcharge.cast(MONEY).alias("surcharge"))
 
 
-def check_locked_lines(reqs: DataFrame, service_orders: DataFrame) -> DataFrame:
-    """Order changes that would drop or alter paid or performed lines."""
+def check_locked_lines(reqs: DataFrame, service_orders: DataFrame, children: DataFrame | None = None) -> DataFrame:
+    """Order changes that would drop or alter paid or performed lines.
+
+    ``children`` are lines of ``wanted_lines`` that count as requested too.
+    """
     r = reqs.where(F.col("kind") == "service-order").select("request_id", code("ParaClinReqCode").alias("order_id"))
     entries = service_lines(reqs.where(F.col("kind") == "service-order")) \
-        .where(F.col("service_id").isNotNull()) \
-        .groupBy("request_id", "service_id").agg(F.min(F.struct(
+        .where(F.col("service_id").isNotNull()).select("request_id", "service_id", "line_no", "quantity", "is_hi")
+    if children is not None:
+        entries = entries.unionByName(children.select("request_id", "service_id", F.lit(0).alias("line_no"), "quantity", "is_hi"))
+    entries = entries.groupBy("request_id", "service_id").agg(F.min(F.struct(
             "line_no", F.coalesce(F.col("quantity"), F.lit(1).cast(QTY)).alias("qty"),
             F.col("is_hi"))).alias("e"))
     locked = service_orders.where(live() & ((F.col("paid") == 1) | (F.col("execution_state") == 1))) \

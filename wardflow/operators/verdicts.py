@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.columns import QTY, blank_to_null, live, to_qty, to_ts
 from wardflow.operators import pharmacy, rules, services, treatments
-from wardflow.sources.request_parts import prescription_lines, service_lines
+from wardflow.sources.request_parts import prescription_lines
 from wardflow.sources.requests import body_field, code
 
 # Order in which each kind's checks run; the first failing one is reported.
 TREATMENT_RULES = ["vitals", "bed", "taken", "note", "stay", "staff", "diagnosis_limit"]
 PRESCRIPTION_RULES = ["stay", "sheet", "references", "staff", "period", "both", "stores", "cabinets",
                       "locked", "stock", "overlap"]
-SERVICE_ORDER_RULES = ["stay", "references", "sheet", "before_admission", "pending_duplicate", "dropped",
-                       "changed"]
+SERVICE_ORDER_RULES = ["stay", "references", "sheet", "before_admission", "repeat_interval", "pending_duplicate",
+                       "dropped", "changed"]
 
 
 def _ranked(df: DataFrame, order: list[str], status: str = "error") -> DataFrame:
@@ -109,17 +109,20 @@ def prescription_verdicts(spark, reqs, stays, staff, treatments_df, stock_lots,
     return verdicts, allocations
 
 
-def service_order_verdicts(reqs, stays, services_df, treatments_df, service_orders) -> DataFrame:
+def service_order_verdicts(reqs, stays, services_df, treatments_df, service_orders, patients) -> DataFrame:
     r = reqs.where(F.col("kind") == "service-order")
+    children = services.wanted_lines(r, services_df, patients).where("is_child")
     v = [
         _ranked(rules.check_active_stay(r, stays).select("request_id", "rule"), SERVICE_ORDER_RULES),
         _ranked(rules.unknown_service_codes(r, services_df).select("request_id", F.lit("references").alias("rule"))
                 .distinct(), SERVICE_ORDER_RULES),
         _ranked(missing_sheet(r, treatments_df), SERVICE_ORDER_RULES),
         _ranked(rules.check_dates(r, stays).where(F.col("rule") == "before_admission"), SERVICE_ORDER_RULES),
+        _ranked(services.check_repeat_interval(r, service_orders, services_df, patients, stays)
+                .select("request_id", F.lit("repeat_interval").alias("rule")), SERVICE_ORDER_RULES),
         _ranked(services.check_pending_duplicate(r, service_orders, services_df)
                 .select("request_id", F.lit("pending_duplicate").alias("rule")).distinct(), SERVICE_ORDER_RULES),
-        _ranked(services.check_locked_lines(r, service_orders).select("request_id", "rule").distinct(),
+        _ranked(services.check_locked_lines(r, service_orders, children).select("request_id", "rule").distinct(),
                 SERVICE_ORDER_RULES),
     ]
     return first_violation(r, v)
@@ -197,27 +200,38 @@ def post_prescriptions(spark, reqs, stays, staff, treatments_df, stock_lots, vou
                       *[c for c in new_lines.columns if c not in ("request_id", "voucher_id")])
 
 
-def merge_service_orders(reqs, stays, services_df, treatments_df, service_orders) -> DataFrame:
+def merge_service_orders(reqs, stays, services_df, treatments_df, service_orders, patients,
+                         as_of_time: str = "08:00:00", laygiadan: int = 0, laygiadv: int = 0) -> DataFrame:
     """Verdict per service-order request and the line changes that make the order match it.
 
-    For an accepted request, each stored live line of its stay and order whose
-    service is not requested is soft-deleted ('delete'), each requested
-    service already stored is updated ('update') and the rest are inserted
-    ('insert') with ``from_emr`` 1.
+    An accepted request wants its merged lines and their child services, priced.
+    The stored live lines of its stay and order are matched to them by service,
+    in order of time, paid and performed lines first.  Matches are updated
+    ('update'), other wanted lines are inserted ('insert') with ``from_emr`` 1, and
+    other stored lines are soft-deleted ('delete') unless paid or performed.
     """
-    verdicts = service_order_verdicts(reqs, stays, services_df, treatments_df, service_orders)
+    from pyspark.sql.window import Window
+
+    verdicts = service_order_verdicts(reqs, stays, services_df, treatments_df, service_orders, patients)
     ok = verdicts.where(F.col("status") == "success").select("request_id")
     r = reqs.where(F.col("kind") == "service-order").join(ok, "request_id", "left_semi")
-    wanted = service_lines(r).where(F.col("service_id").isNotNull()) \
-        .groupBy("request_id", *services.STAY_KEY, "order_id", "service_id").agg(
-            F.sum(F.coalesce(F.col("quantity"), F.lit(1).cast(QTY))).cast(QTY).alias("quantity"),
-            F.min("from_date").alias("ordered_at"), F.max("is_hi").alias("is_hi"))
+    wanted = services.priced(services.wanted_lines(r, services_df, patients, as_of_time), stays, services_df,
+                             laygiadan, laygiadv).withColumnRenamed("from_date", "ordered_at")
+    amount = (F.coalesce("unit_price", F.lit(0)) * F.col("quantity")).cast("decimal(18,4)")
+    place = F.row_number().over(Window.partitionBy("request_id", "service_id").orderBy("ordered_at", "is_hi", "is_service"))
+    wanted = wanted.withColumn("amount", amount).withColumn("place", place)
+    locked = F.coalesce((F.col("paid") == 1) | (F.col("execution_state") == 1), F.lit(False))
     stored = service_orders.where(live()).select(F.upper("patient_id").alias("patient_id"), "visit_id", "record_id",
-                                                 "order_id", "service_id", "line_id")
+                                                 "order_id", "service_id", "line_id", locked.alias("locked"),
+                                                 F.col("ordered_at").alias("stored_at"))
     orders = wanted.select("request_id", *services.STAY_KEY, "order_id").distinct()
-    stored_of = stored.join(orders, [*services.STAY_KEY, "order_id"]).drop(*services.STAY_KEY)
-    changes = wanted.join(stored_of, ["request_id", "order_id", "service_id"], "full_outer") \
-        .select("request_id", "order_id", "service_id", "line_id", "quantity", "ordered_at", "is_hi",
+    place = F.row_number().over(Window.partitionBy("request_id", "service_id")
+                                .orderBy(F.desc("locked"), "stored_at", "line_id"))
+    stored_of = stored.join(orders, [*services.STAY_KEY, "order_id"]).drop(*services.STAY_KEY).withColumn("place", place)
+    changes = wanted.join(stored_of, ["request_id", "order_id", "service_id", "place"], "full_outer") \
+        .where(F.col("quantity").isNotNull() | ~F.col("locked")) \
+        .select("request_id", "order_id", "service_id", "line_id", "quantity", "ordered_at", "is_hi", "is_child",
+                "unit_price", "surcharge", "amount",
                 F.when(F.col("quantity").isNull(), "delete")
                 .when(F.col("line_id").isNull(), "insert").otherwise("update").alias("action"))
     return verdicts.join(changes, "request_id", "left")

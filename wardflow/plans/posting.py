@@ -33,7 +33,7 @@ def post_prescriptions(spark: SparkSession, base_dir: str, period: str | None =
 def merge_service_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return ops.merge_service_orders(parsed_requests(t.inbox, ["service-order"]), t.stays, t.catalog("services"),
-                                    t.treatments, t.service_orders)
+                                    t.treatments, t.service_orders, t.patients)
 
 
 def all_verdicts(spark: SparkSession, t: Tables, inbox: DataFrame) -> DataFrame:
@@ -52,8 +52,8 @@ def all_verdicts(spark: SparkSession, t: Tables, inbox: DataFrame) -> DataFrame:
         ops.treatment_verdicts(reqs, t.stays, t.catalog("staff"), t.catalog("beds"), t.treatments).select(*cols),
         ops.prescription_verdicts(spark, reqs, t.stays, t.catalog("staff"), t.treatments, t.stock_lots,
                                   t.voucher_lines, fill=False)[0].select(*cols),
-        ops.service_order_verdicts(reqs, t.stays, t.catalog("services"), t.treatments, t.service_orders)
-        .select(*cols),
+        ops.service_order_verdicts(reqs, t.stays, t.catalog("services"), t.treatments, t.service_orders,
+                                   t.patients).select(*cols),
         pharmacy.void_prescriptions(reqs, t.stays, t.voucher_lines).select("request_id", "status",
                                                                           F.col("reason").alias("rule")),
         services.cancel_services(reqs, t.stays, t.service_orders, t.catalog("services"))
