@@ -38,3 +38,29 @@ def test_failed_batch_stops_its_catalog(spark, medium_dir):
     assert "department" not in again and "employee" in again
     only = {r.catalog for r in sync_catalogs(batches, send, finished=finished, selected="department").collect()}
     assert only == {"department"}
+
+
+def test_batches_are_sent_before_the_whole_catalog_is_read(spark, tmp_path):
+    rows = spark.range(300).selectExpr("concat('c', id % 2) AS catalog", "cast(id div 2 AS int) AS batch_no", "'[]' AS payload")
+    log = str(tmp_path / "portions")
+
+    def send(catalog, batch_no, payload):
+        import sys
+
+        portion = sys._getframe(1).f_locals.get("pdf")
+        with open(log, "a") as out:
+            out.write(f"{catalog} {batch_no} {len(portion)}\n")
+        return (catalog, batch_no) != ("c1", 100)
+
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "10")
+    try:
+        got = {tuple(row) for row in sync_catalogs(rows, send).collect()}
+    finally:
+        spark.conf.set(size, before)
+    assert got == {("c0", 150, None, "finished"), ("c1", 100, 100, "failed")}
+    with open(log) as lines:
+        sent = [line.split() for line in lines]
+    assert max(int(n) for _, _, n in sent) <= 10
+    assert [int(no) for name, no, _ in sent if name == "c0"] == list(range(150))

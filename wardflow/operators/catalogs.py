@@ -271,8 +271,8 @@ def sync_catalogs(batches: DataFrame, send, finished: DataFrame | None = None,
     """Deliver catalog batches in order and report status per catalog.
 
     ``send(catalog, batch_no, payload) -> bool`` is called inside the
-    executors, one catalog per group, batches in order; the first failed
-    batch stops its catalog.  Catalogs listed in ``finished`` (a DataFrame
+    executors, batches in order and as they are read, so a catalog need not fit
+    into memory; the first failed batch stops its catalog.  Catalogs listed in ``finished`` (a DataFrame
     with a ``catalog`` column) are skipped unless ``selected`` names one
     catalog, which is then sent again.  Returns (catalog, sent, failed_batch,
     status).
@@ -285,17 +285,26 @@ def sync_catalogs(batches: DataFrame, send, finished: DataFrame | None = None,
     elif finished is not None:
         todo = todo.join(finished.select("catalog").distinct(), "catalog", "left_anti")
 
-    def deliver(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("batch_no")
-        sent, failed = 0, None
-        for row in pdf.itertuples(index=False):
-            if not send(row.catalog, int(row.batch_no), row.payload):
-                failed = int(row.batch_no)
-                break
-            sent += 1
-        return pd.DataFrame({"catalog": [pdf["catalog"].iloc[0]], "sent": [sent],
-                             "failed_batch": [failed],
-                             "status": ["failed" if failed is not None else "finished"]})
-
-    return todo.groupBy("catalog").applyInPandas(
-        deliver, "catalog string, sent int, failed_batch int, status string")
+    def deliver(portions):
+        name, sent, failed = None, 0, None
+
+        def status():
+            return pd.DataFrame({"catalog": [name], "sent": [sent], "failed_batch": pd.array([failed], "Int32"),
+                                 "status": ["failed" if failed is not None else "finished"]})
+
+        for pdf in portions:
+            for row in pdf.itertuples(index=False):
+                if row.catalog != name:
+                    if name is not None:
+                        yield status()
+                    name, sent, failed = row.catalog, 0, None
+                if failed is None:
+                    if send(row.catalog, int(row.batch_no), row.payload):
+                        sent += 1
+                    else:
+                        failed = int(row.batch_no)
+        if name is not None:
+            yield status()
+
+    ordered = todo.select("catalog", "batch_no", "payload").repartition("catalog").sortWithinPartitions("catalog", "batch_no")
+    return ordered.mapInPandas(deliver, "catalog string, sent int, failed_batch int, status string")
