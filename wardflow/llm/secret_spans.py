@@ -3,7 +3,7 @@
 Labelled secrets, access keys and long hexadecimal runs count by themselves.
 Other parts of a credential are weak evidence: a login name, an endpoint, an
 unlabelled random-looking string.  They are joined by interval, each with the
-parts that begin within ``scope`` characters of it, and reported only when the
+parts at most ``scope`` characters before or after it, and reported only when the
 parts that complete them are there.
 
 All of it is built-in column functions on one row at a time, so texts are never
@@ -29,7 +29,7 @@ WEAK = (
     ("endpoint", r"[A-Za-z][A-Za-z0-9+.-]{1,15}://[^\s\"'<>]{4,}", None),
     ("opaque", r"[A-Za-z0-9+/_=-]{20,}", r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"),
 )
-#: Every weak kind with groups of kinds: one of each group must begin within its scope.
+#: Every weak kind with groups of kinds: one of each group must be within its scope.
 COMPLETED_BY = {
     "login": [("assign", "hex", "opaque")],
     "endpoint": [("access", "login"), ("assign", "hex", "opaque")],
@@ -55,21 +55,27 @@ def places(text: Column, kind: str, pattern: str, check: str | None) -> Column:
 
 def linked(spans: Column, scope: int) -> Column:
     """All base spans, and the weak ones that the parts around them complete."""
-    # Spans of a kind don't overlap, so no more than these can begin within the scope on one side.
-    near = sum(scope // shortest + 1 for shortest in SHORTEST.values())
     rank = {kind: i for i, kind in enumerate(ORDER)}
 
-    def counts(span: Column, i: Column) -> Column:
-        around = F.slice(spans, F.greatest(i - near, F.lit(0)) + 1, F.lit(2 * near + 1))
+    def most(size: Column | int) -> Column:
+        """Spans of a kind don't overlap, so no more than these begin within so many characters."""
+        return F.ceil(F.lit(size) * sum(1 / shortest for shortest in SHORTEST.values()) + len(SHORTEST)).cast("int")
+
+    def counts(span: Column, i: Column, long: Column) -> Column:
+        # Earlier spans begin within twice the scope, unless they are longer than it.
+        first = F.greatest(i - most(2 * scope), F.lit(0))
+        around = F.concat(F.slice(spans, first + 1, i - first + 1 + most(span.end - span.start + scope)), long)
 
         def one_of(kinds: tuple[str, ...]) -> Column:
-            return F.exists(around, lambda other: other["rank"].isin([rank[kind] for kind in kinds]) & (F.abs(other.start - span.start) <= scope) & ((other.end <= span.start) | (other.start >= span.end)))
+            return F.exists(around, lambda other: other["rank"].isin([rank[kind] for kind in kinds]) & (other.end.between(span.start - scope, span.start) | other.start.between(span.end, span.end + scope)))
 
         covered = F.exists(around, lambda other: (other["rank"] < len(BASE)) & (other.start < span.end) & (other.end > span.start))
         complete = reduce(lambda a, b: a | b, ((span["rank"] == rank[kind]) & reduce(lambda a, b: a & b, map(one_of, groups)) for kind, groups in COMPLETED_BY.items()))
         return (span["rank"] < len(BASE)) | (complete & ~covered)
 
-    return F.when(F.size(spans) > 0, F.filter(spans, counts)).otherwise(spans)
+    longer = F.array(F.filter(spans, lambda span: span.end - span.start > scope))
+    kept = F.transform(longer, lambda long: F.filter(spans, lambda span, i: counts(span, i, long)))[0]
+    return F.when(F.size(spans) > 0, kept).otherwise(spans)
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", out_col: str = "spans", scope: int = 200) -> DataFrame:
