@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import licenses, near_duplicates, neighbours, packing, pieces, quality, secret_spans, token_files, top_scores, url_rules
+from wardflow.llm import filter_audit, licenses, middle_filling, near_duplicates, neighbours, packing, pieces, quality, secret_spans, token_files, top_scores, url_rules
 from wardflow.llm.common import clean_vectors
 from wardflow.session import ensure_checkpoint_dir_for
 from wardflow.sources.tables import table_path
@@ -100,3 +100,18 @@ def vector_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 5 largest integer inner products for every fiftieth vector."""
     vectors = clean_vectors(table(spark, base_dir, "embeddings"), "vec_id", "embedding").withColumn("vector", F.transform("vector", lambda x: F.floor(x * 256)))
     return top_scores.top_scores(vectors.where("id % 50 = 0"), vectors)
+
+
+def middle_filling_digests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's fill-in-the-middle form, with digests of the new text and of the one rebuilt from it."""
+    return middle_filling.with_digests(middle_filling.fill_in_middle(middle_filling.to_seekable(table(spark, base_dir, "documents"))))
+
+
+def filter_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five filters remove from each source's documents at every step of all their orders.
+
+    They take short texts (A), repetitive ones (B), ones in capitals (C), ones with
+    markup characters (D), and copies of a text with a smaller doc_id (E).
+    """
+    masks = filter_audit.failure_masks(table(spark, base_dir, "documents"), "source", filter_audit.text_failures(F.col("text")))
+    return filter_audit.audit_orders(masks, table(spark, base_dir, "labels"), "ABCDE")
