@@ -14,4 +14,7 @@ DataFrames out); ``queries`` applies them to the tables of one folder.
 * ``packing``         -- documents packed into training sequences
 * ``quality``         -- a byte-level convolutional quality classifier
 * ``near_duplicates`` -- groups of near-duplicate documents through an LSH forest
+* ``set_join``        -- exact groups of similar texts by a size-aware join
+* ``filter_audit``    -- what each filter of a chain removes, for all orders of the filters
+* ``middle_filling``  -- fill-in-the-middle texts from seekable compressed frames
 """

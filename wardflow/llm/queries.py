@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import filter_audit, licenses, middle_filling, near_duplicates, neighbours, packing, pieces, quality, secret_spans, token_files, top_scores, url_rules
+from wardflow.llm import filter_audit, licenses, middle_filling, near_duplicates, neighbours, packing, pieces, quality, secret_spans, set_join, token_files, top_scores, url_rules
 from wardflow.llm.common import clean_vectors
 from wardflow.session import ensure_checkpoint_dir_for
 from wardflow.sources.tables import table_path
@@ -115,3 +115,8 @@ def filter_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     masks = filter_audit.failure_masks(table(spark, base_dir, "documents"), "source", filter_audit.text_failures(F.col("text")))
     return filter_audit.audit_orders(masks, table(spark, base_dir, "labels"), "ABCDE")
+
+
+def similar_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's group of texts that share 90 percent of their three-word shingles."""
+    return set_join.similar_sets(table(spark, base_dir, "documents")).drop("class")
