@@ -22,7 +22,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.common import in_portions
@@ -37,6 +37,8 @@ PARITY_BITS = 1024
 MOST_ENUMERATED = 32
 #: What a row through a shuffle costs, in comparisons of two rows of a list.
 ROW_COST = 10
+#: Keys of 8 bytes that may be sent to every executor.
+MOST_BROADCAST = 2_000_000
 
 
 def needed(n: int | np.ndarray, similarity: int) -> int | np.ndarray:
@@ -133,9 +135,9 @@ def postings(docs: DataFrame, counts: np.ndarray, n: int, similarity: int) -> Da
 
 def shared_lists(rows: DataFrame) -> DataFrame:
     """The postings of lists that hold more than one class, each once."""
-    rows = rows.repartition("shingle")  # one shuffle serves both sides of the join
-    lists = rows.groupBy("shingle").agg((F.min("class") != F.max("class")).alias("several")).where("several").select("shingle")
-    return rows.join(lists, "shingle").distinct()
+    whole = Window.partitionBy("shingle")
+    several = F.min("class").over(whole) != F.max("class").over(whole)
+    return rows.withColumn("several", several).where("several").drop("several").distinct()
 
 
 def cheapest_boundary(classes: DataFrame, lists: DataFrame, similarity: int) -> int:
@@ -177,26 +179,29 @@ def may_be_similar(x: str, y: str, similarity: int) -> Column:
     return (F.least(n, m) * 100 >= similarity * F.greatest(n, m)) & (apart * (100 + similarity) <= (n + m) * (100 - similarity))
 
 
-def pairs_of(found: DataFrame) -> DataFrame:
-    return found.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
+def hub_pairs(lists: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """``(a, b)``: each list's sets with its hub, the one that occurs in most lists.
 
-
-def hub_pairs(members: DataFrame, similarity: int) -> DataFrame:
-    """Pairs of each list's sets with its hub.  ``members`` are (shingle, x), x with class, n, parity and lists."""
-    hubs = members.groupBy("shingle").agg(F.max_by("x", F.struct("x.lists", "x.class")).alias("y"))
-    return pairs_of(members.join(hubs, "shingle").where((F.col("x.class") != F.col("y.class")) & may_be_similar("x", "y", similarity)))
+    ``lists`` are (shingle, class) and ``sets`` (class, traits), the traits being n and parity.
+    """
+    usage = lists.groupBy("class").agg(F.count("*").alias("lists"))
+    hubs = lists.join(usage, "class").groupBy("shingle").agg(F.max_by("class", F.struct("lists", "class")).alias("hub"))
+    pairs = lists.join(hubs, "shingle").where("class <> hub").select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b")).distinct()
+    of = lambda side, traits: sets.select(F.col("class").alias(side), F.col("traits").alias(traits))
+    return pairs.join(of("a", "x"), "a").join(of("b", "y"), "b").where(may_be_similar("x", "y", similarity)).select("a", "b")
 
 
-def stray_pairs(members: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:
-    """Pairs of sets that share a list but not a group, where ``groups`` (node, root) has those with links.
+def stray_pairs(lists: DataFrame, sets: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:
+    """``(a, b)``: sets that share a list but not a group, where ``groups`` (node, root) has those with links.
 
     One side is always a set outside its list's largest group.
     """
-    rooted = members.join(groups.withColumnRenamed("node", "class"), F.col("x.class") == F.col("class"), "left").select("shingle", "x", F.coalesce("root", "x.class").alias("root"))
+    rooted = lists.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     counts = rooted.groupBy("shingle", "root").agg(F.count("*").alias("sets")).groupBy("shingle").agg(F.max_by("root", F.struct("sets", "root")).alias("largest"), F.count("*").alias("roots"))
-    rooted = rooted.join(counts.where("roots > 1"), "shingle")
-    strays = rooted.where("root <> largest").select("shingle", F.col("x").alias("y"), F.col("root").alias("other"))
-    return pairs_of(rooted.join(strays, "shingle").where((F.col("root") != F.col("other")) & may_be_similar("x", "y", similarity)))
+    rooted = rooted.join(counts.where("roots > 1").drop("roots"), "shingle").join(sets, "class")
+    side = lambda *names: [F.col(old).alias(new) for old, new in zip(("class", "root", "traits"), names)]
+    pairs = rooted.select("shingle", *side("a", "a_root", "x")).join(rooted.where("root <> largest").select("shingle", *side("b", "b_root", "y")), "shingle")
+    return pairs.where((F.col("a_root") != F.col("b_root")) & may_be_similar("x", "y", similarity)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def similar_sets(docs: DataFrame, n: int = 3, similarity: int = 90, most_enumerated: int | None = None) -> DataFrame:
@@ -217,7 +222,7 @@ def similar_sets(docs: DataFrame, n: int = 3, similarity: int = 90, most_enumera
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     docs = docs.withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))  # texts are fetched again by it
     rows, counts = sketch(docs, n)
-    classes = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.min("key").alias("key"), *(F.first(name).alias(name) for name in ("n", "parity", "small")))
+    classes = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.min("key").alias("key"), *(F.first(name).alias(name) for name in ("n", "parity", "small"))).checkpoint()
     lists = shared_lists(postings(docs, bucket_counts(counts), n, similarity)).checkpoint()
     boundary = cheapest_boundary(classes, lists, similarity) if most_enumerated is None else most_enumerated
 
@@ -230,16 +235,18 @@ def similar_sets(docs: DataFrame, n: int = 3, similarity: int = 90, most_enumera
     def linked(pairs: DataFrame) -> DataFrame:
         pairs = pairs.checkpoint()
         wanted = classes.join(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "class").select("key", "class").checkpoint()
-        texts = docs.join(wanted.select("key").distinct(), "key").select("text")
+        keys = wanted.select("key").distinct()
+        # Beyond this size Spark shuffles the texts instead.
+        texts = docs.join(F.broadcast(keys) if wanted.count() <= MOST_BROADCAST else keys, "key").select("text")
         sets = texts.mapInArrow(sets_of, "class binary, shingles array<long>").join(wanted, "class", "left_semi").dropDuplicates(["class"])
         return confirmed(pairs, sets.checkpoint(), similarity)
 
-    usage = lists.groupBy("class").agg(F.count("*").alias("lists"))
-    large = classes.where(F.col("n") >= needed(boundary + 1, similarity)).join(usage, "class").select("class", F.struct("class", "n", "parity", "lists").alias("x"))
-    members = lists.select("shingle", "class").join(large, "class").select("shingle", "x")
+    large = classes.where(F.col("n") >= needed(boundary + 1, similarity)).select("class", F.struct("n", "parity").alias("traits"))
+    lists = lists.where(F.col("n") >= needed(boundary + 1, similarity)).select("shingle", "class")
     small = subset_links(classes.where((F.col("n") <= boundary) & F.col("small").isNotNull()), similarity)
-    groups = components(linked(hub_pairs(members, similarity)).union(small)).checkpoint()
-    groups = components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(linked(stray_pairs(members, groups, similarity))))
+    groups = components(linked(hub_pairs(lists, large, similarity)).union(small)).checkpoint()
+    strays = linked(stray_pairs(lists, large, groups, similarity))
+    groups = components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(strays))
 
     named = classes.select("class", "doc_id").join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
