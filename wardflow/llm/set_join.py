@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.common import in_portions
-from wardflow.llm.near_duplicates import class_of, components, confirmed, text_sets
+from wardflow.llm.near_duplicates import class_of, components, text_sets
 from wardflow.session import ensure_checkpoint_dir_for
 
 #: Shingles are counted in this many buckets, sent in blocks.  The counts only decide which lists are scanned.
@@ -37,7 +37,7 @@ PARITY_BITS = 1024
 MOST_ENUMERATED = 32
 #: What a row through a shuffle costs, in comparisons of two rows of a list.
 ROW_COST = 10
-#: Keys of 8 bytes that may be sent to every executor.
+#: Rows of 24 bytes that may be sent to every executor.
 MOST_BROADCAST = 2_000_000
 
 
@@ -180,13 +180,14 @@ def may_be_similar(x: str, y: str, similarity: int) -> Column:
 
 
 def hub_pairs(lists: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """``(a, b)``: each list's sets with its hub, the one that occurs in most lists.
+    """``(a, b)``: every set and the hub that it meets in most lists; a list's hub is the one of its sets that occurs in most lists.
 
     ``lists`` are (shingle, class) and ``sets`` (class, traits), the traits being n and parity.
     """
     usage = lists.groupBy("class").agg(F.count("*").alias("lists"))
     hubs = lists.join(usage, "class").groupBy("shingle").agg(F.max_by("class", F.struct("lists", "class")).alias("hub"))
-    pairs = lists.join(hubs, "shingle").where("class <> hub").select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b")).distinct()
+    met = lists.join(hubs, "shingle").where("class <> hub").groupBy("class", "hub").agg(F.count("*").alias("lists"))
+    pairs = met.groupBy(F.col("class").alias("a")).agg(F.max_by("hub", F.struct("lists", "hub")).alias("b"))
     of = lambda side, traits: sets.select(F.col("class").alias(side), F.col("traits").alias(traits))
     return pairs.join(of("a", "x"), "a").join(of("b", "y"), "b").where(may_be_similar("x", "y", similarity)).select("a", "b")
 
@@ -204,6 +205,25 @@ def stray_pairs(lists: DataFrame, sets: DataFrame, groups: DataFrame, similarity
     return pairs.where((F.col("a_root") != F.col("b_root")) & may_be_similar("x", "y", similarity)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, n: int, similarity: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose full sets are similar, from the texts of ``docs`` (key, text)."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 200):
+                part = batch.slice(start, 200)
+                sets = zip(text_sets(part["x"].to_pylist(), n), text_sets(part["y"].to_pylist(), n))
+                shared = [(len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y)) for x, y in sets]
+                yield part.select(["a", "b"]).filter(pa.array([100 * both >= similarity * (total - both) for both, total in shared], pa.bool_()))
+
+    pairs = pairs.checkpoint()
+    wanted = classes.select("key", "class").join(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "class").checkpoint()
+    # Beyond this size Spark shuffles the texts instead.
+    texts = docs.join(F.broadcast(wanted) if wanted.count() <= MOST_BROADCAST else wanted, "key").groupBy("class").agg(F.first("text").alias("text"))
+    of = lambda side, text: texts.select(F.col("class").alias(side), F.col("text").alias(text))
+    return pairs.join(of("a", "x"), "a").join(of("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(compare, "a binary, b binary")
+
+
 def similar_sets(docs: DataFrame, n: int = 3, similarity: int = 90, most_enumerated: int | None = None) -> DataFrame:
     """``(doc_id, n_shingles, component_id, class)`` of every row of ``docs`` (doc_id, text).
 
@@ -220,27 +240,13 @@ def similar_sets(docs: DataFrame, n: int = 3, similarity: int = 90, most_enumera
     """
     ensure_checkpoint_dir_for(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    docs = docs.withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))  # texts are fetched again by it
+    docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))  # texts are fetched again by it
     rows, counts = sketch(docs, n)
     classes = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.min("key").alias("key"), *(F.first(name).alias(name) for name in ("n", "parity", "small"))).checkpoint()
     lists = shared_lists(postings(docs, bucket_counts(counts), n, similarity)).checkpoint()
     boundary = cheapest_boundary(classes, lists, similarity) if most_enumerated is None else most_enumerated
 
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in in_portions(batch["text"].to_pylist()):
-                sets = list(text_sets(batch["text"].slice(part.start, part.stop - part.start).to_pylist(), n))
-                yield pa.RecordBatch.from_arrays([pa.array(map(class_of, sets), pa.binary()), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))], ["class", "shingles"])
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.checkpoint()
-        wanted = classes.join(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "class").select("key", "class").checkpoint()
-        keys = wanted.select("key").distinct()
-        # Beyond this size Spark shuffles the texts instead.
-        texts = docs.join(F.broadcast(keys) if wanted.count() <= MOST_BROADCAST else keys, "key").select("text")
-        sets = texts.mapInArrow(sets_of, "class binary, shingles array<long>").join(wanted, "class", "left_semi").dropDuplicates(["class"])
-        return confirmed(pairs, sets.checkpoint(), similarity)
-
+    linked = lambda pairs: similar_pairs(pairs, classes, docs, n, similarity)
     large = classes.where(F.col("n") >= needed(boundary + 1, similarity)).select("class", F.struct("n", "parity").alias("traits"))
     lists = lists.where(F.col("n") >= needed(boundary + 1, similarity)).select("shingle", "class")
     small = subset_links(classes.where((F.col("n") <= boundary) & F.col("small").isNotNull()), similarity)
