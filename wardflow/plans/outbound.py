@@ -17,33 +17,36 @@ def inline_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return delivery.inline_payloads(t.change_log, t.catalog("services"))
 
 
-def _hydrated(t: Tables, change_log: DataFrame) -> DataFrame:
+def hydrated(t: Tables, change_log: DataFrame) -> DataFrame:
     return delivery.hydrate_events(change_log, t.stays, t.treatments, t.service_orders, t.voucher_lines,
                                    t.patients, t.catalog("staff"), t.catalog("departments"), t.catalog("services"))
 
 
 def hydrate_events(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return _hydrated(t, t.change_log)
+    return hydrated(t, t.change_log)
 
 
 def sequence_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return delivery.sequence_messages(_hydrated(t, t.change_log), t.change_log)
+    return delivery.sequence_messages(hydrated(t, t.change_log))
+
+
+def send_changes(t: Tables, log: DataFrame, send) -> DataFrame:
+    """Receipts of one attempt to deliver the changes in ``log``, kept so that reading them sends nothing again."""
+    messages = delivery.sequence_messages(hydrated(t, log)).checkpoint(eager=True)
+    replies = delivery.deliver(delivery.deliver_in_order(messages), send).checkpoint(eager=True)
+    return replies.unionByName(delivery.without_message(log, messages))
 
 
 def deliver_messages(spark: SparkSession, base_dir: str, send=delivery.dry_run_transport) -> DataFrame:
     """Deliver the messages of all changes not yet processed, in per-patient order (dry run unless a transport is given)."""
     t = Tables(spark, base_dir)
-    log = t.change_log.where(~F.coalesce("processed", F.lit(False)))
-    steps = delivery.deliver_in_order(delivery.sequence_messages(_hydrated(t, log), log))
-    return delivery.deliver(steps, send)
+    return send_changes(t, t.change_log.where(~F.coalesce("processed", F.lit(False))), send)
 
 
 def delivery_state(spark: SparkSession, base_dir: str, send=delivery.dry_run_transport) -> DataFrame:
-    t = Tables(spark, base_dir)
-    receipts = deliver_messages(spark, base_dir, send)
-    return delivery.delivery_state(t.change_log, receipts)
+    return delivery.delivery_state(Tables(spark, base_dir).change_log, deliver_messages(spark, base_dir, send))
 
 
 def retry_sweep(spark: SparkSession, base_dir: str, as_of=None, send=delivery.dry_run_transport) -> DataFrame:
@@ -51,9 +54,7 @@ def retry_sweep(spark: SparkSession, base_dir: str, as_of=None, send=delivery.dr
     t = Tables(spark, base_dir)
     picked = changes.retry_candidates(t.change_log, as_of).select("change_id")
     log = t.change_log.join(picked, "change_id", "left_semi")
-    steps = delivery.deliver_in_order(delivery.sequence_messages(_hydrated(t, log), log))
-    receipts = delivery.deliver(steps, send)
-    return delivery.delivery_state(log, receipts)
+    return delivery.delivery_state(log, send_changes(t, log, send))
 
 
 def close_open_visits(spark: SparkSession, base_dir: str, day=None) -> DataFrame:
