@@ -76,7 +76,7 @@ def test_surcharge_is_null_where_a_price_is(spark):
 
 
 def test_the_working_period_is_the_month_of_receipt(spark):
-    reqs = requests(spark, "prescription", {"VoucherDate": "2026-03-31"}, {"VoucherDate": "2026-01-10"}, {"VoucherDate": "2026-04-01"})
+    reqs = requests(spark, "prescription", *({"VoucherDate": day, "Ngay": day} for day in ("2026-03-31", "2026-01-10", "2026-04-01")))
     stays = table(spark, "stays", stay("P1"))
     assert sorted(row.request_id for row in rules.check_dates(reqs, stays).collect()) == [2, 3]
     assert sorted(row.request_id for row in rules.check_dates(reqs, stays, "01/2026").collect()) == [1, 3]

@@ -8,7 +8,8 @@ from pyspark.sql.window import Window
 
 from wardflow.functions.columns import QTY, live
 from wardflow.functions.intervals import CHUNK_WIDTH, overlap, running_sums
-from wardflow.operators.stock import free_qty, not_banned, with_location
+from wardflow.operators.stock import LOT_KEY, free_qty, not_banned, with_location
+from wardflow.session import ensure_checkpoint_dir_for
 from wardflow.sources.request_parts import prescription_lines
 from wardflow.sources.requests import code
 
@@ -184,6 +185,121 @@ def lots_after_allocation(stock_lots: DataFrame, allocations: DataFrame) -> Data
                         .otherwise(F.col("reserved"))).select(*stock_lots.columns)
 
 
+def held_stock(voucher_lines: DataFrame, stock_lots: DataFrame, vouchers: DataFrame) -> DataFrame:
+    """``(voucher_id, lot_id, held)``: what the stored versions of ``vouchers`` would give back to usable lots.
+
+    A lot whose counters are overdrawn first makes up for its shortfall, voucher by voucher.
+    """
+    issued = with_location(voucher_lines.where(live() & (F.col("movement") == "xbb"))).join(vouchers, "voucher_id", "left_semi")
+    per_key = issued.groupBy("voucher_id", *LOT_KEY).agg(F.sum("quantity").cast(SUM_QTY).alias("qty"))
+    lots = with_location(stock_lots.where(live() & not_banned())).withColumn("free", free_qty()) \
+        .groupBy(*LOT_KEY).agg(F.min(F.struct("lot_id", "free")).alias("lot"))
+    in_order = Window.partitionBy("lot_id").orderBy("voucher_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = per_key.join(lots, LOT_KEY).select("voucher_id", "lot.lot_id", "qty", F.greatest(-F.col("lot.free"), F.lit(0)).alias("short"))
+    total = F.sum("qty").over(in_order)
+    left = lambda sum_: F.greatest(sum_ - F.col("short"), F.lit(0))
+    return held.withColumn("total", total).select(
+        "voucher_id", "lot_id", (left(F.col("total")) - left(F.col("total") - F.col("qty"))).cast(SUM_QTY).alias("held"))
+
+
+def settle_versions(versions: DataFrame, chunk_width: int = CHUNK_WIDTH) -> DataFrame:
+    """``(request_id, status)``: the requests that a serial pass in ``seq`` order would accept.
+
+    ``versions`` has a row per request and pool that any version of its voucher
+    touches: ``qty`` asked for, ``held`` by the stored version, and ``free`` in the pool
+    now.  An accepted request gives back what the version before it holds.
+
+    As long as a request is undecided, its voucher may hold either version.  So
+    each round sums the most and the least that all vouchers may hold in a pool,
+    accepts requests that fit with the most and rejects those that don't with the
+    least.  The earliest undecided request is always settled.
+    """
+    versions = versions.checkpoint(eager=True)
+    status = versions.select("request_id").distinct().withColumn("status", F.lit("undecided")).checkpoint(eager=True)
+    order = [F.col("seq"), F.col("request_id")]
+    of_voucher = Window.partitionBy("voucher_id", "pool").orderBy(*order)
+    so_far = of_voucher.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    since_accepted = Window.partitionBy("voucher_id", "pool", "since").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    while not status.where("status = 'undecided'").isEmpty():
+        state = versions.join(status, "request_id").withColumn("since", F.count(F.when(F.col("status") == "accepted", 1)).over(so_far))
+        possible, stored = F.when(F.col("status") != "rejected", F.col("qty")), F.when(F.col("since") == 0, F.col("held"))
+        for name, pick, over in (("most", F.greatest, F.max), ("least", F.least, F.min)):
+            state = state.withColumn(name, pick(over(possible).over(since_accepted), stored))
+            state = state.withColumn(f"{name}_before", F.coalesce(F.lag(name).over(of_voucher), "held"))
+        steps = {f"{name}_sum": F.col(name) - F.col(f"{name}_before") for name in ("most", "least")}
+        state = running_sums(state, steps, ["pool"], order, F.floor(F.col("seq") / chunk_width), include_current=False)
+        fits = lambda name: (F.col("qty") == 0) | (F.col("qty") + F.col(f"{name}_sum") - F.col(f"{name}_before") <= F.col("free"))
+        found = state.groupBy("request_id").agg(F.min(fits("most")).alias("surely"), F.min(fits("least")).alias("perhaps"))
+        status = status.join(found, "request_id").select("request_id", F.when(F.col("status") != "undecided", F.col("status")).when(
+            F.col("surely"), "accepted").when(~F.col("perhaps"), "rejected").otherwise("undecided").alias("status")).checkpoint(eager=True)
+    return status
+
+
+def allocate_versions(reqs: DataFrame, stock_lots: DataFrame, voucher_lines: DataFrame, chunk_width: int = CHUNK_WIDTH,
+                      fill: bool = True) -> tuple[DataFrame | None, DataFrame, DataFrame]:
+    """Allocate prescriptions to lots where an accepted request replaces its voucher's earlier version.
+
+    Requests are accepted all or nothing in arrival order.  An accepted one first
+    gives back the stock of the version before it, stored or received in the same
+    batch; a rejected one leaves that version as it is.  Lots are handed out once,
+    to the versions that remain at the end, in arrival order.
+
+    Returns ``(allocations, verdicts, released)``: allocations as in ``allocate_lots``;
+    verdicts with ``replaced_by``, the later request whose version took a request's
+    place; and the quantity that each lot gets back from stored versions.
+    """
+    ensure_checkpoint_dir_for(reqs.sparkSession)
+    reqs = reqs.where(F.col("kind") == "prescription")
+    # A request without a voucher number replaces nothing.
+    number = F.coalesce(code("PresCode"), F.concat(F.lit("request "), F.col("request_id").cast("string")))
+    requests = reqs.select("request_id", "seq", number.alias("voucher_id"))
+    lines = prescription_lines(reqs).select("request_id", "seq", "line_no", *POOL, "quantity").checkpoint(eager=True)
+    bad = lines.where(F.col("quantity").isNull()).select("request_id").distinct().withColumn("bad", F.lit(True))
+    pool = F.to_json(F.struct(*POOL), {"ignoreNullFields": "false"}).alias("pool")
+    positive = lines.where(F.col("quantity") > 0).withColumnRenamed("quantity", "qty")
+    held = held_stock(voucher_lines, stock_lots, requests).checkpoint(eager=True)
+    usable = with_location(stock_lots.where(live() & not_banned())).withColumn("free", F.greatest(free_qty(), F.lit(0)))
+
+    zero = F.lit(0).cast(SUM_QTY)
+    judged = requests.join(bad, "request_id", "left_anti")
+    asked = positive.groupBy("request_id", pool).agg(F.sum("qty").cast(SUM_QTY).alias("qty"))
+    stored = held.join(usable.select("lot_id", pool), "lot_id").groupBy("voucher_id", "pool").agg(F.sum("held").cast(SUM_QTY).alias("held"))
+    touched = asked.join(judged, "request_id").select("voucher_id", "pool").union(stored.select("voucher_id", "pool")).distinct()
+    supply = usable.groupBy(pool).agg(F.sum("free").cast(SUM_QTY).alias("free"))
+    versions = judged.join(touched, "voucher_id").join(asked, ["request_id", "pool"], "left").join(stored, ["voucher_id", "pool"], "left") \
+        .join(supply, "pool", "left").select("request_id", "seq", "voucher_id", "pool", *(F.coalesce(name, zero).alias(name) for name in ("qty", "held", "free")))
+    status = settle_versions(versions, chunk_width)
+
+    verdicts = requests.join(bad, "request_id", "left").join(status, "request_id", "left").withColumn(
+        "status", F.when(F.col("bad") | (F.col("status") == "rejected"), "rejected").otherwise("accepted"))
+    last = verdicts.where("status = 'accepted'").groupBy("voucher_id").agg(F.max(F.struct("seq", "request_id")).alias("last"))
+    verdicts = verdicts.join(last, "voucher_id", "left").select(
+        "request_id", "voucher_id", "status", F.when(F.col("bad"), "quantity").when(F.col("status") == "rejected", "shortage").alias("reason"),
+        F.when((F.col("status") == "accepted") & (F.col("last.request_id") != F.col("request_id")), F.col("last.request_id")).alias("replaced_by")).checkpoint(eager=True)
+    released = held.join(last, "voucher_id", "left_semi").groupBy("lot_id").agg(F.sum("held").cast(QTY).alias("released"))
+    if not fill:
+        return None, verdicts, released
+    lots = usable.join(released, "lot_id", "left").withColumn("free", (F.col("free") + F.coalesce("released", zero)).cast(QTY)).where("free > 0")
+    remaining = verdicts.where("status = 'accepted' and replaced_by is null")
+    return fill_lots(positive.join(remaining, "request_id", "left_semi"), lots, chunk_width), verdicts, released
+
+
+def lots_after_versions(stock_lots: DataFrame, allocations: DataFrame, released: DataFrame) -> DataFrame:
+    """stock_lots after replaced versions gave back their stock and the new ones took theirs.
+
+    Stores reserve it until it is dispensed; cabinets issue it at once.
+    """
+    taken = allocations.groupBy("lot_id").agg(F.sum("taken").alias("_taken"))
+    j = stock_lots.join(taken, "lot_id", "left").join(released, "lot_id", "left")
+    change = F.coalesce("_taken", F.lit(0)) - F.coalesce("released", F.lit(0))
+    moved = lambda name, by: F.when(change != 0, (F.coalesce(name, F.lit(0)) + by).cast(QTY)).otherwise(F.col(name))
+    cabinet = F.col("cabinet_id").isNotNull()
+    return j.withColumns({
+        "reserved": F.when(cabinet, F.col("reserved")).otherwise(moved("reserved", change)),
+        "on_hand": F.when(cabinet, moved("on_hand", -change)).otherwise(F.col("on_hand")),
+        "issued": F.when(cabinet, moved("issued", change)).otherwise(F.col("issued"))}).select(*stock_lots.columns)
+
+
 # ---------------------------------------------------------------------------
 # Returns, reductions, sheet voids and keyed deletes
 # ---------------------------------------------------------------------------
@@ -348,8 +464,9 @@ def void_treatment_sheets(reqs: DataFrame, treatments: DataFrame, voucher_lines:
 
 def delete_by_keys(voucher_keys: DataFrame, order_keys: DataFrame, voucher_lines: DataFrame,
                    service_orders: DataFrame, hard: bool = False) -> DataFrame:
-    """Unguarded deletes by key: every line of the given vouchers, and of the given (order, service) pairs.
+    """Unguarded deletes by key: every line of the given vouchers, and all order lines that match a row of ``order_keys``.
 
+    ``order_keys`` may name any columns of the order lines; patients match in any case.
     Returns one row per affected line: table, line id, whether it was live
     before, and the action ('soft' sets ``deleted`` 1; 'hard' removes order
     lines).  No check of payment or dispensing is made.
@@ -357,8 +474,7 @@ def delete_by_keys(voucher_keys: DataFrame, order_keys: DataFrame, voucher_lines
     vl = voucher_lines.join(voucher_keys.select("voucher_id").distinct(), "voucher_id", "left_semi").select(
         F.lit("voucher_lines").alias("table_name"), "line_id", F.col("voucher_id").alias("key"),
         live().alias("was_live"), F.lit("soft").alias("action"))
-    ol = service_orders.join(order_keys.select("order_id", "service_id").distinct(), ["order_id", "service_id"],
-                             "left_semi").select(
+    ol = service_orders.withColumn("patient_id", F.upper("patient_id")).join(order_keys.distinct(), order_keys.columns, "left_semi").select(
         F.lit("service_orders").alias("table_name"), "line_id", F.concat_ws("/", "order_id", "service_id").alias("key"),
         live().alias("was_live"), F.lit("hard" if hard else "soft").alias("action"))
     return vl.unionByName(ol)

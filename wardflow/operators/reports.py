@@ -16,9 +16,9 @@ def available_beds(beds: DataFrame, stays: DataFrame, mode: int = 1) -> DataFram
     Mode 2 keeps only beds nobody holds: no holder on the bed row and no
     active inpatient stay on that department and bed.
     """
-    usable = beds.where(F.col("blocked") == 0)
+    usable = beds.where(F.coalesce("blocked", F.lit(0)) == 0)
     if mode == 2:
-        usable = usable.where(F.col("patient_id").isNull())
+        usable = usable.where(F.coalesce("patient_id", F.lit("")) == "")
         held = stays.where((F.col("inpatient") == 1) & live()
                            & (F.coalesce(F.col("discharged"), F.lit(0)) == 0)) \
             .where(F.col("bed_id").isNotNull()).select("dept_id", "bed_id").distinct()

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.columns import QTY, live, nonempty, to_date_text, to_ts
-from wardflow.sources.request_parts import diagnosis_entries, prescription_lines, service_lines
+from wardflow.functions.columns import QTY, live, nonempty, to_date_text, to_ts, utc_wall_clock
+from wardflow.operators.treatments import STAY_KEY, folded_diagnoses
+from wardflow.sources.request_parts import prescription_lines, service_lines
 from wardflow.sources.requests import body_field, code, has_key
 
 ACTIVE_STAY_KINDS = ("treatment", "prescription", "service-order", "imaging-result")
@@ -100,26 +101,25 @@ def check_required(reqs: DataFrame) -> DataFrame:
         .select("request_id", rule.alias("rule")).where(F.col("rule").isNotNull())
 
 
-def check_bed(reqs: DataFrame, stays: DataFrame, beds: DataFrame, mode: int = 2) -> DataFrame:
-    """Treatment requests whose bed is unusable, in another department or, in mode 2, taken."""
-    r = reqs.where(F.col("kind") == "treatment").select(
-        "request_id", "patient_id", "visit_id", "record_id",
-        code("BedNo").alias("bed_id"), code("DepartmentCode").alias("dept_id"))
-    inpatient = stays.where(F.col("inpatient") == 1).select(
-        F.upper("patient_id").alias("patient_id"), "visit_id", "record_id").distinct()
-    r = r.where(F.col("bed_id").isNotNull()).join(inpatient, ["patient_id", "visit_id", "record_id"], "left_semi")
-    usable = beds.where(F.col("blocked") == 0)
-    exists = usable.select("bed_id", "dept_id").distinct()
-    bad_bed = r.join(exists, ["bed_id", "dept_id"], "left_anti") \
-        .select("request_id", F.lit("bed").alias("rule"))
-    if mode != 2:
-        return bad_bed
-    holders = usable.where(F.col("patient_id").isNotNull()).select(
-        "bed_id", "dept_id", F.upper("patient_id").alias("holder")).distinct()
-    ok_bed = r.join(exists, ["bed_id", "dept_id"], "left_semi")
-    taken = ok_bed.join(holders, ["bed_id", "dept_id"]).where(F.col("holder") != F.col("patient_id")) \
-        .select("request_id").distinct().select("request_id", F.lit("taken").alias("rule"))
-    return bad_bed.unionByName(taken)
+def check_bed(reqs: DataFrame, stays: DataFrame, beds: DataFrame, mode: int = 1) -> DataFrame:
+    """Treatment requests whose bed isn't a usable one of the stay's department or, in mode 2, is taken.
+
+    The department is the stay's own; an inpatient sheet must name a bed.  A bed
+    is taken when its row names another patient with another record.
+    """
+    place = stays.select(F.upper("patient_id").alias("patient_id"), "visit_id", "record_id", "dept_id",
+                         F.coalesce(F.col("inpatient") == 1, F.lit(False)).alias("inpatient")).distinct()
+    r = reqs.where(F.col("kind") == "treatment").select("request_id", *STAY_KEY, code("BedNo").alias("bed_id")).join(place, STAY_KEY)
+    other = (F.col("holder") != "") & (F.col("held_record") != "") & (F.col("holder") != F.col("patient_id")) \
+        & (F.col("held_record") != F.col("record_id"))
+    rows = beds.select("bed_id", "dept_id", (F.coalesce("blocked", F.lit(0)) == 0).alias("usable"),
+                       F.upper("patient_id").alias("holder"), F.col("record_id").alias("held_record"))
+    found = r.join(rows, ["bed_id", "dept_id"], "left").groupBy("request_id").agg(
+        F.max("inpatient").alias("inpatient"), F.coalesce(F.max("usable"), F.lit(False)).alias("usable"), F.max(other).alias("taken"))
+    rule = F.when(F.col("inpatient") & ~F.col("usable"), "bed")
+    if mode == 2:
+        rule = rule.when(F.col("taken"), "taken")
+    return found.select("request_id", rule.alias("rule")).where(F.col("rule").isNotNull())
 
 
 def _pieces(c):
@@ -127,11 +127,14 @@ def _pieces(c):
 
 
 def check_diagnosis_limit(reqs: DataFrame, treatments: DataFrame, limit: int = 5) -> DataFrame:
-    """Treatment requests whose stay would exceed ``limit + 1`` distinct diagnosis codes."""
-    keys = ["patient_id", "visit_id", "record_id"]
+    """Treatment requests whose stay would exceed ``limit + 1`` distinct diagnosis codes.
+
+    Traditional diagnoses don't count.
+    """
+    keys = STAY_KEY
     r = reqs.where(F.col("kind") == "treatment")
-    req_codes = diagnosis_entries(r).select(*keys, "request_id",
-                                            F.explode(_pieces(F.col("icd_code"))).alias("code"))
+    sent = r.select(*keys, "request_id", folded_diagnoses(body_field("Diagnosis")).alias("dx"))
+    req_codes = sent.select("request_id", F.explode(_pieces(F.concat_ws(";", "dx.icd", "dx.icd_secondary"))).alias("code"))
     stays_of = r.select("request_id", *keys)
     stored = treatments.where(live()).select(
         F.upper("patient_id").alias("patient_id"), "visit_id", "record_id",
@@ -147,20 +150,20 @@ def check_diagnosis_limit(reqs: DataFrame, treatments: DataFrame, limit: int = 5
 def check_dates(reqs: DataFrame, stays: DataFrame, period: str | None = None) -> DataFrame:
     """Prescriptions dated outside the working period ``MM/YYYY``; orders dated before admission.
 
-    Without a ``period`` each request's is the month it was received in.
+    Without a ``period`` each request's is the month it was received in.  Both
+    dates of a prescription count, ``VoucherDate`` and ``Ngay``; an empty ``VoucherDate`` stands for ``Ngay``'s.
     """
     if period is None:
-        first = F.to_date(F.trunc("received_at", "month"))
+        first = F.to_date(F.trunc(utc_wall_clock("received_at"), "month"))
     else:
         month, year = period.split("/")
         first = F.make_date(F.lit(int(year)), F.lit(int(month)), F.lit(1))
     last = F.last_day(first)
     pres = reqs.where(F.col("kind") == "prescription")
     vd = F.col("body_map").getItem("VoucherDate")
-    day = F.when(~has_key("VoucherDate"), F.lit(None).cast("date")) \
-        .when(vd == "", to_date_text(body_field("Ngay"))) \
-        .otherwise(to_date_text(vd))
-    pres_bad = pres.where(~F.coalesce(day.between(first, last), F.lit(False))) \
+    noted = to_date_text(body_field("Ngay"))
+    day = F.when(vd == "", noted).otherwise(to_date_text(vd))
+    pres_bad = pres.where(~F.coalesce(day.between(first, last) & noted.between(first, last), F.lit(False))) \
         .select("request_id", F.lit("period").alias("rule"))
     keys = ["patient_id", "visit_id", "record_id"]
     orders = service_lines(reqs.where(F.col("kind") == "service-order"))
@@ -174,30 +177,23 @@ def check_prescriber_overlap(reqs: DataFrame, voucher_lines: DataFrame, minutes:
                              mode: int = 1) -> DataFrame:
     """Each prescription's other live issues by the same doctor within ``minutes``.
 
-    Issue lines are bucketed into ``minutes``-wide time slots; a request looks
-    in its own slot and both neighbours (an equi-join on doctor and slot, so
-    both sides hash-partition on the doctor and slot), then the exact bound
-    is applied per line.  A voucher is reported once per request; ``gap`` is
-    the rounded distance in minutes from its earliest matching line.
+    A voucher's time is that of its earliest line by the doctor.  Vouchers are
+    put into ``minutes``-wide time slots; a request looks in its own slot and both
+    neighbours (an equi-join on doctor and slot), then the exact bound is applied.
     """
     width = max(int(minutes), 1) * 60
-    issues = voucher_lines.where(live() & (F.col("movement") == "xbb")).select(
-        "voucher_id", "staff_id", "issued_at",
-        F.floor(_epoch_seconds("issued_at") / width).alias("slot"))
+    issues = voucher_lines.where(live() & (F.col("movement") == "xbb")).groupBy("voucher_id", "staff_id") \
+        .agg(F.min("issued_at").alias("issued_at")).withColumn("slot", F.floor(_epoch_seconds("issued_at") / width))
     r = reqs.where(F.col("kind") == "prescription").select(
-        "request_id", code("TreatmentDoctorCode").alias("staff_id"),
+        "request_id", code("EmployeeCode").alias("staff_id"),
         code("PresCode").alias("own_voucher"), to_ts(body_field("Ngay")).alias("ngay"))
     r = r.where(F.col("ngay").isNotNull() & F.col("staff_id").isNotNull())
     r = r.withColumn("slot0", F.floor(_epoch_seconds("ngay") / width))
     r = r.select("*", F.explode(F.array(F.col("slot0") - 1, F.col("slot0"), F.col("slot0") + 1)).alias("slot"))
-    pairs = r.join(issues, ["staff_id", "slot"])
-    exact = F.abs(F.timestamp_diff("MICROSECOND", F.col("ngay"), F.col("issued_at")))
-    pairs = pairs.where((exact <= F.lit(int(minutes) * 60_000_000))
-                        & ~F.coalesce(F.col("voucher_id") == F.col("own_voucher"), F.lit(False)))
-    hits = pairs.groupBy("request_id", "voucher_id").agg(
-        F.min("issued_at").alias("issued_at"), F.first("ngay").alias("ngay"))
-    gap = F.round(F.abs(F.timestamp_diff("MICROSECOND", F.col("ngay"), F.col("issued_at")))
-                  / F.lit(60_000_000.0)).cast("int")
+    apart = F.abs(F.timestamp_diff("MICROSECOND", F.col("ngay"), F.col("issued_at")))
+    hits = r.join(issues, ["staff_id", "slot"]).where(
+        (apart <= F.lit(int(minutes) * 60_000_000)) & ~F.coalesce(F.col("voucher_id") == F.col("own_voucher"), F.lit(False)))
+    gap = F.round(apart / F.lit(60_000_000.0)).cast("int")
     status = F.lit("warning" if mode == 1 else "error")
     return hits.select("request_id", "voucher_id", gap.alias("gap"), status.alias("status"))
 

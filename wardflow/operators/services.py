@@ -91,12 +91,15 @@ def priced(lines: DataFrame, stays: DataFrame, services: DataFrame, laygiadan: i
                     surcharge.cast(MONEY).alias("surcharge"))
 
 
-def check_locked_lines(reqs: DataFrame, service_orders: DataFrame, children: DataFrame | None = None) -> DataFrame:
+def check_locked_lines(reqs: DataFrame, service_orders: DataFrame, children: DataFrame | None = None,
+                       own_stay: bool = False) -> DataFrame:
     """Order changes that would drop or alter paid or performed lines.
 
-    ``children`` are lines of ``wanted_lines`` that count as requested too.
+    ``children`` are lines of ``wanted_lines`` that count as requested too.  With
+    ``own_stay`` lines that another stay has under the same order id don't matter.
     """
-    r = reqs.where(F.col("kind") == "service-order").select("request_id", code("ParaClinReqCode").alias("order_id"))
+    keys = ["order_id", *(STAY_KEY if own_stay else [])]
+    r = reqs.where(F.col("kind") == "service-order").withColumn("order_id", code("ParaClinReqCode")).select("request_id", *keys)
     entries = service_lines(reqs.where(F.col("kind") == "service-order")) \
         .where(F.col("service_id").isNotNull()).select("request_id", "service_id", "line_no", "quantity", "is_hi")
     if children is not None:
@@ -105,8 +108,8 @@ def check_locked_lines(reqs: DataFrame, service_orders: DataFrame, children: Dat
             "line_no", F.coalesce(F.col("quantity"), F.lit(1).cast(QTY)).alias("qty"),
             F.col("is_hi"))).alias("e"))
     locked = service_orders.where(live() & ((F.col("paid") == 1) | (F.col("execution_state") == 1))) \
-        .select("order_id", "service_id", "quantity", "covered")
-    j = r.join(locked, "order_id").join(entries, ["request_id", "service_id"], "left")
+        .withColumn("patient_id", F.upper("patient_id")).select(*keys, "service_id", "quantity", "covered")
+    j = r.join(locked, keys).join(entries, ["request_id", "service_id"], "left")
     dropped = F.col("e").isNull()
     changed = ~F.col("e.qty").eqNullSafe(F.col("quantity")) | \
         (F.coalesce(F.col("e.is_hi"), F.lit(False)) != (F.col("covered") == 1))

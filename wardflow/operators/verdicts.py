@@ -71,7 +71,8 @@ def prescription_verdicts(spark, reqs, stays, staff, treatments_df, stock_lots,
                           period: str | None = None, overlap_mode: int = 1, fill: bool = True):
     """Verdicts of prescription requests, including the all-or-nothing allocation.
 
-    Returns ``(verdicts, allocations)``; with ``fill`` False the lots are
+    Returns ``(verdicts, allocations, versions)``, the last two from
+    ``pharmacy.allocate_versions``; with ``fill`` False the lots are
     not filled and ``allocations`` is None (for callers needing verdicts only).  The checks ranked before stock are
     settled first (and checkpointed, since both the allocation and the final
     verdicts read them); allocation runs over the requests that pass them;
@@ -91,7 +92,7 @@ def prescription_verdicts(spark, reqs, stays, staff, treatments_df, stock_lots,
     ]
     before_stock = first_violation(r, v).checkpoint(eager=True)
     passed = r.join(before_stock.where(F.col("status") == "success").select("request_id"), "request_id", "left_semi")
-    allocations, alloc_verdicts = pharmacy.allocate_lots(spark, passed, stock_lots, fill=fill)
+    allocations, alloc_verdicts, _ = pharmacy.allocate_versions(passed, stock_lots, voucher_lines, fill=fill)
     later = [_ranked(alloc_verdicts.where(F.col("status") == "rejected").select(
         "request_id", F.lit("stock").alias("rule")), PRESCRIPTION_RULES)]
     if overlap_mode > 1:
@@ -106,7 +107,7 @@ def prescription_verdicts(spark, reqs, stays, staff, treatments_df, stock_lots,
     verdicts = j.select("request_id", "seq", "kind",
                         F.when(ok & F.col("v").isNotNull(), F.col("v.status")).otherwise(F.col("status")).alias("status"),
                         F.when(ok & F.col("v").isNotNull(), F.col("v.rule")).otherwise(F.col("rule")).alias("rule"))
-    return verdicts, allocations
+    return verdicts, allocations, alloc_verdicts
 
 
 def service_order_verdicts(reqs, stays, services_df, treatments_df, service_orders, patients) -> DataFrame:
@@ -122,7 +123,7 @@ def service_order_verdicts(reqs, stays, services_df, treatments_df, service_orde
                 .select("request_id", F.lit("repeat_interval").alias("rule")), SERVICE_ORDER_RULES),
         _ranked(services.check_pending_duplicate(r, service_orders, services_df)
                 .select("request_id", F.lit("pending_duplicate").alias("rule")).distinct(), SERVICE_ORDER_RULES),
-        _ranked(services.check_locked_lines(r, service_orders, children).select("request_id", "rule").distinct(),
+        _ranked(services.check_locked_lines(r, service_orders, children, own_stay=True).select("request_id", "rule").distinct(),
                 SERVICE_ORDER_RULES),
     ]
     return first_violation(r, v)
@@ -175,10 +176,12 @@ def post_prescriptions(spark, reqs, stays, staff, treatments_df, stock_lots, vou
     Each allocated (line, lot) becomes one voucher line priced at the lot's sale
     price, with the header fields of the request; other requests have one row
     without a line.  ``replaces_earlier`` tells that live lines are stored under
-    the voucher's number, which the new ones replace; a voucher already
-    dispensed or paid is refused ('locked').
+    the voucher's number, which the new ones replace and whose stock they may
+    use; a voucher already dispensed or paid is refused ('locked').  When
+    a voucher is received again in the same batch, only its last accepted version
+    has lines, and ``replaced_by`` names that request on the ones before.
     """
-    verdicts, allocations = prescription_verdicts(spark, reqs, stays, staff, treatments_df, stock_lots,
+    verdicts, allocations, versions = prescription_verdicts(spark, reqs, stays, staff, treatments_df, stock_lots,
                                                   voucher_lines, period)
     lines = prescription_lines(reqs.where(F.col("kind") == "prescription"))
     lots = stock_lots.select("lot_id", "lot_no", "expiry", "store_id", "cabinet_id")
@@ -194,9 +197,10 @@ def post_prescriptions(spark, reqs, stays, staff, treatments_df, stock_lots, vou
     stored = voucher_lines.where(live()).select("voucher_id").distinct().withColumn("_stored", F.lit(True))
     vid = reqs.where(F.col("kind") == "prescription").select("request_id", code("PresCode").alias("voucher_id"))
     out = verdicts.join(vid, "request_id", "left").join(stored, "voucher_id", "left") \
+        .join(versions.select("request_id", "replaced_by"), "request_id", "left") \
         .join(new_lines.drop("voucher_id"), "request_id", "left")
     replaces = F.col("_stored").isNotNull() & (F.col("status") == "success")
-    return out.select("request_id", "seq", "voucher_id", "status", "rule", replaces.alias("replaces_earlier"),
+    return out.select("request_id", "seq", "voucher_id", "status", "rule", replaces.alias("replaces_earlier"), "replaced_by",
                       *[c for c in new_lines.columns if c not in ("request_id", "voucher_id")])
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.operators import pharmacy, services, treatments
-from wardflow.plans.rules import PARSED_REQUESTS_CTE
+from wardflow.plans.rules import FOLDED_DIAGNOSES_CTE, PARSED_REQUESTS_CTE
 from wardflow.session import ensure_checkpoint_dir_for
 from wardflow.sources import requests as rq
 from wardflow.sources.tables import Tables
@@ -90,7 +90,7 @@ def delete_by_keys(spark: SparkSession, base_dir: str, hard: bool = False) -> Da
 
     t = Tables(spark, base_dir)
     vkeys = _reqs(t, "void-prescription").select(code("PresCode").alias("voucher_id"))
-    okeys = _reqs(t, "cancel-service").select(code("ParaClinReqCode").alias("order_id"),
+    okeys = _reqs(t, "cancel-service").select("patient_id", "record_id", code("ParaClinReqCode").alias("order_id"),
                                               code("PCReqDltVoucherNo").alias("service_id"))
     return pharmacy.delete_by_keys(vkeys.where(F.col("voucher_id").isNotNull()), okeys, t.voucher_lines,
                                    t.service_orders, hard)
@@ -114,33 +114,6 @@ def assign_beds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the request checks and folds above.
 
-# The six diagnosis columns of every treatment request (entries in array order).
-FOLDED_DIAGNOSES_CTE = """
-, tr AS (SELECT * FROM ok WHERE kind = 'treatment')
-, de AS (
-  SELECT tr.request_id, x.pos,
-    COALESCE(TRY_CAST(json_extract_string(x.v, '$.DiagnosisType') AS INTEGER) = 2, false) AS trad,
-    COALESCE(lower(trim(json_extract_string(x.v, '$.IsMain'))) IN ('true', '1'), false) AS main,
-    json_extract_string(x.v, '$.DiagnosisICDCode') AS code,
-    COALESCE(json_extract_string(x.v, '$.DiagnosisDesc'),
-             trim(json_extract_string(x.v, '$.DiagnosisICDName'))) AS name
-  FROM tr, LATERAL (SELECT unnest(json_extract(tr.body, '$.Diagnosis[*]')) AS v,
-                           generate_subscripts(json_extract(tr.body, '$.Diagnosis[*]'), 1) AS pos) x
-), dagg AS (
-  SELECT request_id,
-    (list({'c': code, 'n': name} ORDER BY pos DESC) FILTER (WHERE NOT trad AND main))[1] AS m,
-    (list({'c': code, 'n': name} ORDER BY pos DESC) FILTER (WHERE trad))[1] AS t,
-    string_agg(code, ';' ORDER BY pos) FILTER (WHERE NOT trad AND NOT main) AS icd_secondary,
-    string_agg(name, ';' ORDER BY pos) FILTER (WHERE NOT trad AND NOT main) AS diagnosis_secondary
-  FROM de GROUP BY request_id
-), folded AS (
-  SELECT tr.request_id, tr.seq, tr.patient_id, tr.visit_id, tr.record_id, tr.body,
-         dagg.m.c AS icd, dagg.m.n AS diagnosis, dagg.icd_secondary, dagg.diagnosis_secondary,
-         dagg.t.c AS icd_traditional, dagg.t.n AS diagnosis_traditional
-  FROM tr LEFT JOIN dagg USING (request_id)
-)
-"""
-
 FOLD_DIAGNOSES_SQL = PARSED_REQUESTS_CTE + FOLDED_DIAGNOSES_CTE + """
 SELECT request_id, icd, diagnosis, icd_secondary, diagnosis_secondary, icd_traditional,
        diagnosis_traditional

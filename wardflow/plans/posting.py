@@ -92,7 +92,7 @@ def reject_log(spark: SparkSession, base_dir: str) -> DataFrame:
     ensure_checkpoint_dir_for(spark)
     t = Tables(spark, base_dir)
     reqs = _settled_requests(spark, t, ["prescription"])
-    pv, _ = ops.prescription_verdicts(spark, reqs, t.stays, t.catalog("staff"), t.treatments, t.stock_lots,
+    pv, _, _ = ops.prescription_verdicts(spark, reqs, t.stays, t.catalog("staff"), t.treatments, t.stock_lots,
                                       t.voucher_lines, fill=False)
     return ops.reject_log(pv, t.inbox)
 

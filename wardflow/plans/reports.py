@@ -132,7 +132,7 @@ FROM stock_lots l LEFT JOIN lines m
 
 AVAILABLE_BEDS_SQL = """
 SELECT dept_id, list(bed_id ORDER BY bed_id) AS beds, CAST(count(*) AS INTEGER) AS count
-FROM (SELECT DISTINCT dept_id, bed_id FROM beds WHERE blocked = 0)
+FROM (SELECT DISTINCT dept_id, bed_id FROM beds WHERE COALESCE(blocked, 0) = 0)
 GROUP BY dept_id
 """
 
