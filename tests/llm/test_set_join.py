@@ -72,3 +72,10 @@ def test_registered_form_and_empty_table(spark, tmp_path):
     assert out.columns == ["doc_id", "n_shingles", "component_id"]
     assert sorted(map(tuple, out.collect())) == [(1, 2, 1), (2, 2, 1), (3, 0, 3)]
     assert set_join.similar_sets(docs.limit(0)).collect() == []
+
+
+def test_long_texts(spark):
+    r = random.Random(11)
+    words = [r.choice(WORDS) + str(r.randint(0, 99)) for _ in range(3000)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:2900] + ["x"] * 40)), (3, " ".join(words[:2700] + words[:5])), (4, " ".join(words[:2000])), (5, " ".join(words[:1490])), (6, " ".join(words[:1600]))]
+    assert join(spark, rows) == all_pairs(rows, 90)

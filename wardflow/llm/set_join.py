@@ -33,6 +33,8 @@ from wardflow.session import ensure_checkpoint_dir_for
 BUCKETS, BLOCK = 1 << 18, 1 << 12
 #: Bits of a set's parity; two sets differ in at least as many shingles as their parities in bits.
 PARITY_BITS = 1024
+#: These say little about sets of thousands, so sets above this size have more bits too, looked at last.
+WIDE_ABOVE, WIDE_BITS = 1500, 8192
 #: Larger sets have too many subsets to be worth enumerating.
 MOST_ENUMERATED = 32
 #: What a row through a shuffle costs, in comparisons of two rows of a list.
@@ -58,9 +60,9 @@ def enumerated(n: int, similarity: int) -> list[int]:
     return [left for left in range(n) if left <= dropped(n - left, similarity) and dropped(n - left, similarity)]
 
 
-def parity(shingles: np.ndarray) -> np.ndarray:
+def parity(shingles: np.ndarray, width: int = PARITY_BITS) -> np.ndarray:
     """For each bit, whether it stands for an odd number of the set's shingles."""
-    bits = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS) & 1
+    bits = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % width, minlength=width) & 1
     return np.packbits(bits.astype(bool)).view(np.int64)
 
 
@@ -69,11 +71,11 @@ def bucket(shingles: np.ndarray) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
-    """Every row's ``(doc_id, key, n, class, parity, small)``, and shingle counts ``(n, counts)`` by block.
+    """Every row's ``(doc_id, key, n, class, parity, wide, small)``, and shingle counts ``(n, counts)`` by block.
 
     ``small`` holds the shingles of small sets.  Each task adds one row per block of counts.
     """
-    names, longs = ["doc_id", "key", "n", "class", "parity", "small", "counts"], pa.list_(pa.int64())
+    names, longs = ["doc_id", "key", "n", "class", "parity", "wide", "small", "counts"], pa.list_(pa.int64())
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, np.int64)
@@ -85,12 +87,12 @@ def sketch(docs: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
                 small = [x.view(np.int64) if 0 < len(x) <= MOST_ENUMERATED else None for x in sets]
                 yield pa.RecordBatch.from_arrays([
                     rows["doc_id"], rows["key"], pa.array([len(x) for x in sets], pa.int32()), pa.array(map(class_of, sets), pa.binary()),
-                    pa.array([parity(x) for x in sets], longs), pa.array(small, longs), pa.nulls(len(rows), pa.binary())], names)
+                    pa.array([parity(x) for x in sets], longs), pa.array([parity(x, WIDE_BITS) if len(x) > WIDE_ABOVE else None for x in sets], longs), pa.array(small, longs), pa.nulls(len(rows), pa.binary())], names)
         blocks = BUCKETS // BLOCK
-        none = [pa.nulls(blocks, kind) for kind in (pa.int64(), pa.int64(), pa.binary(), longs, longs)]
+        none = [pa.nulls(blocks, kind) for kind in (pa.int64(), pa.int64(), pa.binary(), longs, longs, longs)]
         yield pa.RecordBatch.from_arrays([*none[:2], pa.array(range(blocks), pa.int32()), *none[2:], pa.array([x.tobytes() for x in counts.astype("<i4").reshape(blocks, BLOCK)])], names)
 
-    both = docs.mapInArrow(work, "doc_id long, key long, n int, class binary, parity array<long>, small array<long>, counts binary").checkpoint()
+    both = docs.mapInArrow(work, "doc_id long, key long, n int, class binary, parity array<long>, wide array<long>, small array<long>, counts binary").checkpoint()
     return both.where("counts is null").drop("counts"), both.where("counts is not null").select("n", "counts")
 
 
@@ -227,7 +229,10 @@ def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, n: int,
                     fits.append(shared > 0 and 100 * shared >= similarity * (len(found) + len(against) - shared))
                 yield part.select(["a", "b"]).filter(pa.array(fits, pa.bool_()))
 
-    pairs = pairs.checkpoint()
+    wide = lambda side, bits: classes.where("wide is not null").select(F.col("class").alias(side), F.struct("n", "wide").alias(bits))
+    apart = F.aggregate(F.zip_with("x.wide", "y.wide", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, bits: total + bits)
+    fits = apart * (100 + similarity) <= (F.col("x.n") + F.col("y.n")) * (100 - similarity)
+    pairs = pairs.join(wide("a", "x"), "a", "left").join(wide("b", "y"), "b", "left").where(F.coalesce(fits, F.lit(True))).select("a", "b").checkpoint()
     places = pairs.groupBy("b").agg(F.ceil(F.count("*") / PARTNERS).cast("int").alias("places"))
     members = pairs.join(places, "b").select("a", "b", F.pmod(F.hash("a"), "places").alias("place"), F.col("a").alias("class"))
     centres = places.select(F.lit(None).cast("binary").alias("a"), "b", F.explode(F.sequence(F.lit(0), F.col("places") - 1)).alias("place"), F.col("b").alias("class"))
@@ -255,7 +260,7 @@ def similar_sets(docs: DataFrame, n: int = 3, similarity: int = 90, most_enumera
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))  # texts are fetched again by it
     rows, counts = sketch(docs, n)
-    classes = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.min("key").alias("key"), *(F.first(name).alias(name) for name in ("n", "parity", "small"))).checkpoint()
+    classes = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.min("key").alias("key"), *(F.first(name).alias(name) for name in ("n", "parity", "wide", "small"))).checkpoint()
     lists = shared_lists(postings(docs, bucket_counts(counts), n, similarity)).checkpoint()
     boundary = cheapest_boundary(classes, lists, similarity) if most_enumerated is None else most_enumerated
 
