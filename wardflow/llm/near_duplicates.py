@@ -20,7 +20,6 @@ their original more than one another.  This goes on until it adds no link.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,11 +27,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.common import in_portions, joined_bytes, shingle_hashes, word_hashes
+from wardflow.llm.text_pairs import class_of, similar_texts, text_sets
 from wardflow.session import ensure_checkpoint_dir_for
 
-WORD_BYTE = np.ones(256, bool)
-WORD_BYTE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
 ORDERS, DEPTH = 10, 8
 FACTORS = np.random.default_rng(5).integers(1, 2**32, (ORDERS * DEPTH, 1), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 #: Sketches of linked sets agree in 60 of 80 values on average, and in fewer than 44 about once in 40,000 times.
@@ -44,22 +41,6 @@ HUBS = 8
 SKETCHED = "doc_id long, key long, n_shingles long, class binary, marks binary"
 
 
-def text_sets(texts: list[str | None], n: int) -> Iterator[np.ndarray]:
-    """Each text's distinct shingles as sorted 64-bit hashes; shorter texts have one, empty ones none."""
-    for portion in in_portions(texts):
-        data, doc_starts = joined_bytes(texts[portion])
-        words, starts, _ = word_hashes(data, WORD_BYTE)
-        first = np.searchsorted(starts, [*doc_starts, len(data)]).tolist()
-        shingles = shingle_hashes(words, n)
-        for a, b in zip(first, first[1:]):
-            yield np.unique(shingles[a : b - n + 1] if b - a >= n else shingle_hashes(words[a:b], b - a) if b > a else shingles[:0])
-
-
-def class_of(shingles: np.ndarray) -> bytes | None:
-    """A name for a set, the same for equal sets; null for an empty one."""
-    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
-
-
 def min_hashes(shingles: np.ndarray) -> np.ndarray:
     """The set's 80 MinHash values."""
     smallest = np.full(len(FACTORS), 2**32 - 1, np.uint32)
@@ -99,11 +80,14 @@ def order_key(tree: int, turn: int, depth: int = DEPTH) -> Column:
 def forest_neighbours(classes: DataFrame, similarity: int, reach: int, turn: int = 0) -> DataFrame:
     """``(a, b, gap, trees)``: classes at most ``reach`` places apart in an order, of fitting sizes and sketches.
 
+    Where ``classes`` have a ``root``, only pairs from different groups are returned.
     A class that shares its first value with classes farther away has a row with
     itself, where the bits of ``trees`` name the orders in which it does.
     """
-    rows = classes.select("class", F.col("n_shingles").alias("n"), low_bytes().alias("sketch"), F.explode(F.array(*(
-        F.struct(F.lit(i).alias("tree"), order_key(i, turn).alias("key")) for i in range(ORDERS)))).alias("at")).select("at.*", "class", "n", "sketch")
+    grouped = "root" in classes.columns
+    root = F.xxhash64("root") if grouped else F.lit(0).cast("long")
+    rows = classes.select("class", F.col("n_shingles").alias("n"), root.alias("root"), low_bytes().alias("sketch"), F.explode(F.array(*(
+        F.struct(F.lit(i).alias("tree"), order_key(i, turn).alias("key")) for i in range(ORDERS)))).alias("at")).select("at.*", "class", "n", "root", "sketch")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -112,12 +96,13 @@ def forest_neighbours(classes: DataFrame, similarity: int, reach: int, turn: int
             old = len(table) - len(batch)
             batch = table.to_batches()[0] if len(table) else batch
             first = np.frombuffer(b"".join(key[:4] for key in batch["key"].to_pylist()), ">u4")
-            tree, n, names = batch["tree"].to_numpy(), batch["n"].to_numpy(), batch["class"]
+            tree, n, root, names = batch["tree"].to_numpy(), batch["n"].to_numpy(), batch["root"].to_numpy(), batch["class"]
             sketches = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint8).reshape(-1, ORDERS * DEPTH)
             for gap in range(1, min(reach, len(batch) - 1) + 1):
                 i = np.arange(max(0, old - gap), len(batch) - gap)
                 j = i + gap
                 fits = (first[i] == first[j]) & (tree[i] == tree[j]) & (np.minimum(n[i], n[j]) * 100 >= similarity * np.maximum(n[i], n[j]))
+                fits &= (root[i] != root[j]) | (not grouped)
                 i, j = i[fits], j[fits]
                 fits = (sketches[i] == sketches[j]).sum(1) >= LEAST_EQUAL
                 i, j = i[fits], j[fits]
@@ -161,11 +146,15 @@ def hub_neighbours(members: DataFrame, links: DataFrame, similarity: int, turn:
     return met.mapInArrow(compare, "a binary, b binary").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets overlap enough."""
-    both = pairs.select("a", "b").join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("y")), "b")
-    shared = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b")
+def spanning_pairs(pairs: DataFrame, near: int) -> DataFrame:
+    """Two of the pairs ``(a, b)`` at most ``near`` places apart for every class: enough to join most of a group.
+
+    Each class takes its least partners in two shuffled orders of all classes.
+    """
+    sides = F.explode(F.array(F.struct(F.col("a").alias("own"), F.col("b").alias("other")), F.struct(F.col("b").alias("own"), F.col("a").alias("other")))).alias("side")
+    least = [F.min_by("other", F.xxhash64("other", F.lit(i))) for i in range(2)]
+    chosen = pairs.where(F.col("gap") <= near).select(sides).select("side.*").groupBy("own").agg(F.array(*least).alias("others"))
+    return chosen.select("own", F.explode("others").alias("other")).select(F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -207,47 +196,33 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: int = 75, reach: in
     """
     ensure_checkpoint_dir_for(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    # Texts are fetched again by this key; other texts with the same one are told apart by their class.
-    docs = docs.withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))
+    docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))  # texts are fetched again by it
     rows = sketch(docs, n).checkpoint()
-    classes = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"), F.first("marks").alias("marks"))
-    found = forest_neighbours(classes, similarity, reach).checkpoint()
-    pairs = found.where("a <> b")
+    classes = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"), F.first("marks").alias("marks")).checkpoint()
+    confirmed = lambda pairs: similar_texts(pairs, classes, docs, n, similarity).checkpoint()
 
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                sets = list(text_sets(batch["text"].slice(start, 500).to_pylist(), n))
-                yield pa.RecordBatch.from_arrays([pa.array(map(class_of, sets), pa.binary()), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))], ["class", "shingles"])
-
-    def full_sets(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "class")
-        texts = docs.join(classes.select("class", "key").join(wanted, "class").select("key").distinct(), "key")
-        return texts.select("text").mapInArrow(sets_of, "class binary, shingles array<long>").join(wanted, "class", "left_semi").dropDuplicates(["class"]).checkpoint()
-
-    def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-        root = lambda side: groups.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
-        return pairs.join(root("a"), "a", "left").join(root("b"), "b", "left").where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b")
-
-    def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
-        return components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links))
-
-    sets = full_sets(pairs)
-    links = confirmed(pairs.where(F.col("gap") <= near), sets, similarity).checkpoint()
-    first = components(links).checkpoint()
-    groups = joined(first, confirmed(apart(pairs.where(F.col("gap") > near), first), sets, similarity))
-
-    crowded, turn = crowded_classes(found), 1
-    while not crowded.isEmpty():
-        members = classes.join(crowded, "class").join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class")).drop("doc_id", "key").checkpoint()
-        found = forest_neighbours(members, similarity, reach, turn).checkpoint()
-        met = found.where("a <> b").select("a", "b").union(hub_neighbours(members, links, similarity, turn)).distinct()
-        met = apart(met, groups).checkpoint()
-        new = confirmed(met, full_sets(met), similarity).checkpoint()
-        if new.isEmpty():
+    found = forest_neighbours(classes, similarity, reach).checkpoint()
+    tried = spanning_pairs(found.where("a <> b"), near).checkpoint()
+    links = confirmed(tried)
+    groups = components(links)
+    # Classes without a neighbour so far have none in these orders.
+    members = classes.drop("doc_id", "key").join(found.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "class").checkpoint()
+    crowded, turn = crowded_classes(found), 0
+    while not members.isEmpty():
+        rooted = members.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class")).checkpoint()
+        found = forest_neighbours(rooted, similarity, reach, turn).checkpoint()
+        met = found.where("a <> b").select("a", "b")
+        if turn:
+            met = met.union(hub_neighbours(rooted, links, similarity, turn)).distinct()
+            crowded = crowded_classes(found)
+        met = met.join(tried, ["a", "b"], "left_anti").checkpoint()
+        new = confirmed(met)
+        if not new.isEmpty():
+            groups = components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(new))
+            links = links.union(new)
+        elif turn:
             break
-        groups, links = joined(groups, new), links.union(new)
-        crowded, turn = crowded_classes(found), turn + 1
+        tried, members, turn = tried.union(met), members.join(crowded, "class").checkpoint(), turn + 1
 
     named = classes.select("class", "doc_id").join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.common import in_portions
-from wardflow.llm.near_duplicates import class_of, components, text_sets
+from wardflow.llm.near_duplicates import components
+from wardflow.llm.text_pairs import class_of, similar_texts, text_sets
 from wardflow.session import ensure_checkpoint_dir_for
 
 #: Shingles are counted in this many buckets, sent in blocks.  The counts only decide which lists are scanned.
@@ -39,10 +40,6 @@ WIDE_ABOVE, WIDE_BITS = 1500, 8192
 MOST_ENUMERATED = 32
 #: What a row through a shuffle costs, in comparisons of two rows of a list.
 ROW_COST = 10
-#: Rows of about 60 bytes that may be sent to every executor.
-MOST_BROADCAST = 1_000_000
-#: Sets that are compared with one set in one place.
-PARTNERS = 64
 
 
 def needed(n: int | np.ndarray, similarity: int) -> int | np.ndarray:
@@ -210,36 +207,12 @@ def stray_pairs(lists: DataFrame, sets: DataFrame, groups: DataFrame, similarity
 
 
 def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, n: int, similarity: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets are similar, from the texts of ``docs`` (key, text).
-
-    The text of each ``b`` goes to where its partners are compared with it, in several
-    places if they are many.  So a text of one pair travels once.
-    """
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, last, against = None, None, np.zeros(0, np.uint64)
-        for batch in batches:
-            for start in range(0, len(batch), 200):
-                part, fits = batch.slice(start, 200), []
-                for at, a, b, found in zip(part["place"].to_pylist(), part["a"].to_pylist(), part["b"].to_pylist(), text_sets(part["text"].to_pylist(), n)):
-                    repeated, last = (at, a, b) == last, (at, a, b)
-                    if a is None:  # the text that the following ones are compared with
-                        place, against = (at, b), found
-                    shared = len(np.intersect1d(found, against, assume_unique=True)) if a and not repeated and place == (at, b) else 0
-                    fits.append(shared > 0 and 100 * shared >= similarity * (len(found) + len(against) - shared))
-                yield part.select(["a", "b"]).filter(pa.array(fits, pa.bool_()))
-
+    """The pairs ``(a, b)`` whose full sets are similar; large sets are told apart by their wide parities first."""
     wide = lambda side, bits: classes.where("wide is not null").select(F.col("class").alias(side), F.struct("n", "wide").alias(bits))
     apart = F.aggregate(F.zip_with("x.wide", "y.wide", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, bits: total + bits)
     fits = apart * (100 + similarity) <= (F.col("x.n") + F.col("y.n")) * (100 - similarity)
     pairs = pairs.join(wide("a", "x"), "a", "left").join(wide("b", "y"), "b", "left").where(F.coalesce(fits, F.lit(True))).select("a", "b").checkpoint()
-    places = pairs.groupBy("b").agg(F.ceil(F.count("*") / PARTNERS).cast("int").alias("places"))
-    members = pairs.join(places, "b").select("a", "b", F.pmod(F.hash("a"), "places").alias("place"), F.col("a").alias("class"))
-    centres = places.select(F.lit(None).cast("binary").alias("a"), "b", F.explode(F.sequence(F.lit(0), F.col("places") - 1)).alias("place"), F.col("b").alias("class"))
-    wanted = members.union(centres).join(classes.select("key", "class"), "class").drop("class").checkpoint()
-    # Beyond this size Spark shuffles the texts by key first.
-    texts = docs.join(F.broadcast(wanted) if wanted.count() <= MOST_BROADCAST else wanted, "key").select("a", "b", "place", "text")
-    return texts.repartition("b", "place").sortWithinPartitions("b", "place", F.asc_nulls_first("a")).mapInArrow(compare, "a binary, b binary")
+    return similar_texts(pairs, classes, docs, n, similarity)
 
 
 def similar_sets(docs: DataFrame, n: int = 3, similarity: int = 90, most_enumerated: int | None = None) -> DataFrame:
