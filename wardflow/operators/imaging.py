@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from wardflow.functions.columns import to_ts
+from wardflow.functions.columns import live, to_ts
 
 REPORT_FIELDS = ("KetLuan", "MoTa", "GhiChu")
 
@@ -99,73 +103,108 @@ def imaging_requests(reqs: DataFrame) -> DataFrame:
         F.coalesce(to_bool(F.col("body_map").getItem("IsHuyKetQua")), F.lit(False)).alias("retract"))
 
 
+#: What decides which lines a result may belong to.
+ORDER_KEY = ["patient_id", "visit_id", "record_id", "service_id", "sheet_id"]
+MATCHES = pa.schema({"request_id": pa.int64(), "seq": pa.int64(), "retract": pa.bool_(), "service_id": pa.string(), "line_id": pa.int64(),
+                     "order_id": pa.string(), "line_ordered_at": pa.timestamp("us"), "status": pa.string()})
+
+
 def match_results(reqs: DataFrame, service_orders: DataFrame, stays: DataFrame, min_perform_minutes: int = 0,
-                  min_report_minutes: int = 0) -> DataFrame:
-    """The live order line each imaging result belongs to, with turnaround and bill-time checks.
-
-    Candidates are the stay's live lines of the service on the result's
-    sheet, ordered from the month before the order time onward, not yet
-    performed (already performed, for a retraction).  The earliest wins.
-    Both turnaround gaps must exceed their minimum; an outpatient result
-    must come before the visit's close-out.  ``status`` is 'matched' or the
-    reason: 'no_order', 'turnaround', 'after_close'.
+                  min_report_minutes: int = 0, barred: DataFrame | None = None) -> DataFrame:
+    """The order line each imaging result belongs to, each line given to one result at a time.
+
+    Results are taken in arrival order.  One may belong to the live lines of its stay,
+    service and sheet, from the month before its report on, that aren't performed yet;
+    the earliest line wins and is performed from then on.  A retraction takes the
+    earliest performed line and frees it for later results.
+
+    A result must be performed, and then reported, more than the given minutes after its
+    order, and an outpatient's before the visit is closed.  ``status`` is 'matched' or
+    what keeps a result from its line: 'no_order', 'turnaround', 'after_close', or the
+    ``reason`` that ``barred`` (request_id, reason) names.  Such results claim nothing.
     """
-    from wardflow.functions.columns import live
-
-    r = imaging_requests(reqs)
-    r = r.drop("seq").join(reqs.select("request_id", "seq"), "request_id")
-    lines = service_orders.where(live()).select(
-        F.upper("patient_id").alias("patient_id"), "visit_id", "record_id", "sheet_id", "service_id",
-        "line_id", "order_id", F.col("ordered_at").alias("line_ordered_at"), "execution_state",
-        F.concat("period_year", "period_month").alias("period"))
-    j = r.join(lines, ["patient_id", "visit_id", "record_id", "sheet_id", "service_id"], "left")
-    since = F.date_format(F.add_months(F.col("ordered_at"), -1), "yyyyMM")
-    state_ok = F.when(F.col("retract"), F.col("execution_state") == 1).otherwise(
-        F.coalesce(F.col("execution_state"), F.lit(0)) == 0)
-    j = j.where(F.col("line_id").isNull() | ((F.col("period") >= since) & state_ok))
-    best = j.groupBy("request_id").agg(F.min(F.when(F.col("line_id").isNotNull(), F.struct(
-        "line_ordered_at", "line_id", "order_id"))).alias("m"))
-    r = r.join(best, "request_id", "left")
-    close = stays.where(F.col("inpatient") == 0).select(
-        F.upper("patient_id").alias("patient_id"), "visit_id", "record_id",
-        F.when(F.col("discharged") > 0, F.col("discharged_at")).alias("closed_at")).dropDuplicates(
-        ["patient_id", "visit_id", "record_id"])
-    r = r.join(close, ["patient_id", "visit_id", "record_id"], "left")
-    perf = F.timestamp_diff("MINUTE", F.col("ordered_at"), F.col("performed_at"))
-    rep = F.timestamp_diff("MINUTE", F.col("performed_at"), F.col("reported_at"))
-    status = (F.when(F.col("m").isNull(), "no_order")
-              .when(~F.coalesce((perf > min_perform_minutes) & (rep > min_report_minutes), F.lit(False)), "turnaround")
-              .when(F.coalesce(F.col("reported_at") >= F.col("closed_at"), F.lit(False)), "after_close")
-              .otherwise("matched"))
-    return r.select("request_id", "seq", "retract", "service_id", F.col("m.line_id").alias("line_id"),
-                    F.col("m.order_id").alias("order_id"), F.col("m.line_ordered_at").alias("line_ordered_at"),
-                    status.alias("status"))
+    r = imaging_requests(reqs).withColumn("since", F.date_format(F.add_months(F.coalesce("reported_at", "ordered_at"), -1), "yyyyMM"))
+    if barred is None:
+        r = r.withColumn("reason", F.lit(None).cast("string"))
+    else:
+        r = r.join(barred.groupBy("request_id").agg(F.min("reason").alias("reason")), "request_id", "left")
+    closed = stays.where((F.col("inpatient") == 0) & (F.col("discharged") > 0)).groupBy(
+        F.upper("patient_id").alias("patient_id"), "visit_id", "record_id").agg(F.min("discharged_at").alias("closed_at"))
+    r = r.join(closed, ["patient_id", "visit_id", "record_id"], "left")
+    asked = r.select("patient_id", "visit_id", "record_id", "service_id").distinct()
+    lines = service_orders.where(live()).withColumn("patient_id", F.upper("patient_id")).join(asked, asked.columns, "left_semi").select(
+        *ORDER_KEY, "line_id", "order_id", F.col("ordered_at").cast("timestamp_ntz").alias("line_ordered_at"),
+        F.concat("period_year", "period_month").alias("period"), F.col("execution_state").eqNullSafe(1).alias("performed"),
+        (F.coalesce("execution_state", F.lit(0)) == 0).alias("open"))
+    # Results without a complete key belong to no line, so they needn't meet.
+    alone = F.col("patient_id").isNull() | F.col("visit_id").isNull() | F.col("record_id").isNull() | F.col("service_id").isNull()
+    place = F.when(alone, F.xxhash64("request_id")).otherwise(F.xxhash64(*ORDER_KEY))
+    rows = lines.unionByName(r.withColumn("ordered_at", F.col("ordered_at").cast("timestamp_ntz")), allowMissingColumns=True).withColumn("place", place)
+    # A key's lines, earliest first, and then its results as they arrived.
+    ordered = rows.repartition("place").sortWithinPartitions("place", *ORDER_KEY, F.col("seq").asc_nulls_first(), "request_id", "line_ordered_at", "line_id")
+    minutes = (dt.timedelta(minutes=min_perform_minutes), dt.timedelta(minutes=min_report_minutes))
+
+    def verdict(result: dict, line: dict | None) -> str:
+        if line is None:
+            return "no_order"
+        times = (line["line_ordered_at"], result["performed_at"], result["reported_at"])
+        if result["retract"]:
+            return "matched"
+        if None in times or times[1] - times[0] <= minutes[0] or times[2] - times[1] <= minutes[1]:
+            return "turnaround"
+        return "after_close" if result["closed_at"] and times[2] >= result["closed_at"] else "matched"
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, known = None, []
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                own = [row[name] for name in ORDER_KEY]
+                if own != key:
+                    key, known = own, []
+                if row["request_id"] is None:
+                    known.append(row)
+                    continue
+                wanted = "performed" if row["retract"] else "open"
+                line = None if row["reason"] else next((x for x in known if x[wanted] and row["since"] and x["period"] and x["period"] >= row["since"]), None)
+                status = row["reason"] or verdict(row, line)
+                if status == "matched":
+                    line["performed"], line["open"] = not row["retract"], row["retract"]
+                found.append({name: row[name] for name in ("request_id", "seq", "retract", "service_id")} | {
+                    name: line and line[name] for name in ("line_id", "order_id", "line_ordered_at")} | {"status": status})
+            yield pa.RecordBatch.from_pylist(found, schema=MATCHES)
+
+    return ordered.mapInArrow(fold, from_arrow_schema(MATCHES))
 
 
 def post_imaging_results(reqs: DataFrame, staff: DataFrame, stays: DataFrame, service_orders: DataFrame) -> DataFrame:
     """Verdict per imaging result and the change it makes.
 
-    Checks, in order: performer and reporter licensed and active, active
-    stay (when a record is named), then the order match.  A matched result
-    is recorded, its order line marked performed and its images replaced;
-    a retraction deletes the result and resets the line to not performed.
+    Checks, in order: performer and reporter licensed and active (a retraction needs
+    neither), active stay, then the order match, in which refused results take no
+    line.  A matched result is recorded, its order line marked performed and its images
+    replaced; a retraction deletes the result and resets the line to not performed.
     """
     from wardflow.operators import rules
 
     r = reqs.where(F.col("kind") == "imaging-result")
-    staff_bad = rules.check_staff(r, staff).select("request_id").distinct().withColumn("_staff", F.lit(True))
-    stay_bad = rules.check_active_stay(r, stays).select("request_id").withColumn("_stay", F.lit(True))
-    m = match_results(r, service_orders, stays)
+    kept = imaging_requests(r).where(~F.col("retract")).select("request_id")
+    staff_bad = rules.check_staff(r, staff).join(kept, "request_id", "left_semi").select("request_id", F.lit("staff").alias("reason"))
+    stay_bad = rules.check_active_stay(r, stays).select("request_id", F.lit("stay").alias("reason"))
+    m = match_results(r, service_orders, stays, barred=staff_bad.union(stay_bad))
     images = extract_images(r).groupBy("request_id").agg(F.count(F.lit(1)).alias("images"))
-    j = m.join(staff_bad, "request_id", "left").join(stay_bad, "request_id", "left").join(images, "request_id", "left")
-    reason = (F.when(F.col("_staff"), "staff").when(F.col("_stay"), "stay")
-              .when(F.col("status") != "matched", F.col("status")))
-    ok = reason.isNull()
-    action = F.when(~ok, F.lit(None)).when(F.col("retract"), "retract").otherwise("record")
-    return j.select("request_id", F.when(ok, "success").otherwise("error").alias("status"), reason.alias("reason"),
-                    action.alias("action"), "line_id", "order_id",
-                    F.when(ok & ~F.col("retract"), 1).when(ok, 0).alias("new_execution_state"),
-                    F.when(ok & ~F.col("retract"), F.coalesce("images", F.lit(0))).otherwise(0).alias("images"))
+    ok = F.col("status") == "matched"
+    return m.join(images, "request_id", "left").select(
+        "request_id", "seq", F.when(ok, "success").otherwise("error").alias("status"), F.when(~ok, F.col("status")).alias("reason"),
+        F.when(ok & F.col("retract"), "retract").when(ok, "record").alias("action"), "line_id", "order_id",
+        F.when(ok & ~F.col("retract"), 1).when(ok, 0).alias("new_execution_state"),
+        F.when(ok & ~F.col("retract"), F.coalesce("images", F.lit(0))).otherwise(0).alias("images"))
+
+
+def orders_after_results(posted: DataFrame, service_orders: DataFrame) -> DataFrame:
+    """service_orders with the state that the last accepted result or retraction left each line in."""
+    last = posted.where("status = 'success'").groupBy("line_id").agg(F.max_by("new_execution_state", F.struct("seq", "request_id")).alias("_state"))
+    return service_orders.join(last, "line_id", "left").withColumn("execution_state", F.coalesce("_state", "execution_state")).select(*service_orders.columns)
 
 
 # Service name prefixes of the imaging kinds that use film: X-ray, spine X-ray, MRI, CT.
