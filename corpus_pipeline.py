@@ -42,8 +42,8 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents with a mask in place of every credential found."""
-    spans = "spans"
-    while spans in docs.columns:
+    spans, taken = "spans", {name.lower() for name in docs.columns}
+    while spans in taken:
         spans += "_"
     found = secret_spans.find_secrets(docs, out_col=spans).withColumn("text", secret_spans.masked(F.col("text"), F.col(spans))).drop(spans)
     return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else found
