@@ -14,6 +14,7 @@ from decimal import Decimal
 
 import pytest
 
+from wardflow.operators.ledger import drugs_returned
 from wardflow.operators.pharmacy import reduce_prescriptions, return_drugs
 from wardflow.sources.requests import parsed_requests
 from wardflow.sources.schemas import SCHEMAS
@@ -47,7 +48,7 @@ def build_case(seed):
             lines.append(blank(
                 "voucher_lines", line_id=line_id, voucher_id=f"NK{v}", line_no=1, movement="nkt", tag="DY",
                 patient_id="BN1", visit_id="V1", record_id="BA1", payer_id="01", staff_id="NV1",
-                issued_at=dt.datetime(2026, 1, 3), drug_id="T1", store_id="KHO1", lot_no="L0",
+                issued_at=dt.datetime(2026, 1, 3), drug_id="T1", store_id="KHO1", lot_no=rng.choice(["L0", f"L{line_id - 1}"]),
                 price=Decimal("2.0000"), quantity=Decimal(rng.randint(1, 3)), amount=Decimal(1),
                 source_voucher_id=f"HD{v}", dispensed=1, paid=0, deleted=0, period_year="2026",
                 period_month="01"))
@@ -62,6 +63,27 @@ def build_case(seed):
     return lines, reqs
 
 
+def stored_returns(issues, lines):
+    """Quantity that stored returns took off each issue line: their own lot's lines first, then the drug's others."""
+    taken = dict.fromkeys((ln["line_id"] for ln in issues), Decimal(0))
+    ordered = sorted(issues, key=lambda ln: (ln["line_no"], ln["line_id"]))
+    left = []
+    for back in (ln for ln in lines if ln["movement"] in ("nkt", "tto", "ttt") and not ln["deleted"]):
+        key = back["source_voucher_id"], back["drug_id"]
+        left.append((key, take(taken, [ln for ln in ordered if (ln["voucher_id"], ln["drug_id"]) == key and ln["lot_no"] == back["lot_no"]], back["quantity"])))
+    for key, need in left:
+        take(taken, [ln for ln in ordered if (ln["voucher_id"], ln["drug_id"]) == key], need)
+    return taken
+
+
+def take(taken, lines, need):
+    for ln in lines:
+        got = min(ln["quantity"] - taken[ln["line_id"]], need)
+        taken[ln["line_id"]] += got
+        need -= got
+    return need
+
+
 def serial_returns(lines, reqs):
     issues = [ln for ln in lines if ln["movement"] == "xbb" and not ln["deleted"]]
     left = {}
@@ -72,7 +94,7 @@ def serial_returns(lines, reqs):
             key = (ln["source_voucher_id"], ln["drug_id"])
             if key in left:
                 left[key] -= ln["quantity"]
-    taken = {}                     # issue line -> quantity already returned by this run
+    taken = stored_returns(issues, lines)
     verdicts, out_lines = {}, {}
     for r in sorted(reqs, key=lambda q: (q["seq"], q["request_id"])):
         b = json.loads(r["body"])
@@ -132,3 +154,30 @@ def test_every_request_is_returned_or_reduced(spark, seed):
     reduced = {r.request_id for r in reduce_prescriptions(requests, stored).collect()}
     assert returned | reduced == {r["request_id"] for r in reqs}
     assert not returned & reduced
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_no_lot_takes_back_more_than_it_issued_over_two_batches(spark, seed):
+    lines, reqs = build_case(seed)
+    reqs.sort(key=lambda r: (r["seq"], r["request_id"]))
+    for place, r in enumerate(reqs):
+        r["seq"] = place
+    lots = [blank("stock_lots", lot_id=ln["line_id"], drug_id=ln["drug_id"], store_id="KHO1", lot_no=ln["lot_no"], on_hand=Decimal(0),
+                  pending_return=Decimal(0), period_year="2026", period_month="01") for ln in lines if ln["movement"] == "xbb"]
+    now = {"voucher_lines": spark.createDataFrame(lines, SCHEMAS["voucher_lines"]), "stock_lots": spark.createDataFrame(lots, SCHEMAS["stock_lots"])}
+    for batch in (reqs[:15], reqs[15:]):
+        now = drugs_returned(parsed_requests(spark.createDataFrame(batch, SCHEMAS["inbox"])), **now)
+        now = {name: table.checkpoint() for name, table in now.items()}
+    _, want = serial_returns(lines, reqs)
+    stored = {ln["line_id"] for ln in lines}
+    per_lot = {}
+    for (_, line_id), quantity in want.items():
+        per_lot[f"L{line_id}"] = per_lot.get(f"L{line_id}", 0) + quantity
+    new = [r for r in now["voucher_lines"].collect() if r.line_id not in stored]
+    got = {}
+    for r in new:
+        got[r.lot_no] = got.get(r.lot_no, 0) + r.quantity
+    assert got == per_lot and len(new) == len(want) > 0
+    # Returns to a cabinet are received at once, others wait to be.
+    back = {r.lot_no: r.pending_return + (r.received or 0) for r in now["stock_lots"].collect()}
+    assert {lot: quantity for lot, quantity in back.items() if quantity} == per_lot

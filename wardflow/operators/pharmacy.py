@@ -49,24 +49,6 @@ def void_prescriptions(reqs: DataFrame, stays: DataFrame, voucher_lines: DataFra
                     "reason", F.when(ok, F.col("n")).otherwise(0).cast("int").alias("lines"))
 
 
-def voucher_lines_after_void(verdicts: DataFrame, voucher_lines: DataFrame) -> DataFrame:
-    """voucher_lines snapshot with every line of a successfully voided voucher soft-deleted."""
-    voided = verdicts.where(F.col("status") == "success").select("voucher_id").distinct() \
-        .withColumn("_void", F.lit(True))
-    j = voucher_lines.join(voided, "voucher_id", "left")
-    return j.withColumn("deleted", F.when(F.col("_void") & live(), F.lit(1)).otherwise(F.col("deleted"))) \
-        .select(*voucher_lines.columns)
-
-
-def released_reservations(verdicts: DataFrame, voucher_lines: DataFrame) -> DataFrame:
-    """Reserved-stock releases (negative deltas) of voided store issue lines, per lot key."""
-    voided = verdicts.where(F.col("status") == "success").select("voucher_id").distinct()
-    lines = with_location(voucher_lines.where(live()).join(voided, "voucher_id", "left_semi")) \
-        .where((F.col("movement") == "xbb") & (F.col("location_kind") == "store"))
-    return lines.groupBy("drug_id", "lot_no", "period_year", "period_month", "location_kind",
-                         "location_id").agg(F.sum(-F.col("quantity")).alias("d_reserved"))
-
-
 # ---------------------------------------------------------------------------
 # Lot allocation
 # ---------------------------------------------------------------------------
@@ -304,6 +286,10 @@ def lots_after_versions(stock_lots: DataFrame, allocations: DataFrame, released:
 # Returns, reductions, sheet voids and keyed deletes
 # ---------------------------------------------------------------------------
 
+# Movements of return lines: from a store, of a surgery voucher, to a cabinet.
+RETURNS = ("nkt", "tto", "ttt")
+
+
 def return_requests(reqs: DataFrame) -> DataFrame:
     """Return-drug requests: voucher, drug, optional cabinet and quantity."""
     from wardflow.functions.columns import to_qty
@@ -336,20 +322,50 @@ def return_voucher_id(request_id: Column) -> Column:
     return F.concat(F.lit("TR"), F.lpad(F.abs(F.xxhash64(request_id)).cast("string"), 19, "0"))
 
 
+def returnable_lines(voucher_lines: DataFrame) -> DataFrame:
+    """Issue lines with the quantity that may still come back to each (``room``).
+
+    Stored returns are taken off the issue lines of their own lot first, in line order.
+    What doesn't fit there comes off the voucher's other lines of the drug.
+    """
+    key = ["voucher_id", "drug_id"]
+    stored = voucher_lines.where(live() & F.col("movement").isin(*RETURNS)).groupBy(
+        F.col("source_voucher_id").alias("voucher_id"), "drug_id", "lot_no").agg(F.sum("quantity").cast(SUM_QTY).alias("of_lot"))
+    of_drug = stored.groupBy(*key).agg(F.sum("of_lot").cast(SUM_QTY).alias("of_drug"))
+    lines = _issue_lines(voucher_lines).join(stored, [*key, "lot_no"], "left").join(of_drug, key, "left")
+    zero = F.lit(0).cast(SUM_QTY)
+
+    def taken(room: Column, returned: Column, group: list[str]) -> Column:
+        before = Window.partitionBy(*group).orderBy("line_no", "line_id").rowsBetween(Window.unboundedPreceding, -1)
+        left = returned - F.coalesce(F.sum(room).over(before), zero)
+        return F.greatest(F.least(room, left), zero).cast(SUM_QTY)
+
+    lines = lines.withColumn("own", taken(F.col("quantity"), F.coalesce("of_lot", zero), [*key, "lot_no"]))
+    rest = F.coalesce("of_drug", zero) - F.sum("own").over(Window.partitionBy(*key))
+    lines = lines.withColumn("rest", rest.cast(SUM_QTY)).withColumn("room", (F.col("quantity") - F.col("own")).cast(SUM_QTY))
+    lines = lines.withColumn("other", taken(F.col("room"), F.col("rest"), key))
+    return lines.withColumn("room", (F.col("room") - F.col("other")).cast(SUM_QTY)).drop("of_lot", "of_drug", "own", "rest", "other")
+
+
 def return_drugs(reqs: DataFrame, voucher_lines: DataFrame) -> DataFrame:
     """Return lines for cabinet returns and returns of dispensed store issues.
 
     Each voucher and drug may get back at most what was issued minus what
     earlier returns took, granted in arrival order.  A granted quantity is
-    spread over the issue's lines in line order, so every return line names
-    the lot it goes back to.  Cabinet returns are 'ttt', surgery-voucher
+    spread over the issue's lines in line order, each taking back no more than
+    stored returns left of it, so every return line names the lot it goes
+    back to.  Cabinet returns are 'ttt', surgery-voucher
     returns 'tto', other store returns 'nkt'; amounts are at cost, rounded
     to whole units.  Undispensed store vouchers are reduced instead
     (``reduce_prescriptions``); a request for a voucher that isn't stored is an
     error here ('no_issue').
     """
     r = return_requests(reqs)
-    issues = _issue_lines(voucher_lines)
+    # Few vouchers are named in requests; the lines of the others needn't be sorted.
+    named = r.select("voucher_id").distinct()
+    issued = _issue_lines(voucher_lines).join(named, "voucher_id", "left_semi")
+    returned = voucher_lines.where(F.col("movement").isin(*RETURNS)).join(named.withColumnRenamed("voucher_id", "source_voucher_id"), "source_voucher_id", "left_semi")
+    issues = returnable_lines(issued.unionByName(returned))
     in_store = F.col("cabinet_id").isNull()
     head = issues.groupBy("voucher_id").agg(
         F.max(in_store & ~F.col("dispensed").eqNullSafe(1)).alias("reducible"),
@@ -358,18 +374,14 @@ def return_drugs(reqs: DataFrame, voucher_lines: DataFrame) -> DataFrame:
     r = r.join(head, "voucher_id", "left")
     reduced = F.coalesce(in_store & F.col("reducible") & ~F.col("dispensed"), F.lit(False))
     r = r.where(~reduced)
-    issued = issues.groupBy("voucher_id", "drug_id").agg(F.sum("quantity").alias("issued"))
-    returned = voucher_lines.where(live() & F.col("movement").isin("nkt", "tto", "ttt")) \
-        .groupBy(F.col("source_voucher_id").alias("voucher_id"), "drug_id").agg(F.sum("quantity").alias("returned"))
-    cap = issued.join(returned, ["voucher_id", "drug_id"], "left") \
-        .select("voucher_id", "drug_id", (F.col("issued") - F.coalesce("returned", F.lit(0))).cast(SUM_QTY).alias("cap"))
+    cap = issues.groupBy("voucher_id", "drug_id").agg(F.sum("room").cast(SUM_QTY).alias("cap"))
     r = r.join(cap, ["voucher_id", "drug_id"], "left")
     bad = F.col("qty").isNull() | (F.col("qty") <= 0)
     ok = r.where(~bad & F.col("cap").isNotNull())
     ok = _capped_in_order(ok, "cap", ["voucher_id", "drug_id"])
-    parts = overlap(ok.where(F.col("granted") > 0), issues.select("voucher_id", "drug_id", "line_id", "line_no", "quantity"),
+    parts = overlap(ok.where(F.col("granted") > 0), issues.where("room > 0").select("voucher_id", "drug_id", "line_id", "line_no", "room"),
                     ["voucher_id", "drug_id"], [F.col("seq"), F.col("request_id")],
-                    [F.col("line_no"), F.col("line_id")], "granted", "quantity", ["request_id"], ["line_id"])
+                    [F.col("line_no"), F.col("line_id")], "granted", "room", ["request_id"], ["line_id"])
     src = issues.select("line_id", "line_no", "lot_no", "expiry", "store_id", F.col("cabinet_id").alias("src_cabinet"),
                         "cost", "insured_price", "period_year", "period_month")
     lines = parts.join(src, "line_id").join(ok.select("request_id", "cabinet_id", "surgery"), "request_id")
@@ -429,33 +441,39 @@ def reduce_prescriptions(reqs: DataFrame, voucher_lines: DataFrame) -> DataFrame
     return verdicts.join(touched.drop("voucher_id", "drug_id"), "request_id", "left")
 
 
-def void_treatment_sheets(reqs: DataFrame, treatments: DataFrame, voucher_lines: DataFrame,
+SHEET_KEY = ["sheet_id", "patient_id", "record_id"]
+
+
+def void_treatment_sheets(reqs: DataFrame, stays: DataFrame, treatments: DataFrame, voucher_lines: DataFrame,
                           service_orders: DataFrame) -> DataFrame:
     """Verdict per void-sheet request and what a success removes.
 
-    Refused ('locked') when any live voucher line of the sheet is dispensed
-    or paid, or any live service line is performed or paid.  A success
-    releases the reserved stock of its store issues, soft-deletes the
-    sheet's voucher lines and order lines, clears the stay's pointer and
-    deletes the sheet; a later request for the same sheet finds none.
+    Refused without an active stay ('stay') or the stay's sheet ('sheet'), and
+    ('locked') when any live voucher line of the sheet is dispensed
+    or paid, or any live service line is performed or paid.  Lines belong to a
+    sheet when they name it and its stay.  A success removes the sheet with its lines
+    (``ledger.sheets_voided``); a later request for the same sheet finds none.
     """
-    r = reqs.where(F.col("kind") == "void-sheet").select("request_id", "seq", "sheet_id", "patient_id", "record_id")
-    sheets = treatments.select("sheet_id", F.upper(F.trim("patient_id")).alias("patient_id"), "record_id") \
-        .distinct().withColumn("_sheet", F.lit(True))
-    v = voucher_lines.where(live() & F.col("sheet_id").isNotNull()).groupBy("sheet_id").agg(
-        F.max((F.col("dispensed") == 1) | (F.col("paid") == 1)).alias("v_locked"),
-        F.countDistinct("voucher_id").alias("vouchers"), F.count(F.lit(1)).alias("voucher_lines"))
-    o = service_orders.where(live() & F.col("sheet_id").isNotNull()).groupBy("sheet_id").agg(
-        F.max((F.col("execution_state") == 1) | (F.col("paid") == 1)).alias("o_locked"),
-        F.count(F.lit(1)).alias("order_lines"))
-    j = r.join(sheets, ["sheet_id", "patient_id", "record_id"], "left").join(v, "sheet_id", "left") \
-        .join(o, "sheet_id", "left")
-    reason = (F.when(F.col("_sheet").isNull(), "sheet")
+    r = reqs.where(F.col("kind") == "void-sheet").select("request_id", "seq", *SHEET_KEY)
+    patient = F.upper(F.trim("patient_id")).alias("patient_id")
+    active = stays.where(live() & (F.coalesce("discharged", F.lit(0)) == 0)).select(patient, "record_id").distinct().withColumn("_stay", F.lit(True))
+    sheets = treatments.select("sheet_id", patient, "record_id").distinct().withColumn("_sheet", F.lit(True))
+    named = r.select("sheet_id").distinct()
+
+    def of_sheets(lines: DataFrame):
+        return lines.where(live()).join(named, "sheet_id", "left_semi").withColumn("patient_id", patient).groupBy(*SHEET_KEY)
+
+    v = of_sheets(voucher_lines).agg(F.max((F.col("dispensed") == 1) | (F.col("paid") == 1)).alias("v_locked"),
+                                     F.countDistinct("voucher_id").alias("vouchers"), F.count(F.lit(1)).alias("voucher_lines"))
+    o = of_sheets(service_orders).agg(F.max((F.col("execution_state") == 1) | (F.col("paid") == 1)).alias("o_locked"),
+                                      F.count(F.lit(1)).alias("order_lines"))
+    j = r.join(active, ["patient_id", "record_id"], "left").join(sheets, SHEET_KEY, "left").join(v, SHEET_KEY, "left").join(o, SHEET_KEY, "left")
+    reason = (F.when(F.col("_stay").isNull(), "stay").when(F.col("_sheet").isNull(), "sheet")
               .when(F.coalesce("v_locked", F.lit(False)) | F.coalesce("o_locked", F.lit(False)), "locked"))
     j = j.withColumn("reason", reason)
-    first = j.where(F.col("reason").isNull()).groupBy("sheet_id").agg(F.min("seq").alias("_first"))
-    j = j.join(first, "sheet_id", "left").withColumn(
-        "reason", F.when(F.col("reason").isNull() & (F.col("seq") != F.col("_first")), "sheet").otherwise(F.col("reason")))
+    first = j.where(F.col("reason").isNull()).groupBy("sheet_id").agg(F.min(F.struct("seq", "request_id")).alias("_first"))
+    j = j.join(first, "sheet_id", "left").withColumn("reason", F.when(
+        F.col("reason").isNull() & (F.col("request_id") != F.col("_first.request_id")), "sheet").otherwise(F.col("reason")))
     ok = F.col("reason").isNull()
     return j.select("request_id", "sheet_id", F.when(ok, "success").otherwise("error").alias("status"), "reason",
                     *[F.when(ok, F.coalesce(F.col(c), F.lit(0))).otherwise(0).cast("int").alias(c)

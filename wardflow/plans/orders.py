@@ -80,7 +80,8 @@ def reduce_prescriptions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def void_treatment_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return pharmacy.void_treatment_sheets(_reqs(t, "void-sheet"), t.treatments, t.voucher_lines, t.service_orders)
+    return pharmacy.void_treatment_sheets(_reqs(t, "void-sheet"), t.stays, t.treatments, t.voucher_lines,
+                                          t.service_orders)
 
 
 def delete_by_keys(spark: SparkSession, base_dir: str, hard: bool = False) -> DataFrame:

@@ -58,7 +58,7 @@ def all_verdicts(spark: SparkSession, t: Tables, inbox: DataFrame) -> DataFrame:
                                                                           F.col("reason").alias("rule")),
         services.cancel_services(reqs, t.stays, t.service_orders, t.catalog("services"))
         .select("request_id", "status", F.lit(None).cast("string").alias("rule")),
-        pharmacy.void_treatment_sheets(reqs, t.treatments, t.voucher_lines, t.service_orders)
+        pharmacy.void_treatment_sheets(reqs, t.stays, t.treatments, t.voucher_lines, t.service_orders)
         .select("request_id", "status", F.col("reason").alias("rule")),
         treatments.sign_treatment_sheets(reqs, t.treatments)
         .select("request_id", "status", F.lit(None).cast("string").alias("rule")),

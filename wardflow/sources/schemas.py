@@ -87,6 +87,19 @@ SCHEMAS: dict[str, T.StructType] = {
     "inbox": _schema(
         ("request_id", L), ("seq", L), ("received_at", TSZ), ("path", S),
         ("query", T.MapType(S, S)), ("body", S), ("processed", B), ("retry_count", I)),
+    "settings": _schema(("name", S), ("value", S)),
+    "transfers": _schema(
+        ("transfer_id", L), ("patient_id", S), ("visit_id", S), ("record_id", S), ("from_dept_id", S),
+        ("to_dept_id", S), ("from_room_id", S), ("to_room_id", S), ("moved_at", TS)),
+    "exams": _schema(
+        ("exam_id", L), ("patient_id", S), ("visit_id", S), ("dept_id", S), ("room_id", S),
+        ("staff_id", S), ("examined_at", TS)),
+    "film_lots": _schema(
+        ("lot_id", L), ("film_id", S), ("lot_no", S), ("expiry", S), ("price", MONEY), ("opening", QTY),
+        ("received", QTY), ("issued", QTY),
+        ("default_for", T.ArrayType(_schema(("service_id", S), ("modality", S), ("exposures", I), ("quantity", QTY)))),
+        ("issues", T.ArrayType(_schema(("line_id", L), ("voucher_no", S), ("quantity", QTY), ("issued_at", TS),
+                                       ("deleted", I)))), *PERIOD),
 }
 
 CATALOG_TABLES = ("departments", "services", "staff", "beds")

@@ -20,13 +20,13 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``base_dir`` with its declared schema."""
+def read_table(spark: SparkSession, base_dir: str, name: str, path: str | None = None) -> DataFrame:
+    """Read table ``name`` with its declared schema from ``base_dir``, or from ``path`` if given."""
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(base_dir, name))
+    return reader.parquet(path or table_path(base_dir, name))
 
 
 # Most rows a side may have to be sent whole to every executor.  The four
@@ -61,12 +61,14 @@ class Tables:
     """Lazy accessor for the tables of one folder: ``Tables(spark, d).stays``.
 
     ``catalog(name)`` returns a catalog table with a broadcast hint once its
-    size has been checked (see ``bounded_broadcast``).
+    size has been checked (see ``bounded_broadcast``).  ``paths`` names tables that
+    lie elsewhere.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, paths: dict[str, str] | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.paths = paths or {}
         self._cache: dict[str, DataFrame] = {}
         self._catalogs: dict[str, DataFrame] = {}
 
@@ -78,10 +80,10 @@ class Tables:
         return self._catalogs[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name in ("spark", "base_dir"):
+        if name.startswith("_") or name in ("spark", "base_dir", "paths"):
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.base_dir, name)
+            self._cache[name] = read_table(self.spark, self.base_dir, name, self.paths.get(name))
         return self._cache[name]
 
 
