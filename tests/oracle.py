@@ -11,7 +11,7 @@ import duckdb
 from pyspark.sql import Row
 
 TABLES = ("patients", "stays", "treatments", "service_orders", "voucher_lines", "stock_lots",
-          "departments", "services", "staff", "beds", "change_log", "inbox")
+          "departments", "services", "staff", "beds", "change_log", "inbox", "settings", "transfers", "exams", "film_lots")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -271,3 +271,22 @@ def rebuild_tables(keyed: DataFrame) -> DataFrame:
         latest.alias("last"), F.count(F.lit(1)).alias("changes"))
     return rows.select("table_name", "row_key", "last.change_id", "last.changed_at", "last.deleted", "changes",
                        "last.image")
+
+
+def stale_rows(keyed: DataFrame) -> DataFrame:
+    """Rows that the record system doesn't show as they are now, and why.
+
+    ``keyed`` holds the changes that may be sent, with their keys.  The record system shows
+    the change delivered last, which is not always the latest: 'overtaken' rows were delivered in
+    the wrong order, those 'behind' wait for a later change, and the others were 'never_sent'.
+    """
+    gone = (F.col("operation") == "DELETE").alias("gone")
+    delivered = F.coalesce("processed", F.lit(False)) & F.col("processed_at").isNotNull()
+    rows = keyed.where("row_key IS NOT NULL").groupBy("table_name", "row_key").agg(
+        F.max(F.struct("changed_at", "change_id", delivered.alias("delivered"), gone, "image")).alias("latest"),
+        F.max(F.when(delivered, F.struct("processed_at", "change_id", gone, "image"))).alias("shown"))
+    differs = F.when(F.col("shown").isNull(), ~F.col("latest.gone")).when(F.col("latest.gone") | F.col("shown.gone"), F.col("latest.gone") != F.col("shown.gone")) \
+        .otherwise(F.col("latest.image") != F.col("shown.image"))
+    reason = F.when(F.col("shown").isNull(), "never_sent").when(F.col("latest.delivered"), "overtaken").otherwise("behind")
+    return rows.where(differs).select("table_name", "row_key", reason.alias("reason"), F.col("latest.change_id").alias("latest_id"),
+                                      F.col("shown.change_id").alias("shown_id"))

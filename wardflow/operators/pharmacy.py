@@ -365,7 +365,9 @@ def return_drugs(reqs: DataFrame, voucher_lines: DataFrame) -> DataFrame:
     named = r.select("voucher_id").distinct()
     issued = _issue_lines(voucher_lines).join(named, "voucher_id", "left_semi")
     returned = voucher_lines.where(F.col("movement").isin(*RETURNS)).join(named.withColumnRenamed("voucher_id", "source_voucher_id"), "source_voucher_id", "left_semi")
-    issues = returnable_lines(issued.unionByName(returned))
+    # Read several times below.
+    ensure_checkpoint_dir_for(reqs.sparkSession)
+    issues = returnable_lines(issued.unionByName(returned)).checkpoint(eager=True)
     in_store = F.col("cabinet_id").isNull()
     head = issues.groupBy("voucher_id").agg(
         F.max(in_store & ~F.col("dispensed").eqNullSafe(1)).alias("reducible"),
