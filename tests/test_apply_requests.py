@@ -105,3 +105,33 @@ def test_posting_and_then_voiding_restores_the_stock(spark):
     moved, start = counters(after["stock_lots"]), counters(lots)
     assert moved[1][1] + moved[2][1] == 9 and moved[3][0] == 5 and moved[3][2] == start[3][2] + 4
     assert counters(ledger.lots_moved(after["stock_lots"], after["voucher_lines"], undo=True)) == start
+
+
+def test_requests_inside_a_sheet_count_only_if_it_is_accepted(spark, tmp_path, monkeypatch):
+    def sheet(request_id, number):
+        return request(request_id, "treatment", TPCode=str(number), TPDate="2026-01-05T08:00:00", DepartmentCode="K1", BedNo=f"G{number}", TreatmentDoctorCode="NV1",
+                       EmployeeCode="NV1", PresCode=f"HD{number}", ParaClinReqCode=f"CD{number}", Ngay="2026-01-05T08:00:00", VoucherDate="2026-01-05",
+                       Prescriptions=[{"InventoryCode": "D1", "StoreHouse": "KHO01", "DispenseQty": 3}],
+                       ParaClinRequests=[{"MedSerCode": "S1", "ParaClinQty": 2, "FromDate": "2026-01-05T09:00:00"}]) | {"received_at": dt.datetime(2026, 1, 5)}
+
+    tables = {
+        "stays": [STAY | PERIOD | dict(discharged=0, inpatient=1, dept_id="K1", payer_id="06", admitted_at=dt.datetime(2026, 1, 1))],
+        "patients": [dict(patient_id="BN1")], "treatments": [], "voucher_lines": [], "service_orders": [],
+        "staff": [dict(staff_id="NV1", account="nv1", status="1", licence_no="1")],
+        "beds": [dict(bed_id=f"G{i}", dept_id="K1", blocked=0) for i in (7, 8)],
+        "services": [dict(service_id="S1", usable=1, approved=1, needs_result=0, list_price=Decimal(5), insured_price=Decimal(4))],
+        "stock_lots": [make_lot(1, "D1", "KHO01", None, "12/2026", None, 20, 0)], "inbox": [sheet(1, 7), sheet(2, 8)],
+    }
+    for name, rows in tables.items():
+        table(spark, name, *rows).write.parquet(f"{tmp_path}/base/{name}.parquet")
+    judged = spark.createDataFrame([(1, 1, "treatment", "success", None), (2, 2, "treatment", "error", "note")],
+                                   "request_id long, seq long, kind string, status string, rule string")
+    monkeypatch.setattr("wardflow.operators.verdicts.treatment_verdicts", lambda *_: judged)
+    apply_requests(spark, f"{tmp_path}/base", f"{tmp_path}/published", "treatment")
+    after = current_tables(spark, f"{tmp_path}/base", f"{tmp_path}/published")
+    assert [(r.sheet_id, r.staff_id) for r in after.treatments.collect()] == [(7, "NV1")]
+    assert {r.bed_id: r.patient_id for r in after.beds.collect()} == {"G7": "BN1", "G8": None}
+    assert [r.bed_id for r in after.stays.collect()] == ["G7"]
+    assert [(r.voucher_id, r.sheet_id, r.quantity, r.payer_id) for r in after.voucher_lines.collect()] == [("HD7", 7, 3, "06")]
+    assert [(r.order_id, r.sheet_id, r.quantity, r.amount, r.dept_id) for r in after.service_orders.collect()] == [("CD7", 7, 2, 10, "K1")]
+    assert [r.reserved for r in after.stock_lots.collect()] == [3]

@@ -109,7 +109,8 @@ def test_an_accepted_prescription_gives_a_voucher_line_per_lot(spark, monkeypatc
                                    "request_id long, seq long, kind string, status string, rule string")
     taken = spark.createDataFrame([(1, 1, lot, Decimal(n), Decimal(2), Decimal(1), Decimal(1)) for lot, n in ((1, 3), (2, 2))],
                                   "request_id long, line_no int, lot_id long, taken decimal(14,3), price decimal(18,4), insured_price decimal(18,4), cost decimal(18,4)")
-    monkeypatch.setattr(verdicts, "prescription_verdicts", lambda *_: (judged, taken))
+    versions = spark.createDataFrame([(1, None)], "request_id long, replaced_by long")
+    monkeypatch.setattr(verdicts, "prescription_verdicts", lambda *_: (judged, taken, versions))
     got = verdicts.post_prescriptions(spark, reqs, None, None, None, lots, stored).collect()
     assert sorted((row.request_id, row.voucher_id, row.replaces_earlier, row.lot_no or "", row.quantity, row.amount, row.staff_id) for row in got) == [
         (1, "HD1", True, "L1", 3, 6, "NV1"), (1, "HD1", True, "L2", 2, 4, "NV1"), (2, "HD2", False, "", None, None, None)]

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from wardflow.functions.columns import QTY, live
+from wardflow.functions.columns import QTY, live, utc_wall_clock
 from wardflow.operators import pharmacy, services, stock, treatments
+from wardflow.sources.requests import code
 
 
 def owner() -> Column:
@@ -71,6 +73,11 @@ def sheets_voided(reqs: DataFrame, stays: DataFrame, sheets: DataFrame, voucher_
             "stock_lots": lots_moved(stock_lots, issued, undo=True)}
 
 
+def in_form(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """``rows`` with the columns of ``schema``, NULL where they have none."""
+    return rows.select(*((F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema))
+
+
 def line_number(*parts: str | Column) -> Column:
     """A number for a new line, the same each time a task computes it."""
     return F.shiftrightunsigned(F.xxhash64(*parts), 1)
@@ -125,7 +132,44 @@ def prescriptions_posted(posted: DataFrame, reqs: DataFrame, stays: DataFrame, v
     lines = accepted.where("lot_id IS NOT NULL").join(heads, "request_id").join(period, "lot_id").withColumns({
         "line_id": line_number("request_id", "line_no", "lot_id"), "tag": F.lit("BT"), "voucher_date": F.col("issued_at").cast("date"),
         "store_id": F.when(~in_cabinet, F.col("store_id")), "dispensed": F.lit(0), "paid": F.lit(0), "deleted": F.lit(0)})
-    types = {field.name: field.dataType for field in voucher_lines.schema}
-    lines = lines.select(*((F.col(name) if name in lines.columns else F.lit(None)).cast(kind).alias(name) for name, kind in types.items()))
+    lines = in_form(lines, voucher_lines.schema)
     freed = lots_moved(stock_lots, replaced, undo=True)
     return {"voucher_lines": marked_deleted(voucher_lines, replaced).unionByName(lines), "stock_lots": lots_moved(freed, lines)}
+
+
+def orders_merged(merged: DataFrame, reqs: DataFrame, stays: DataFrame, service_orders: DataFrame) -> dict[str, DataFrame]:
+    """The line changes of ``verdicts.merge_service_orders`` are made; of an order sent again, only the last version counts."""
+    key = ["patient_id", "visit_id", "record_id"]
+    heads = reqs.select("request_id", "sheet_id", *key, code("EmployeeCode").alias("staff_id"), utc_wall_clock("received_at").alias("entered_at"))
+    changes = merged.where("status = 'success' AND action IS NOT NULL").join(heads, "request_id")
+    last = changes.groupBy(*key, "order_id").agg(F.max(F.struct("seq", "request_id"))["request_id"].alias("request_id"))
+    changes = changes.join(last, [*key, "order_id", "request_id"], "left_semi").withColumn("covered", F.coalesce("is_hi", F.lit(False)).cast("int"))
+    moved = ["quantity", "ordered_at", "unit_price", "surcharge", "amount", "covered"]
+    updates = changes.where("action = 'update'").select("line_id", F.lit(True).alias("_updated"), *(F.col(name).alias(f"_{name}") for name in moved))
+    kept = marked_deleted(service_orders, changes.where("action = 'delete'")).join(updates, "line_id", "left").withColumns(
+        {name: F.when(F.col("_updated"), F.col(f"_{name}")).otherwise(F.col(name)) for name in moved}).select(*service_orders.columns)
+    wards = stays.where(live()).groupBy(owner().alias("patient_id"), "visit_id", "record_id").agg(F.min("dept_id").alias("dept_id"))
+    new = changes.where("action = 'insert'").join(wards, key, "left").withColumns({
+        "line_id": line_number("request_id", "service_id", "ordered_at", "is_hi", "is_child"), "from_emr": F.lit(1),
+        "period_year": F.date_format("ordered_at", "yyyy"), "period_month": F.date_format("ordered_at", "MM"),
+        **{name: F.lit(0) for name in ("premium", "paid", "execution_state", "deleted")}})
+    return {"service_orders": kept.unionByName(in_form(new, service_orders.schema))}
+
+
+def sheets_posted(posted: DataFrame, accepted: DataFrame, stays: DataFrame, sheets: DataFrame, beds: DataFrame) -> dict[str, DataFrame]:
+    """Sheets of ``verdicts.post_treatment_sheets`` are stored, and their stays and beds follow.
+
+    ``accepted`` are the requests without an error: no other moves a bed.  Columns that a request doesn't carry keep their values.
+    """
+    rows = posted.where("status = 'success' AND latest").withColumn("from_emr", F.lit(1))
+    sent = [name for name in sheets.columns if name in rows.columns and name != "sheet_id"]
+    updates = rows.select("sheet_id", F.lit(True).alias("_sent"), *(F.col(name).alias(f"_{name}") for name in sent))
+    kept = sheets.join(updates, "sheet_id", "left").withColumns(
+        {name: F.when(F.col("_sent"), F.col(f"_{name}").cast(sheets.schema[name].dataType)).otherwise(F.col(name)) for name in sent}).select(*sheets.columns)
+    new = in_form(rows.join(sheets, "sheet_id", "left_anti"), sheets.schema)
+    holders = treatments.assign_beds(accepted, beds, stays).where("request_id IS NOT NULL OR patient_id IS NULL").select(
+        "dept_id", "bed_id", F.lit(True).alias("_moved"), F.col("patient_id").alias("_patient"), F.col("record_id").alias("_record"))
+    taken = beds.join(holders, ["dept_id", "bed_id"], "left").withColumns({
+        "patient_id": F.when(F.col("_moved"), F.col("_patient")).otherwise(F.col("patient_id")),
+        "record_id": F.when(F.col("_moved"), F.col("_record")).otherwise(F.col("record_id"))}).select(*beds.columns)
+    return {"treatments": kept.unionByName(new), "beds": taken} | stays_rolled_up(accepted, stays)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.columns import QTY, blank_to_null, live, to_qty, to_ts
 from wardflow.operators import pharmacy, rules, services, treatments
 from wardflow.sources.request_parts import prescription_lines
-from wardflow.sources.requests import body_field, code
+from wardflow.sources.requests import body_field, code, entries
 
 # Order in which each kind's checks run; the first failing one is reported.
 TREATMENT_RULES = ["vitals", "bed", "taken", "note", "stay", "staff", "diagnosis_limit"]
@@ -169,6 +169,15 @@ def post_treatment_sheets(reqs, stays, staff, beds, treatments_df) -> DataFrame:
     return verdicts.join(out.drop("seq"), "request_id", "left")
 
 
+# Lists in a treatment request that are requests of their own.
+NESTED = {"prescription": "Prescriptions", "service-order": "ParaClinRequests"}
+
+
+def nested_requests(reqs: DataFrame, kind: str) -> DataFrame:
+    """The requests of ``kind`` that treatment requests carry, under the treatment request's id and keys."""
+    return reqs.where(F.size(entries(NESTED[kind])) > 0).withColumn("kind", F.lit(kind))
+
+
 def post_prescriptions(spark, reqs, stays, staff, treatments_df, stock_lots, voucher_lines,
                        period: str | None = None) -> DataFrame:
     """Verdict per prescription request and, when accepted, its new voucher lines.

@@ -24,9 +24,31 @@ def _returns(reqs: DataFrame, t: Tables) -> dict[str, DataFrame]:
     return ledger.prescriptions_reduced(reqs, back["voucher_lines"], back["stock_lots"])
 
 
+def _orders(reqs: DataFrame, t: Tables) -> dict[str, DataFrame]:
+    merged = verdicts.merge_service_orders(reqs, t.stays, t.services, t.treatments, t.service_orders, t.patients)
+    return ledger.orders_merged(merged.checkpoint(eager=True), reqs, t.stays, t.service_orders)
+
+
+def _sheets(reqs: DataFrame, t: Tables) -> dict[str, DataFrame]:
+    """Accepted sheets, then the prescriptions and orders inside them, which may refer to the new sheets.
+
+    A refused sheet's prescriptions and orders aren't looked at; a refused one inside doesn't undo its sheet.
+    """
+    posted = verdicts.post_treatment_sheets(reqs, t.stays, t.staff, t.beds, t.treatments).checkpoint(eager=True)
+    accepted = reqs.join(posted.where("status = 'success'"), "request_id", "left_semi").checkpoint(eager=True)
+    tables = ledger.sheets_posted(posted, accepted, t.stays, t.treatments, t.beds)
+    for kind, handler in (("prescription", _prescriptions), ("service-order", _orders)):
+        nested = verdicts.nested_requests(accepted, kind)
+        if not nested.isEmpty():
+            tables |= handler(nested, t.changed(tables))
+    return tables
+
+
 #: What requests of each kind change, given the tables as they are.
 HANDLERS: dict[str, Callable[[DataFrame, Tables], dict[str, DataFrame]]] = {
+    "treatment": _sheets,
     "prescription": _prescriptions,
+    "service-order": _orders,
     "return-drug": _returns,
     "void-prescription": lambda reqs, t: ledger.prescriptions_voided(reqs, t.stays, t.voucher_lines, t.stock_lots),
     "cancel-service": lambda reqs, t: ledger.services_cancelled(reqs, t.stays, t.service_orders, t.services),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.operators import pharmacy, services, treatments
+from wardflow.operators import pharmacy, services, treatments, verdicts
 from wardflow.plans.rules import FOLDED_DIAGNOSES_CTE, PARSED_REQUESTS_CTE
 from wardflow.session import ensure_checkpoint_dir_for
 from wardflow.sources import requests as rq
@@ -109,8 +109,11 @@ def can_cancel_service(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def assign_beds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Beds after the accepted treatment requests; refused ones move nobody."""
     t = Tables(spark, base_dir)
-    return treatments.assign_beds(_reqs(t, "treatment"), t.beds, t.stays)
+    reqs = _reqs(t, "treatment")
+    judged = verdicts.treatment_verdicts(reqs, t.stays, t.catalog("staff"), t.catalog("beds"), t.treatments)
+    return treatments.assign_beds(reqs.join(judged.where("status = 'success'"), "request_id", "left_semi"), t.beds, t.stays)
 
 
 # Reference SQL (DuckDB) for the request checks and folds above.

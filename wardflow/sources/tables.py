@@ -79,6 +79,12 @@ class Tables:
             self._catalogs[name] = bounded_broadcast(df, files=files)
         return self._catalogs[name]
 
+    def changed(self, tables: dict[str, DataFrame]) -> Tables:
+        """These tables with some replaced."""
+        now = Tables(self.spark, self.base_dir, self.paths)
+        now._cache = self._cache | tables
+        return now
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name in ("spark", "base_dir", "paths"):
             raise AttributeError(name)
