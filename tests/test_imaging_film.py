@@ -1,23 +1,20 @@
-import datetime as dt
 from decimal import Decimal
 
+from tests.test_posting_rules import table
 from wardflow.operators.imaging import consume_film
 
 
-def test_film_comes_from_first_single_lot_that_covers_it(spark):
-    # made-up matches, catalogs and film lots for the test
-    matches = spark.createDataFrame([
-        (1, False, "HA01", 10, "CD1", dt.datetime(2026, 3, 2, 8, 0), "matched"),
-        (2, False, "HA01", 11, "CD2", dt.datetime(2026, 3, 5, 9, 0), "matched"),
-        (3, True, "HA01", 12, "CD3", dt.datetime(2026, 3, 5, 9, 0), "matched"),
-        (4, False, "HA02", 13, "CD4", dt.datetime(2026, 3, 6, 9, 0), "matched"),
-        (5, False, "HA01", None, None, None, "no_order"),
-    ], "request_id long, retract boolean, service_id string, line_id long, order_id string, "
-       "line_ordered_at timestamp_ntz, status string")
-    services = spark.createDataFrame([("HA01", "XQ ngực thẳng"), ("HA02", "Siêu âm bụng")], "service_id string, name string")
-    films = spark.createDataFrame([("HA01", "F1", Decimal(2))], "service_id string, film_id string, qty decimal(14,3)")
-    lots = spark.createDataFrame([(7, "F1", "202603", Decimal(1)), (8, "F1", "202603", Decimal(5)),
-                                  (9, "F1", "202603", Decimal(9))],
-                                 "lot_id long, film_id string, period string, remaining decimal(14,3)")
-    got = {r.request_id: (r.lot_id, r.voucher_id) for r in consume_film(matches, services, films, lots).collect()}
-    assert got == {1: (8, "2026030001"), 2: (8, "2026030002")}
+def test_film_comes_from_the_first_lot_that_covers_it(spark):
+    # Made-up order lines and film lots.
+    month = dict(period_year="2026", period_month="03")
+    lines = [dict(line_id=i, service_id=service, execution_state=state) | month for i, service, state in (
+        (10, "HA01", 1), (11, "HA01", 1), (12, "HA01", 1), (13, "HA02", 1), (14, "HA01", 0), (15, "HA01", 1), (16, "HA03", 1), (17, "HA01", 1))]
+    films = [dict(service_id="HA01", modality="XQ", exposures=1, quantity=Decimal(2)), dict(service_id="HA02", modality="SA", exposures=1, quantity=Decimal(1))]
+    issue = lambda line, number, deleted=None: dict(line_id=line, voucher_no=number, quantity=Decimal(2), issued_at=None, deleted=deleted)
+    lots = [dict(lot_id=7, film_id="F1", opening=Decimal(1), default_for=films, issues=[]),
+            dict(lot_id=8, film_id="F1", opening=Decimal(5), issued=Decimal(4), default_for=films, issues=[issue(14, "2026030003"), issue(15, "2026030002")]),
+            dict(lot_id=9, film_id="F1", opening=Decimal(4), default_for=films, issues=[issue(17, "2026030009", 1)])]
+    got = consume_film(table(spark, "service_orders", *lines), table(spark, "film_lots", *(lot | month for lot in lots))).collect()
+    assert {r.line_id: (r.action, r.lot_id, r.voucher_no) for r in got} == {
+        14: ("take_back", 8, "2026030003"), 10: ("issue", 8, "2026030010"), 11: ("issue", 9, "2026030011"), 12: ("issue", 9, "2026030012"),
+        17: ("no_stock", None, None)}

@@ -10,8 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.window import Window
 
-from wardflow.functions.columns import live, to_ts
+from wardflow.functions.columns import QTY, live, to_ts
+from wardflow.session import ensure_checkpoint_dir_for
 
 REPORT_FIELDS = ("KetLuan", "MoTa", "GhiChu")
 
@@ -207,32 +209,65 @@ def orders_after_results(posted: DataFrame, service_orders: DataFrame) -> DataFr
     return service_orders.join(last, "line_id", "left").withColumn("execution_state", F.coalesce("_state", "execution_state")).select(*service_orders.columns)
 
 
-# Service name prefixes of the imaging kinds that use film: X-ray, spine X-ray, MRI, CT.
+# Imaging kinds that use film: X-ray, digital X-ray, MRI, CT.
 FILM_KINDS = ("XQ", "XQKTS", "MRI", "CCT")
+FILM_MOVES = "line_id bigint, film_id string, period string, lot_id bigint, quantity decimal(14,3), place bigint"
 
 
-def consume_film(matches: DataFrame, services: DataFrame, default_films: DataFrame, film_lots: DataFrame) -> DataFrame:
-    """Film issued for performed film-using results, from the first single lot that covers it.
+def consume_film(service_orders: DataFrame, film_lots: DataFrame) -> DataFrame:
+    """Film to hand out for performed results, and film to take back for lines no longer performed.
 
-    ``default_films`` (service_id, film_id, qty) names each service's film;
-    ``film_lots`` (lot_id, film_id, period, remaining).  A result takes its
-    whole quantity from the first lot (by lot id) of its film and month that
-    has enough left on its own; the voucher number is the month ``YYYYMM``
-    plus a 4-digit running number within the month.
+    Film comes back first.  Then each performed line without film, in order of its time, takes its
+    service's default quantity from the first lot (by number) of its month that covers all of it.
+    A line that no lot covers is listed without a lot.  Voucher numbers are the month and
+    a running number that goes on after the month's highest, film by film.
     """
-    from pyspark.sql.window import Window
-
-    kinds = F.lit(False)
-    for k in FILM_KINDS:
-        kinds = kinds | F.upper(F.trim("name")).startswith(k)
-    film_svc = services.where(kinds).select("service_id")
-    m = matches.where((F.col("status") == "matched") & ~F.col("retract")) \
-        .join(film_svc, "service_id", "left_semi").join(default_films, "service_id") \
-        .withColumn("period", F.date_format("line_ordered_at", "yyyyMM"))
-    cand = m.join(film_lots, ["film_id", "period"]).where(F.col("remaining") >= F.col("qty"))
-    first = cand.groupBy("request_id").agg(F.min(F.struct("lot_id", "film_id", "qty", "period")).alias("f"))
-    number = F.row_number().over(Window.partitionBy("f.period").orderBy("request_id")).cast("string")
-    return first.select("request_id", F.col("f.lot_id").alias("lot_id"), F.col("f.film_id").alias("film_id"),
-                        F.col("f.qty").alias("qty"),
-                        F.concat(F.col("f.period"), F.lpad(number, F.greatest(F.length(number), F.lit(4)), F.lit("0")))
-                        .alias("voucher_id"))
+    period = F.concat("period_year", "period_month").alias("period")
+    performed = service_orders.where(live() & (F.col("execution_state") == 1)).select("line_id", "service_id", "ordered_at", period)
+    lots = film_lots.select("lot_id", "film_id", period, "issues", (
+        F.col("opening") + F.coalesce("received", F.lit(0)) - F.coalesce("issued", F.lit(0))).alias("left"))
+    issued = lots.select("lot_id", "film_id", "period", F.explode("issues").alias("i")).select("lot_id", "film_id", "period", "i.*")
+    held = issued.where(live())
+    back = held.join(performed, "line_id", "left_anti")
+    returned = back.groupBy("lot_id").agg(F.sum("quantity").alias("back"))
+    supply = lots.join(returned, "lot_id", "left").select("film_id", "period", "lot_id", (F.col("left") + F.coalesce("back", F.lit(0))).cast(QTY).alias("quantity"))
+    films = film_lots.select("film_id", F.explode("default_for").alias("d")).where(F.col("d.modality").isin(*FILM_KINDS)) \
+        .select("film_id", "d.service_id", "d.quantity").distinct()
+    wanted = performed.join(held.select("line_id"), "line_id", "left_anti").join(films, "service_id").select("film_id", "period", "quantity", "line_id", "ordered_at")
+    # Each film's lots of a month, by number, and then the lines that want it.
+    rows = supply.unionByName(wanted, allowMissingColumns=True).repartition("film_id", "period").sortWithinPartitions(
+        "film_id", "period", F.col("line_id").isNotNull(), "lot_id", "ordered_at", "line_id")
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, stock, place = None, {}, 0
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                if (row["film_id"], row["period"]) != key:
+                    key, stock, place = (row["film_id"], row["period"]), {}, 0
+                if row["line_id"] is None:
+                    stock[row["lot_id"]] = row["quantity"]
+                    continue
+                lot = next((lot for lot, left in stock.items() if left >= row["quantity"]), None)
+                if lot is not None:
+                    stock[lot] -= row["quantity"]
+                    place += 1
+                found.append({name: row[name] for name in ("line_id", "film_id", "period", "quantity")} | {"lot_id": lot, "place": place if lot is not None else None})
+            yield pa.RecordBatch.from_pylist(found, schema=FILM_SCHEMA)
+
+    # Read twice: for the numbers each film needs, and for the lines.
+    ensure_checkpoint_dir_for(service_orders.sparkSession)
+    taken = rows.mapInArrow(fold, FILM_MOVES).checkpoint()
+    months = issued.groupBy(F.substring("voucher_no", 1, 6).alias("period")).agg(F.max(F.substring("voucher_no", 7, 20).try_cast("bigint")).alias("highest"))
+    before = Window.partitionBy("period").orderBy("film_id").rowsBetween(Window.unboundedPreceding, -1)
+    starts = taken.groupBy("period", "film_id").agg(F.count("lot_id").alias("n")).join(months, "period", "left").select(
+        "period", "film_id", (F.coalesce("highest", F.lit(0)) + F.coalesce(F.sum("n").over(before), F.lit(0))).alias("start"))
+    number = (F.col("start") + F.col("place")).cast("string")
+    given = taken.join(starts, ["period", "film_id"]).select(
+        "line_id", F.when(F.col("lot_id").isNull(), "no_stock").otherwise("issue").alias("action"), "film_id", "lot_id", "quantity",
+        F.concat("period", F.lpad(number, F.greatest(F.length(number), F.lit(4)), F.lit("0"))).alias("voucher_no"))
+    return given.unionByName(back.select("line_id", F.lit("take_back").alias("action"), "film_id", "lot_id", "quantity", "voucher_no"))
+
+
+FILM_SCHEMA = pa.schema({"line_id": pa.int64(), "film_id": pa.string(), "period": pa.string(), "lot_id": pa.int64(),
+                         "quantity": pa.decimal128(14, 3), "place": pa.int64()})

@@ -48,6 +48,11 @@ def match_results(spark: SparkSession, base_dir: str) -> DataFrame:
     return imaging.match_results(rq.parsed_requests(t.inbox, ["imaging-result"]), t.service_orders, t.stays)
 
 
+def consume_film(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return imaging.consume_film(t.service_orders, t.film_lots)
+
+
 def post_imaging_results(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return imaging.post_imaging_results(rq.parsed_requests(t.inbox, ["imaging-result"]), t.catalog("staff"),
