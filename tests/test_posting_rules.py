@@ -95,6 +95,9 @@ def test_outpatients_get_no_discharge_repair(spark, monkeypatch):
     stays = table(spark, "stays", stay("P1"), stay("P2", discharged=1), stay("P3", record_id="N3", inpatient=0), stay("P4"))
     got = reconcile.reconcile_census(stays, None, "2026-04-01 00:00:00").collect()
     assert {row.record_id: row.repair for row in got} == {"BAP2": "discharge", "BAP4": "admission"}
+    repairs = reconcile.reconcile_census(stays, None, "2026-04-01 00:00:00")
+    ward = reconcile.reconcile_summary(stays, None, table(spark, "departments", dict(dept_id="D1", kind=1, treats=1)), repairs).first()
+    assert (ward.remote_count, ward.stale_count) == (2, 1)
 
 
 def test_an_accepted_prescription_gives_a_voucher_line_per_lot(spark, monkeypatch):

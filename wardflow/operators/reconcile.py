@@ -49,6 +49,11 @@ def remote_census(change_log: DataFrame) -> DataFrame:
         .select("record_id", F.col("last.remote_dept").alias("remote_dept"))
 
 
+def remote_inpatients(stays: DataFrame, change_log: DataFrame) -> DataFrame:
+    """The remote census without outpatient visits, which the record system lists too."""
+    return remote_census(change_log).join(stays.where("inpatient = 0").select("record_id"), "record_id", "left_anti")
+
+
 def reconcile_census(stays: DataFrame, change_log: DataFrame, as_of: str, look_back: int = 90) -> DataFrame:
     """Repairs for both kinds of mismatch between the remote census and local stays.
 
@@ -61,8 +66,7 @@ def reconcile_census(stays: DataFrame, change_log: DataFrame, as_of: str, look_b
     local = stays.where(F.col("inpatient") == 1).select(
         "record_id", "patient_id", "dept_id", "admitted_at",
         (live() & (F.coalesce(F.col("discharged"), F.lit(0)) == 0)).alias("active"))
-    visits = stays.where(F.col("inpatient") == 0).select("record_id")
-    remote = remote_census(change_log).join(visits, "record_id", "left_anti").withColumn("on_remote", F.lit(True))
+    remote = remote_inpatients(stays, change_log).withColumn("on_remote", F.lit(True))
     j = local.join(remote, "record_id", "full_outer")
     recent = F.col("admitted_at").between(end - F.make_dt_interval(F.lit(look_back)), end)
     repair = (F.when(F.col("on_remote") & ~F.coalesce(F.col("active"), F.lit(False)), "discharge")
@@ -80,7 +84,7 @@ def reconcile_summary(stays: DataFrame, change_log: DataFrame, departments: Data
     ``receipts`` (record_id, ok) are the delivery results of the repairs;
     without them every planned repair counts as pending.
     """
-    remote = remote_census(change_log).groupBy(F.col("remote_dept").alias("dept_id")) \
+    remote = remote_inpatients(stays, change_log).groupBy(F.col("remote_dept").alias("dept_id")) \
         .agg(F.count(F.lit(1)).alias("remote_count"))
     local = stays.where((F.col("inpatient") == 1) & live() & (F.coalesce(F.col("discharged"), F.lit(0)) == 0)) \
         .groupBy("dept_id").agg(F.count(F.lit(1)).alias("local_count"))
