@@ -156,6 +156,14 @@ def test_every_request_is_returned_or_reduced(spark, seed):
     assert not returned & reduced
 
 
+def test_reductions_sort_only_the_vouchers_they_name(spark, tmp_path):
+    lines, reqs = build_case(0)
+    spark.createDataFrame(lines, SCHEMAS["voucher_lines"]).write.parquet(str(tmp_path / "lines"))
+    requests = parsed_requests(spark.createDataFrame(reqs, SCHEMAS["inbox"]))
+    reduced = reduce_prescriptions(requests, spark.read.parquet(str(tmp_path / "lines")))
+    assert "parquet" not in reduced._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 @pytest.mark.parametrize("seed", range(2))
 def test_no_lot_takes_back_more_than_it_issued_over_two_batches(spark, seed):
     lines, reqs = build_case(seed)

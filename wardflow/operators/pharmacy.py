@@ -414,7 +414,12 @@ def reduce_prescriptions(reqs: DataFrame, voucher_lines: DataFrame) -> DataFrame
     the voucher is left with no line, else 'reduce'.
     """
     r = return_requests(reqs).where(F.col("cabinet_id").isNull())
-    lines = voucher_lines.where(live() & (F.col("movement") == "xbb") & F.col("cabinet_id").isNull())
+    # Few vouchers are named in requests; the lines of the others needn't be sorted.  Read several times below.
+    ensure_checkpoint_dir_for(reqs.sparkSession)
+    r = r.checkpoint(eager=True)
+    lines = _issue_lines(voucher_lines).where(F.col("cabinet_id").isNull()).select(
+        "voucher_id", "drug_id", "line_id", "line_no", "quantity", "cost", "dispensed", "paid") \
+        .join(r.select("voucher_id").distinct(), "voucher_id", "left_semi").checkpoint(eager=True)
     head = lines.groupBy("voucher_id").agg(F.max(F.col("dispensed").eqNullSafe(1)).alias("dispensed"),
                                            F.max(F.col("paid").eqNullSafe(1)).alias("paid"),
                                            F.sum("quantity").cast(SUM_QTY).alias("voucher_qty"))
