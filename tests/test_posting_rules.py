@@ -42,6 +42,14 @@ def test_an_order_id_on_two_stays_changes_only_its_own_lines(spark, monkeypatch)
     assert sorted((row.line_id, row.action) for row in got) == [(1, "update"), (2, "delete")]
 
 
+def test_order_rules_are_settled_before_lines_are_merged(spark):
+    body = {"PatientCode": "P1", "AdmissionCode": "V1", "MedicalRecordNo": "BAP1", "ParaClinReqCode": "O1", "ParaClinRequests": [{"MedSerCode": "S1"}]}
+    tables = [table(spark, name) for name in ("stays", "services", "treatments", "service_orders", "patients")]
+    merged = verdicts.merge_service_orders(requests(spark, "service-order", body), *tables)
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert "pending_duplicate" not in plan and plan.count("Join") < 12
+
+
 def test_an_order_sent_twice_keeps_its_child_services(spark):
     line = {"MedSerCode": "S1", "ParaClinQty": 2, "FromDate": "2026-03-10T09:00:00", "IsHI": True}
     body = {"PatientCode": "P1", "AdmissionCode": "V1", "MedicalRecordNo": "BAP1", "TPCode": "7", "ParaClinReqCode": "O1", "ParaClinRequests": [line]}

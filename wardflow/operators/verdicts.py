@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.columns import QTY, blank_to_null, live, to_qty, to_ts
 from wardflow.operators import pharmacy, rules, services, treatments
+from wardflow.session import ensure_checkpoint_dir_for
 from wardflow.sources.request_parts import prescription_lines
 from wardflow.sources.requests import body_field, code, entries
 
@@ -111,6 +112,12 @@ def prescription_verdicts(spark, reqs, stays, staff, treatments_df, stock_lots,
 
 
 def service_order_verdicts(reqs, stays, services_df, treatments_df, service_orders, patients) -> DataFrame:
+    """Verdicts of service-order requests.
+
+    Each rule is settled in the checkpoint folder before the next one runs: the small tables
+    that their joins send to all executors would fill the driver's memory if all were built at once.
+    """
+    ensure_checkpoint_dir_for(reqs.sparkSession)
     r = reqs.where(F.col("kind") == "service-order")
     children = services.wanted_lines(r, services_df, patients).where("is_child")
     v = [
@@ -126,7 +133,7 @@ def service_order_verdicts(reqs, stays, services_df, treatments_df, service_orde
         _ranked(services.check_locked_lines(r, service_orders, children, own_stay=True).select("request_id", "rule").distinct(),
                 SERVICE_ORDER_RULES),
     ]
-    return first_violation(r, v)
+    return first_violation(r, [rule.checkpoint(eager=True) for rule in v])
 
 
 def post_treatment_sheets(reqs, stays, staff, beds, treatments_df) -> DataFrame:
@@ -226,6 +233,8 @@ def merge_service_orders(reqs, stays, services_df, treatments_df, service_orders
     from pyspark.sql.window import Window
 
     verdicts = service_order_verdicts(reqs, stays, services_df, treatments_df, service_orders, patients)
+    ensure_checkpoint_dir_for(reqs.sparkSession)
+    verdicts = verdicts.checkpoint(eager=True)  # read twice below
     ok = verdicts.where(F.col("status") == "success").select("request_id")
     r = reqs.where(F.col("kind") == "service-order").join(ok, "request_id", "left_semi")
     wanted = services.priced(services.wanted_lines(r, services_df, patients, as_of_time), stays, services_df,

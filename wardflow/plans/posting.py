@@ -32,7 +32,7 @@ def post_prescriptions(spark: SparkSession, base_dir: str, period: str | None =
 
 def merge_service_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return ops.merge_service_orders(parsed_requests(t.inbox, ["service-order"]), t.stays, t.catalog("services"),
+    return ops.merge_service_orders(_settled_requests(spark, t, ["service-order"]), t.stays, t.catalog("services"),
                                     t.treatments, t.service_orders, t.patients)
 
 
