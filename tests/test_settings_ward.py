@@ -1,4 +1,4 @@
-from wardflow.operators.ward import append_ward_entries
+from wardflow.operators.ward import append_ward_entries, parse_ward_entries
 from wardflow.sources.settings import typed_settings
 
 
@@ -27,3 +27,22 @@ def test_ward_entries_defaults_and_bad_fields(spark):
     assert len(out) == 1 and out[0].key == 7
     assert '"issued_at":"2026-02-05T08:30:00.000"' in out[0].row and '"deleted":0' in out[0].row
     assert out[0].bad_fields == ["days"]
+
+
+def test_ward_entries_generate_code_that_the_jvm_compiles(spark):
+    entries = spark.createDataFrame([], "table_name string, fields map<string,string>")
+    for table in ("treatments", "voucher_lines", "service_orders"):
+        plan = parse_ward_entries(entries.repartition(1), table)._jdf.queryExecution()
+        stages = spark._jvm.org.apache.spark.sql.execution.debug.__getattr__("package").codegenStringSeq(plan.sparkPlan())
+        sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+        assert max(sizes, default=0) <= 8000
+
+
+def test_ward_entries_take_shorter_times_and_any_null(spark):
+    # made-up ward entries for the test
+    times = {"05/02/2026 08:30:01.5": "08:30:01.500", "05/02/2026 08:30:01": "08:30:01.000", "05/02/2026 08:30": "08:30:00.000", " 05/02/2026 ": "00:00:00.000"}
+    rows = [("voucher_lines", {"line_id": str(i), "issued_at": text, "voucher_id": "NuLL", "drug_id": "null "}) for i, text in enumerate(times)]
+    out = append_ward_entries(spark.createDataFrame(rows, "table_name string, fields map<string,string>")).orderBy("key").collect()
+    for row, time in zip(out, times.values()):
+        assert f'"issued_at":"2026-02-05T{time}"' in row.row and '"voucher_id":null' in row.row and '"drug_id":"null "' in row.row
+        assert row.bad_fields == []

@@ -17,10 +17,7 @@ WARD_TABLES = ("treatments", "voucher_lines", "service_orders")
 def _typed(text, dtype: T.DataType):
     t = F.trim(text)
     if isinstance(dtype, T.TimestampNTZType):
-        return F.coalesce(F.try_to_timestamp(t, F.lit("dd/MM/yyyy HH:mm:ss.SSSSSS")),
-                          F.try_to_timestamp(t, F.lit("dd/MM/yyyy HH:mm:ss")),
-                          F.try_to_timestamp(t, F.lit("dd/MM/yyyy HH:mm")),
-                          F.try_to_timestamp(t, F.lit("dd/MM/yyyy"))).cast(T.TimestampNTZType())
+        return F.try_to_timestamp(t, F.lit("dd/MM/yyyy[ HH:mm[:ss[.SSSSSS]]]")).cast(T.TimestampNTZType())
     if isinstance(dtype, T.DateType):
         return F.to_date(F.try_to_timestamp(t, F.lit("dd/MM/yyyy")))
     if isinstance(dtype, T.StringType):
@@ -36,23 +33,34 @@ def parse_ward_entries(entries: DataFrame, table: str) -> DataFrame:
     fields that had text but did not parse.
     """
     schema = SCHEMAS[table]
-    e = entries.where(F.col("table_name") == table)
-    texts = []
-    for field in schema.fields:
-        raw = F.col("fields").getItem(field.name)
-        text = F.when(~F.lower(raw).isin("", "null"), raw)
-        if field.name in DEFAULTS:
-            text = F.coalesce(text, F.lit(DEFAULTS[field.name]))
-        texts.append(text.alias("_text_" + field.name))
-    # Text first, typed values second, the parse check last: each value is
-    # parsed once, and every projection stays small enough for code generation.
-    e = e.select(*texts)
-    e = e.select(*[F.col("_text_" + f.name) for f in schema.fields],
-                 *[_typed(F.col("_text_" + f.name), f.dataType).alias(f.name) for f in schema.fields])
-    bad = [F.when(F.col("_text_" + f.name).isNotNull() & F.col(f.name).isNull(), F.lit(f.name))
-           for f in schema.fields]
-    return e.select(*[f.name for f in schema.fields],
-                    F.filter(F.array(*bad), lambda x: x.isNotNull()).alias("bad_fields"))
+    places = {f.name: place for place, f in enumerate(schema.fields)}
+
+    def filled(text):
+        return F.when(~((text == "") | ((F.length(text) == 4) & (F.lower(text) == "null"))), text)
+
+    def cells(dtype: T.DataType, names: list[str]):
+        """Text and value of every field of a type."""
+        defaults = F.array(*[F.lit(DEFAULTS.get(name)).cast("string") for name in names])
+        texts = F.transform(F.array(*[F.col("fields").getItem(name) for name in names]),
+                            lambda text, i: F.coalesce(filled(text), F.get(defaults, i)))
+        return F.transform(texts, lambda text: F.struct(text.alias("text"), _typed(text, dtype).alias("value")))
+
+    def bad_places(group: str, names: list[str]):
+        place = F.array(*[F.lit(places[name]) for name in names])
+        found = F.transform(group, lambda cell, i: F.when(cell["text"].isNotNull() & cell["value"].isNull(), F.get(place, i)))
+        return F.filter(found, lambda x: x.isNotNull())
+
+    # One expression parses all fields of a type.  With one for each field, the code generated
+    # for a row is too long for the JVM to compile, and runs many times slower.
+    types = list(dict.fromkeys(f.dataType for f in schema.fields))
+    groups = {f"_{i}": [f.name for f in schema.fields if f.dataType == dtype] for i, dtype in enumerate(types)}
+    e = entries.where(F.col("table_name") == table) \
+        .select(*[cells(dtype, names).alias(group) for dtype, (group, names) in zip(types, groups.items())])
+    value = {name: F.col(group)[i]["value"] for group, names in groups.items() for i, name in enumerate(names)}
+    bad = F.array_sort(F.concat(*[bad_places(group, names) for group, names in groups.items()]))
+    all_names = F.array(*map(F.lit, places))
+    return e.select(*[value[name].alias(name) for name in places],
+                    F.transform(bad, lambda place: F.get(all_names, place)).alias("bad_fields"))
 
 
 def append_ward_entries(entries: DataFrame) -> DataFrame:
