@@ -241,7 +241,7 @@ def merge_service_orders(reqs, stays, services_df, treatments_df, service_orders
                              laygiadan, laygiadv).withColumnRenamed("from_date", "ordered_at")
     amount = (F.coalesce("unit_price", F.lit(0)) * F.col("quantity")).cast("decimal(18,4)")
     place = F.row_number().over(Window.partitionBy("request_id", "service_id").orderBy("ordered_at", "is_hi", "is_service"))
-    wanted = wanted.withColumn("amount", amount).withColumn("place", place)
+    wanted = wanted.withColumn("amount", amount).withColumn("place", place).checkpoint(eager=True)  # read twice, too
     locked = F.coalesce((F.col("paid") == 1) | (F.col("execution_state") == 1), F.lit(False))
     stored = service_orders.where(live()).select(F.upper("patient_id").alias("patient_id"), "visit_id", "record_id",
                                                  "order_id", "service_id", "line_id", locked.alias("locked"),
