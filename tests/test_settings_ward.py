@@ -30,12 +30,12 @@ def test_ward_entries_defaults_and_bad_fields(spark):
 
 
 def test_ward_entries_generate_code_that_the_jvm_compiles(spark):
-    entries = spark.createDataFrame([], "table_name string, fields map<string,string>")
+    entries = spark.createDataFrame([("treatments", {}), ("voucher_lines", {}), ("service_orders", {})], "table_name string, fields map<string,string>")
     for table in ("treatments", "voucher_lines", "service_orders"):
-        plan = parse_ward_entries(entries.repartition(1), table)._jdf.queryExecution()
-        stages = spark._jvm.org.apache.spark.sql.execution.debug.__getattr__("package").codegenStringSeq(plan.sparkPlan())
+        plan = parse_ward_entries(entries, table)._jdf.queryExecution()
+        stages = spark._jvm.org.apache.spark.sql.execution.debug.__getattr__("package").codegenStringSeq(plan.executedPlan())
         sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
-        assert max(sizes, default=0) <= 8000
+        assert sizes and max(sizes) <= 8000
 
 
 def test_ward_entries_take_shorter_times_and_any_null(spark):
