@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -42,6 +43,17 @@ def test_pieces_equal_the_library():
         assert codec.decode(ids) == model.decode(ids)
 
 
+def test_runs_that_begin_alike_share_their_first_paths():
+    codec = pieces.PieceCodec(MODEL)
+    codec.encode("unthinkable")
+    started = {begin: list(paths) for begin, paths in codec.begun.items()}
+    model = SentencePieceProcessor(model_file=MODEL)
+    lines = [model.encode(text) for text in ("unthinking", "unthankful", "unth")]
+    assert [np.frombuffer(codec.encode(text), "<i4").tolist() for text in ("unthinking", "unthankful", "unth")] == lines
+    assert len(started) == 1 and codec.begun == started
+    assert codec.decode_lists(pa.array([[], *lines, None], pa.list_(pa.int32()))[1:]) == ["unthinking", "unthankful", "unth", ""]
+
+
 def test_pieces_job(spark, docs):
     got = pieces.decode_pieces(pieces.encode_pieces(docs, MODEL), MODEL).select("doc_id", "text").collect()
     want = [(row.doc_id, (row.text or "").replace("▁", " ")) for row in docs.collect()]
