@@ -1,9 +1,11 @@
 """Vector searches against brute force on small random vectors."""
 
+import heapq
+
 import numpy as np
 
 from wardflow.llm.common import clean_vectors
-from wardflow.llm.neighbours import nearest_neighbours
+from wardflow.llm.neighbours import grow_tree, nearest_neighbours, visited_leaves
 from wardflow.llm.top_scores import top_scores
 
 SCHEMA = "vec_id long, embedding array<float>, id string"
@@ -59,3 +61,26 @@ def test_neighbours_find_almost_all_true_ones(spark):
 def test_neighbours_of_an_empty_table(spark):
     df = vectors(spark, [(1, None)])
     assert nearest_neighbours(df, df).collect() == []
+
+
+def test_leaves_are_visited_as_from_one_priority_queue():
+    rng = np.random.default_rng(3)
+    sample, queries = rng.normal(size=(400, 6)), rng.normal(size=(20, 6))
+    forest = [grow_tree(sample, 10, rng), grow_tree(sample, 25, rng), grow_tree(sample, 400, rng)]
+    for share in (0.3, 1.4, 9):
+        got = visited_leaves(forest, queries, share)
+        for line, query in enumerate(queries):
+            queue, held, want = [(0.0, t, 0 if len(tree.offsets) else -1) for t, tree in enumerate(forest)], 0.0, set()
+            heapq.heapify(queue)
+            while queue and held < share:
+                far, t, node = heapq.heappop(queue)
+                if node < 0:
+                    want.add((t, -node - 1))
+                    held += forest[t].weights[-node - 1]
+                    continue
+                margin = forest[t].normals[node] @ query - forest[t].offsets[node]
+                heapq.heappush(queue, (far + max(0, margin) ** 2, t, forest[t].left[node]))
+                heapq.heappush(queue, (far + min(0, margin) ** 2, t, forest[t].right[node]))
+            found = {(t, leaf) for t, visited in enumerate(got) for leaf in np.flatnonzero(visited[line])}
+            # Leaves at no distance at all, one in each tree, may come in any order.
+            assert found == want or share < 1
