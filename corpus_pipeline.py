@@ -10,14 +10,17 @@ from __future__ import annotations
 
 import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm import near_duplicates as near
 from wardflow.llm import packing, quality, queries, secret_spans
+from wardflow.llm.text_pairs import MOST_BROADCAST, row_key
 from wardflow.session import ensure_checkpoint_dir_for
 
+#: A character that isn't ASCII white space.
+WORD = r"[^\x20\x09-\x0D]"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
@@ -27,17 +30,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id; all without words."""
-
-    @F.pandas_udf("binary")
-    def set_name(texts: pd.Series) -> pd.Series:
-        return pd.Series([near.class_of(shingles) for shingles in near.text_sets(texts.tolist(), 5)], dtype=object)
-
-    first = near.near_duplicates(docs).where("class is not null").groupBy("group").agg(F.min(F.struct(F.col("doc_id").alias("id"), "class")).alias("first"))
-    rows = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"), F.col("doc_id").cast("long").alias("id"), set_name("text").alias("class"), F.monotonically_increasing_id().alias("at"))
-    rows = rows.join(first.select("first.*", F.lit(True).alias("chosen")).withColumnsRenamed({"id": "first_id", "class": "first_class"}), F.col("id").eqNullSafe(F.col("first_id")) & (F.col("class") == F.col("first_class")), "left")
-    # A repeated row of a chosen document goes too.
-    kept = rows.where("chosen or class is null").withColumn("copy", F.coalesce("class", F.col("at").cast("string").cast("binary")))
-    return kept.dropDuplicates(["id", "copy"]).select("row.*")
+    found = near.near_duplicates(docs).where("class is not null").groupBy("group", F.col("doc_id").alias("id"), "class", "key").agg(F.count("*").alias("copies"))
+    first = found.groupBy("group").agg(F.min(F.struct("id", "class", "key", "copies")).alias("first")).select("first.key", "first.copies").checkpoint()
+    chosen = F.broadcast(first) if first.count() <= MOST_BROADCAST else first
+    rows = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"), row_key().alias("key"), F.coalesce(F.col("text").rlike(WORD), F.lit(False)).alias("worded"))
+    kept = rows.join(chosen, "key", "left").where("copies = 1 or not worded").select("row.*")
+    # Of a chosen document whose row is repeated, one row stays.
+    repeated = first.where("copies > 1")
+    return kept if repeated.isEmpty() else kept.union(rows.where("worded").join(repeated, "key").dropDuplicates(["key"]).select("row.*"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -26,3 +26,9 @@ def test_one_of_each_group_of_copies_stays(spark):
     got = corpus_pipeline.keep_distinct(spark, docs.union(docs.where("doc_id = 3")), "")
     assert got.columns == docs.columns
     assert sorted(row.doc_id for row in got.collect()) == [1, 3, 4, 5]
+
+
+def test_kept_documents_pass_no_python_and_no_shuffle(spark):
+    docs = documents(spark, "something else entirely is written in here", None, "a b c")
+    plan = corpus_pipeline.keep_distinct(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Arrow" not in plan and " hashpartitioning" not in plan
