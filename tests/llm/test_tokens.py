@@ -35,6 +35,14 @@ def test_word_by_word_equals_whole_texts():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in WordIds(VOCABULARY).encode(TEXTS)] == want
 
 
+def test_a_new_word_is_encoded_when_it_is_looked_up():
+    encoder = WordIds(VOCABULARY, most_words=3)
+    for word in ("Straße,", "<|ENDOFTEXT|>", "River", "river!"):
+        assert np.frombuffer(encoder.known[word], "<u4").tolist() == library_ids(word)[:-1]
+    assert np.frombuffer(encoder.encode(["A River <|ENDOFTEXT|>"])[0], "<u4").tolist() == library_ids("A River <|ENDOFTEXT|>")[:-1]
+    assert encoder.encode(["river!", None]) == [encoder.known["river"] + encoder.known["!"], b""]  # after the memo started afresh
+
+
 def test_pieces_equal_the_library():
     model, codec = SentencePieceProcessor(model_file=MODEL), pieces.PieceCodec(MODEL, most_runs=500)
     for text in [*TEXTS, "x" * 5000, " " * 700]:
