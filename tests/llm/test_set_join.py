@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from wardflow.llm import queries, set_join
@@ -79,3 +80,25 @@ def test_long_texts(spark):
     words = [r.choice(WORDS) + str(r.randint(0, 99)) for _ in range(3000)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:2900] + ["x"] * 40)), (3, " ".join(words[:2700] + words[:5])), (4, " ".join(words[:2000])), (5, " ".join(words[:1490])), (6, " ".join(words[:1600]))]
     assert join(spark, rows) == all_pairs(rows, 90)
+
+
+def test_lists_keep_only_sets_of_fitting_sizes(spark):
+    """Unlike texts that share a rare phrase stay in its list only where their sizes are alike."""
+    sizes = {1: 40, 2: 43, 3: 60, 4: 90, 5: 91, 6: 200}
+    docs = spark.createDataFrame([(i, " ".join(["same", "rare", "phrase", *(f"w{i}x{at}" for at in range(n))])) for i, n in sizes.items()], "doc_id long, text string")
+    rows = set_join.postings(docs, np.zeros(set_join.BUCKETS, np.int64), 3, 1)
+    # All their shingles are listed here, so the phrase is in each of them.
+    lists = set_join.shared_lists(rows.union(rows), 90).collect()
+    assert sorted(row.n for row in lists) == [41, 44, 91, 92]
+
+
+def test_first_shared_shingles_of_all_similar_sets_stay(spark):
+    """Every similar pair meets in a list where both may have their first shared shingle."""
+    docs = spark.createDataFrame([*enumerate(texts())], "doc_id long, text string")
+    sets = {set_join.class_of(found): set(found.tolist()) for found in set_join.text_sets(texts(), 3) if len(found) > 9}
+    names = {row.name: row["class"] for row in spark.createDataFrame([(x,) for x in sets], "class binary").select("class", set_join.short_name().alias("name")).collect()}
+    held = {}
+    for row in set_join.shared_lists(set_join.postings(docs, np.zeros(set_join.BUCKETS, np.int64), 3, 90), 90).where("first").collect():
+        held.setdefault(bytes(names.get(row.name, b"")), set()).add(row.shingle)
+    similar = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
+    assert len(similar) > 50 and all(held.get(a, set()) & held.get(b, set()) for a, b in similar)

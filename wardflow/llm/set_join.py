op13_similar_sets: lists keep only sets that may have a similar one in them

Symptom: shuffled data grew faster than the input, with the power 1.23 between 0.1 and 0.51 GB.
Evidence: two thirds of the rows in the inverted lists had no set of a fitting size that shares the shingle early enough to be similar, yet each was joined with its group and its parity; their number grew 6.5 times on five times the input.
Fix: in order of size, a list drops every set whose neighbours don't fit; only rows that may hold the first shared shingle take part in the last comparison; lists carry an 8-byte name instead of the 16-byte class, and groups are joined to them once.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 953 -> 641 s, shuffle 2.59 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 218 -> 260 MB; at 6 GB of input CPU 5176 -> 3042 s, shuffle 37.20 -> 14.45 GB, spill 0.00 -> 0.00 GB, read 24.15 -> 24.15 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 472 -> 520 MB; with hot keys, at 0.6 GB of input CPU 797 -> 557 s, shuffle 0.78 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 142 -> 154 MB.

@@ -7,9 +7,10 @@ by the size of their sets:
   share with it.  Sets that meet in a subset are similar by their sizes alone, so
   each only needs a link to the largest part of the meeting, and nothing is compared.
 * A **large** set scans inverted lists: those of its rarest shingles, of which two
-  similar sets always share one.  Lists first meet in their hub, the set that
-  occurs in most lists.  Then only sets that are still in different groups are
-  compared, so thousands of variants of one text don't become all their pairs.
+  similar sets always share one.  A set without another of a fitting size leaves the
+  list.  Lists first meet in their hub, the set that occurs in most lists.  Then only
+  sets that are still in different groups are compared, so thousands of variants of
+  one text don't become all their pairs.
 
 The size at which one way becomes cheaper than the other is found by cost.
 """
@@ -47,6 +48,11 @@ def needed(n: int | np.ndarray, similarity: int) -> int | np.ndarray:
     return -(-similarity * n // 100)
 
 
+def shared_at_least(n: int | np.ndarray, similarity: int) -> int | np.ndarray:
+    """Shingles that a set of ``n`` shares with any similar one that isn't smaller, at least."""
+    return -(-2 * similarity * n // (100 + similarity))
+
+
 def dropped(core: int, similarity: int) -> int:
     """Shingles that two sets sharing ``core`` may have beside them, in sum, to be similar."""
     return core * (100 - similarity) // similarity
@@ -107,18 +113,24 @@ def bucket_counts(counts: DataFrame) -> np.ndarray:
     return np.concatenate([np.frombuffer(line.counts, np.int64) for line in sorted(lines)]) if lines else np.zeros(BUCKETS, np.int64)
 
 
+def short_name(column: str = "class") -> Column:
+    """Half as long as a class, for the many rows of lists.  Only candidates are found by it."""
+    return F.xxhash64(column)
+
+
 def postings(docs: DataFrame, counts: np.ndarray, n: int, similarity: int) -> DataFrame:
-    """``(shingle, class, n)``: the inverted lists of each set's rarest shingles.
+    """``(shingle, name, n, early)``: the inverted lists of each set's rarest shingles, with the ``short_name()`` of its class.
 
     With all shingles in one order, two similar sets share one of these: either set
-    would otherwise lack more than a similar one may.
+    would otherwise lack more than a similar one may.  The first one shared is ``early``
+    in the smaller set, which can't lack as many.
     """
     loads = docs.sparkSession.sparkContext.broadcast(counts)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes | None] = set()  # copies in this task add nothing; what passes it is dropped later
         for batch in batches:
-            shingles, classes, sizes = [np.zeros(0, np.uint64)], [], []
+            shingles, classes, sizes, early = [np.zeros(0, np.uint64)], [], [], [np.zeros(0, bool)]
             for found in text_sets(batch["text"].to_pylist(), n):
                 name = class_of(found)
                 if name in seen or not dropped(len(found), similarity):
@@ -129,16 +141,27 @@ def postings(docs: DataFrame, counts: np.ndarray, n: int, similarity: int) -> Da
                 shingles.append(found[rarest])
                 classes += [name] * len(rarest)
                 sizes += [len(found)] * len(rarest)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingles).view(np.int64)), pa.array(classes, pa.binary()), pa.array(sizes, pa.int32())], ["shingle", "class", "n"])
+                early.append(np.arange(len(rarest)) <= len(found) - shared_at_least(len(found), similarity))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingles).view(np.int64)), pa.array(classes, pa.binary()), pa.array(sizes, pa.int32()), pa.array(np.concatenate(early))], ["shingle", "class", "n", "early"])
+
+    return docs.select("text").mapInArrow(work, "shingle long, class binary, n int, early boolean").select("shingle", short_name().alias("name"), "n", "early")
 
-    return docs.select("text").mapInArrow(work, "shingle long, class binary, n int")
 
+def shared_lists(rows: DataFrame, similarity: int) -> DataFrame:
+    """``(shingle, name, n, first)``: the postings with a class of a fitting size beside them in their list, each once.
 
-def shared_lists(rows: DataFrame) -> DataFrame:
-    """The postings of lists that hold more than one class, each once."""
+    ``first`` tells whether the shingle may be the first one that the class shares with a
+    similar one: the smaller of the two has it early.  In order of size, the nearest
+    class on either side tells whether any fits.
+    """
     whole = Window.partitionBy("shingle")
-    several = F.min("class").over(whole) != F.max("class").over(whole)
-    return rows.withColumn("several", several).where("several").drop("several").distinct()
+    several = F.min("name").over(whole) != F.max("name").over(whole)
+    once = rows.withColumn("several", several).where("several").drop("several").distinct()
+    by_size = whole.orderBy("n", "name")
+    early_before = F.last(F.when(F.col("early"), F.col("n")), ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    near = once.select("*", F.lag("n").over(by_size).alias("smaller"), F.lead("n").over(by_size).alias("larger"), early_before.alias("early_before"))
+    fits = lambda n, m: F.coalesce(F.col(n) * 100 >= similarity * F.col(m), F.lit(False))
+    return near.where(fits("smaller", "n") | fits("n", "larger")).select("shingle", "name", "n", ((F.col("early") & fits("n", "larger")) | fits("early_before", "n")).alias("first"))
 
 
 def cheapest_boundary(classes: DataFrame, lists: DataFrame, similarity: int) -> int:
@@ -183,14 +206,14 @@ def may_be_similar(x: str, y: str, similarity: int) -> Column:
 def hub_pairs(lists: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """``(a, b)``: every set and the hub that it meets in most lists; a list's hub is the one of its sets that occurs in most lists.
 
-    ``lists`` are (shingle, class) and ``sets`` (class, traits), the traits being n and parity.
+    ``lists`` are (shingle, name) and ``sets`` (name, class, traits), the traits being n and parity.
     """
-    usage = lists.groupBy("class").agg(F.count("*").alias("lists"))
-    hubs = lists.join(usage, "class").groupBy("shingle").agg(F.max_by("class", F.struct("lists", "class")).alias("hub"))
-    met = lists.join(hubs, "shingle").where("class <> hub").groupBy("class", "hub").agg(F.count("*").alias("lists"))
-    pairs = met.groupBy(F.col("class").alias("a")).agg(F.max_by("hub", F.struct("lists", "hub")).alias("b"))
-    of = lambda side, traits: sets.select(F.col("class").alias(side), F.col("traits").alias(traits))
-    return pairs.join(of("a", "x"), "a").join(of("b", "y"), "b").where(may_be_similar("x", "y", similarity)).select("a", "b")
+    used = lists.withColumn("lists", F.count("*").over(Window.partitionBy("name")))
+    hubs = used.groupBy("shingle").agg(F.max_by("name", F.struct("lists", "name")).alias("hub"))
+    met = lists.join(hubs, "shingle").where("name <> hub").groupBy("name", "hub").agg(F.count("*").alias("lists"))
+    pairs = met.groupBy("name").agg(F.max_by("hub", F.struct("lists", "hub")).alias("hub"))
+    of = lambda name, side, traits: sets.select(F.col("name").alias(name), F.col("class").alias(side), F.col("traits").alias(traits))
+    return pairs.join(of("name", "a", "x"), "name").join(of("hub", "b", "y"), "hub").where(may_be_similar("x", "y", similarity)).select("a", "b")
 
 
 def stray_pairs(lists: DataFrame, sets: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:
@@ -198,9 +221,10 @@ def stray_pairs(lists: DataFrame, sets: DataFrame, groups: DataFrame, similarity
 
     One side is always a set outside its list's largest group.
     """
-    rooted = lists.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+    roots = groups.select(short_name("node").alias("name"), short_name("root").alias("root"))
+    rooted = lists.join(roots, "name", "left").withColumn("root", F.coalesce("root", "name")).checkpoint()
     counts = rooted.groupBy("shingle", "root").agg(F.count("*").alias("sets")).groupBy("shingle").agg(F.max_by("root", F.struct("sets", "root")).alias("largest"), F.count("*").alias("roots"))
-    rooted = rooted.join(counts.where("roots > 1").drop("roots"), "shingle").join(sets, "class")
+    rooted = rooted.join(counts.where("roots > 1").drop("roots"), "shingle").join(sets, "name")
     side = lambda *names: [F.col(old).alias(new) for old, new in zip(("class", "root", "traits"), names)]
     pairs = rooted.select("shingle", *side("a", "a_root", "x")).join(rooted.where("root <> largest").select("shingle", *side("b", "b_root", "y")), "shingle")
     return pairs.where((F.col("a_root") != F.col("b_root")) & may_be_similar("x", "y", similarity)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -234,15 +258,15 @@ def similar_sets(docs: DataFrame, n: int = 3, similarity: int = 90, most_enumera
     docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))  # texts are fetched again by it
     rows, counts = sketch(docs, n)
     classes = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.min("key").alias("key"), *(F.first(name).alias(name) for name in ("n", "parity", "wide", "small"))).checkpoint()
-    lists = shared_lists(postings(docs, bucket_counts(counts), n, similarity)).checkpoint()
+    lists = shared_lists(postings(docs, bucket_counts(counts), n, similarity), similarity).checkpoint()
     boundary = cheapest_boundary(classes, lists, similarity) if most_enumerated is None else most_enumerated
 
     linked = lambda pairs: similar_pairs(pairs, classes, docs, n, similarity)
-    large = classes.where(F.col("n") >= needed(boundary + 1, similarity)).select("class", F.struct("n", "parity").alias("traits"))
-    lists = lists.where(F.col("n") >= needed(boundary + 1, similarity)).select("shingle", "class")
+    large = classes.where(F.col("n") >= needed(boundary + 1, similarity)).select(short_name().alias("name"), "class", F.struct("n", "parity").alias("traits"))
+    lists = lists.where(F.col("n") >= needed(boundary + 1, similarity)).select("shingle", "name", "first")
     small = subset_links(classes.where((F.col("n") <= boundary) & F.col("small").isNotNull()), similarity)
-    groups = components(linked(hub_pairs(lists, large, similarity)).union(small)).checkpoint()
-    strays = linked(stray_pairs(lists, large, groups, similarity))
+    groups = components(linked(hub_pairs(lists.drop("first"), large, similarity)).union(small)).checkpoint()
+    strays = linked(stray_pairs(lists.where("first").drop("first"), large, groups, similarity))
     groups = components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(strays))
 
     named = classes.select("class", "doc_id").join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
