op9_duplicate_groups: a class's sketch is computed once, not once for each order

Symptom: sorting the classes took a large part of the CPU time, and more of it the more classes were sorted again.
Evidence: the plan cut the 80-byte sketch out of the MinHash values after the explode into ten orders, so ten times for a class, and again while the range bounds were sampled.
Fix: the sketch is computed before the explode, where the optimizer leaves it.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 851 -> 667 s, shuffle 1.21 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 7789 -> 5067 s, shuffle 19.08 -> 19.08 GB, spill 0.00 -> 0.00 GB, read 66.48 -> 66.48 GB, longest task 41 -> 28 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 1708 -> 1292 s, shuffle 1.99 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.14 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 173 -> 168 MB.

@@ -113,7 +113,9 @@ def forest_neighbours(classes: DataFrame, similarity: int, reach: int, turn: int
     """
     grouped = "root" in classes.columns
     root = F.xxhash64("root") if grouped else F.lit(0).cast("long")
-    rows = classes.select("class", F.col("n_shingles").alias("n"), root.alias("root"), low_bytes().alias("sketch"), F.explode(F.array(*(
+    # Beside explode, the sketch would be computed for every order instead of once for a class.
+    sketched = classes.withColumn("sketch", low_bytes())
+    rows = sketched.select("class", F.col("n_shingles").alias("n"), root.alias("root"), "sketch", F.explode(F.array(*(
         F.struct(F.lit(i).alias("tree"), order_key(i, turn).alias("key")) for i in range(ORDERS)))).alias("at")).select("at.*", "class", "n", "root", "sketch")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
