@@ -58,6 +58,12 @@ def test_neighbours_find_almost_all_true_ones(spark):
     assert twins and twins == [20, *range(101, 110)][: len(twins)]
 
 
+def test_shared_vectors_are_gathered_once(spark):
+    df = vectors(spark, [(i, [float(i % 7), 1.0]) for i in range(40)])
+    plan = nearest_neighbours(df, df, k=3)._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_list" not in plan
+
+
 def test_neighbours_of_an_empty_table(spark):
     df = vectors(spark, [(1, None)])
     assert nearest_neighbours(df, df).collect() == []
